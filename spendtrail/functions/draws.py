@@ -1,0 +1,46 @@
+"""Repeatable random draws."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from spendtrail.functions.columns import ColumnOrName
+
+
+class Draws:
+    """Draws made from a hash of a seed, a row's key and a purpose.
+
+    Unlike ``rand(seed)``, they do not depend on partitioning or on how often a task is retried. Draws for different
+    purposes are independent.
+    """
+
+    def __init__(self, seed: int, *key: ColumnOrName):
+        self._inputs = (F.lit(seed), *key)
+
+    def uniform(self, purpose: str) -> Column:
+        """A number strictly between 0 and 1."""
+        return (F.shiftrightunsigned(F.xxhash64(F.lit(purpose), *self._inputs), 12) + 0.5) / 2.0**52
+
+    def normal(self, purpose: str, mean: Column | float, deviation: Column | float) -> Column:
+        """A normally distributed number, by the Box-Muller transform."""
+        radius = F.sqrt(-2 * F.log(self.uniform(f"{purpose} radius")))
+        return mean + deviation * radius * F.cos(math.tau * self.uniform(f"{purpose} angle"))
+
+    def integer(self, purpose: str, low: Column | int, high: Column | int) -> Column:
+        """A whole number from ``low`` through ``high``."""
+        return low + F.floor(self.uniform(purpose) * (high - low + 1))
+
+    def choice(self, purpose: str, values: Sequence[str]) -> Column:
+        """One of the values, all equally likely."""
+        return F.get(F.lit(list(values)), self.integer(purpose, 0, len(values) - 1).cast("int"))
+
+    def weighted_choice(self, purpose: str, weights: Mapping[str, float]) -> Column:
+        """One of the keys, in proportion to their weights."""
+        limits = list(accumulate(weights.values()))
+        point = self.uniform(purpose) * limits[-1]
+        return F.coalesce(*(F.when(point <= limit, value) for value, limit in zip(weights, limits)))

@@ -22,10 +22,11 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     return {
         name: function
         for module in modules
-        for name, function in vars(module).items()
-        if inspect.isfunction(function) and not name.startswith("_") and _is_job(inspect.signature(function))
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_") and _is_job(function)
     }
 
 
-def _is_job(signature: inspect.Signature) -> bool:
+def _is_job(function: Callable) -> bool:
+    signature = inspect.signature(function)
     return list(signature.parameters)[:2] == ["spark", "source"] and signature.return_annotation == "DataFrame"

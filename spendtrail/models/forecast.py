@@ -1,8 +1,9 @@
 """Daily forecasts with prediction intervals, for one series or for millions in the same job.
 
 A series is taken to be a level, a straight trend and an offset per weekday. Least squares has a closed form for that,
-so the fit is made of plain aggregates. Trend and offsets are then shrunk as far as noise could explain them, which
-leaves a clean pattern intact and turns a short or erratic series into its recent mean.
+so the fit is made of window aggregates over partitions with one row per day. Trend and offsets are then shrunk as far
+as noise could explain them, which leaves a clean pattern intact and turns a short or erratic series into its recent
+mean.
 """
 
 from __future__ import annotations
@@ -22,12 +23,17 @@ from spendtrail.operators.campaigns import campaign_day_money
 from spendtrail.operators.series import fill_billed_days
 from spendtrail.scratch import checkpoint
 
-# Trend and offsets need this many degrees of freedom left over, which two full weeks give.
-_MIN_SPARE_DAYS = 6
-# A trend counts for nothing until its t statistic passes 2, which no single outlier can bring about.
+# Seven weekday offsets that sum to zero.
+_FREE_OFFSETS = 6
+# Trend and offsets are only fitted from two weeks of values on.
+_MIN_DAYS = 14
+# When they are, a day counts as at most this many mean residuals off, so one spike does not mark its weekday.
+_OUTLIER_LIMIT = 3.0
+# A trend counts for nothing until its squared t statistic passes this.
 _TREND_HURDLE = 4.0
 # The trend of a noisy series may move the forecast by at most this share of the level.
 _MAX_DRIFT = 0.4
+# A series is noiseless if its residuals are below this share of its values.
 _NOISELESS = 1e-4
 
 
@@ -53,18 +59,18 @@ def forecast(
         *by, F.unix_date(time_col).alias("t"), F.col(value_col).cast("double").alias("y")
     )
     ahead = F.col("t") - F.col("level_t")
-    drift, drift_limit = F.col("slope") * ahead, _MAX_DRIFT * F.abs("level")
-    expected = (
-        F.col("level")
-        + F.coalesce(F.try_element_at("offsets", F.pmod("t", F.lit(7))), F.lit(0))
-        + F.when(F.col("is_noiseless"), drift).otherwise(clamp(drift, -drift_limit, drift_limit))
-    )
+    # Faint trends seldom last, so a trend is only carried on as far as it explains the history.
+    drift, drift_limit = F.col("trend_share") * F.col("slope") * ahead, _MAX_DRIFT * F.abs("level")
+    drift = F.when(F.col("is_noiseless"), drift).otherwise(clamp(drift, -drift_limit, drift_limit))
     error_variance = F.col("variance") * (1 + F.col("level_error") + F.col("slope_error") * ahead * ahead)
-    margin = F.when(F.col("days") >= 3, _t_quantile(0.5 + interval_width / 2, F.col("freedom")) * F.sqrt(error_variance))
+    quantile = _t_quantile(0.5 + interval_width / 2, F.col("freedom"))
+    expected, margin = F.col("expected"), F.col("margin")
     outputs = {"forecast": expected, "lower": expected - margin, "upper": expected + margin}
     return (
-        _fit(history, by, level_days)
+        _summarise(_decompose(history, by, level_days), by)
         .withColumn("t", each_number(F.col("last_t") + 1, F.unix_date(F.lit(horizon))))
+        .withColumn("expected", F.col("level") + F.get("offsets", _weekday()) + drift)
+        .withColumn("margin", F.when(F.col("days") >= 3, quantile * F.sqrt(error_variance)))
         .select(
             *by,
             F.date_from_unix_date("t").alias(time_col),
@@ -73,75 +79,64 @@ def forecast(
     )
 
 
-def _weekday_moments(history: DataFrame, by: Sequence[str], level_days: int) -> DataFrame:
-    """One row per series, with its totals and an array of up to seven ``weekdays``."""
-    is_recent = F.row_number().over(Window.partitionBy(*by).orderBy(F.desc("t"))) <= level_days
-    recent = F.col("is_recent").cast("int")
-    per_weekday = (
-        history.withColumn("is_recent", is_recent)
-        .groupBy(*by, F.pmod("t", F.lit(7)).alias("weekday"))
-        .agg(
-            F.count("*").alias("n"),
-            F.max("t").alias("last_t"),
-            *(F.avg(name).alias(name) for name in ("t", "y")),
-            F.regr_sxx("y", "t").alias("tt"),
-            F.regr_sxy("y", "t").alias("ty"),
-            F.regr_syy("y", "t").alias("yy"),
-            F.sum(recent).alias("recent_n"),
-            *(F.sum(recent * F.col(name)).alias(f"recent_{name}") for name in ("t", "y")),
-        )
-    )
-    return per_weekday.groupBy(*by).agg(
-        F.sum("n").alias("days"),
-        F.max("last_t").alias("last_t"),
-        *((F.sum(F.col("n") * F.col(name)) / F.sum("n")).alias(f"mean_{name}") for name in ("t", "y")),
-        *(F.sum(name).alias(name) for name in ("tt", "ty", "yy", "recent_n", "recent_t", "recent_y")),
-        F.sort_array(F.collect_list(F.struct("weekday", "n", "t", "y", "recent_n"))).alias("weekdays"),
-    )
+def _weekday() -> Column:
+    return F.pmod("t", F.lit(7))
 
 
-def _fit(history: DataFrame, by: Sequence[str], level_days: int) -> DataFrame:
-    """One row per series with all that its forecast needs."""
-    tt, ty, yy, slope, noise = (F.col(name) for name in ("tt", "ty", "yy", "slope", "noise"))
-    trend_weight, season_weight, season_squares = (F.col(n) for n in ("trend_weight", "season_weight", "season_squares"))
-    season_terms = F.size("weekdays") - 1
-    spare_days = F.col("days") - season_terms - 2
-    trend_squares = guarded_ratio(ty * ty, tt)
+def _decompose(history: DataFrame, by: Sequence[str], level_days: int) -> DataFrame:
+    """Give each value ``y`` on day ``t`` its series' ``slope`` and its weekday's ``offset``, with their weights."""
+    series, weekday = Window.partitionBy(*by), Window.partitionBy(*by, "weekday")
+    y, tamed, residual, lag = F.col("y"), F.col("tamed"), F.col("residual"), F.col("lag")
 
-    def raw_offset(weekday: Column) -> Column:
-        return weekday.y - F.col("mean_y") - slope * (weekday.t - F.col("mean_t"))
+    def slope_of(values: Column) -> Column:
+        return guarded_ratio(F.sum(lag * values).over(series), "lag_squares")
 
-    def over_weekdays(term) -> Column:
-        return F.aggregate("weekdays", F.lit(0.0), lambda total, weekday: total + term(weekday))
+    def residual_of(values: Column) -> Column:
+        return values - F.avg(values).over(weekday) - slope_of(values) * lag
 
-    def shrinkage(explained_squares: Column, hurdle: Column | float) -> Column:
-        return F.greatest(1 - F.try_divide(hurdle * noise, explained_squares), F.lit(0.0))
+    def weight(explained_squares: Column, hurdle: Column | float) -> Column:
+        return F.greatest(1 - F.try_divide(hurdle * F.col("noise"), explained_squares), F.lit(0.0))
 
-    residual_squares = yy - 2 * slope * ty + slope * slope * tt + (1 - season_weight) ** 2 * season_squares
-    recent_offsets = season_weight * over_weekdays(lambda weekday: weekday.recent_n * raw_offset(weekday))
-    offsets = F.transform("weekdays", lambda weekday: season_weight * raw_offset(weekday))
+    limit = _OUTLIER_LIMIT * F.avg(F.abs(residual)).over(series)
+    noise = F.sum(residual * residual).over(series) / (F.col("days") - 2 - _FREE_OFFSETS)
+    detrended = tamed - F.col("slope") * F.col("t")
     return (
-        _weekday_moments(history, by, level_days)
-        .withColumn("noise", F.when(spare_days >= _MIN_SPARE_DAYS, F.abs(yy - trend_squares) / spare_days))
-        .withColumn("trend_weight", shrinkage(trend_squares, _TREND_HURDLE))
-        .withColumn("slope", trend_weight * guarded_ratio(ty, tt))
-        .withColumn("season_squares", over_weekdays(lambda weekday: weekday.n * raw_offset(weekday) ** 2))
-        .withColumn("season_weight", shrinkage(season_squares, season_terms))
-        .withColumn("freedom", F.col("days") - 1 - trend_weight - season_weight * season_terms)
-        .select(
-            *by,
-            "days",
-            "last_t",
-            "slope",
-            "freedom",
-            ((F.col("recent_y") - recent_offsets) / F.col("recent_n")).alias("level"),
-            (F.col("recent_t") / F.col("recent_n")).alias("level_t"),
-            F.map_from_arrays("weekdays.weekday", offsets).alias("offsets"),
-            (F.sqrt(noise) <= _NOISELESS * F.abs("mean_y")).alias("is_noiseless"),
-            guarded_ratio(F.abs(residual_squares), "freedom").alias("variance"),
-            (1 / F.col("recent_n") + season_weight * season_terms / F.col("days")).alias("level_error"),
-            guarded_ratio(trend_weight, tt).alias("slope_error"),
-        )
+        history.withColumn("weekday", _weekday())
+        .withColumn("is_recent", F.row_number().over(series.orderBy(F.desc("t"))) <= level_days)
+        .withColumn("lag", F.col("t") - F.avg("t").over(weekday))
+        .withColumns({"days": F.count("*").over(series), "lag_squares": F.sum(lag * lag).over(series)})
+        .withColumn("residual", residual_of(y))
+        .withColumn("tamed", y - residual + clamp(residual, -limit, limit))
+        .withColumns({"residual": residual_of(tamed), "slope": slope_of(tamed)})
+        .withColumn("noise", F.when(F.col("days") >= _MIN_DAYS, noise))
+        .withColumn("trend_squares", F.col("slope") ** 2 * F.col("lag_squares"))
+        .withColumn("trend_weight", weight(F.col("trend_squares"), _TREND_HURDLE))
+        .withColumn("slope", F.col("trend_weight") * F.col("slope"))
+        .withColumn("offset", F.avg(detrended).over(weekday) - F.avg(detrended).over(series))
+        .withColumn("season_weight", weight(F.sum(F.col("offset") ** 2).over(series), _FREE_OFFSETS))
+        .withColumn("offset", F.col("season_weight") * F.col("offset"))
+    )
+
+
+def _summarise(decomposed: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One row per series with all that its forecast needs. Level and variance come from the untamed values."""
+    days, recent, adjusted = F.count("*"), F.col("is_recent"), F.col("y") - F.col("offset")
+    trend_terms, season_terms = F.max("trend_weight"), _FREE_OFFSETS * F.max("season_weight")
+    freedom, trend_squares = days - 1 - trend_terms - season_terms, F.max("trend_squares")
+    offsets = (F.coalesce(F.max(F.when(F.col("weekday") == day, F.col("offset"))), F.lit(0.0)) for day in range(7))
+    return decomposed.groupBy(*by).agg(
+        days.alias("days"),
+        freedom.alias("freedom"),
+        F.max("t").alias("last_t"),
+        F.max("slope").alias("slope"),
+        guarded_ratio(trend_squares, trend_squares + F.sum(F.col("residual") ** 2)).alias("trend_share"),
+        F.array(*offsets).alias("offsets"),
+        F.avg(F.when(recent, adjusted)).alias("level"),
+        F.avg(F.when(recent, F.col("t"))).alias("level_t"),
+        (F.sqrt(F.max("noise")) <= _NOISELESS * F.avg(F.abs("y"))).alias("is_noiseless"),
+        guarded_ratio(days * F.var_pop(adjusted - F.col("slope") * F.col("t")), freedom).alias("variance"),
+        (guarded_ratio(F.lit(1), F.count_if(recent)) + guarded_ratio(season_terms, days)).alias("level_error"),
+        guarded_ratio(trend_terms, F.max("lag_squares")).alias("slope_error"),
     )
 
 

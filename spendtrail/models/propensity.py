@@ -11,16 +11,17 @@ import datetime as dt
 import math
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendtrail.functions.columns import present
 from spendtrail.functions.dates import is_weekend
 from spendtrail.functions.numeric import guarded_ratio
-from spendtrail.models.search import SearchResult, search_classifier, weighted_examples, with_score
+from spendtrail.models.logistic import ridge_logistic
+from spendtrail.models.search import SearchResult, search_classifier, with_score
 from spendtrail.operators.kpis import USER_DAY
 from spendtrail.operators.running import running_totals
+from spendtrail.scratch import checkpoint
 from spendtrail.sources.literal import literal_table
 
 MODEL_NAME = "same_day_propensity"
@@ -91,14 +92,9 @@ def conversion_odds(user_days: DataFrame, penalty: float = 0.0005) -> DataFrame:
     The fit minimises the mean log loss plus ``penalty`` times the squared coefficients, the intercept aside. There are
     no rows unless both classes occur.
     """
-    examples = weighted_examples(with_features(user_days.where(present(*USER_DAY))), FEATURES, "converted")
-    terms = {}
-    if examples.select("label").distinct().count() == 2:
-        # MLlib halves its L2 term, and would apply it to standardised coefficients unless told otherwise.
-        regression = LogisticRegression(
-            weightCol="weight", regParam=2 * penalty, standardization=False, tol=1e-14, maxIter=500
-        )
-        fitted = regression.fit(examples)
-        terms = {"intercept": fitted.intercept, **dict(zip(FEATURES, fitted.coefficients))}
-    rows = [(term, float(coefficient), math.exp(coefficient)) for term, coefficient in terms.items()]
+    known = with_features(user_days.where(present(*USER_DAY)))
+    examples = checkpoint(known.groupBy(*FEATURES, F.col("converted").alias("label")).agg(F.count("*").alias("weight")))
+    has_both_classes = examples.select("label").distinct().count() == 2
+    coefficients = ridge_logistic(examples, FEATURES, penalty) if has_both_classes else {}
+    rows = [(term, coefficient, math.exp(coefficient)) for term, coefficient in coefficients.items()]
     return literal_table(user_days.sparkSession, rows, "term string, coefficient double, odds_ratio double")

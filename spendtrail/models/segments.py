@@ -29,14 +29,17 @@ def customer_segments(profiles: DataFrame, segments: int = 5, seed: int = 7) ->
         return customers.withColumn("segment", F.lit(1))
     point = F.array(*((log - mean) / (deviation or 1.0) for log, mean, deviation in zip(logs, means, deviations)))
     points = checkpoint(
-        customers.groupBy(*_TRAITS)
+        customers.groupBy(point.alias("point"))
         .agg(F.count("*").alias("customers"), F.min("user_id").alias("least_user"))
-        .sortWithinPartitions(*_TRAITS)
-        .select(point.alias("point"), "customers", "least_user")
+        .sortWithinPartitions("least_user")
     )
-    kmeans = KMeans(k=segments, weightCol="customers", seed=seed, maxIter=100, tol=2e-3)
-    fitted = kmeans.fit(points.withColumn("features", array_to_vector("point")))
-    centres = _ranked_centres(points, [centre.tolist() for centre in fitted.clusterCenters()], segments)
+    # With no more points than segments, each point is a centre.
+    centres = [row.point for row in points.take(segments + 1)]
+    if len(centres) > segments:
+        kmeans = KMeans(k=segments, initSteps=segments, weightCol="customers", seed=seed, maxIter=100, tol=2e-3)
+        fitted = kmeans.fit(points.withColumn("features", array_to_vector("point")))
+        centres = [centre.tolist() for centre in fitted.clusterCenters()]
+    centres = _ranked_centres(points, centres, segments)
     return _nearest(customers.withColumn("point", point), centres).select("user_id", *_TRAITS, "segment")
 
 

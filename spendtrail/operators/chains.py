@@ -1,22 +1,22 @@
 """The chance of ending in a conversion from each state of an observed Markov chain.
 
 A state's chance is the mean chance of what follows it, which makes a sparse linear system with one equation per state.
-It is solved block by block: states are hashed into blocks of bounded size, a task settles the equations of one block,
+It is solved block by block: states are dealt into blocks of bounded size, a task settles the equations of one block,
 and a join carries values across blocks between sweeps. A chain that fits one block is usually done in one sweep.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendtrail.functions.numeric import clamp
-from spendtrail.operators.combine import stack
+from spendtrail.operators.combine import lookup, stack
+from spendtrail.operators.running import running_totals
 from spendtrail.scratch import checkpoint
 
 EDGES_PER_BLOCK = 2_000_000
@@ -36,38 +36,38 @@ def conversion_chances(
     ``transitions`` has the columns that ``journey_transitions`` gives and is read in every sweep, so it should be
     checkpointed. An error is raised rather than returning values that have not converged.
     """
-    keys = [*by, "state"]
-    most_edges = transitions.groupBy(*by).count().agg(F.max("count")).first()[0] or 1
-    blocks = math.ceil(most_edges / edges_per_block)
-
-    def block_of(state: str) -> Column:
-        return F.pmod(F.xxhash64(state), F.lit(blocks))
+    keys = [*by, "block", "state"]
+    is_split = not transitions.groupBy(*by).count().where(F.col("count") > edges_per_block).isEmpty()
+    if is_split:
+        edges = checkpoint(_deal_into_blocks(transitions, by, edges_per_block))
+    else:
+        edges = transitions.withColumns({"block": F.lit(0), "next_block": F.lit(0)})
 
     ends = F.isnull("next_state")
-    stays_inside = ~ends & (block_of("state") == block_of("next_state"))
-    crossing = transitions.where(~ends & ~stays_inside)
-    equations = transitions.groupBy(
+    stays_inside = ~ends & (F.col("block") == F.col("next_block"))
+    equations = edges.groupBy(
         *keys, F.when(stays_inside, F.col("next_state")).otherwise(F.col("state")).alias("next_state")
     ).agg(
         F.sum("steps").alias("visits"),
         F.sum(F.when(stays_inside, F.col("steps"))).alias("steps"),
         F.sum(F.when(ends, F.col("converting_steps"))).cast("double").alias("payoff"),
     )
+    if is_split:
+        equations = checkpoint(equations)
     # The share of a state's visits that were made by buyers is a close first guess.
-    chances = transitions.groupBy(*keys).agg((F.sum("converting_steps") / F.sum("steps")).alias("chance"))
+    chances = edges.groupBy(*keys).agg((F.sum("converting_steps") / F.sum("steps")).alias("chance"))
     schema = chances.withColumns({"change": F.col("chance"), "residual": F.col("chance")}).schema.toNullable()
 
     recent: list[DataFrame] = []
     for _ in range(max_sweeps):
-        known = stack(chances, _payoff_from(crossing, chances, by)) if blocks > 1 else chances
+        known = stack(chances, _payoff_from(edges.where(~ends & ~stays_inside), chances, by)) if is_split else chances
         swept = checkpoint(
             stack(equations, known.withColumn("next_state", F.col("state")))
-            .groupBy(*by, block_of("state"))
-            .applyInPandas(_block_solver(by, tolerance / 100), schema)
+            .groupBy(*by, "block")
+            .applyInPandas(_block_solver([*by, "block"], tolerance / 100), schema)
         )
-        error = F.abs("change") if blocks > 1 else F.col("residual")
-        if swept.where(error > tolerance).isEmpty():
-            return swept.select(*keys, "chance")
+        if swept.where(F.abs("change" if is_split else "residual") > tolerance).isEmpty():
+            return swept.select(*by, "state", "chance")
         recent.append(swept)
         chances = swept.select(*keys, "chance")
         if len(recent) == _SWEEPS_PER_EXTRAPOLATION:
@@ -75,11 +75,26 @@ def conversion_chances(
     raise RuntimeError(f"Conversion chances did not converge in {max_sweeps} sweeps.")
 
 
+def _deal_into_blocks(transitions: DataFrame, by: Sequence[str], edges_per_block: int) -> DataFrame:
+    """Add the ``block`` of each move's state and the ``next_block`` that it leads to.
+
+    States are dealt in the order of how often journeys end there. That puts those among which a script circles at
+    length into the same block, where following it costs no sweeps.
+    """
+    end_rate = F.sum(F.when(F.isnull("next_state"), F.col("steps"))) / F.sum("steps")
+    states = transitions.groupBy(*by, "state").agg(end_rate.alias("end_rate"), F.count("*").alias("edges"))
+    blocks = running_totals(states, ["end_rate", "state"], {"edges": F.col("edges")}, by).select(
+        *by, "state", F.floor(F.col("edges") / edges_per_block).alias("block")
+    )
+    next_blocks = blocks.toDF(*by, "next_state", "next_block")
+    return lookup(lookup(transitions, blocks, *by, "state"), next_blocks, *by, "next_state")
+
+
 def _payoff_from(crossing: DataFrame, chances: DataFrame, by: Sequence[str]) -> DataFrame:
     """The conversions that each state can expect from its moves into other blocks, at their current chances."""
     return (
-        crossing.join(chances.withColumnRenamed("state", "next_state"), [*by, "next_state"])
-        .groupBy(*by, "state")
+        crossing.join(chances.select(*by, F.col("state").alias("next_state"), "chance"), [*by, "next_state"])
+        .groupBy(*by, "block", "state")
         .agg(F.sum(F.col("steps") * F.col("chance")).alias("payoff"))
     )
 

@@ -1,0 +1,57 @@
+"""A stand-in for the real feeds, to load-test the other jobs or to share."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from spendtrail.operators.combine import stack
+from spendtrail.plans.inputs import RUN_DATE
+from spendtrail.sources.feeds import CAMPAIGNS, CUSTOMERS, FEEDS, IMPRESSIONS, read_raw
+from spendtrail.sources.synthetic import Scenario, synth_feeds
+from spendtrail.sources.warehouse import Warehouse
+
+# Impressions per nominal visit, once the quieter weekends are allowed for.
+_IMPRESSIONS_PER_VISIT = 2.3
+
+
+def synthetic_feeds(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    scale: float = 1.0,
+    run_date: dt.date = RUN_DATE,
+    days: int = 91,
+    seed: int = 7,
+) -> DataFrame:
+    """Write invented raw feeds with ``scale`` times the real campaigns, customers and impressions, and compare sizes.
+
+    ``target`` must not hold feeds yet. Any job can then be run with it as its source.
+    """
+    real_rows = {feed: read_raw(spark, source, feed).count() for feed in FEEDS}
+    wanted = {feed: max(1, math.ceil(scale * rows)) for feed, rows in real_rows.items()}
+    scenario = Scenario(
+        end=run_date,
+        days=days,
+        campaigns=wanted[CAMPAIGNS],
+        visits_per_day=math.ceil(wanted[IMPRESSIONS] / days / _IMPRESSIONS_PER_VISIT),
+        customers=wanted[CUSTOMERS],
+        seed=seed,
+    )
+    target = target or Warehouse(spark).path("synthetic")
+    for feed, rows in synth_feeds(spark, scenario).items():
+        rows.write.parquet(f"{target}/{feed.raw_table}.parquet")
+    sizes = (
+        read_raw(spark, target, feed).agg(
+            F.lit(feed.raw_table).alias("table_name"),
+            F.lit(real_rows[feed]).cast("bigint").alias("real_rows"),
+            F.count("*").alias("synthetic_rows"),
+            F.min("load_date").alias("first_load_date"),
+            F.max("load_date").alias("last_load_date"),
+        )
+        for feed in FEEDS
+    )
+    return stack(*sizes)

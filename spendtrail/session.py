@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the INT96 default, this encoding has statistics, so time filters can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Recording the Python call site of every column operation makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

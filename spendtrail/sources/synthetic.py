@@ -1,0 +1,218 @@
+"""Invented feeds of any size, for load tests and for sharing without personal data.
+
+Every table grows out of ``spark.range`` or out of another table, and the same scenario always gives the same rows.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+import random
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from spendtrail.functions.dates import DAY_SECONDS, HOUR_SECONDS, each_date, each_number, utc_midnight
+from spendtrail.functions.draws import Draws
+from spendtrail.functions.numeric import clamp
+from spendtrail.operators.combine import lookup, stack
+from spendtrail.operators.running import running_totals
+from spendtrail.sources.feeds import CAMPAIGNS, CHANNELS, CLICKS, CUSTOMERS, IMPRESSIONS, ORDERS, SPEND, Feed
+
+# The values that the category columns take.
+DEVICES = ("mobile", "desktop", "tablet")
+COUNTRIES = ("US", "CA", "GB", "DE", "FR", "AU")
+OBJECTIVES = ("awareness", "traffic", "conversions")
+PLACEMENTS = ("feed", "search", "stories", "sidebar")
+
+# Per channel: a campaign's usual daily spend, the usual click rate and the usual share of customers who order.
+DAILY_SPEND_USD = {"search": 800, "social": 600, "email": 200, "display": 300, "affiliate": 250}
+CLICK_RATE = {"search": 0.06, "social": 0.03, "email": 0.08, "display": 0.01, "affiliate": 0.04}
+ORDER_RATE = {"search": 0.08, "social": 0.03, "email": 0.10, "display": 0.01, "affiliate": 0.05}
+
+# Per device: its share of the orders and their mean value.
+ORDER_SHARE = {"mobile": 0.3, "desktop": 0.6, "tablet": 0.1}
+ORDER_VALUE_USD = {"mobile": 110, "desktop": 140, "tablet": 120}
+
+# What spend and traffic are multiplied by at weekends, on the spike day and on the dip day.
+WEEKEND_WEIGHT, SPIKE_WEIGHT, DIP_WEIGHT = 0.7, 1.8, 0.6
+
+_BRANDS = ("Alder", "Birch", "Cedar", "Hazel", "Juniper", "Larch", "Maple", "Rowan")
+_OFFERS = ("Launch", "Clearance", "Bundle", "Loyalty", "Preview", "Restock")
+
+
+@dataclass(frozen=True)
+class Scenario:
+    """The size of an invented shop, over the ``days`` through ``end``."""
+
+    end: dt.date
+    days: int = 30
+    campaigns: int = 12
+    visits_per_day: int = 2_000
+    customers: int = 20_000
+    conversion_boost: float = 5.0
+    max_order_rate: float = 0.6
+    seed: int = 7
+
+    @property
+    def start(self) -> dt.date:
+        return self.end - dt.timedelta(self.days - 1)
+
+
+def _by(column: str, values: Mapping[str, float]) -> Column:
+    return F.try_element_at(F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values()))), F.col(column))
+
+
+def _later(date: Column | dt.date, days: Column) -> Column:
+    return F.date_add(F.lit(date), days.cast("int"))
+
+
+def date_spine(scenario: Scenario) -> Column:
+    """Generator: one row for each date of the scenario."""
+    return each_date(F.lit(scenario.start), F.lit(scenario.end))
+
+
+def calendar_weight(date: Column, scenario: Scenario) -> Column:
+    """How busy a day is: less at weekends, with one spike day and one other day that dips."""
+    odd_days = random.Random(scenario.seed).sample(range(scenario.days), min(2, scenario.days))
+    weight = F.when(F.weekday(date) >= 5, WEEKEND_WEIGHT).otherwise(1.0)
+    for offset, factor in zip(odd_days, (SPIKE_WEIGHT, DIP_WEIGHT)):
+        weight *= F.when(date == scenario.start + dt.timedelta(offset), factor).otherwise(1.0)
+    return weight
+
+
+def synth_campaigns(spark: SparkSession, scenario: Scenario) -> DataFrame:
+    """Campaigns numbered from 1, whose flights begin on the eve of the scenario and last two weeks or more."""
+    draw, eve = Draws(scenario.seed, "id"), scenario.start - dt.timedelta(1)
+    channel = draw.choice("channel", CHANNELS)
+    name = F.concat_ws(" ", draw.choice("brand", _BRANDS), draw.choice("offer", _OFFERS), F.lit("-"), channel)
+    return spark.range(1, scenario.campaigns + 1).select(
+        F.col("id").alias("campaign_id"),
+        name.alias("campaign_name"),
+        channel.alias("channel"),
+        F.lit(eve).alias("start_date"),
+        _later(eve, draw.integer("flight", 14, max(14, scenario.days))).alias("end_date"),
+        draw.integer("budget", 5_000, 50_000).cast("double").alias("budget_usd"),
+        draw.choice("objective", OBJECTIVES).alias("objective"),
+    )
+
+
+def synth_daily_spend(campaigns: DataFrame, scenario: Scenario) -> DataFrame:
+    """One bill of at least 50 dollars for every campaign and day, whatever its flight."""
+    usual = _by("channel", DAILY_SPEND_USD)
+    draw = Draws(scenario.seed, "campaign_id", "date")
+    amount = draw.normal("spend", usual * calendar_weight(F.col("date"), scenario), 0.25 * usual)
+    days = campaigns.withColumn("date", date_spine(scenario))
+    return days.select("campaign_id", "date", F.round(F.greatest(amount, F.lit(50)), 2).alias("spend_usd"))
+
+
+def synth_impressions(spark: SparkSession, scenario: Scenario) -> DataFrame:
+    """Visits of about three impressions each, four fifths of them by customers.
+
+    Each day is given enough slots for the busiest day and fills only some, so one day's visits span many tasks.
+    """
+    usual, customers = scenario.visits_per_day, scenario.customers
+    slots = math.ceil(1.1 * usual * SPIKE_WEIGHT) + 1
+    busyness = (0.9 + 0.2 * Draws(scenario.seed, "date").uniform("visits")) * calendar_weight(F.col("date"), scenario)
+    visit = Draws(scenario.seed, "id")
+    visitor = F.when(visit.uniform("is customer") < 0.8, visit.integer("customer", 1, customers)).otherwise(
+        visit.integer("stranger", customers + 1, math.ceil(2.5 * customers))
+    )
+    return (
+        spark.range(scenario.days * slots)
+        .withColumn("date", _later(scenario.start, F.floor(F.col("id") / slots)))
+        .where(F.col("id") % slots < F.floor(usual * busyness))
+        .withColumn("view", each_number(1, F.greatest(visit.normal("views", 3, 1).cast("int"), F.lit(1))))
+        .select(
+            visitor.alias("user_id"),
+            visit.integer("campaign", 1, scenario.campaigns).alias("campaign_id"),
+            visit.choice("device", DEVICES).alias("device"),
+            *_whereabouts(visit, Draws(scenario.seed, "id", "view").integer("second", 0, DAY_SECONDS - 1), "date"),
+        )
+    )
+
+
+def _whereabouts(draw: Draws, second: Column, date: str) -> list[Column]:
+    return [
+        draw.choice("country", COUNTRIES).alias("country"),
+        draw.choice("placement", PLACEMENTS).alias("placement"),
+        F.timestamp_seconds(F.unix_seconds(utc_midnight(date)) + second).alias("event_ts"),
+        F.col(date).alias("event_date"),
+    ]
+
+
+def synth_clicks(impressions: DataFrame, campaigns: DataFrame, scenario: Scenario) -> DataFrame:
+    """The impressions that are clicked, in the same second, at about their channel's rate."""
+    draw, usual = Draws(scenario.seed, *impressions.columns), _by("channel", CLICK_RATE)
+    chance = F.greatest(draw.normal("click rate", usual, 0.3 * usual), F.lit(0.0005))
+    shown = lookup(impressions, campaigns.select("campaign_id", "channel"), "campaign_id")
+    return shown.where(draw.uniform("click") < chance).drop("channel")
+
+
+def synth_customers(spark: SparkSession, scenario: Scenario) -> DataFrame:
+    """Customers numbered from 1, who sign up evenly over the days and channels."""
+    draw = Draws(scenario.seed, "id")
+    return spark.range(1, scenario.customers + 1).select(
+        F.col("id").alias("user_id"),
+        _later(scenario.start, draw.integer("signup", 0, scenario.days - 1)).alias("signup_date"),
+        draw.choice("first touch", CHANNELS).alias("first_touch_channel"),
+    )
+
+
+def synth_orders(customers: DataFrame, scenario: Scenario) -> DataFrame:
+    """At most one order per customer, within a week of signing up and worth at least 10 dollars."""
+    draw, usual = Draws(scenario.seed, "user_id"), scenario.conversion_boost * _by("first_touch_channel", ORDER_RATE)
+    chance = clamp(draw.normal("order rate", usual, 0.4 * usual), 0.001, scenario.max_order_rate)
+    value = F.greatest(draw.normal("value", _by("device", ORDER_VALUE_USD), 40), F.lit(10))
+    return (
+        customers.where(draw.uniform("order") < chance)
+        .withColumn("order_date", F.least(_later(F.col("signup_date"), draw.integer("wait", 0, 7)), F.lit(scenario.end)))
+        .withColumn("device", draw.weighted_choice("order device", ORDER_SHARE))
+        .select("user_id", "order_date", "device", F.round(value, 2).alias("revenue_usd"))
+    )
+
+
+def conversion_touches(orders: DataFrame, customers: DataFrame, campaigns: DataFrame, scenario: Scenario) -> DataFrame:
+    """One daytime event per order, on a campaign of the buyer's channel, or on any campaign if that channel has none."""
+    listed = campaigns.select(F.col("channel").alias("first_touch_channel"), "campaign_id")
+    numbered = running_totals(listed, ["campaign_id"], {"number": F.lit(1)}, by=["first_touch_channel"])
+    buyers = orders.join(customers, "user_id")
+    draw = Draws(scenario.seed, "user_id", "order_date")
+    picks = lookup(buyers, listed.groupBy("first_touch_channel").count(), "first_touch_channel").withColumn(
+        "number", draw.integer("own campaign", 1, F.col("count"))
+    )
+    return lookup(picks, numbered, "first_touch_channel", "number").select(
+        "user_id",
+        F.coalesce("campaign_id", draw.integer("any campaign", 1, scenario.campaigns)).alias("campaign_id"),
+        "device",
+        *_whereabouts(draw, draw.integer("second", 9 * HOUR_SECONDS, 22 * HOUR_SECONDS - 1), "order_date"),
+    )
+
+
+def synth_feeds(spark: SparkSession, scenario: Scenario) -> dict[Feed, DataFrame]:
+    """All six feeds in their raw form. Every order comes with an impression and a click on its day."""
+    campaigns, customers = synth_campaigns(spark, scenario), synth_customers(spark, scenario)
+    impressions, orders = synth_impressions(spark, scenario), synth_orders(customers, scenario)
+    touches = conversion_touches(orders, customers, campaigns, scenario)
+    typed = {
+        CAMPAIGNS: campaigns,
+        SPEND: synth_daily_spend(campaigns, scenario),
+        IMPRESSIONS: stack(impressions, touches),
+        CLICKS: stack(synth_clicks(impressions, campaigns, scenario), touches),
+        CUSTOMERS: customers,
+        ORDERS: orders,
+    }
+    return {feed: _as_raw(rows, feed) for feed, rows in typed.items()}
+
+
+def _as_raw(rows: DataFrame, feed: Feed) -> DataFrame:
+    """Write dates and times as text, and have each row loaded on its own first date."""
+    own_date = next(name for name, data_type in rows.dtypes if data_type == "date")
+    if "event_ts" in feed.columns:
+        second = F.pmod(F.unix_seconds("event_ts"), F.lit(DAY_SECONDS))
+        clock = (F.floor(second / HOUR_SECONDS), F.floor(second / 60) % 60, second % 60)
+        rows = rows.withColumn("event_ts", F.format_string("%sT%02d:%02d:%02d", F.col(own_date).cast("string"), *clock))
+    delivered = (F.col(name).cast(data_type) for name, data_type in feed.columns.items())
+    return rows.select(*delivered, F.col(own_date).alias("load_date"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -40,10 +41,9 @@ class Warehouse:
             escaped = str(location).replace("\\", "\\\\").replace("'", "\\'")
             statement += f" LOCATION '{escaped}'"
         spark.sql(statement)
-        details = dict(spark.sql(f"DESCRIBE SCHEMA {_identifier(namespace)}").collect())
         self.spark = spark
         self.namespace = namespace
-        self.location = details["Location"]
+        self.location = unquote(spark.catalog.getDatabase(_identifier(namespace)).locationUri)
 
     def path(self, name: str) -> str:
         """The folder of a table or of anything else that is kept with the namespace."""

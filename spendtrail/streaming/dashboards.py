@@ -17,7 +17,7 @@ from spendtrail.plans.inputs import open_tables
 from spendtrail.scratch import checkpoint
 from spendtrail.sources.incremental import AppendTable, MergedTable
 from spendtrail.sources.warehouse import Warehouse
-from spendtrail.streaming.runner import Pace, live_tables, run_batches
+from spendtrail.streaming.runner import Pace, live_tables, run_batches, run_totals
 
 
 def stream_hourly_ctr(spark: SparkSession, source: str, namespace: str | None = None, pace: Pace = Pace()) -> DataFrame:
@@ -67,7 +67,7 @@ def stream_trailing_channel_spend(
         .agg(*summed("spend_usd", "clicks"))
         .select(F.date_sub(utc_date("window.end"), 1).alias("end_date"), "channel", *zero_filled("spend_usd", "clicks"))
     )
-    run_batches(periods, table.merge, table, pace)
+    run_totals(periods, table.merge, table, pace)
     return table.read().drop("month")
 
 
@@ -88,10 +88,8 @@ def stream_budget_alerts(
     budgets = checkpoint(campaigns.where(F.col("budget_usd") > 0).select("campaign_id", "channel", "budget_usd"))
 
     def raise_alerts(load: str, totals: DataFrame) -> None:
-        # The checkpoint reads the whole batch, as the state store requires, even if no budget is there to join.
         reached = (
-            checkpoint(totals)
-            .join(budgets, "campaign_id")
+            totals.join(budgets, "campaign_id")
             .withColumn("threshold_pct", F.explode(F.lit(list(thresholds_pct))))
             .where(100 * F.col("spent_cents") >= F.col("threshold_pct") * cents("budget_usd"))
             .withColumn("threshold_usd", F.col("budget_usd") * F.col("threshold_pct") / 100)
@@ -100,5 +98,5 @@ def stream_budget_alerts(
 
     spend = live_tables(spark, source, pace).spend
     totals = spend.groupBy("campaign_id").agg(F.sum(cents("spend_usd")).alias("spent_cents"))
-    run_batches(totals, raise_alerts, table, pace)
+    run_totals(totals, raise_alerts, table, pace)
     return table.read().drop("load")

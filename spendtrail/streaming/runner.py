@@ -9,9 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from spendtrail.plans.inputs import Tables
+from spendtrail.scratch import checkpoint
 from spendtrail.sources.feeds import stream_raw
 from spendtrail.sources.incremental import PartitionedTable
 
+Store = Callable[[str, DataFrame], None]
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -39,9 +42,15 @@ def run(writer: DataStreamWriter, table: PartitionedTable, pace: Pace) -> None:
         query.stop()
 
 
-def run_batches(
-    rows: DataFrame, store: Callable[[str, DataFrame], None], table: PartitionedTable, pace: Pace
-) -> None:
+def run_batches(rows: DataFrame, store: Store, table: PartitionedTable, pace: Pace) -> None:
     """Hand each micro-batch to ``store`` as a load. After a stop, Spark replays the last one under the same name."""
     writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, number: store(f"batch-{number}", batch))
     run(writer, table, pace)
+
+
+def run_totals(totals: DataFrame, store: Store, table: PartitionedTable, pace: Pace) -> None:
+    """Like :func:`run_batches` for a streaming aggregation, whose micro-batches hold the totals that changed.
+
+    Spark only saves the aggregation's state if the whole batch is read, which ``store`` need not do on a replay.
+    """
+    run_batches(totals, lambda load, batch: store(load, checkpoint(batch)), table, pace)

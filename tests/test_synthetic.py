@@ -1,0 +1,66 @@
+"""Invented feeds have the stated shape, are repeatable, and are fit for the other jobs."""
+
+import pytest
+from pyspark.sql import functions as F
+
+from spendtrail.plans import ingest
+from spendtrail.plans.inputs import open_tables
+from spendtrail.plans.synthetic import synthetic_feeds
+from spendtrail.sources import synthetic
+from spendtrail.sources.feeds import CLICKS
+from tests.compare import assert_rows, tuples
+from tests.feeds import day
+
+SHOP = synthetic.Scenario(end=day("2026-02-01"), campaigns=200)
+
+
+def by_first_column(rows):
+    return dict(rows.collect())
+
+
+def test_a_stand_in_has_the_real_size_and_passes_validation(spark, sample_feeds, tmp_path):
+    sizes = {row.table_name: row for row in synthetic_feeds(spark, sample_feeds, str(tmp_path), scale=0.5).collect()}
+    for table in ("ad_campaigns", "ad_impressions", "shop_customers"):
+        assert sizes[table].synthetic_rows == pytest.approx(sizes[table].real_rows / 2, rel=0.1)
+    assert ingest.validate_feeds(spark, str(tmp_path)).where("failed_rows > 0 AND rule != 'repeated_row'").isEmpty()
+    tables = open_tables(spark, str(tmp_path))
+    orders = tables.orders.withColumnRenamed("order_date", "event_date")
+    for log in (tables.impressions, tables.clicks):
+        assert orders.join(log, ["user_id", "event_date"], "left_anti").isEmpty()
+
+
+def test_rates_follow_the_channel(spark):
+    campaigns, customers = synthetic.synth_campaigns(spark, SHOP), synthetic.synth_customers(spark, SHOP)
+    impressions = synthetic.synth_impressions(spark, SHOP)
+    shown, clicked = (
+        by_first_column(log.join(campaigns, "campaign_id").groupBy("channel").count())
+        for log in (impressions, synthetic.synth_clicks(impressions, campaigns, SHOP))
+    )
+    assert {name: clicked[name] / shown[name] for name in shown} == pytest.approx(synthetic.CLICK_RATE, rel=0.15)
+
+    spend = synthetic.synth_daily_spend(campaigns, SHOP).join(campaigns, "campaign_id")
+    usual_spend = spend.groupBy("channel").agg(F.avg(F.col("spend_usd") / synthetic.calendar_weight(F.col("date"), SHOP)))
+    assert by_first_column(usual_spend) == pytest.approx(synthetic.DAILY_SPEND_USD, rel=0.05)
+
+    orders = synthetic.synth_orders(customers, SHOP)
+    buyers = customers.join(orders, "user_id", "left").groupBy("first_touch_channel")
+    rates = by_first_column(buyers.agg(F.count("revenue_usd") / F.count("*") / SHOP.conversion_boost))
+    assert rates == pytest.approx(synthetic.ORDER_RATE, rel=0.15)
+    values = by_first_column(orders.groupBy("device").avg("revenue_usd"))
+    assert values == pytest.approx(synthetic.ORDER_VALUE_USD, rel=0.05)
+
+
+def test_traffic_follows_the_calendar(spark):
+    days = synthetic.synth_impressions(spark, SHOP).groupBy("event_date").count()
+    rows = days.select("count", synthetic.calendar_weight(F.col("event_date"), SHOP)).collect()
+    assert len(rows) == SHOP.days
+    assert all(count == pytest.approx(2.52 * SHOP.visits_per_day * weight, rel=0.15) for count, weight in rows)
+    assert sum(weight not in (1, synthetic.WEEKEND_WEIGHT) for _, weight in rows) == 2
+
+
+def test_rows_depend_on_the_scenario_alone(spark, settings):
+    two_channels_at_most = synthetic.Scenario(end=day("2026-02-01"), days=3, campaigns=2, customers=300)
+    clicks = tuples(synthetic.synth_feeds(spark, two_channels_at_most)[CLICKS])
+    assert {row[1] for row in clicks} == {1, 2}
+    settings({"spark.sql.leafNodeDefaultParallelism": "3", "spark.sql.session.timeZone": "Asia/Kathmandu"})
+    assert_rows(synthetic.synth_feeds(spark, two_channels_at_most)[CLICKS], clicks)
