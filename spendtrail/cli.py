@@ -70,6 +70,7 @@ def build_parser() -> argparse.ArgumentParser:
         _add_options(command, job)
         command.add_argument("--output", help="a new folder for the result as Parquet; without it, rows are printed")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to print")
+        command.add_argument("--master", help="such as local[8]; spark-submit supplies its own")
         command.add_argument("--conf", type=setting, action="append", default=[], help="a Spark setting, as key=value")
     return parser
 
@@ -78,7 +79,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("spendtrail").setLevel(logging.INFO)
-    spark = build_session(settings=dict(arguments.conf))
+    spark = build_session(arguments.master, dict(arguments.conf))
     result = arguments.job(spark, arguments.source, **_chosen(arguments, arguments.job))
     if arguments.output:
         result.write.parquet(arguments.output)

@@ -37,6 +37,11 @@ def presence_flag(column: ColumnOrName) -> Column:
     return as_column(column).isNotNull().cast("int")
 
 
+def evaluated_once(value: Column) -> Column:
+    """Generator of exactly one row. Spark copies a plain column into each filter on it, and so computes it again."""
+    return F.explode(F.array(value))
+
+
 def zero_filled(*names: str) -> list[Column]:
     """The named columns under their own names, with null replaced by zero."""
     return [F.coalesce(name, F.lit(0)).alias(name) for name in names]

@@ -1,7 +1,7 @@
 """Strict readers for the text in the feeds. Text of any other shape gives null, never an error.
 
-Spark's casts accept far more than the feeds allow (``2025-1-3``, padding, zone offsets, ``NaN``), so a pattern checks
-the shape and the cast checks the value.
+Spark's casts accept far more than the feeds allow (``2025-1-3``, padding, zone offsets, ``NaN``), so the shape is
+checked first and the cast then checks the value.
 """
 
 from __future__ import annotations
@@ -11,49 +11,60 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spendtrail.functions.columns import ColumnOrName, as_column
+_INTEGER = r"^-?\d++\z"
+_DECIMAL = r"^[-+]?(?:\d++\.?\d*+|\.\d++)(?:[eE][-+]?\d++)?\z"
 
-# Digits are spelled out because the JVM matches them faster than counted repeats. The calendar has no year 0000.
-_DAY = r"(?!0000)\d\d\d\d-\d\d-\d\d"
-_TIME = _DAY + r"[T ]\d\d:\d\d:\d\d"
-_INTEGER = r"-?\d++"
-_DECIMAL = r"[-+]?(?:\d++\.?\d*+|\.\d++)(?:[eE][-+]?\d++)?"
 
+def _read_fixed_width(column: str, width: int, separators: dict[int, str], data_type: str) -> Column:
+    """Cast text of the given width that starts with a year from 0001 on, has these separators and ends in a digit.
 
-def _has_shape(text: ColumnOrName, pattern: str) -> Column:
-    return as_column(text).rlike(rf"^{pattern}\z")
+    Of such text the cast accepts only the fully padded form. This runs on every row of the logs, and looking at single
+    bytes is several times faster than a regular expression.
+    """
 
+    def byte(position: int) -> str:
+        return f"substr(binary(`{column}`), {position}, 1)"
 
-def _read(text: ColumnOrName, pattern: str, data_type: str) -> Column:
-    return F.when(_has_shape(text, pattern), as_column(text).try_cast(data_type))
+    checks = [
+        f"octet_length(`{column}`) = {width}",
+        f"`{column}` >= '0001'",
+        f"{byte(width)} >= binary('0') AND {byte(width)} <= binary('9')",
+    ]
+    for position, allowed in separators.items():
+        checks.append(" OR ".join(f"{byte(position)} = binary('{character}')" for character in allowed))
+    return F.expr(f"if(({') AND ('.join(checks)}), try_cast(`{column}` AS {data_type}), NULL)")
 
 
-def parse_date(text: ColumnOrName) -> Column:
+def parse_date(column: str) -> Column:
     """Read a real day written ``yyyy-MM-dd``."""
-    return _read(text, _DAY, "date")
+    return _read_fixed_width(column, 10, {5: "-", 8: "-"}, "date")
 
 
-def parse_timestamp(text: ColumnOrName) -> Column:
+def _wall_clock(column: str) -> Column:
+    return _read_fixed_width(column, 19, {5: "-", 11: "T ", 17: ":"}, "timestamp_ntz")
+
+
+def parse_timestamp(column: str) -> Column:
     """Read ``yyyy-MM-dd``, then ``T`` or a space, then ``HH:mm:ss`` as UTC, whatever the session's time zone."""
-    return F.timestamp_seconds(F.unix_timestamp(_read(text, _TIME, "timestamp_ntz")))
+    return F.timestamp_seconds(F.unix_timestamp(_wall_clock(column)))
 
 
-def parse_timestamp_date(text: ColumnOrName) -> Column:
+def parse_timestamp_date(column: str) -> Column:
     """The UTC day of the time that :func:`parse_timestamp` reads."""
-    return _read(text, _TIME, "timestamp_ntz").cast("date")
+    return _wall_clock(column).cast("date")
 
 
-def parse_id(text: ColumnOrName) -> Column:
+def parse_id(column: str) -> Column:
     """Read digits with an optional minus as a 64-bit integer."""
-    return _read(text, _INTEGER, "bigint")
+    return F.when(F.col(column).rlike(_INTEGER), F.col(column).try_cast("bigint"))
 
 
-def is_decimal(text: ColumnOrName) -> Column:
+def is_decimal(column: str) -> Column:
     """Whether the text is a decimal number, with or without an exponent."""
-    return _has_shape(text, _DECIMAL)
+    return F.col(column).rlike(_DECIMAL)
 
 
-def parse_amount(text: ColumnOrName) -> Column:
+def parse_amount(column: str) -> Column:
     """Read a decimal number that fits a double."""
-    amount = as_column(text).try_cast("double")
-    return F.when(is_decimal(text) & (F.abs(amount) < math.inf), amount)
+    amount = F.col(column).try_cast("double")
+    return F.when(is_decimal(column) & (F.abs(amount) < math.inf), amount)

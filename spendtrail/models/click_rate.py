@@ -39,7 +39,7 @@ def predict_click_rates(
     observed_clicks = F.sum(F.least("past_clicks", "past_impressions"))
     factor = ((observed_clicks + prior_clicks) / (expected_clicks + prior_clicks)).alias("factor")
     for keys in _FACTORS:
-        factors = predicted.groupBy(*keys).agg(factor)
-        predicted = lookup(predicted, factors, *keys).withColumn("rate", F.col("rate") * F.col("factor")).drop("factor")
+        predicted = lookup(predicted, predicted.groupBy(*keys).agg(factor), *keys, nulls_match=True)
+        predicted = predicted.withColumn("rate", F.col("rate") * F.col("factor")).drop("factor")
     shown = predicted.where(F.col("impressions") > 0)
     return shown.select(*_CELL, "impressions", "clicks", clamp("rate", 0.0, 1.0).alias("predicted_ctr"))

@@ -84,4 +84,4 @@ def _snapshot(histories: DataFrame, week: int) -> DataFrame:
 
 def _level(count: Column) -> Column:
     """A count in doubling steps. Few levels tame outliers and let millions of customers fold into few examples."""
-    return F.round(F.log2(count + 1))
+    return F.rint(F.log2(count + 1))

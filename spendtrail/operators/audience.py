@@ -17,9 +17,11 @@ from spendtrail.scratch import checkpoint
 
 SEGMENT_COLUMNS = ("channel", "device", "country", "placement")
 
-# An audience sketch keeps the 2^13 smallest user hashes. It is exact up to that size, has a standard error of 1.1%
-# beyond it, and does not depend on the order in which rows or partial sketches are seen.
-SKETCH_LOG_SIZE = 13
+# Campaign reach uses theta sketches, which keep the 2^13 smallest user hashes: exact for the many small campaigns,
+# within about 1.1% for large ones, and the same in whatever order rows arrive.
+THETA_LOG_SIZE = 13
+# Stored daily audiences are always large, so they use HyperLogLog sketches: about 0.8% in at most 16 KiB.
+HLL_LOG_SIZE = 14
 
 
 def with_channel(events: DataFrame, campaigns: DataFrame) -> DataFrame:
@@ -141,13 +143,9 @@ def channel_audience_overlap(impressions: DataFrame, campaigns: DataFrame) -> Da
     )
 
 
-def _audience_size(sketch: Column) -> Column:
-    return F.theta_sketch_estimate(sketch).cast("bigint")
-
-
 def campaign_reach(impressions: DataFrame) -> DataFrame:
     """Estimate each campaign's distinct users and average frequency. Sketches are shuffled in place of users."""
-    reach = _audience_size(F.theta_sketch_agg("user_id", SKETCH_LOG_SIZE))
+    reach = F.theta_sketch_estimate(F.theta_sketch_agg("user_id", THETA_LOG_SIZE))
     return (
         impressions.where(present("user_id", "campaign_id"))
         .groupBy("campaign_id")
@@ -157,12 +155,12 @@ def campaign_reach(impressions: DataFrame) -> DataFrame:
 
 
 def daily_audiences(impressions: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Per channel and day, the impressions of known users and a mergeable ``audience`` sketch of at most 64 KiB."""
+    """Per channel and day, the impressions of known users and a mergeable ``audience`` sketch of those users."""
     seen = impressions.where(present("user_id", "event_date")).select("user_id", "campaign_id", "event_date")
     return (
         with_channel(seen, campaigns)
         .groupBy(F.col("event_date").alias("date"), "channel")
-        .agg(F.count("*").alias("impressions"), F.theta_sketch_agg("user_id", SKETCH_LOG_SIZE).alias("audience"))
+        .agg(F.count("*").alias("impressions"), F.hll_sketch_agg("user_id", HLL_LOG_SIZE).alias("audience"))
     )
 
 
@@ -170,18 +168,14 @@ def rolling_reach(audiences: DataFrame, spans: Sequence[int] = (1, 7, 28)) -> Da
     """Estimate distinct users over each span of days that ends on a day of :func:`daily_audiences`."""
     spans = sorted(spans)
     age = F.col("age")
+    reaches = (
+        F.hll_sketch_estimate(F.hll_union_agg(F.when(age < span, F.col("audience")))).alias(f"reach_{span}d")
+        for span in spans
+    )
     estimates = (
         audiences.withColumn("age", each_number(0, spans[-1] - 1))
         .groupBy(F.date_add("date", age).alias("date"), "channel")
-        .agg(
-            F.max(F.when(age == 0, F.col("impressions"))).alias("impressions"),
-            *(
-                _audience_size(F.theta_union_agg(F.when(age < span, F.col("audience")), SKETCH_LOG_SIZE)).alias(
-                    f"reach_{span}d"
-                )
-                for span in spans
-            ),
-        )
+        .agg(F.max(F.when(age == 0, F.col("impressions"))).alias("impressions"), *reaches)
         .where(present("impressions"))
     )
     # Estimation noise must not make a longer span look smaller than a shorter one.

@@ -132,14 +132,14 @@ def budget_reallocation(
     )
     bend = F.col("bend")
     limit = F.when(bend < F.col("rises_at"), F.col("least")).when(bend >= F.col("stops_at"), F.col("most"))
-    placed = lookup(earners, _last_affordable_bend(earners), "channel").withColumn("limit", limit)
+    placed = lookup(earners, _last_affordable_bend(earners), "channel", nulls_match=True).withColumn("limit", limit)
     levels = placed.groupBy("channel").agg(
         F.try_divide(
             F.sum(spent - F.coalesce("limit", F.lit(0))), F.sum(F.when(F.isnull("limit"), F.col("weight")))
         ).alias("level")
     )
     proposed = F.coalesce("limit", clamp(F.col("level") * F.col("weight"), F.col("least"), F.col("most")))
-    return lookup(placed, levels, "channel").select(
+    return lookup(placed, levels, "channel", nulls_match=True).select(
         "campaign_id",
         "channel",
         "spend_usd",

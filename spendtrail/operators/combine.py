@@ -7,7 +7,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendtrail.functions.columns import all_of
 from spendtrail.functions.dates import each_number
 from spendtrail.scratch import checkpoint
 
@@ -46,8 +45,10 @@ def heavy_keys(rows: DataFrame, key: str, min_share: float) -> DataFrame:
     )
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, *keys: str, how: str = "left") -> DataFrame:
-    """Add the columns of ``dimension`` to a large table of ``facts``. A null key is a value like any other.
+def lookup(
+    facts: DataFrame, dimension: DataFrame, *keys: str, how: str = "left", nulls_match: bool = False
+) -> DataFrame:
+    """Add the columns of ``dimension`` to a large table of ``facts``.
 
     The dimension is computed once and measured. It is broadcast if it fits ``BROADCAST_BYTES``. Otherwise both sides
     are shuffled, and the rows of each hot key are spread over many tasks.
@@ -58,7 +59,8 @@ def lookup(facts: DataFrame, dimension: DataFrame, *keys: str, how: str = "left"
         left, right, on = facts, F.broadcast(dimension), keys
     else:
         (left, right), on = _salt_hot_keys(facts, dimension, keys), (*keys, "salt")
-    matches = all_of(F.col(f"fact.{name}").eqNullSafe(F.col(f"dimension.{name}")) for name in on)
+    equals = "<=>" if nulls_match else "="
+    matches = [F.expr(f"fact.{name} {equals} dimension.{name}") for name in on]
     joined = left.alias("fact").join(right.alias("dimension"), matches, how)
     return joined.select(*(f"fact.{name}" for name in facts.columns), *added)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spendtrail.functions.columns import presence_flag, present
 from spendtrail.operators.combine import narrow_to, repeat_rows
-from spendtrail.operators.kpis import USER_DAY, both_logs, count_by_day, summed, user_day_orders
+from spendtrail.operators.kpis import USER_DAY, both_logs, count_events, summed, user_day_orders
 
 
 def user_day_activity(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
@@ -25,7 +25,7 @@ def user_day_features(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
 
 def _labelled_click_days(clicks: DataFrame, orders: DataFrame) -> DataFrame:
     return (
-        count_by_day(clicks, "clicks", "user_id")
+        count_events(clicks, "clicks", *USER_DAY)
         .join(user_day_orders(orders), list(USER_DAY), "left")
         .select(
             *USER_DAY,
@@ -46,7 +46,7 @@ def training_days(impressions: DataFrame, clicks: DataFrame, orders: DataFrame)
 
     The counts are those of :func:`user_day_features`, so both are null on a day without impressions.
     """
-    seen = count_by_day(narrow_to(impressions, clicks.select("user_id")), "impressions", "user_id")
+    seen = count_events(narrow_to(impressions, clicks.select("user_id", "event_date")), "impressions", *USER_DAY)
     return (
         _labelled_click_days(clicks, orders)
         .join(seen, list(USER_DAY), "left")

@@ -23,9 +23,9 @@ def summed(*names: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
 
 
-def count_by_day(events: DataFrame, name: str, *keys: str) -> DataFrame:
-    """Count impressions or clicks per ``keys`` and ``date``, repeats included."""
-    return events.groupBy(*keys, F.col("event_date").alias("date")).agg(F.count("*").alias(name))
+def count_events(events: DataFrame, name: str, *keys: str) -> DataFrame:
+    """Count impressions or clicks per ``keys``, repeats included. Their day is called ``date``."""
+    return events.withColumnRenamed("event_date", "date").groupBy(*keys).agg(F.count("*").alias(name))
 
 
 def both_logs(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
@@ -38,12 +38,12 @@ def both_logs(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
 
 def campaign_day_impressions(impressions: DataFrame) -> DataFrame:
     """Impressions per campaign and day."""
-    return count_by_day(impressions, "impressions", "campaign_id").select(*CAMPAIGN_DAY, "impressions")
+    return count_events(impressions, "impressions", *CAMPAIGN_DAY)
 
 
 def campaign_day_clicks(clicks: DataFrame) -> DataFrame:
     """Clicks per campaign and day."""
-    return count_by_day(clicks, "clicks", "campaign_id").select(*CAMPAIGN_DAY, "clicks")
+    return count_events(clicks, "clicks", *CAMPAIGN_DAY)
 
 
 def campaign_day_spend(spend: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ def user_day_orders(orders: DataFrame) -> DataFrame:
 
 def click_touches(clicks: DataFrame) -> DataFrame:
     """One row per day, campaign and user who clicked it, with the number of those ``clicks``."""
-    return count_by_day(clicks, "clicks", "user_id", "campaign_id").select(*CAMPAIGN_DAY, "user_id", "clicks")
+    return count_events(clicks, "clicks", *CAMPAIGN_DAY, "user_id")
 
 
 def attribute_touches(touches: DataFrame, order_days: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendtrail.functions.columns import present
+from spendtrail.functions.columns import evaluated_once, present
 from spendtrail.functions.dates import each_number
 from spendtrail.operators.combine import lookup
 from spendtrail.scratch import checkpoint
@@ -32,13 +32,14 @@ def campaign_overlap(
     threshold = _SAFETY_MARGIN * similarity
     summaries = checkpoint(_summarise_audiences(impressions, min_users, summary_size))
     audiences = summaries.select("campaign", "users", "rate", F.col("members.user_hash").alias("hashes"))
-    rate = F.least("rate_a", "rate_b")
-    either = F.filter(F.array_union("hashes_a", "hashes_b"), lambda user_hash: _is_kept(user_hash, rate))
+    shared = F.size(F.array_intersect("hashes_a", "hashes_b"))
+    either = _comparable_size("a", "b") + _comparable_size("b", "a") - F.col("shared")
     return (
         _candidate_pairs(summaries, threshold)
         .join(_side(audiences, "a"), "campaign_a")
         .join(_side(audiences, "b"), "campaign_b")
-        .withColumn("jaccard", F.size(F.array_intersect("hashes_a", "hashes_b")) / F.size(either))
+        .withColumn("shared", evaluated_once(shared))
+        .withColumn("jaccard", F.col("shared") / either)
         .where(F.col("jaccard") >= threshold)
         .select("campaign_a", "campaign_b", "users_a", "users_b", "jaccard")
     )
@@ -48,6 +49,13 @@ def _is_kept(user_hash: Column, rate: Column) -> Column:
     return user_hash / 2.0**64 + 0.5 <= rate
 
 
+def _comparable_size(side: str, other: str) -> Column:
+    """The size of one side's summary, after thinning it to the other's rate if that is lower."""
+    hashes, other_rate = f"hashes_{side}", F.col(f"rate_{other}")
+    thinned = F.filter(hashes, lambda user_hash: _is_kept(user_hash, other_rate))
+    return F.when(other_rate < F.col(f"rate_{side}"), F.size(thinned)).otherwise(F.size(hashes))
+
+
 def _side(rows: DataFrame, side: str) -> DataFrame:
     return rows.toDF(*(f"{name}_{side}" for name in rows.columns))
 

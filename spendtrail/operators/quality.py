@@ -74,9 +74,11 @@ def _failing_rows_of(feed: Feed, raw: Mapping[Feed, DataFrame]) -> DataFrame:
     )
     if key := _LISTED_ID.get(feed):
         records = lookup(records, _first_of_repeated_ids(feed, raw[feed], key), key)
-    verdicts = [F.struct(F.lit(rule).alias("rule"), count.alias("failed_rows")) for rule, count in _rules(feed).items()]
+    rules = _rules(feed)
+    verdicts = [F.struct(F.lit(rule).alias("rule"), count.alias("failed_rows")) for rule, count in rules.items()]
     return (
-        records.select("*", F.inline(F.array(*verdicts)))
+        records.where(any_of(count > 0 for count in rules.values()))
+        .select("*", F.inline(F.array(*verdicts)))
         .where(F.col("failed_rows") > 0)
         .select(
             F.lit(feed.raw_table).alias("table_name"),

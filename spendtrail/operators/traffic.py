@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spendtrail.functions.columns import present, zero_filled
 from spendtrail.functions.dates import DAY_SECONDS, each_number, time_slot
 from spendtrail.operators.combine import heavy_keys, narrow_to, repeat_rows, stack
-from spendtrail.operators.kpis import USER_DAY, count_by_day, summed
+from spendtrail.operators.kpis import USER_DAY, count_events, summed
 from spendtrail.scratch import checkpoint
 
 _EXPOSURE = ("user_id", "campaign_id")
@@ -60,13 +60,13 @@ def suspicious_clickers(
     """
     span = Window.partitionBy(*USER_DAY).orderBy(F.unix_seconds("event_ts")).rangeBetween(0, burst_seconds - 1)
     busy_days = checkpoint(
-        count_by_day(clicks.where(present("user_id", "event_ts")), "clicks", "user_id", "event_ts")
+        count_events(clicks.where(present("user_id", "event_ts")), "clicks", *USER_DAY, "event_ts")
         .withColumn("span_clicks", F.sum("clicks").over(span))
         .groupBy(*USER_DAY)
         .agg(*summed("clicks"), F.max("span_clicks").alias("peak_clicks"))
         .where(F.col("clicks") >= min_clicks)
     )
-    seen = count_by_day(narrow_to(impressions, busy_days.select("user_id")), "impressions", "user_id")
+    seen = count_events(narrow_to(impressions, busy_days.select("user_id")), "impressions", *USER_DAY)
     return (
         busy_days.join(seen, list(USER_DAY), "left")
         .select(*USER_DAY, "clicks", *zero_filled("impressions"), "peak_clicks")

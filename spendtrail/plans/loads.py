@@ -142,7 +142,7 @@ def kpi_restatements(
     was_known = F.col("load_date") <= published_on
     # The impression log dwarfs the other feeds, so it is read once for both versions.
     impressions = tables.impressions.withColumn("was_known", was_known)
-    shown = checkpoint(kpis.count_by_day(impressions, "impressions", "campaign_id", "was_known"))
+    shown = checkpoint(kpis.count_events(impressions, "impressions", *CAMPAIGN_DAY, "was_known"))
 
     def version(feeds: Tables, impression_days: DataFrame) -> DataFrame:
         campaign_daily = kpis.campaign_day_kpis(

@@ -6,7 +6,9 @@ import re
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from spendtrail.functions.dates import each_number
 from spendtrail.functions.parsing import parse_amount, parse_date, parse_id, parse_timestamp, parse_timestamp_date
 from spendtrail.sources.literal import literal_table
 from tests.compare import tuples
@@ -39,6 +41,20 @@ def test_dates_and_times_are_read_strictly(spark, texts):
         assert row == (strictly(text, r"\d{4}-\d\d-\d\d", dt.date), time, time and time.date()), text
 
 
+def test_no_text_within_three_changes_of_a_real_one_slips_through(spark):
+    shapes = {"2025-11-03": r"\d{4}-\d\d-\d\d", "2025-11-03T10:20:30": r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d"}
+    for (real, shape), reader in zip(shapes.items(), (parse_date, parse_timestamp)):
+        texts = spark.range(1).select(F.lit(real).alias("text"), F.lit(1).alias("at"))
+        for _ in range(3):
+            texts = (
+                texts.withColumn("at", each_number(F.col("at"), len(real)))
+                .withColumn("character", F.explode(F.lit(list("01 -:TZ+.\n"))))
+                .withColumn("text", F.overlay("text", "character", "at"))
+            )
+        is_real = F.col("text").rlike(f"^(?!0000){shape}$") & F.col("text").try_cast("timestamp_ntz").isNotNull()
+        assert texts.where(reader("text").isNotNull() != is_real).take(5) == []
+
+
 @pytest.mark.parametrize("zone", ["America/New_York", "Asia/Kathmandu"])
 def test_times_are_utc_even_where_the_local_clock_skips_them(spark, request, zone):
     request.getfixturevalue("settings")({"spark.sql.session.timeZone": zone})
