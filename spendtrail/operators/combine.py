@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
 from spendtrail.functions.dates import each_number
 from spendtrail.scratch import checkpoint
@@ -13,6 +14,7 @@ from spendtrail.scratch import checkpoint
 BROADCAST_BYTES = 64 << 20
 # What a fixed-width value costs in a broadcast hash table, its share of the row's overhead included.
 _VALUE_BYTES = 24
+_FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampType)
 # A key is hot from this share of the rows on, so a table has at most 1,000 hot keys.
 HOT_KEY_SHARE = 0.001
 _COUNTING_BUCKETS = 1 << 14
@@ -66,8 +68,9 @@ def lookup(
 
 
 def _size_in_bytes(rows: DataFrame) -> int:
-    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string"]
-    row_bytes = sum(texts, F.lit(_VALUE_BYTES * len(rows.columns)).cast("bigint"))
+    varying = [field.name for field in rows.schema if not isinstance(field.dataType, _FIXED_WIDTH)]
+    lengths = (F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) for name in varying)
+    row_bytes = sum(lengths, F.lit(_VALUE_BYTES * len(rows.columns)).cast("bigint"))
     return rows.agg(F.sum(row_bytes)).first()[0] or 0
 
 

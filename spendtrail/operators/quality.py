@@ -54,15 +54,11 @@ def _rules(feed: Feed) -> dict[str, Column]:
     return rules
 
 
-def failing_rows(raw: Mapping[Feed, DataFrame]) -> DataFrame:
-    """The quarantine: one row per distinct ``record`` and ``rule`` that it fails, from all six raw feeds.
+def failing_rows(feed: Feed, raw: Mapping[Feed, DataFrame]) -> DataFrame:
+    """One row per distinct ``record`` of a raw feed and ``rule`` that it fails.
 
     ``failed_rows`` says how many copies of the record fail, and the two load dates when they came.
     """
-    return stack(*(_failing_rows_of(feed, raw) for feed in raw))
-
-
-def _failing_rows_of(feed: Feed, raw: Mapping[Feed, DataFrame]) -> DataFrame:
     rows = raw[feed]
     if listing := _REFERS_TO.get(feed):
         key = _LISTED_ID[listing]

@@ -1,5 +1,6 @@
 """Runnable batch jobs, which wire sources, operators and models together.
 
-Every job takes ``(spark, source)``, where ``source`` is the folder of raw feed tables, and returns a DataFrame. Jobs
-that store tables also take a ``namespace``; without one they work in a new scratch namespace.
+Every job takes ``(spark, source)``, where ``source`` is the folder of raw feed tables, and returns a DataFrame. Reports
+and models also accept the folder of a refreshed namespace, and then read its stored silver and gold tables. Jobs that
+store tables take a ``namespace``; without one they work in a new scratch namespace.
 """

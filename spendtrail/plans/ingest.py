@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from spendtrail.functions.columns import present
 from spendtrail.operators import quality
+from spendtrail.operators.combine import stack
+from spendtrail.scratch import scratch_folder
 from spendtrail.sources import deliveries
 from spendtrail.sources.csv_tables import read_csv, write_csv
 from spendtrail.sources.feeds import CAMPAIGNS, CLICKS, FEEDS, IMPRESSIONS, ORDERS, SPEND, Feed, read_raw
 from spendtrail.sources.warehouse import Warehouse
+from spendtrail.threads import concurrently
 
 QUARANTINE = "quarantine"
 
@@ -47,16 +50,20 @@ def infer_csv_schemas(spark: SparkSession, source: str) -> DataFrame:
 
 def export_feeds_csv(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write each raw feed as a CSV folder below ``target``, and return the campaigns as read back from there."""
-    target = target or Warehouse(spark).path("export")
-    for feed in FEEDS:
+    target = target or scratch_folder(spark, "export")
+
+    def export(feed: Feed) -> None:
         write_csv(read_raw(spark, source, feed).select(*feed.columns), f"{target}/{feed.name}")
+
+    concurrently(spark, export, FEEDS)
     return read_csv(spark, f"{target}/{CAMPAIGNS.name}", CAMPAIGNS.schema)
 
 
 def validate_feeds(spark: SparkSession, source: str, namespace: str | None = None) -> DataFrame:
     """Check the raw feeds, store the failing rows in ``quarantine``, and count the failures per table and rule."""
     raw = {feed: read_raw(spark, source, feed) for feed in FEEDS}
-    quarantine = Warehouse(spark, namespace).overwrite_table(QUARANTINE, quality.failing_rows(raw))
+    failures = concurrently(spark, lambda feed: quality.failing_rows(feed, raw), FEEDS)
+    quarantine = Warehouse(spark, namespace).overwrite_table(QUARANTINE, stack(*failures))
     return quality.rule_failures(raw, quarantine)
 
 

@@ -6,9 +6,11 @@ import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendtrail.operators import cleaning, kpis, trends
 from spendtrail.sources.feeds import CAMPAIGNS, CLICKS, CUSTOMERS, IMPRESSIONS, ORDERS, SPEND, Feed, read_raw
+from spendtrail.sources.folders import Folder
 from spendtrail.sources.warehouse import Warehouse
 
 # Jobs never look at the clock, so that any run can be repeated. This is their "today" unless they are given another.
@@ -92,6 +94,32 @@ class Tables:
         return trends.daily_totals(self.channel_daily)
 
 
-def open_tables(spark: SparkSession, source: str) -> Tables:
+class StoredTables(Tables):
+    """The silver and gold tables as a refresh left them in a namespace's folder."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._read = lambda name: spark.read.parquet(f"{folder}/{name}")
+        super().__init__(lambda feed: self._read(feed.silver_table))
+
+    @property
+    def current_campaigns(self) -> DataFrame:
+        """Silver keeps no load dates, so the record with the greatest budget and latest end counts as current."""
+        return cleaning.latest_campaigns(self.campaigns.withColumn("load_date", F.lit(None).cast("date")))
+
+    @property
+    def campaign_daily(self) -> DataFrame:
+        return self._read(CAMPAIGN_GOLD)
+
+    @property
+    def channel_daily(self) -> DataFrame:
+        return self._read(CHANNEL_GOLD)
+
+
+def raw_tables(spark: SparkSession, source: str) -> Tables:
     """The tables that follow from a folder of raw feeds."""
     return Tables.from_raw(lambda feed: read_raw(spark, source, feed))
+
+
+def open_tables(spark: SparkSession, source: str) -> Tables:
+    """The tables in the folder of a refreshed namespace, or else those that follow from a folder of raw feeds."""
+    return StoredTables(spark, source) if CHANNEL_GOLD in Folder(spark, source) else raw_tables(spark, source)

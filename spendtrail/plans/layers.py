@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from spendtrail.operators import kpis, views
 from spendtrail.operators.combine import stack
-from spendtrail.plans.inputs import CAMPAIGN_GOLD, CHANNEL_GOLD, CLEANERS, Tables, open_tables
+from spendtrail.plans.inputs import CAMPAIGN_GOLD, CHANNEL_GOLD, CLEANERS, Tables, raw_tables
 from spendtrail.sources.feeds import CAMPAIGNS, CLICKS, CUSTOMERS, FEEDS, IMPRESSIONS, ORDERS, SPEND, Feed, read_raw
 from spendtrail.sources.warehouse import Warehouse
+from spendtrail.threads import concurrently
 
 CHANNEL_VIEW = "vw_channel_kpis"
 CAMPAIGN_VIEW = "vw_campaign_performance"
@@ -34,8 +35,7 @@ def store_silver(warehouse: Warehouse, feed: Feed, raw: DataFrame, by_day: bool
 
 def store_all_silver(warehouse: Warehouse, raw: Callable[[Feed], DataFrame], by_day: bool = False) -> None:
     """Create or replace all six silver tables."""
-    for feed in FEEDS:
-        store_silver(warehouse, feed, raw(feed), by_day)
+    concurrently(warehouse.spark, lambda feed: store_silver(warehouse, feed, raw(feed), by_day), FEEDS)
 
 
 def store_gold(warehouse: Warehouse) -> None:
@@ -116,12 +116,12 @@ def clean_orders(spark: SparkSession, source: str, namespace: str | None = None)
 
 def campaign_daily_metrics(spark: SparkSession, source: str, namespace: str | None = None) -> DataFrame:
     """Store ``daily_channel_metrics_gold``: spend, traffic, attributed revenue and ratios per campaign and day."""
-    return Warehouse(spark, namespace).overwrite_table(CAMPAIGN_GOLD, open_tables(spark, source).campaign_daily)
+    return Warehouse(spark, namespace).overwrite_table(CAMPAIGN_GOLD, raw_tables(spark, source).campaign_daily)
 
 
 def channel_daily_metrics(spark: SparkSession, source: str, namespace: str | None = None) -> DataFrame:
     """Store ``channel_daily_gold``: the campaign KPIs rolled up per channel and day."""
-    return Warehouse(spark, namespace).overwrite_table(CHANNEL_GOLD, open_tables(spark, source).channel_daily)
+    return Warehouse(spark, namespace).overwrite_table(CHANNEL_GOLD, raw_tables(spark, source).channel_daily)
 
 
 def channel_kpis(spark: SparkSession, source: str, namespace: str | None = None) -> DataFrame:
@@ -134,14 +134,12 @@ def channel_kpis(spark: SparkSession, source: str, namespace: str | None = None)
 def campaign_performance(spark: SparkSession, source: str, namespace: str | None = None) -> DataFrame:
     """Publish ``vw_campaign_performance`` over fresh tables: daily campaign KPIs with campaign names."""
     warehouse = Warehouse(spark, namespace)
-    clean_campaigns(spark, source, warehouse.namespace)
-    campaign_daily_metrics(spark, source, warehouse.namespace)
+    concurrently(spark, lambda job: job(spark, source, warehouse.namespace), (clean_campaigns, campaign_daily_metrics))
     return publish_view(warehouse, CAMPAIGN_VIEW)
 
 
 def cohort_ltv(spark: SparkSession, source: str, namespace: str | None = None) -> DataFrame:
     """Publish ``vw_ltv_by_cohort`` over fresh tables: lifetime value by signup week and first-touch channel."""
     warehouse = Warehouse(spark, namespace)
-    clean_customers(spark, source, warehouse.namespace)
-    clean_orders(spark, source, warehouse.namespace)
+    concurrently(spark, lambda job: job(spark, source, warehouse.namespace), (clean_customers, clean_orders))
     return publish_view(warehouse, COHORT_VIEW)

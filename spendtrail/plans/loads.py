@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from spendtrail.functions.columns import present, zero_filled
 from spendtrail.operators import cleaning, kpis, quality
 from spendtrail.operators.combine import stack
-from spendtrail.operators.kpis import CAMPAIGN_DAY, MEASURES, USER_DAY, summed
-from spendtrail.plans.inputs import RUN_DATE, Tables, open_tables
+from spendtrail.operators.kpis import CAMPAIGN_DAY, USER_DAY, summed
+from spendtrail.plans.inputs import RUN_DATE, Tables, raw_tables
 from spendtrail.scratch import checkpoint
-from spendtrail.sources.incremental import AppendTable, MergedTable, PartitionedTable, partitions_of
+from spendtrail.sources.incremental import LogTable, MergedTable, PartitionedTable, partitions_of
 from spendtrail.sources.warehouse import Warehouse
 
 CAMPAIGN_DAYS = "campaign_days"
@@ -22,7 +22,7 @@ CURRENT_CAMPAIGNS = "campaigns_current"
 CURRENT_CUSTOMERS = "customers_current"
 
 _MEASURE_SCHEMA = "spend_usd double, impressions bigint, clicks bigint"
-_LEDGER_SCHEMA = f"date date, campaign_id bigint, user_id bigint, {_MEASURE_SCHEMA}, revenue_usd double"
+_LEDGER_SCHEMA = f"date date, campaign_id bigint, user_id bigint, {_MEASURE_SCHEMA}, revenue_usd double, load string"
 _CAMPAIGN_DAY_SCHEMA = f"date date, campaign_id bigint, {_MEASURE_SCHEMA}, buyers bigint, revenue_usd double"
 _KEY_BUCKETS = 8
 
@@ -31,19 +31,21 @@ def _loaded(tables: Tables, condition: Column) -> Tables:
     return Tables(lambda feed: tables.cleaned(feed).where(condition))
 
 
-def _due_loads(table: PartitionedTable, ends: list[dt.date]) -> Iterator[tuple[str, Column]]:
-    """Name and filter for each range of load dates that ends on one of ``ends`` and that the table has yet to take."""
-    for end in ends:
-        merged_through = max(map(dt.date.fromisoformat, table.loads.names()), default=None)
-        if merged_through is None:
-            yield end.isoformat(), F.col("load_date") <= end
-        elif merged_through < end:
-            yield end.isoformat(), (F.col("load_date") > merged_through) & (F.col("load_date") <= end)
+def load_log(warehouse: Warehouse, table: str) -> LogTable:
+    """The dates of the nightly loads that a table has taken."""
+    return LogTable(warehouse, f"{table}_loads", "load_date date")
 
 
-def _load_dates(*feeds: DataFrame) -> list[dt.date]:
-    dates = stack(*(rows.select("load_date") for rows in feeds)).distinct()
-    return sorted(row.load_date for row in dates.collect())
+def _load_dates(*tables: DataFrame) -> set[dt.date]:
+    return {row.load_date for row in stack(*(rows.select("load_date") for rows in tables)).distinct().collect()}
+
+
+def _due_loads(
+    delivered: set[dt.date], merged: set[dt.date], initial_through: dt.date
+) -> tuple[list[dt.date], list[dt.date]]:
+    """The loads that a new table starts from, if it is new, and all others that it has yet to take, in order."""
+    initial = set() if merged else {date for date in delivered if date <= initial_through}
+    return sorted(initial), sorted(delivered - merged - initial)
 
 
 def merge_daily_loads(
@@ -55,34 +57,39 @@ def merge_daily_loads(
     first summed into a ledger that keeps who clicked and who ordered; the dates that the load touches are then derived
     again from the ledger. Both writes can be repeated, and the load is recorded last.
     """
-    warehouse, tables = Warehouse(spark, namespace), open_tables(spark, source)
-    ledger = AppendTable(warehouse, f"{CAMPAIGN_DAYS}_ledger", _LEDGER_SCHEMA, ["date"])
+    warehouse, tables = Warehouse(spark, namespace), raw_tables(spark, source)
+    ledger = PartitionedTable(warehouse, f"{CAMPAIGN_DAYS}_ledger", _LEDGER_SCHEMA, ["date", "load"])
     figures = PartitionedTable(warehouse, CAMPAIGN_DAYS, _CAMPAIGN_DAY_SCHEMA, ["date"])
-    dates = _load_dates(tables.spend, tables.impressions, tables.clicks, tables.orders)
-    initial = [date for date in dates if date <= initial_through]
-    for load, in_load in _due_loads(figures, initial[-1:] + dates[len(initial) :]):
-        entries = checkpoint(_ledger_entries(_loaded(tables, in_load)))
-        ledger.append(load, entries)
+    log = load_log(warehouse, CAMPAIGN_DAYS)
+
+    def entries_of(load: str, dates: list[dt.date]) -> DataFrame:
+        entries = _ledger_entries(_loaded(tables, F.col("load_date").isin(dates)))
+        return checkpoint(entries.withColumn("load", F.lit(load)))
+
+    delivered = _load_dates(tables.spend, tables.impressions, tables.clicks, tables.orders)
+    initial, later = _due_loads(delivered, _load_dates(log.read()), initial_through)
+    if initial:
+        entries = entries_of("initial", initial)
+        ledger.replace_all(entries)
+        figures.replace_all(_campaign_days(entries))
+        log.add(*zip(initial))
+    for date in later:
+        entries = entries_of(date.isoformat(), [date])
+        ledger.replace_partitions(entries)
         figures.replace_partitions(_campaign_days(ledger.read().where(partitions_of(entries, "date"))))
-        figures.loads.mark(load)
+        log.add([date])
     return figures.read()
 
 
 def _ledger_entries(tables: Tables) -> DataFrame:
     """Spend and impressions per campaign-day, clicks per campaign-day and user, and revenue per user-day."""
-    one, day = F.lit(1), F.col("event_date").alias("date")
     activity = stack(
-        tables.spend.select(*CAMPAIGN_DAY, "spend_usd"),
-        tables.impressions.select(day, "campaign_id", one.alias("impressions")),
-        tables.clicks.select(day, "campaign_id", "user_id", one.alias("clicks")),
-    )
-    purchases = tables.orders.select(F.col("order_date").alias("date"), "user_id", "revenue_usd")
-    return (
-        stack(activity.where(present("campaign_id")), purchases.where(present("user_id")))
-        .groupBy(*CAMPAIGN_DAY, "user_id")
-        .agg(*summed(*MEASURES))
-        .where(present("date"))
+        kpis.campaign_day_spend(tables.spend),
+        kpis.campaign_day_impressions(tables.impressions),
+        kpis.click_touches(tables.clicks),
     )
+    purchases = kpis.user_day_orders(tables.orders).drop("order_count")
+    return stack(activity.where(present(*CAMPAIGN_DAY)), purchases.where(present(*USER_DAY)))
 
 
 def _campaign_days(entries: DataFrame) -> DataFrame:
@@ -111,10 +118,10 @@ def _upsert(
         return winners.withColumn("bucket", F.pmod(F.hash(winners.columns[0]), F.lit(_KEY_BUCKETS)))
 
     table = MergedTable(warehouse, name, combine(records).schema.toNullable().toDDL(), ["bucket"], combine)
-    dates = _load_dates(records)
-    initial = [date for date in dates if date <= initial_through]
-    for load, in_load in _due_loads(table, initial[-1:] + dates[-1:]):
-        table.merge(load, records.where(in_load))
+    log = load_log(warehouse, name)
+    for dates in filter(None, _due_loads(_load_dates(records), _load_dates(log.read()), initial_through)):
+        table.merge(f"{len(dates)}-from-{dates[0]}-to-{dates[-1]}", records.where(F.col("load_date").isin(dates)))
+        log.add(*zip(dates))
     return table.read().drop("bucket")
 
 
@@ -122,7 +129,7 @@ def upsert_campaigns(
     spark: SparkSession, source: str, namespace: str | None = None, initial_through: dt.date = dt.date(2025, 11, 15)
 ) -> DataFrame:
     """Keep ``campaigns_current`` at the latest record of each campaign, so that lookups do not multiply rows."""
-    campaigns = open_tables(spark, source).campaigns
+    campaigns = raw_tables(spark, source).campaigns
     return _upsert(Warehouse(spark, namespace), CURRENT_CAMPAIGNS, campaigns, cleaning.latest_campaigns, initial_through)
 
 
@@ -130,7 +137,7 @@ def upsert_customers(
     spark: SparkSession, source: str, namespace: str | None = None, initial_through: dt.date = dt.date(2025, 12, 31)
 ) -> DataFrame:
     """Keep ``customers_current`` at the first signup of each customer, even where that record arrives late."""
-    customers = open_tables(spark, source).customers
+    customers = raw_tables(spark, source).customers
     return _upsert(Warehouse(spark, namespace), CURRENT_CUSTOMERS, customers, cleaning.first_signups, initial_through)
 
 
@@ -138,7 +145,7 @@ def kpi_restatements(
     spark: SparkSession, source: str, published_on: dt.date = RUN_DATE - dt.timedelta(days=7)
 ) -> DataFrame:
     """List the channel KPIs, as they stood on ``published_on``, that later loads have added, removed or revised."""
-    tables = open_tables(spark, source)
+    tables = raw_tables(spark, source)
     was_known = F.col("load_date") <= published_on
     # The impression log dwarfs the other feeds, so it is read once for both versions.
     impressions = tables.impressions.withColumn("was_known", was_known)

@@ -14,8 +14,7 @@ from spendtrail.operators.trends import daily_totals
 from spendtrail.plans.ingest import store_bronze
 from spendtrail.plans.inputs import CHANNEL_GOLD, RUN_DATE
 from spendtrail.plans.layers import CHANNEL_VIEW, VIEWS, publish_view, store_all_silver, store_gold
-from spendtrail.sources.folders import Folder
-from spendtrail.sources.literal import literal_table
+from spendtrail.sources.incremental import LogTable
 from spendtrail.sources.warehouse import Warehouse
 
 FORECAST_TABLE = "revenue_forecast"
@@ -64,8 +63,7 @@ def csv_to_dashboard_run(
 
     def record(stage: str, outcome: str, error: str | None = None) -> None:
         logger.info("Stage %s of the run for %s: %s", stage, run_date, outcome)
-        entry = (run_date, attempt_started_at, stage, outcome, error, _now())
-        literal_table(spark, [entry], _RUN_LOG_SCHEMA).write.parquet(warehouse.path(RUN_LOG), mode="append")
+        run_log(warehouse).add((run_date, attempt_started_at, stage, outcome, error, _now()))
 
     # Without this entry, an attempt killed in its first stage would leave the one before it looking like the last.
     record("start", "succeeded")
@@ -82,16 +80,13 @@ def csv_to_dashboard_run(
     return warehouse.table(CHANNEL_VIEW)
 
 
-def run_log(warehouse: Warehouse) -> DataFrame:
+def run_log(warehouse: Warehouse) -> LogTable:
     """The outcome of every stage of every attempt."""
-    folder = Folder(warehouse.spark, warehouse.path(RUN_LOG))
-    if not folder.exists():
-        return literal_table(warehouse.spark, [], _RUN_LOG_SCHEMA)
-    return warehouse.spark.read.schema(_RUN_LOG_SCHEMA).parquet(folder.path)
+    return LogTable(warehouse, RUN_LOG, _RUN_LOG_SCHEMA)
 
 
 def _finished_stages(warehouse: Warehouse, run_date: dt.date) -> set[str]:
-    entries = run_log(warehouse)
+    entries = run_log(warehouse).read()
     last_attempt = F.col("attempt_started_at") == entries.agg(F.max("attempt_started_at")).scalar()
     finished = entries.where(last_attempt & (F.col("run_date") == run_date) & (F.col("outcome") != "failed"))
     return {entry.stage for entry in finished.collect()}

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from spendtrail.operators.combine import stack
 from spendtrail.plans.inputs import RUN_DATE
+from spendtrail.scratch import scratch_folder
 from spendtrail.sources.feeds import CAMPAIGNS, CUSTOMERS, FEEDS, IMPRESSIONS, read_raw
 from spendtrail.sources.synthetic import Scenario, synth_feeds
-from spendtrail.sources.warehouse import Warehouse
+from spendtrail.threads import concurrently
 
 # Impressions per nominal visit, once the quieter weekends are allowed for.
 _IMPRESSIONS_PER_VISIT = 2.3
@@ -41,9 +42,8 @@ def synthetic_feeds(
         customers=wanted[CUSTOMERS],
         seed=seed,
     )
-    target = target or Warehouse(spark).path("synthetic")
-    for feed, rows in synth_feeds(spark, scenario).items():
-        rows.write.parquet(f"{target}/{feed.raw_table}.parquet")
+    target, invented = target or scratch_folder(spark, "synthetic"), synth_feeds(spark, scenario)
+    concurrently(spark, lambda feed: invented[feed].write.parquet(f"{target}/{feed.raw_table}.parquet"), FEEDS)
     sizes = (
         read_raw(spark, target, feed).agg(
             F.lit(feed.raw_table).alias("table_name"),

@@ -1,15 +1,23 @@
-"""Whole tables as folders of CSV files that survive a round trip."""
+"""Whole tables as folders of CSV files that read back unchanged."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendtrail.sources.folders import Folder
+
 # RFC 4180 quoting: a quote is escaped by doubling it, and a backslash means nothing.
 _DIALECT = {"header": True, "encoding": "UTF-8", "quote": '"', "escape": '"'}
+_SPARK_OUTPUT = ("part-", "_SUCCESS", "_temporary")
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a folder of CSV files, each with a header, replacing earlier output. Null and empty text look alike."""
+    """Write a folder of CSV files, each with a header. Null and empty text look alike.
+
+    Earlier output is replaced, but a folder that holds anything else is refused.
+    """
+    if any(not name.startswith(_SPARK_OUTPUT) for name in Folder(rows.sparkSession, path).names()):
+        raise FileExistsError(f"{path} holds files that are not from an earlier export.")
     rows.write.options(
         **_DIALECT,
         # Any other line end would also be put in place of the line breaks inside values.

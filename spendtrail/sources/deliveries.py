@@ -53,7 +53,7 @@ def unbundle(files: DataFrame) -> DataFrame:
 
 def read_delivery(spark: SparkSession, source: str, feed: Feed) -> DataFrame:
     """Read a feed from the bundle table in ``source``, or else from ``<feed>.csv`` or the folder ``<feed>`` there."""
-    folder = Folder(spark, str(source))
+    folder = Folder(spark, source)
     if f"{BUNDLE_TABLE}.parquet" in folder:
         return unbundle(read_bundle(spark, source).where(F.col("feed") == feed.name))
     name = f"{feed.name}.csv" if f"{feed.name}.csv" in folder else feed.name

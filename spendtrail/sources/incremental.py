@@ -21,9 +21,28 @@ from spendtrail.sources.warehouse import Warehouse, partitioned_writer
 
 def partitions_of(rows: DataFrame, column: str) -> Column:
     """A filter for the partitions that hold ``rows``. It lists them, so a scan skips all other folders."""
-    values = [row[0] for row in rows.select(column).distinct().collect()]
-    listed = F.col(column).isin([value for value in values if value is not None])
-    return listed | F.isnull(column) if None in values else listed
+    label = F.coalesce(F.col(column).cast("string"), F.lit(""))
+    return label.isin([row[0] for row in rows.select(label).distinct().collect()])
+
+
+class LogTable:
+    """A small table that is only added to. Each addition is a single file, so it is there in full or not at all."""
+
+    def __init__(self, warehouse: Warehouse, name: str, schema: str):
+        self._spark, self._schema = warehouse.spark, schema
+        self._folder = Folder(self._spark, warehouse.path(name))
+
+    def add(self, *entries: Sequence) -> None:
+        literal_table(self._spark, entries, self._schema).coalesce(1).write.parquet(self._folder.path, mode="append")
+
+    def read(self) -> DataFrame:
+        return _read_if_present(self._folder, StructType.fromDDL(self._schema))
+
+
+def _read_if_present(folder: Folder, schema: StructType) -> DataFrame:
+    if not folder.exists():
+        return literal_table(folder.spark, [], schema.toDDL())
+    return folder.spark.read.schema(schema).parquet(folder.path).select(*schema.names)
 
 
 class PartitionedTable:
@@ -39,9 +58,11 @@ class PartitionedTable:
 
     def read(self) -> DataFrame:
         """The rows stored now; none before the first load."""
-        if not self.folder.exists():
-            return literal_table(self.spark, [], self.schema.toDDL())
-        return self.spark.read.schema(self.schema).parquet(self.folder.path).select(*self.schema.names)
+        return _read_if_present(self.folder, self.schema)
+
+    def replace_all(self, rows: DataFrame) -> None:
+        """Replace the whole table."""
+        self._write(rows, "static")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows`` and leave the files of all others untouched."""
@@ -110,7 +131,7 @@ class MergedTable(PartitionedTable):
         if load in self.loads:
             return
         if not self.loads.exists():
-            self._write(self._combine(rows), "static")
+            self.replace_all(self._combine(rows))
             self.loads.mark(load)
             return
         self._merged_with(checkpoint(self._combine(rows))).write.parquet(self._pending.path, mode="overwrite")

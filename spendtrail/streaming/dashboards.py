@@ -13,7 +13,7 @@ from spendtrail.functions.numeric import cents, guarded_ratio
 from spendtrail.operators.audience import with_channel
 from spendtrail.operators.combine import stack
 from spendtrail.operators.kpis import both_logs, summed
-from spendtrail.plans.inputs import open_tables
+from spendtrail.plans.inputs import raw_tables
 from spendtrail.scratch import checkpoint
 from spendtrail.sources.incremental import AppendTable, MergedTable
 from spendtrail.sources.warehouse import Warehouse
@@ -62,7 +62,7 @@ def stream_trailing_channel_spend(
         live.clicks.select("campaign_id", F.col("event_date").alias("date"), F.lit(1).alias("clicks")),
     )
     periods = (
-        with_channel(activity, open_tables(spark, source).current_campaigns)
+        with_channel(activity, raw_tables(spark, source).current_campaigns)
         .groupBy(F.window(utc_midnight("date"), "7 days", "1 day"), "channel")
         .agg(*summed("spend_usd", "clicks"))
         .select(F.date_sub(utc_date("window.end"), 1).alias("end_date"), "channel", *zero_filled("spend_usd", "clicks"))
@@ -84,7 +84,7 @@ def stream_budget_alerts(
     """
     schema = "campaign_id bigint, threshold_pct int, channel string, budget_usd double, threshold_usd double"
     table = AppendTable(Warehouse(spark, namespace), "budget_alerts", schema)
-    campaigns = open_tables(spark, source).current_campaigns
+    campaigns = raw_tables(spark, source).current_campaigns
     budgets = checkpoint(campaigns.where(F.col("budget_usd") > 0).select("campaign_id", "channel", "budget_usd"))
 
     def raise_alerts(load: str, totals: DataFrame) -> None:

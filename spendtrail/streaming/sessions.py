@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendtrail.functions.columns import present
-from spendtrail.functions.dates import each_date, time_slot, utc_date
+from spendtrail.functions.dates import DAY_SECONDS, each_number, time_slot, utc_date
 from spendtrail.operators.kpis import both_logs, summed
 from spendtrail.sources.incremental import MergedTable
 from spendtrail.sources.warehouse import Warehouse
@@ -53,9 +53,9 @@ def _stored_sessions(pieces: DataFrame) -> DataFrame:
 def _within_reach(sessions: DataFrame) -> Column:
     """A filter for the partitions whose sessions may join one of these."""
     gap = F.make_dt_interval(secs=F.lit(GAP_SECONDS))
-    reach = each_date(utc_date(F.col("session_start") - gap), utc_date(F.col("session_end") + gap))
-    days = F.lit([row[0] for row in sessions.select(reach).distinct().collect()]).cast("array<date>")
-    return F.exists(days, lambda day: day.between(F.col("first_day"), F.col("last_day")))
+    first, last = (time_slot(edge, DAY_SECONDS) for edge in (F.col("session_start") - gap, F.col("session_end") + gap))
+    days = F.lit([row[0] for row in sessions.select(each_number(first, last)).distinct().collect()])
+    return F.exists(days, lambda day: day.between(F.unix_date("first_day"), F.unix_date("last_day")))
 
 
 def stream_user_sessions(

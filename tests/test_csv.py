@@ -135,6 +135,13 @@ def test_exports_replace_each_other_and_lose_nothing(spark, request, tmp_path, f
         )
 
 
+def test_an_export_never_replaces_other_files(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        write_csv(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_any_text_survives_and_types_can_be_inferred(spark, tmp_path):
     texts = ["a,b", '"', '""', "end\\", '\\"', "x\ny", "x\r\ny", "x\ry", "\n", " ", " pad ", "#1", "null", "\\N", "é🎁"]
     rows = [(text, 2**40 + number, number / 4) for number, text in enumerate(texts)]

@@ -11,18 +11,21 @@ import pytest
 from spendtrail.operators.kpis import summed
 from spendtrail.plans import ingest, loads
 from spendtrail.sources.feeds import FEEDS
-from spendtrail.sources.folders import Folder
-from spendtrail.sources.incremental import MergedTable
+from spendtrail.sources.incremental import LogTable, MergedTable
 from spendtrail.sources.literal import literal_table
 from spendtrail.sources.warehouse import Warehouse
 from tests.compare import assert_matches_definition, assert_rows
 from tests.feeds import campaign, day, event, order, spend, write_feeds
 
 
-def loaded_through(source, last_load, folder):
+def loaded_through(source, last_load, folder, missing=()):
+    """A copy of the feeds as they stood after a load, without the loads that are still ``missing``."""
     folder.mkdir()
+    arrived = pc.field("load_date") <= day(last_load)
+    for date in missing:
+        arrived &= pc.field("load_date") != day(date)
     for name in (f"{feed.raw_table}.parquet" for feed in FEEDS):
-        pq.write_table(pq.read_table(Path(source) / name).filter(pc.field("load_date") <= day(last_load)), folder / name)
+        pq.write_table(pq.read_table(Path(source) / name).filter(arrived), folder / name)
     return str(folder)
 
 
@@ -31,10 +34,10 @@ def local(path):
 
 
 @pytest.mark.parametrize("job", [loads.merge_daily_loads, loads.upsert_campaigns, loads.upsert_customers])
-def test_the_table_equals_a_rebuild_after_every_run(spark, awkward_feeds, tmp_path, job):
+def test_the_table_equals_a_rebuild_in_whatever_order_loads_come(spark, awkward_feeds, tmp_path, job):
     namespace = Warehouse(spark).namespace
-    for run, last_load in enumerate(["2025-11-10", "2026-01-30", "2026-01-30", "2026-02-01"]):
-        source = loaded_through(awkward_feeds, last_load, tmp_path / str(run))
+    with_gaps = loaded_through(awkward_feeds, "2026-01-31", tmp_path / "gaps", missing=["2025-11-10", "2026-01-30"])
+    for source in (with_gaps, awkward_feeds, awkward_feeds):
         assert_matches_definition(job(spark, source, namespace), source, job.__name__)
 
 
@@ -56,13 +59,11 @@ def test_late_rows_rewrite_only_their_dates_and_survive_a_stop(spark, monkeypatc
     quiet_day = local(warehouse.path(loads.CAMPAIGN_DAYS)) / "date=2025-12-01"
     files_before = sorted(quiet_day.iterdir())
 
-    def stop_before_recording(folder, name, mark=Folder.mark):
-        if f"{loads.CAMPAIGN_DAYS}_progress" in folder.path:
-            raise OSError("stopped")
-        mark(folder, name)
+    def stop_before_recording(*_):
+        raise OSError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Folder, "mark", stop_before_recording)
+        patch.setattr(LogTable, "add", stop_before_recording)
         loads.merge_daily_loads(spark, source, warehouse.namespace)
 
     assert_rows(
@@ -75,6 +76,7 @@ def test_late_rows_rewrite_only_their_dates_and_survive_a_stop(spark, monkeypatc
         ],
     )
     assert sorted(quiet_day.iterdir()) == files_before
+    assert_rows(loads.load_log(warehouse, loads.CAMPAIGN_DAYS).read(), [(day("2026-01-01"),), (late,)])
 
 
 def test_a_merge_that_dies_with_a_partition_missing_is_finished_by_the_next(spark, monkeypatch):

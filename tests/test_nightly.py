@@ -2,6 +2,7 @@
 
 import pytest
 
+from spendtrail.jobs import all_jobs
 from spendtrail.plans import forecasts, layers, nightly
 from spendtrail.sources.feeds import FEEDS
 from spendtrail.sources.warehouse import Warehouse
@@ -26,7 +27,8 @@ def delivered_as_raw(sample_feeds, tmp_path_factory):
 
 
 def outcomes(warehouse):
-    return [f"{entry.stage} {entry.outcome}" for entry in nightly.run_log(warehouse).orderBy("finished_at").collect()]
+    entries = nightly.run_log(warehouse).read().orderBy("finished_at")
+    return [f"{entry.stage} {entry.outcome}" for entry in entries.collect()]
 
 
 def test_a_failed_run_stops_and_can_be_resumed_or_repeated(spark, monkeypatch, sample_feeds, delivered_as_raw):
@@ -69,6 +71,15 @@ def test_a_refresh_leaves_nothing_old_behind_and_views_follow_it(spark, sample_f
     assert_matches_definition(elsewhere.table("clicks_silver"), awkward_feeds, "clean_clicks")
 
 
+def test_reports_can_run_on_the_stored_tables(spark, awkward_feeds):
+    warehouse = Warehouse(spark)
+    layers.refresh_silver_gold(spark, awkward_feeds, warehouse.namespace)
+    for name in ("channel_summary", "weekday_seasonality", "propensity_training_set", "customer_value"):
+        assert_matches_definition(all_jobs()[name](spark, warehouse.location), awkward_feeds, name)
+    paced = all_jobs()["budget_pacing"](spark, warehouse.location)
+    assert paced.count() == warehouse.table("campaigns_silver", ["campaign_id"]).distinct().count()
+
+
 def test_a_namespace_may_lie_in_an_oddly_named_folder(spark, tmp_path):
     folder = tmp_path / "it's 100% ours"
     warehouse = Warehouse(spark, "oddly_placed", str(folder))
