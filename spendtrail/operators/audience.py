@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendtrail.functions.columns import present
@@ -66,7 +66,7 @@ def campaign_funnel(
         .groupBy("user_id", "campaign_id", "event_date")
         .agg(F.max("event_ts").alias("clicked_at"))
         .join(before_order.withColumn("led_to_order", F.lit(True)), ["user_id", "event_date"], "left")
-        .select("user_id", "campaign_id", "clicked_at", F.when(F.col("led_to_order"), F.col("clicked_at")).alias("won_at"))
+        .withColumn("won_at", F.when(F.col("led_to_order"), F.col("clicked_at")))
     )
     views = impressions.where(identified).select("user_id", "campaign_id", F.col("event_ts").alias("seen_at"))
     return (

@@ -55,7 +55,7 @@ def cohort_acquisition_cost(
     won = (
         customers.where(present("signup_date"))
         .join(_purchases(orders), "user_id", "left")
-        .select(F.col("signup_date").alias("date"), F.col("first_touch_channel").alias("channel"), "user_id", "revenue_usd")
+        .withColumnsRenamed({"signup_date": "date", "first_touch_channel": "channel"})
     )
     has_signups = F.col("signups") > 0
     return (

@@ -61,7 +61,7 @@ def _side(rows: DataFrame, side: str) -> DataFrame:
 
 
 def _summarise_audiences(impressions: DataFrame, min_users: int, summary_size: int) -> DataFrame:
-    """Per campaign: its number of ``users``, the ``rate`` at which they are kept, and those ``members``, rarest first."""
+    """Per campaign: its ``users``, the ``rate`` at which they are kept, and the kept ``members``, rarest first."""
     # On 64-bit integers this hash is one-to-one, so counting hashes counts users.
     memberships = checkpoint(
         impressions.where(present("user_id", "campaign_id"))
@@ -93,7 +93,8 @@ def _candidate_pairs(summaries: DataFrame, threshold: float) -> DataFrame:
     )
     # A user who is in many prefixes all the same is matched tile by tile, in many tasks.
     tiles = F.ceil(F.col("spread") / _CAMPAIGNS_PER_TILE).cast("int")
-    tiled = prefixes.withColumn("tile", F.pmod(F.hash("campaign"), tiles)).withColumn("facing", each_number(0, tiles - 1))
+    own_tile, each_tile = F.pmod(F.hash("campaign"), tiles), each_number(0, tiles - 1)
+    tiled = prefixes.select("*", own_tile.alias("tile"), each_tile.alias("facing"))
     meet = [
         F.col("user_hash_a") == F.col("user_hash_b"),
         F.col("tile_a") == F.col("facing_b"),

@@ -117,7 +117,7 @@ def late_arrival_profile(raw: Mapping[Feed, DataFrame]) -> DataFrame:
     ``cumulative_share`` tells what part of a day's rows has arrived after so many days.
     """
     delays = (
-        rows.select(F.lit(feed.raw_table).alias("table_name"), F.datediff("load_date", _days(feed)[0]).alias("delay_days"))
+        rows.select(F.lit(feed.raw_table), F.datediff("load_date", _days(feed)[0])).toDF("table_name", "delay_days")
         for feed, rows in raw.items()
     )
     table = Window.partitionBy("table_name")

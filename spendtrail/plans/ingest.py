@@ -45,7 +45,7 @@ def load_bronze_tables(spark: SparkSession, source: str, namespace: str | None =
 
 def infer_csv_schemas(spark: SparkSession, source: str) -> DataFrame:
     """Infer column types from the delivered CSV files, and show where the files of a feed disagree."""
-    return deliveries.infer_schemas(deliveries.unbundle(deliveries.read_bundle(spark, source)))
+    return deliveries.infer_schemas(deliveries.read_delivery(spark, source))
 
 
 def export_feeds_csv(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -129,16 +129,16 @@ def upsert_campaigns(
     spark: SparkSession, source: str, namespace: str | None = None, initial_through: dt.date = dt.date(2025, 11, 15)
 ) -> DataFrame:
     """Keep ``campaigns_current`` at the latest record of each campaign, so that lookups do not multiply rows."""
-    campaigns = raw_tables(spark, source).campaigns
-    return _upsert(Warehouse(spark, namespace), CURRENT_CAMPAIGNS, campaigns, cleaning.latest_campaigns, initial_through)
+    warehouse, campaigns = Warehouse(spark, namespace), raw_tables(spark, source).campaigns
+    return _upsert(warehouse, CURRENT_CAMPAIGNS, campaigns, cleaning.latest_campaigns, initial_through)
 
 
 def upsert_customers(
     spark: SparkSession, source: str, namespace: str | None = None, initial_through: dt.date = dt.date(2025, 12, 31)
 ) -> DataFrame:
     """Keep ``customers_current`` at the first signup of each customer, even where that record arrives late."""
-    customers = raw_tables(spark, source).customers
-    return _upsert(Warehouse(spark, namespace), CURRENT_CUSTOMERS, customers, cleaning.first_signups, initial_through)
+    warehouse, customers = Warehouse(spark, namespace), raw_tables(spark, source).customers
+    return _upsert(warehouse, CURRENT_CUSTOMERS, customers, cleaning.first_signups, initial_through)
 
 
 def kpi_restatements(

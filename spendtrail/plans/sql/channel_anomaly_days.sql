@@ -7,7 +7,8 @@ WITH readings AS (
     SELECT r.date, r.channel, r.metric, r.hundredths, median(near.hundredths) AS usual
     FROM readings AS r
     JOIN readings AS near
-      ON near.channel IS NOT DISTINCT FROM r.channel AND near.metric = r.metric AND abs(near.date - r.date) IN (7, 14, 21)
+      ON near.channel IS NOT DISTINCT FROM r.channel AND near.metric = r.metric
+     AND abs(near.date - r.date) IN (7, 14, 21)
     GROUP BY ALL
     HAVING count(*) >= 3
 )

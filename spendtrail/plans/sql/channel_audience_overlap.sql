@@ -6,5 +6,6 @@ WITH audiences AS (
     GROUP BY ALL
 )
 SELECT a.channel AS channel_a, b.channel AS channel_b, len(a.users) AS users_a, len(b.users) AS users_b,
-       len(list_intersect(a.users, b.users)) AS shared_users, shared_users / (users_a + users_b - shared_users) AS jaccard
+       len(list_intersect(a.users, b.users)) AS shared_users,
+       shared_users / (users_a + users_b - shared_users) AS jaccard
 FROM audiences AS a JOIN audiences AS b ON a.channel < b.channel

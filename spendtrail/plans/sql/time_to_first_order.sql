@@ -16,5 +16,6 @@ WITH waits AS (
     WHERE first_order IS NOT NULL
     GROUP BY channel, duration
 )
-SELECT *, 1 - product(1 - conversions / at_risk) OVER (PARTITION BY channel ORDER BY days_since_signup) AS converted_share
+SELECT *,
+       1 - product(1 - conversions / at_risk) OVER (PARTITION BY channel ORDER BY days_since_signup) AS converted_share
 FROM steps

@@ -1,7 +1,8 @@
 """Delivered CSV files, which may differ in their headers and hold broken records.
 
 Spark's CSV reader applies one column order to all files and forgives stray quotes, so records are split here, with
-built-in expressions. A delivery is read as rows of ``feed``, ``file``, ``header`` (its fields) and ``record`` (one line).
+built-in expressions. A delivery is read as rows of ``feed``, ``file``, ``header`` (its fields) and ``record`` (one
+line). A file without records still has a row, whose ``record`` is null.
 """
 
 from __future__ import annotations
@@ -12,10 +13,10 @@ from pyspark.sql import functions as F
 from spendtrail.functions.columns import any_of, present, zero_filled
 from spendtrail.functions.parsing import is_decimal, parse_amount, parse_id
 from spendtrail.operators.combine import lookup, stack
-from spendtrail.sources.feeds import AMOUNT, ID, TEXT, Feed
+from spendtrail.sources.feeds import AMOUNT, FEEDS, ID, TEXT, Feed
 from spendtrail.sources.folders import Folder
 
-BUNDLE_TABLE = "csv_files"
+BUNDLE = "csv_files.parquet"
 
 # RFC 4180. The quantifiers are possessive so that a very long field cannot exhaust the stack.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
@@ -36,13 +37,26 @@ def split_record(line: Column) -> Column:
     )
 
 
-def read_bundle(spark: SparkSession, source: str) -> DataFrame:
-    """Read the table that holds one delivered file per row."""
-    return spark.read.schema("file_id bigint, feed string, body string").parquet(f"{source}/{BUNDLE_TABLE}.parquet")
+def read_delivery(spark: SparkSession, source: str, feed: Feed | None = None) -> DataFrame:
+    """Read one feed or all of them.
 
+    They come from the bundle table in ``source``, which has a whole file per row, or else each from ``<feed>.csv`` or
+    the folder ``<feed>`` there.
+    """
+    folder = Folder(spark, source)
+    if BUNDLE in folder:
+        files = spark.read.schema("file_id bigint, feed string, body string").parquet((folder / BUNDLE).path)
+        return _unbundle(files.where(F.col("feed") == feed.name) if feed else files)
+
+    def from_files(name: str) -> DataFrame:
+        location = folder / (f"{name}.csv" if f"{name}.csv" in folder else name)
+        return _read_files(spark, location.path).select(F.lit(name).alias("feed"), "*")
+
+    return stack(*(from_files(wanted.name) for wanted in ([feed] if feed else FEEDS)))
 
-def unbundle(files: DataFrame) -> DataFrame:
-    """Cut whole files into their non-empty lines. A file without records keeps one row, with a null ``record``."""
+
+def _unbundle(files: DataFrame) -> DataFrame:
+    """Cut whole files into their non-empty lines."""
     lines = F.array_remove(F.split(F.replace("body", F.lit("\r\n"), F.lit("\n")), "\n"), "")
     return (
         files.select("feed", F.col("file_id").cast("string").alias("file"), lines.alias("lines"))
@@ -51,15 +65,6 @@ def unbundle(files: DataFrame) -> DataFrame:
     )
 
 
-def read_delivery(spark: SparkSession, source: str, feed: Feed) -> DataFrame:
-    """Read a feed from the bundle table in ``source``, or else from ``<feed>.csv`` or the folder ``<feed>`` there."""
-    folder = Folder(spark, source)
-    if f"{BUNDLE_TABLE}.parquet" in folder:
-        return unbundle(read_bundle(spark, source).where(F.col("feed") == feed.name))
-    name = f"{feed.name}.csv" if f"{feed.name}.csv" in folder else feed.name
-    return _read_files(spark, f"{source}/{name}").select(F.lit(feed.name).alias("feed"), "*")
-
-
 def _read_files(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV files of any size in parallel. Every line that equals its file's header is taken for a header."""
     lines = spark.read.text(path, lineSep="\n").select(
@@ -75,8 +80,8 @@ def _read_files(spark: SparkSession, path: str) -> DataFrame:
         .agg(F.min_by("record", "position").alias("header_line"))
         .withColumn("header", split_record(F.col("header_line")))
     )
-    records = lookup(lines.drop("block_start"), headers, "file").where(F.col("record") != F.col("header_line"))
-    return records.select("file", "header", "record")
+    with_headers = lookup(lines.drop("block_start"), headers, "file")
+    return with_headers.select("file", "header", F.nullif("record", "header_line").alias("record"))
 
 
 def parse_records(delivery: DataFrame, feed: Feed) -> DataFrame:

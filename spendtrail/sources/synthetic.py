@@ -165,17 +165,18 @@ def synth_orders(customers: DataFrame, scenario: Scenario) -> DataFrame:
     """At most one order per customer, within a week of signing up and worth at least 10 dollars."""
     draw, usual = Draws(scenario.seed, "user_id"), scenario.conversion_boost * _by("first_touch_channel", ORDER_RATE)
     chance = clamp(draw.normal("order rate", usual, 0.4 * usual), 0.001, scenario.max_order_rate)
+    after_waiting = _later(F.col("signup_date"), draw.integer("wait", 0, 7))
     value = F.greatest(draw.normal("value", _by("device", ORDER_VALUE_USD), 40), F.lit(10))
     return (
         customers.where(draw.uniform("order") < chance)
-        .withColumn("order_date", F.least(_later(F.col("signup_date"), draw.integer("wait", 0, 7)), F.lit(scenario.end)))
+        .withColumn("order_date", F.least(after_waiting, F.lit(scenario.end)))
         .withColumn("device", draw.weighted_choice("order device", ORDER_SHARE))
         .select("user_id", "order_date", "device", F.round(value, 2).alias("revenue_usd"))
     )
 
 
 def conversion_touches(orders: DataFrame, customers: DataFrame, campaigns: DataFrame, scenario: Scenario) -> DataFrame:
-    """One daytime event per order, on a campaign of the buyer's channel, or on any campaign if that channel has none."""
+    """One daytime event per order, on a campaign of the buyer's channel, or on any if that channel has none."""
     listed = campaigns.select(F.col("channel").alias("first_touch_channel"), "campaign_id")
     numbered = running_totals(listed, ["campaign_id"], {"number": F.lit(1)}, by=["first_touch_channel"])
     buyers = orders.join(customers, "user_id")

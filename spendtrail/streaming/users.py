@@ -19,10 +19,8 @@ def _match_orders(rows: DataFrame) -> DataFrame:
     """Keep a user-day's order totals on a row without a campaign, and copy them to each campaign that was clicked."""
     totals = ("order_count", "revenue_usd")
     own = (F.sum(F.when(F.isnull("campaign_id"), F.col(name))).alias(name) for name in totals)
-    user_day = Window.partitionBy(*USER_DAY)
-    return (
-        rows.groupBy(*USER_DAY, "campaign_id").agg(*own).withColumns({name: F.max(name).over(user_day) for name in totals})
-    )
+    copied = {name: F.max(name).over(Window.partitionBy(*USER_DAY)) for name in totals}
+    return rows.groupBy(*USER_DAY, "campaign_id").agg(*own).withColumns(copied)
 
 
 def stream_same_day_attribution(

@@ -51,13 +51,14 @@ def _same(actual, expected, tolerance):
     return actual == expected
 
 
+def _typed(value, data_type):
+    return float(value) if data_type == "double" and value is not None else value
+
+
 def assert_rows(actual, expected, tolerance=1e-9):
     """The same rows, as often, in any order. ``actual`` is a DataFrame and ``expected`` a list of tuples."""
-    is_double = [data_type == "double" for _, data_type in actual.dtypes]
-    expected = [
-        tuple(float(value) if double and value is not None else value for double, value in zip(is_double, row, strict=True))
-        for row in expected
-    ]
+    types = [data_type for _, data_type in actual.dtypes]
+    expected = [tuple(_typed(*pair) for pair in zip(row, types, strict=True)) for row in expected]
     actual, expected = sorted(tuples(actual), key=_sort_key), sorted(expected, key=_sort_key)
     for actual_row, expected_row in zip(actual, expected):
         assert all(_same(*pair, tolerance) for pair in zip(actual_row, expected_row)), f"{actual_row} != {expected_row}"

@@ -80,7 +80,7 @@ def write_awkward_feeds(folder, seed=1):
     bad_dates = [None, "", "n/a", "2025-11-31", "12/24/2025", "2026-1-5", " 2026-01-05", "2026-01-05\n", "0000-01-01"]
     bad_times = [None, "", "2026-01-05", "2026-01-05T24:00:00", "2026-01-05T10:00:60", "2026-01-05T10:00:00Z"]
     far_times = ["1970-01-01T00:00:00", "1969-12-31T23:59:59", "1500-03-01T12:00:00", "2099-01-01T00:00:00"]
-    clocks = ["00:00:00", "00:10:00", "10:00:00", "10:00:30", "10:00:59", "10:01:00", "10:31:00", "11:01:01", "23:59:59"]
+    clocks = "00:00:00 00:10:00 10:00:00 10:00:30 10:00:59 10:01:00 10:31:00 11:01:01 23:59:59".split()
 
     def mostly(usual, others, share=0.08):
         return rng.choice(others) if rng.random() < share else usual

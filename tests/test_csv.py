@@ -28,7 +28,8 @@ BROKEN_FILES = [
     ("daily_spend", '\n"spend_usd",export_version,campaign_id\n"1e2",v1,"2"\n$3,v1,2\n3,v1,two\n3,v1\n3,v1,2,\nNaN,,1'),
     ("daily_spend", "campaign_id,date,spend_usd"),
     ("daily_spend", ""),
-    ("campaigns", 'campaign_id,campaign_name\n1,"a ""b"", c\\"\n2, pad \n3,""\n4,"open\n5,mid"dle\n6,"a"b\n7,a\rb\n \n'),
+    ("campaigns", 'campaign_id,campaign_name\n1,"a ""b"", c\\"\n2, pad \n3,""\n'),
+    ("campaigns", 'campaign_id,campaign_name\n4,"open\n5,mid"dle\n6,"a"b\n7,a\rb\n \n'),
     ("campaigns", 'campaign_id,"broken\n1,2\n'),
     ("campaigns", 'campaign_id,campaign_name\n8,"' + 'x"",' * 20_000 + '"\n'),
     ("customers", "user_id,user_id,Signup_date\n5,x,2026-01-01\n99999999999999999999,1,\n"),
@@ -135,6 +136,14 @@ def test_exports_replace_each_other_and_lose_nothing(spark, request, tmp_path, f
         )
 
 
+def test_types_are_inferred_from_plain_files_too(spark, tmp_path):
+    for feed in FEEDS:
+        (tmp_path / f"{feed.name}.csv").write_text("a,b\n1,1.5\n" if feed is CAMPAIGNS else "a\n")
+    lone_headers = [(feed.name, "a", "empty", 1, 0, "empty") for feed in FEEDS if feed is not CAMPAIGNS]
+    filled = [("campaigns", "a", "bigint", 1, 1, "bigint"), ("campaigns", "b", "double", 1, 1, "double")]
+    assert_rows(ingest.infer_csv_schemas(spark, str(tmp_path)), filled + lone_headers)
+
+
 def test_an_export_never_replaces_other_files(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(FileExistsError):

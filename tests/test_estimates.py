@@ -47,11 +47,12 @@ def test_reach_does_not_depend_on_partitioning(spark):
 def test_rolling_reach(spark, request, feeds):
     source = request.getfixturevalue(feeds)
     query = f"""SELECT event_date, channel, list(user_id)
-                FROM ({definition("clean_impressions")}) LEFT JOIN ({definition("upsert_campaigns")}) USING (campaign_id)
+                FROM ({definition("clean_impressions")})
+                LEFT JOIN ({definition("upsert_campaigns")}) USING (campaign_id)
                 WHERE user_id IS NOT NULL AND event_date IS NOT NULL GROUP BY ALL"""
     seen = {(date, channel): users for date, channel, users in tuples(run_sql(source, query))}
     rows = audience.approx_rolling_reach(spark, source).collect()
-    assert {(row.date, row.channel): row.impressions for row in rows} == {key: len(users) for key, users in seen.items()}
+    assert {row[:2]: row.impressions for row in rows} == {key: len(users) for key, users in seen.items()}
     for row in rows:
         assert 1 <= row.reach_1d <= row.reach_7d <= row.reach_28d
         for span in (1, 7, 28):
@@ -88,9 +89,8 @@ def test_overlap_is_exact_for_small_audiences_however_they_are_tiled(spark, monk
 
 def test_overlap_of_audiences_far_larger_than_their_summaries(spark):
     spans = {1: (0, 110_000), 2: (90_000, 200_000), 3: (0, 12_000), 4: (0, 110_000), 5: (197_000, 300_000)}
-    shown = combine.stack(
-        *(spark.range(*span).select(F.lit(key).alias("campaign_id"), F.col("id").alias("user_id")) for key, span in spans.items())
-    )
+    audiences = (spark.range(*span).select(F.lit(key), "id") for key, span in spans.items())
+    shown = combine.stack(*(users.toDF("campaign_id", "user_id") for users in audiences))
     found = {row[:2]: row.jaccard for row in overlap.campaign_overlap(shown).collect()}
     assert found == pytest.approx({(1, 2): 0.1, (2, 4): 0.1, (1, 3): 12 / 110, (3, 4): 12 / 110, (1, 4): 1}, abs=0.02)
 

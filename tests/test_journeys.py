@@ -68,7 +68,8 @@ def test_campaign_journey_value(spark, request, feeds):
 @pytest.mark.parametrize("feeds", ALL_FEEDS)
 def test_markov_attribution(spark, request, feeds):
     source = request.getfixturevalue(feeds)
-    journeys = journeys_of(source, {row["campaign_id"]: row["channel"] for row in defined(source, "upsert_campaigns")}.get)
+    channels = {row["campaign_id"]: row["channel"] for row in defined(source, "upsert_campaigns")}
+    journeys = journeys_of(source, channels.get)
 
     def conversion_chance(removed=None):
         chances = solve(journeys, removed)

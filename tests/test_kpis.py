@@ -32,7 +32,12 @@ def shop(tmp_path_factory):
         impressions=3 * [event(10, 1, NOON)] + [event(11, 1, NOON), event(10, 2, NOON)] + 2 * [event(12, 3, NOON)],
         clicks=2 * [event(10, 1, NOON)] + [event(10, 2, NOON), event(13, 9, f"{MONDAY} 00:00:00")],
         orders=[order(10, SUNDAY, 30.0), order(10, SUNDAY, 70.0), order(11, SUNDAY, 25.0), order(13, MONDAY, -1.0)],
-        customers=[customer(10, "2024-01-01"), customer(11, SUNDAY), customer(12, SUNDAY), customer(13, MONDAY, "email")],
+        customers=[
+            customer(10, "2024-01-01"),
+            customer(11, SUNDAY),
+            customer(12, SUNDAY),
+            customer(13, MONDAY, "email"),
+        ],
     )
 
 

@@ -80,8 +80,11 @@ def test_late_rows_rewrite_only_their_dates_and_survive_a_stop(spark, monkeypatc
 
 
 def test_a_merge_that_dies_with_a_partition_missing_is_finished_by_the_next(spark, monkeypatch):
+    def add_up(rows):
+        return rows.groupBy("shelf").agg(*summed("amount"))
+
     schema = "shelf int, amount bigint"
-    table = MergedTable(Warehouse(spark), "totals", schema, ["shelf"], lambda rows: rows.groupBy("shelf").agg(*summed("amount")))
+    table = MergedTable(Warehouse(spark), "totals", schema, ["shelf"], add_up)
     table.merge("first", literal_table(spark, [(1, 10), (2, 20), (None, 30)], schema))
 
     def die_half_way(_):
@@ -100,10 +103,10 @@ def test_a_merge_that_dies_with_a_partition_missing_is_finished_by_the_next(spar
 
 
 def test_the_quarantine_names_each_failing_record(spark, tmp_path):
-    revised = day("2026-01-09")
+    revised, flight = day("2026-01-09"), {"start": "2026-01-01", "end": "2026-01-02"}
     source = write_feeds(
         tmp_path,
-        campaigns=[campaign(1, budget=budget, start="2026-01-01", end="2026-01-02", loaded=loaded) for budget, loaded in ((9.0, day("2026-01-01")), (5.0, revised))],
+        campaigns=[campaign(1, budget=9.0, **flight), campaign(1, budget=5.0, loaded=revised, **flight)],
         daily_spend=[spend(1, "2026-01-01", 1.0), *(3 * [spend(2, "2026-01-01", 1.0)])],
     )
     warehouse = Warehouse(spark)

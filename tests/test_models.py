@@ -77,7 +77,8 @@ def test_a_fair_share_is_held_out_even_of_a_few_rows(spark, rows):
 @pytest.fixture
 def hump(spark):
     """Examples that convert for middling values only, which no linear model can learn."""
-    return spark.range(4_000).selectExpr("id % 20 AS x", "int(id % 20 BETWEEN 7 AND 12) AS converted", "id < 900 AS held_out")
+    columns = ("id % 20 AS x", "int(id % 20 BETWEEN 7 AND 12) AS converted", "id < 900 AS held_out")
+    return spark.range(4_000).selectExpr(*columns)
 
 
 def test_the_search_keeps_the_model_that_fits(spark, hump, tmp_path):
@@ -91,13 +92,14 @@ def test_the_search_keeps_the_model_that_fits(spark, hump, tmp_path):
     store.save(MODEL_NAME, search.model, search.leaderboard(spark))
     (tmp_path / MODEL_NAME / "2" / "model").mkdir(parents=True)
     assert store.latest(MODEL_NAME).version == 1
-    assert store.save(MODEL_NAME, search.model, search.leaderboard(spark)).version == store.latest(MODEL_NAME).version == 3
+    saved = store.save(MODEL_NAME, search.model, search.leaderboard(spark))
+    assert saved.version == store.latest(MODEL_NAME).version == 3
 
 
 def test_the_budget_cancels_slow_trials_but_one_finishes(spark, hump):
-    endless = Candidate(GBTClassifier, {"maxIter": 100_000})
+    endless = 3 * [Candidate(GBTClassifier, {"maxIter": 100_000})]
     started = time.monotonic()
-    search = search_classifier(hump, ["x"], timeout_minutes=0, candidates=[CANDIDATES[0], *(3 * [endless])], parallelism=2)
+    search = search_classifier(hump, ["x"], timeout_minutes=0, candidates=[CANDIDATES[0], *endless], parallelism=2)
     assert [trial.status for trial in search.trials] == ["finished", *(3 * ["out_of_time"])]
     assert time.monotonic() - started < 60
 
@@ -105,8 +107,10 @@ def test_the_budget_cancels_slow_trials_but_one_finishes(spark, hump):
 def test_lift_table_ranks_exactly_through_large_ties(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rng = np.random.default_rng(4)
-    rows = [(user, day("2026-01-01"), int(rng.random() < 0.3), float(rng.choice([0.1, 0.1, 0.7]))) for user in range(997)]
-    ranked = pd.DataFrame(sorted(rows, key=lambda row: (-row[3], row[0])), columns=["user", "date", "converted", "score"])
+    scores = rng.choice([0.1, 0.1, 0.7], 997).tolist()
+    rows = [(user, day("2026-01-01"), int(rng.random() < 0.3), score) for user, score in enumerate(scores)]
+    best_first = sorted(rows, key=lambda row: (-row[3], row[0]))
+    ranked = pd.DataFrame(best_first, columns=["user", "date", "converted", "score"])
     expected = [
         (decile, len(part), part.converted.sum(), part.score.mean(), rate, rate / ranked.converted.mean())
         for decile, part in ranked.groupby(1 + 10 * ranked.index // len(ranked))
@@ -133,7 +137,7 @@ def test_odds_ratios_equal_newtons_method(spark, request, feeds):
     source = request.getfixturevalue(feeds)
     days = {tuple(row.values()) for row in defined(source, "propensity_training_set")}
     days = [row for row in days if None not in row[:2]]
-    x = np.array([[1, np.log1p(shown or 0), np.log1p(clicks or 0), date.weekday() >= 5] for _, date, _, shown, clicks in days])
+    x = np.array([[1, np.log1p(row[3] or 0), np.log1p(row[4] or 0), row[1].weekday() >= 5] for row in days])
     y, ridge, weights = np.array([row[2] for row in days]), np.diag([0, 0.001, 0.001, 0.001]), np.zeros(4)
     for _ in range(30):
         p = 1 / (1 + np.exp(-x @ weights))
@@ -153,7 +157,8 @@ def test_next_week_scores_beat_recent_impressions_and_ignore_the_future(spark, l
         FROM (SELECT DISTINCT user_id FROM shop_customers WHERE try_cast(signup_date AS DATE) <= '2026-01-25') AS c"""
     assert_rows(result.drop("score"), tuples(run_sql(large_feeds, facts)))
     scored = result.toPandas()
-    assert area_under_roc(scored.score, scored.ordered) > area_under_roc(scored.recent_impressions, scored.ordered) + 0.03
+    by_impressions = area_under_roc(scored.recent_impressions, scored.ordered)
+    assert area_under_roc(scored.score, scored.ordered) > by_impressions + 0.03
 
     past = without_rows_after(
         large_feeds,
@@ -181,9 +186,11 @@ def test_click_rates_beat_the_overall_rate_and_ignore_later_clicks(spark, reques
     cells = result.toPandas()
     observed = (cells.clicks / cells.impressions).clip(upper=1)
     assert cells.predicted_ctr.between(0, 1).all()
-    assert cells.impressions @ (cells.predicted_ctr - observed) ** 2 < 0.9 * cells.impressions @ (overall - observed) ** 2
+    error, overall_error = (cells.impressions @ (rate - observed) ** 2 for rate in (cells.predicted_ctr, overall))
+    assert error < 0.9 * overall_error
 
-    blind = propensity.click_probability_model(spark, without_rows_after(source, "2026-01-18", tmp_path, ad_clicks="event_ts"))
+    without_later_clicks = without_rows_after(source, "2026-01-18", tmp_path, ad_clicks="event_ts")
+    blind = propensity.click_probability_model(spark, without_later_clicks)
     assert_rows(blind.drop("clicks"), tuples(result.drop("clicks")), tolerance=1e-12)
 
 

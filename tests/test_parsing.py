@@ -64,12 +64,13 @@ def test_times_are_utc_even_where_the_local_clock_skips_them(spark, request, zon
 
 
 def test_ids_and_amounts(spark):
+    unreadable = ["", " 1", "1\n", "$14.20", "1,000", "NaN", "Infinity", "1e999", "1d", "0x1", "٣"]
     expected = {
         "007": (7, 7.0),
         "-9223372036854775808": (-(2**63), -(2.0**63)),
         "9223372036854775808": (None, 2.0**63),
         "1.0": (None, 1.0),
         "-.5e1": (None, -5.0),
-        **dict.fromkeys(["", " 1", "1\n", "$14.20", "1,000", "NaN", "Infinity", "1e999", "1d", "0x1", "٣"], (None, None)),
+        **dict.fromkeys(unreadable, (None, None)),
     }
     assert read(spark, expected, parse_id, parse_amount) == list(expected.values())

@@ -115,7 +115,7 @@ def test_plans_have_no_python_and_no_nested_loops(spark, awkward_feeds, capsys,
 
 
 def test_the_weekly_top_ten_is_cut_before_the_shuffle(spark, awkward_feeds, capsys):
-    assert re.search(r"row_number\(\), 10, Partial", plan_of(campaigns.top_campaigns_weekly(spark, awkward_feeds), capsys))
+    assert "row_number(), 10, Partial" in plan_of(campaigns.top_campaigns_weekly(spark, awkward_feeds), capsys)
 
 
 def test_scratch_data_goes_to_the_configured_folder(spark):

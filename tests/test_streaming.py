@@ -71,7 +71,8 @@ def test_a_late_event_joins_sessions_across_midnight(spark, tmp_path):
         ("01 23:29:00", "02 00:29:00", 2, 1),
         ("02 00:59:01", "02 00:59:01", 1, 0),
     ]
-    around_the_clock = [f"{day:02}T{hour:02}:{minute}:00" for day in (2, 3, 4) for hour in range(24) for minute in (15, 45)]
+    hours = [f"{day:02}T{hour:02}" for day in (2, 3, 4) for hour in range(24)]
+    around_the_clock = [f"{hour}:{minute}:00" for hour in hours for minute in (15, 45)]
     assert sessions_after(IMPRESSIONS, *around_the_clock) == [("01 23:29:00", "04 23:45:00", 147, 1)]
     assert sessions_after(CLICKS, "03T12:00:00") == [("01 23:29:00", "04 23:45:00", 147, 2)]
 

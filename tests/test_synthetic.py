@@ -39,7 +39,8 @@ def test_rates_follow_the_channel(spark):
     assert {name: clicked[name] / shown[name] for name in shown} == pytest.approx(synthetic.CLICK_RATE, rel=0.15)
 
     spend = synthetic.synth_daily_spend(campaigns, SHOP).join(campaigns, "campaign_id")
-    usual_spend = spend.groupBy("channel").agg(F.avg(F.col("spend_usd") / synthetic.calendar_weight(F.col("date"), SHOP)))
+    weight = synthetic.calendar_weight(F.col("date"), SHOP)
+    usual_spend = spend.groupBy("channel").agg(F.avg(F.col("spend_usd") / weight))
     assert by_first_column(usual_spend) == pytest.approx(synthetic.DAILY_SPEND_USD, rel=0.05)
 
     orders = synthetic.synth_orders(customers, SHOP)
