@@ -27,9 +27,9 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions, F.lit(False))
 
 
-def present(*columns: ColumnOrName) -> Column:
+def present(*names: str) -> Column:
     """True where none of the columns is null. Unlike ``dropna``, this filter reaches the Parquet scan."""
-    return all_of(as_column(column).isNotNull() for column in columns)
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in names))
 
 
 def presence_flag(column: ColumnOrName) -> Column:
@@ -44,4 +44,9 @@ def evaluated_once(value: Column) -> Column:
 
 def zero_filled(*names: str) -> list[Column]:
     """The named columns under their own names, with null replaced by zero."""
-    return [F.coalesce(name, F.lit(0)).alias(name) for name in names]
+    return [F.expr(f"coalesce(`{name}`, 0) AS `{name}`") for name in names]
+
+
+def summed(*names: str) -> list[Column]:
+    """Aggregates: the sum of each column under its own name."""
+    return [F.expr(f"sum(`{name}`) AS `{name}`") for name in names]

@@ -147,10 +147,12 @@ def _t_quantile(probability: float, freedom: Column) -> Column:
     return z + sum(F.try_divide(F.lit(term), freedom**power) for power, term in enumerate(terms, 1))
 
 
-def revenue_forecast(daily: DataFrame, as_of: dt.date, days: int = 14, interval_width: float = 0.9) -> DataFrame:
-    """Forecast total daily revenue through ``days`` after ``as_of``, from the totals dated up to ``as_of``."""
-    history = daily.where(F.col("date") <= as_of)
-    return forecast(history, "date", "revenue_usd", as_of + dt.timedelta(days), interval_width)
+def revenue_forecast(
+    daily: DataFrame, as_of: dt.date, days: int = 14, interval_width: float = 0.9, by: Sequence[str] = ()
+) -> DataFrame:
+    """Forecast daily revenue through ``days`` after ``as_of``, from the rows dated up to ``as_of``."""
+    history = checkpoint(daily.select(*by, "date", "revenue_usd")).where(F.col("date") <= as_of)
+    return forecast(history, "date", "revenue_usd", as_of + dt.timedelta(days), interval_width, by)
 
 
 def forecast_backtest(
@@ -184,7 +186,7 @@ def campaign_revenue_forecast(
     spent_lately = (F.col("spend_usd") > 0) & (F.datediff(F.lit(as_of), "date") < 7)
     campaign = Window.partitionBy("campaign_id")
     running = (
-        campaign_day_money(spend, attribution)
+        checkpoint(campaign_day_money(spend, attribution))
         .where(F.col("date") <= as_of)
         .withColumn("is_running", F.bool_or(spent_lately).over(campaign))
         .where("is_running")

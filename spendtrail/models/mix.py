@@ -8,9 +8,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendtrail.functions.columns import summed
 from spendtrail.functions.dates import is_weekend
 from spendtrail.operators.combine import stack
-from spendtrail.operators.kpis import summed
 from spendtrail.operators.series import fill_billed_days
 from spendtrail.operators.trends import booked_revenue, channel_day_spend
 from spendtrail.sources.feeds import CHANNELS

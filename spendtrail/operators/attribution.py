@@ -11,10 +11,10 @@ from math import comb
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendtrail.functions.columns import present
+from spendtrail.functions.columns import present, summed
 from spendtrail.functions.dates import each_date
 from spendtrail.operators.combine import lookup, narrow_to, stack
-from spendtrail.operators.kpis import USER_DAY, summed, user_day_orders
+from spendtrail.operators.kpis import USER_DAY, user_day_orders
 from spendtrail.scratch import checkpoint
 from spendtrail.sources.feeds import CHANNELS
 

@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendtrail.functions.columns import present
-from spendtrail.functions.dates import each_number
+from spendtrail.functions.columns import present, summed, zero_filled
+from spendtrail.functions.dates import HOUR_SECONDS, each_number, time_slot, weekday_parts
 from spendtrail.functions.numeric import guarded_ratio
 from spendtrail.operators.attribution import LOOKBACK_DAYS, lookback_dates
 from spendtrail.operators.combine import lookup, stack
-from spendtrail.operators.kpis import attach_channel, both_logs, summed, user_day_orders
+from spendtrail.operators.kpis import USER_DAY, attach_channel, both_logs, count_events, user_day_orders
 from spendtrail.scratch import checkpoint
 
 SEGMENT_COLUMNS = ("channel", "device", "country", "placement")
@@ -110,6 +110,31 @@ def frequency_response(
     )
 
 
+def daypart_performance(
+    impressions: DataFrame, clicks: DataFrame, orders: DataFrame, campaigns: DataFrame
+) -> DataFrame:
+    """Traffic per channel, weekday and UTC hour, with the share of clicks whose user ordered that day."""
+    hour = F.pmod(time_slot("event_ts", HOUR_SECONDS), F.lit(24)).cast("int").alias("hour")
+    shown = impressions.select("campaign_id", F.col("event_date").alias("date"), hour, F.lit(1).alias("impressions"))
+    clicked = (
+        count_events(clicks.select("*", hour), "clicks", *USER_DAY, "campaign_id", "hour")
+        .join(user_day_orders(orders), list(USER_DAY), "left")
+        .withColumn("buyer_clicks", F.when(present("order_count"), F.col("clicks")))
+        .select("campaign_id", "date", "hour", "clicks", "buyer_clicks")
+    )
+    counts = ("impressions", "clicks", "buyer_clicks")
+    return (
+        with_channel(stack(shown, clicked).where(present("date")), campaigns)
+        .groupBy("channel", "date", "hour")
+        .agg(*summed(*counts))
+        .groupBy("channel", *weekday_parts("date"), "hour")
+        .agg(*summed(*counts))
+        .select("channel", "dow", "weekday", "hour", *zero_filled(*counts))
+        .withColumn("ctr", guarded_ratio("clicks", "impressions"))
+        .withColumn("buyer_click_share", guarded_ratio("buyer_clicks", "clicks"))
+    )
+
+
 def channel_audience_overlap(impressions: DataFrame, campaigns: DataFrame) -> DataFrame:
     """The exact number of users that each pair of channels shares, pairs that share nobody included.
 

@@ -11,11 +11,11 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendtrail.functions.columns import present, zero_filled
+from spendtrail.functions.columns import present, summed, zero_filled
 from spendtrail.functions.dates import week_start
 from spendtrail.functions.numeric import cents, clamp, guarded_ratio
 from spendtrail.operators.combine import lookup, stack
-from spendtrail.operators.kpis import CAMPAIGN_DAY, campaign_day_spend, summed
+from spendtrail.operators.kpis import CAMPAIGN_DAY, campaign_day_spend
 from spendtrail.operators.running import running_totals
 from spendtrail.operators.series import fill_billed_days
 from spendtrail.scratch import checkpoint

@@ -54,23 +54,3 @@ def clean_orders(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Type the order date and drop refunds and missing amounts."""
     booked = raw.where(is_payable("revenue_usd"))
     return booked.select("user_id", parse_date("order_date").alias("order_date"), "revenue_usd", *keep)
-
-
-def latest_campaigns(campaigns: DataFrame) -> DataFrame:
-    """One whole record per campaign: the one with the latest ``load_date``.
-
-    Ties go to the greatest budget, then end, start, channel, objective and name, with null least. As every column takes
-    part, the winner does not depend on the order in which records are seen.
-    """
-    precedence = ("load_date", "budget_usd", "end_date", "start_date", "channel", "objective", "campaign_name")
-    winners = campaigns.groupBy("campaign_id").agg(F.max(F.struct(*precedence)).alias("winner"))
-    return winners.select("campaign_id", "winner.*").select(*campaigns.columns)
-
-
-def first_signups(customers: DataFrame) -> DataFrame:
-    """One whole record per customer: the earliest signup, ties to the least channel, with null last in both."""
-    precedence = F.struct(
-        F.isnull("signup_date"), "signup_date", F.isnull("first_touch_channel"), "first_touch_channel"
-    )
-    winners = customers.groupBy("user_id").agg(F.min(precedence).alias("winner"))
-    return winners.select("user_id", "winner.signup_date", "winner.first_touch_channel")

@@ -8,11 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendtrail.functions.columns import present, zero_filled
+from spendtrail.functions.columns import present, summed, zero_filled
 from spendtrail.functions.dates import each_number, week_start
 from spendtrail.functions.numeric import guarded_ratio
 from spendtrail.operators.combine import lookup, stack
-from spendtrail.operators.kpis import both_logs, summed, user_day_orders
+from spendtrail.operators.kpis import both_logs, user_day_orders
 from spendtrail.operators.running import running_totals
 from spendtrail.operators.trends import channel_day_spend
 from spendtrail.scratch import checkpoint

@@ -2,25 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendtrail.functions.columns import presence_flag, present
+from spendtrail.functions.columns import presence_flag, present, summed, zero_filled
+from spendtrail.functions.dates import week_start
 from spendtrail.operators.combine import narrow_to, repeat_rows
-from spendtrail.operators.kpis import USER_DAY, both_logs, count_events, summed, user_day_orders
-
-
-def user_day_activity(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
-    """Impressions and clicks of every user-day that is found in either log, 0 where absent."""
-    events = both_logs(impressions, clicks).withColumnRenamed("event_date", "date")
-    return events.groupBy(*USER_DAY).agg(*summed("impressions", "clicks"))
+from spendtrail.operators.kpis import USER_DAY, both_logs, count_events, user_day_orders
+from spendtrail.scratch import checkpoint
 
 
 def user_day_features(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
     """The user-days that have impressions. ``clicks`` is null if there are none or the user or date is unknown."""
-    has_clicks = present(*USER_DAY) & (F.col("clicks") > 0)
-    seen = user_day_activity(impressions, clicks).where(F.col("impressions") > 0)
-    return seen.withColumn("clicks", F.when(has_clicks, F.col("clicks")))
+    return (
+        both_logs(impressions, clicks)
+        .withColumnRenamed("event_date", "date")
+        .groupBy(*USER_DAY)
+        .agg(*summed("impressions", "clicks"))
+        .where(F.col("impressions") > 0)
+        .withColumn("clicks", F.when(present(*USER_DAY) & (F.col("clicks") > 0), F.col("clicks")))
+    )
 
 
 def _labelled_click_days(clicks: DataFrame, orders: DataFrame) -> DataFrame:
@@ -62,3 +65,40 @@ def training_set(impressions: DataFrame, clicks: DataFrame, orders: DataFrame) -
     as many tasks as it takes, rather than by joining clicks to orders.
     """
     return repeat_rows(training_days(impressions, clicks, orders), "training_rows")
+
+
+def feature_drift(user_days: DataFrame, train_through: dt.date, least_share: float = 1e-4) -> DataFrame:
+    """Per week and input of the model, the population stability index against the days up to ``train_through``.
+
+    Counts are binned in doubling steps. A bin that one side lacks is given ``least_share``, which keeps the index
+    finite. By the usual rule of thumb, 0.1 is worth a look and 0.25 calls for retraining.
+    """
+    inputs = ("impressions", "clicks", "converted")
+    counts = checkpoint(
+        user_days.where(present(*USER_DAY))
+        .select("date", *zero_filled(*inputs))
+        .unpivot("date", list(inputs), "feature", "value")
+        .groupBy(week_start("date").alias("week_start"), "feature", F.length(F.bin(F.col("value") + 1)).alias("bin"))
+        .agg(F.count("*").alias("user_days"), F.count_if(F.col("date") <= train_through).alias("trained_on"))
+    )
+    baselines = (
+        counts.groupBy("feature", "bin")
+        .agg(*summed("trained_on"))
+        .groupBy("feature")
+        .agg(F.collect_list(F.struct("bin", "trained_on")).alias("bins"))
+    )
+    week = Window.partitionBy("week_start", "feature")
+    now, then = (
+        F.greatest(F.try_divide(name, F.sum(name).over(week)), F.lit(least_share))
+        for name in ("user_days", "trained_on")
+    )
+    return (
+        counts.select("week_start", "feature")
+        .distinct()
+        .join(baselines, "feature")
+        .select("week_start", "feature", F.inline("bins"))
+        .join(counts.drop("trained_on"), ["week_start", "feature", "bin"], "left")
+        .withColumn("shift", (now - then) * F.log(now / then))
+        .groupBy("week_start", "feature")
+        .agg(*summed("user_days"), F.when(F.sum("trained_on") > 0, F.sum("shift")).alias("stability_index"))
+    )

@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendtrail.functions.columns import present
+from spendtrail.functions.columns import present, summed
 from spendtrail.functions.dates import HOUR_SECONDS, time_slot
 from spendtrail.functions.numeric import clamp, guarded_ratio
 from spendtrail.operators.attribution import LOOKBACK_DAYS, lookback_dates
 from spendtrail.operators.chains import conversion_chances
 from spendtrail.operators.combine import lookup
-from spendtrail.operators.kpis import USER_DAY, summed, user_day_orders
+from spendtrail.operators.kpis import USER_DAY, user_day_orders
 from spendtrail.scratch import checkpoint
 
 PATH_SEPARATOR = " > "

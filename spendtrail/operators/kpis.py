@@ -6,10 +6,10 @@ costs map-side work only.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendtrail.functions.columns import present, zero_filled
+from spendtrail.functions.columns import present, summed, zero_filled
 from spendtrail.functions.numeric import guarded_ratio
 from spendtrail.operators.combine import stack
 
@@ -18,11 +18,6 @@ USER_DAY = ("user_id", "date")
 MEASURES = ("spend_usd", "impressions", "clicks", "revenue_usd")
 
 
-def summed(*names: str) -> list[Column]:
-    """Aggregates: the sum of each column under its own name."""
-    return [F.sum(name).alias(name) for name in names]
-
-
 def count_events(events: DataFrame, name: str, *keys: str) -> DataFrame:
     """Count impressions or clicks per ``keys``, repeats included. Their day is called ``date``."""
     return events.withColumnRenamed("event_date", "date").groupBy(*keys).agg(F.count("*").alias(name))
@@ -30,10 +25,8 @@ def count_events(events: DataFrame, name: str, *keys: str) -> DataFrame:
 
 def both_logs(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
     """Both logs as one, with ``impressions`` and ``clicks`` columns of 1 or 0 that sum to row counts."""
-    one, zero = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
-    return impressions.withColumns({"impressions": one, "clicks": zero}).unionByName(
-        clicks.withColumns({"impressions": zero, "clicks": one})
-    )
+    shown = impressions.selectExpr("*", "1L AS impressions", "0L AS clicks")
+    return shown.unionByName(clicks.selectExpr("*", "0L AS impressions", "1L AS clicks"))
 
 
 def campaign_day_impressions(impressions: DataFrame) -> DataFrame:

@@ -42,7 +42,7 @@ def _rules(feed: Feed) -> dict[str, Column]:
     copies = F.col("copies")
     rules = {
         "missing_id": F.when(~present(*feed.columns_of(ID)), copies),
-        "bad_date": F.when(~present(*_days(feed)), copies),
+        "bad_date": F.when(any_of(map(F.isnull, _days(feed))), copies),
         "repeated_row": copies - 1,
     }
     for amount in feed.columns_of(AMOUNT):

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendtrail.functions.columns import present, zero_filled
+from spendtrail.functions.columns import present, summed, zero_filled
 from spendtrail.functions.dates import DAY_SECONDS, each_number, time_slot
 from spendtrail.operators.combine import heavy_keys, narrow_to, repeat_rows, stack
-from spendtrail.operators.kpis import USER_DAY, count_events, summed
+from spendtrail.operators.kpis import USER_DAY, count_events
 from spendtrail.scratch import checkpoint
 
 _EXPOSURE = ("user_id", "campaign_id")

@@ -11,10 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendtrail.functions.columns import present, zero_filled
+from spendtrail.functions.columns import present, summed, zero_filled
 from spendtrail.functions.dates import each_number, relative_date, week_start, weekday_parts
 from spendtrail.functions.numeric import cents, correlation, guarded_ratio
-from spendtrail.operators.kpis import MEASURES, attach_channel, campaign_day_spend, summed
+from spendtrail.operators.kpis import MEASURES, attach_channel, campaign_day_spend
 
 
 def channel_daily_report(channel_daily: DataFrame) -> DataFrame:

@@ -29,6 +29,12 @@ def frequency_response(spark: SparkSession, source: str) -> DataFrame:
     return audience.frequency_response(tables.impressions, tables.clicks, tables.current_campaigns)
 
 
+def daypart_performance(spark: SparkSession, source: str) -> DataFrame:
+    """Show in which hours of the week each channel is clicked, and clicked by buyers, to schedule ads."""
+    tables = open_tables(spark, source)
+    return audience.daypart_performance(tables.impressions, tables.clicks, tables.orders, tables.current_campaigns)
+
+
 def channel_audience_overlap(spark: SparkSession, source: str) -> DataFrame:
     """Count exactly how many users each pair of channels both reach."""
     tables = open_tables(spark, source)

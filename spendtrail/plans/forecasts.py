@@ -17,6 +17,15 @@ def revenue_forecast(
     return forecast.revenue_forecast(open_tables(spark, source).daily_totals, run_date, horizon_days, interval_width)
 
 
+def channel_revenue_forecast(
+    spark: SparkSession, source: str, run_date: dt.date = RUN_DATE, horizon_days: int = 14, interval_width: float = 0.9
+) -> DataFrame:
+    """Forecast each channel's attributed revenue for the days after the run date. An active day may earn nothing."""
+    channel_daily = open_tables(spark, source).channel_daily.fillna(0, "revenue_usd")
+    forecasts = forecast.revenue_forecast(channel_daily, run_date, horizon_days, interval_width, by=["channel"])
+    return forecasts.where(forecasts.date > run_date)
+
+
 def forecast_backtest(
     spark: SparkSession, source: str, run_date: dt.date = RUN_DATE, horizon_days: int = 14, replays: int = 3
 ) -> DataFrame:

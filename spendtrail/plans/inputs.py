@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendtrail.operators import cleaning, kpis, trends
+from spendtrail.operators import cleaning, kpis, records, trends
 from spendtrail.sources.feeds import CAMPAIGNS, CLICKS, CUSTOMERS, IMPRESSIONS, ORDERS, SPEND, Feed, read_raw
 from spendtrail.sources.folders import Folder
 from spendtrail.sources.warehouse import Warehouse
@@ -33,7 +34,7 @@ class Tables:
     """The six cleaned feeds and the tables derived from them. All are lazy, so a job pays only for what it uses."""
 
     def __init__(self, cleaned: Callable[[Feed], DataFrame]):
-        self.cleaned = cleaned
+        self.cleaned = cache(cleaned)
 
     @classmethod
     def from_raw(cls, raw: Callable[[Feed], DataFrame]) -> Tables:
@@ -71,11 +72,11 @@ class Tables:
 
     @property
     def current_campaigns(self) -> DataFrame:
-        return cleaning.latest_campaigns(self.campaigns)
+        return records.latest_campaigns(self.campaigns)
 
     @property
     def current_customers(self) -> DataFrame:
-        return cleaning.first_signups(self.customers)
+        return records.first_signups(self.customers)
 
     @property
     def attribution(self) -> DataFrame:
@@ -104,7 +105,7 @@ class StoredTables(Tables):
     @property
     def current_campaigns(self) -> DataFrame:
         """Silver keeps no load dates, so the record with the greatest budget and latest end counts as current."""
-        return cleaning.latest_campaigns(self.campaigns.withColumn("load_date", F.lit(None).cast("date")))
+        return records.latest_campaigns(self.campaigns.withColumn("load_date", F.lit(None).cast("date")))
 
     @property
     def campaign_daily(self) -> DataFrame:

@@ -8,10 +8,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendtrail.functions.columns import present, zero_filled
-from spendtrail.operators import cleaning, kpis, quality
+from spendtrail.functions.columns import present, summed, zero_filled
+from spendtrail.functions.dates import week_start
+from spendtrail.operators import kpis, quality, records
 from spendtrail.operators.combine import stack
-from spendtrail.operators.kpis import CAMPAIGN_DAY, USER_DAY, summed
+from spendtrail.operators.kpis import CAMPAIGN_DAY, USER_DAY
 from spendtrail.plans.inputs import RUN_DATE, Tables, raw_tables
 from spendtrail.scratch import checkpoint
 from spendtrail.sources.incremental import LogTable, MergedTable, PartitionedTable, partitions_of
@@ -22,7 +23,9 @@ CURRENT_CAMPAIGNS = "campaigns_current"
 CURRENT_CUSTOMERS = "customers_current"
 
 _MEASURE_SCHEMA = "spend_usd double, impressions bigint, clicks bigint"
-_LEDGER_SCHEMA = f"date date, campaign_id bigint, user_id bigint, {_MEASURE_SCHEMA}, revenue_usd double, load string"
+_LEDGER_SCHEMA = (
+    f"date date, campaign_id bigint, user_id bigint, {_MEASURE_SCHEMA}, revenue_usd double, week date, load string"
+)
 _CAMPAIGN_DAY_SCHEMA = f"date date, campaign_id bigint, {_MEASURE_SCHEMA}, buyers bigint, revenue_usd double"
 _KEY_BUCKETS = 8
 
@@ -58,13 +61,14 @@ def merge_daily_loads(
     again from the ledger. Both writes can be repeated, and the load is recorded last.
     """
     warehouse, tables = Warehouse(spark, namespace), raw_tables(spark, source)
-    ledger = PartitionedTable(warehouse, f"{CAMPAIGN_DAYS}_ledger", _LEDGER_SCHEMA, ["date", "load"])
+    # A load has a few late rows for each of many dates, which would make as many tiny files if the ledger went by date.
+    ledger = PartitionedTable(warehouse, f"{CAMPAIGN_DAYS}_ledger", _LEDGER_SCHEMA, ["week", "load"])
     figures = PartitionedTable(warehouse, CAMPAIGN_DAYS, _CAMPAIGN_DAY_SCHEMA, ["date"])
     log = load_log(warehouse, CAMPAIGN_DAYS)
 
     def entries_of(load: str, dates: list[dt.date]) -> DataFrame:
         entries = _ledger_entries(_loaded(tables, F.col("load_date").isin(dates)))
-        return checkpoint(entries.withColumn("load", F.lit(load)))
+        return checkpoint(entries.withColumns({"week": week_start("date"), "load": F.lit(load)}))
 
     delivered = _load_dates(tables.spend, tables.impressions, tables.clicks, tables.orders)
     initial, later = _due_loads(delivered, _load_dates(log.read()), initial_through)
@@ -76,7 +80,8 @@ def merge_daily_loads(
     for date in later:
         entries = entries_of(date.isoformat(), [date])
         ledger.replace_partitions(entries)
-        figures.replace_partitions(_campaign_days(ledger.read().where(partitions_of(entries, "date"))))
+        touched = ledger.read().where(partitions_of(entries, "week", "date"))
+        figures.replace_partitions(_campaign_days(touched))
         log.add([date])
     return figures.read()
 
@@ -104,7 +109,7 @@ def _campaign_days(entries: DataFrame) -> DataFrame:
 def _upsert(
     warehouse: Warehouse,
     name: str,
-    records: DataFrame,
+    listings: DataFrame,
     resolve: Callable[[DataFrame], DataFrame],
     initial_through: dt.date,
 ) -> DataFrame:
@@ -117,10 +122,10 @@ def _upsert(
         winners = resolve(rows.drop("bucket"))
         return winners.withColumn("bucket", F.pmod(F.hash(winners.columns[0]), F.lit(_KEY_BUCKETS)))
 
-    table = MergedTable(warehouse, name, combine(records).schema.toNullable().toDDL(), ["bucket"], combine)
+    table = MergedTable(warehouse, name, combine(listings).schema.toNullable().toDDL(), ["bucket"], combine)
     log = load_log(warehouse, name)
-    for dates in filter(None, _due_loads(_load_dates(records), _load_dates(log.read()), initial_through)):
-        table.merge(f"{len(dates)}-from-{dates[0]}-to-{dates[-1]}", records.where(F.col("load_date").isin(dates)))
+    for dates in filter(None, _due_loads(_load_dates(listings), _load_dates(log.read()), initial_through)):
+        table.merge(f"{len(dates)}-from-{dates[0]}-to-{dates[-1]}", listings.where(F.col("load_date").isin(dates)))
         log.add(*zip(dates))
     return table.read().drop("bucket")
 
@@ -130,7 +135,7 @@ def upsert_campaigns(
 ) -> DataFrame:
     """Keep ``campaigns_current`` at the latest record of each campaign, so that lookups do not multiply rows."""
     warehouse, campaigns = Warehouse(spark, namespace), raw_tables(spark, source).campaigns
-    return _upsert(warehouse, CURRENT_CAMPAIGNS, campaigns, cleaning.latest_campaigns, initial_through)
+    return _upsert(warehouse, CURRENT_CAMPAIGNS, campaigns, records.latest_campaigns, initial_through)
 
 
 def upsert_customers(
@@ -138,7 +143,12 @@ def upsert_customers(
 ) -> DataFrame:
     """Keep ``customers_current`` at the first signup of each customer, even where that record arrives late."""
     warehouse, customers = Warehouse(spark, namespace), raw_tables(spark, source).customers
-    return _upsert(warehouse, CURRENT_CUSTOMERS, customers, cleaning.first_signups, initial_through)
+    return _upsert(warehouse, CURRENT_CUSTOMERS, customers, records.first_signups, initial_through)
+
+
+def campaign_history(spark: SparkSession, source: str) -> DataFrame:
+    """List every version of every campaign with the days on which it held, to report the past as it was booked."""
+    return records.campaign_history(raw_tables(spark, source).campaigns)
 
 
 def kpi_restatements(

@@ -91,10 +91,16 @@ def propensity_lift_table(
     return propensity.out_of_time_lift(_training_days(spark, source), train_through)
 
 
+def propensity_drift(
+    spark: SparkSession, source: str, train_through: dt.date = RUN_DATE - dt.timedelta(days=14)
+) -> DataFrame:
+    """Measure how far each week's model inputs and labels have moved from the training period, to time retraining."""
+    return features.feature_drift(_training_days(spark, source), train_through)
+
+
 def conversion_drivers(spark: SparkSession, source: str) -> DataFrame:
     """Explain same-day conversion with odds ratios for impressions, clicks and weekends."""
-    tables = open_tables(spark, source)
-    return propensity.conversion_odds(features.training_days(tables.impressions, tables.clicks, tables.orders))
+    return propensity.conversion_odds(_training_days(spark, source))
 
 
 def next_week_purchase_model(

@@ -20,21 +20,19 @@ BUNDLE = "csv_files.parquet"
 
 # RFC 4180. The quantifiers are possessive so that a very long field cannot exhaust the stack.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_KINDS = (ID, AMOUNT, TEXT)
 _READERS = {ID: parse_id, AMOUNT: parse_amount}
 _NARROW_TO_WIDE = ["empty", "bigint", "double", "string"]
 
 
-def split_record(line: Column) -> Column:
-    """The fields of one line, unquoted; null if its quoting is broken."""
-
-    def unquote(field: Column) -> Column:
-        inside = F.substring(field, 2, F.length(field) - 2)
-        return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
-
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(rf"^{_FIELD}(?:,{_FIELD})*+\z"), F.transform(fields, unquote)
-    )
+def split_record(line: str) -> Column:
+    """The fields of the named column, unquoted; null if its quoting is broken. Most lines need no pattern at all."""
+    return F.expr(f"""
+        CASE WHEN NOT contains({line}, '"') THEN split({line}, ',')
+             WHEN {line} RLIKE r'^{_FIELD}(?:,{_FIELD})*+\\z' THEN transform(
+                 regexp_extract_all({line} || ',', r'({_FIELD}),'),
+                 field -> if(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field))
+        END""")
 
 
 def read_delivery(spark: SparkSession, source: str, feed: Feed | None = None) -> DataFrame:
@@ -60,7 +58,8 @@ def _unbundle(files: DataFrame) -> DataFrame:
     lines = F.array_remove(F.split(F.replace("body", F.lit("\r\n"), F.lit("\n")), "\n"), "")
     return (
         files.select("feed", F.col("file_id").cast("string").alias("file"), lines.alias("lines"))
-        .withColumn("header", split_record(F.get("lines", 0)))
+        .withColumn("header_line", F.get("lines", 0))
+        .withColumn("header", split_record("header_line"))
         .select("feed", "file", "header", F.explode_outer(F.slice("lines", 2, F.size("lines"))).alias("record"))
     )
 
@@ -78,7 +77,7 @@ def _read_files(spark: SparkSession, path: str) -> DataFrame:
         .withColumn("position", F.monotonically_increasing_id())
         .groupBy("file")
         .agg(F.min_by("record", "position").alias("header_line"))
-        .withColumn("header", split_record(F.col("header_line")))
+        .withColumn("header", split_record("header_line"))
     )
     with_headers = lookup(lines.drop("block_start"), headers, "file")
     return with_headers.select("file", "header", F.nullif("record", "header_line").alias("record"))
@@ -89,11 +88,11 @@ def parse_records(delivery: DataFrame, feed: Feed) -> DataFrame:
 
     A record that cannot be read has a ``reason``, and keeps its ``file`` and ``record`` text.
     """
-    positions = {name: F.array_position("header", name).cast("int") for name in feed.columns}
+    fields = (f"nullif(get(fields, int(array_position(header, '{name}')) - 1), '') AS {name}" for name in feed.columns)
     texts = (
         delivery.where(present("record"))
-        .withColumn("fields", split_record(F.col("record")))
-        .withColumns({name: F.nullif(F.get("fields", at - 1), F.lit("")) for name, at in positions.items()})
+        .withColumn("fields", split_record("record"))
+        .selectExpr("*", *fields)
     )
     numbers = {name: _READERS[kind](name) for name, kind in feed.columns.items() if kind != TEXT}
     typed = texts.withColumns({f"{name}_value": value for name, value in numbers.items()})
@@ -117,19 +116,20 @@ def profile_load(loaded: dict[Feed, tuple[DataFrame, DataFrame]]) -> DataFrame:
     """Describe every column of the stored rows, given each feed's stored and rejected rows."""
 
     def cells(feed: Feed, stored: DataFrame) -> DataFrame:
-        def cell(name: str) -> Column:
-            slots = (F.when(F.lit(feed.columns[name] == kind), F.col(name).cast(kind)).alias(kind) for kind in kinds)
-            return F.struct(F.lit(name).alias("column_name"), *slots)
-
-        return stored.select(F.lit(feed.name).alias("feed"), F.inline(F.array(*map(cell, feed.columns))))
+        # Each value goes into the one of three slots that has its type, so all columns fit one aggregation.
+        slots = (
+            f"'{name}', " + ", ".join(name if kind == own_kind else f"{kind}(NULL)" for kind in _KINDS)
+            for name, own_kind in feed.columns.items()
+        )
+        unpivoted = f"stack({len(feed.columns)}, {', '.join(slots)}) AS (column_name, {', '.join(_KINDS)})"
+        return stored.selectExpr(f"'{feed.name}' AS feed", unpivoted)
 
     def rejections(feed: Feed, rejected: DataFrame) -> DataFrame:
         names = F.explode(F.lit(list(feed.columns))).alias("column_name")
         return rejected.agg(F.count("*").alias("rejected_rows")).select(F.lit(feed.name).alias("feed"), names, "*")
 
-    kinds = (ID, AMOUNT, TEXT)
     values = stack(*(cells(feed, stored) for feed, (stored, _) in loaded.items()))
-    has_value = any_of(present(kind) for kind in kinds)
+    has_value = any_of(present(kind) for kind in _KINDS)
     return (
         stack(
             values.groupBy(*values.columns).count(),
@@ -162,7 +162,7 @@ def infer_schemas(delivery: DataFrame) -> DataFrame:
         F.when(F.isnull("value"), 0).when(~is_decimal("value"), 3).when(F.isnull(parse_id("value")), 2).otherwise(1)
     )
     per_position = (
-        delivery.withColumn("fields", split_record(F.col("record")))
+        delivery.withColumn("fields", split_record("record"))
         .withColumn("fields", F.when(F.size("fields") == F.size("header"), F.col("fields")))
         .select("feed", "file", "fields", F.posexplode("header").alias("position", "column_name"))
         .withColumn("value", value)

@@ -13,16 +13,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spendtrail.functions.columns import all_of
+from spendtrail.operators.combine import narrow_to
 from spendtrail.scratch import checkpoint
 from spendtrail.sources.folders import Folder
 from spendtrail.sources.literal import literal_table
 from spendtrail.sources.warehouse import Warehouse, partitioned_writer
 
 
-def partitions_of(rows: DataFrame, column: str) -> Column:
-    """A filter for the partitions that hold ``rows``. It lists them, so a scan skips all other folders."""
-    label = F.coalesce(F.col(column).cast("string"), F.lit(""))
-    return label.isin([row[0] for row in rows.select(label).distinct().collect()])
+def partitions_of(rows: DataFrame, *columns: str) -> Column:
+    """A filter for the values that ``rows`` have in some partition columns, so that a scan skips all other folders."""
+    labels = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in columns]
+    found = rows.select(*labels).distinct().collect()
+    return all_of(label.isin(sorted({row[position] for row in found})) for position, label in enumerate(labels))
 
 
 class LogTable:
@@ -91,9 +93,10 @@ class AppendTable(PartitionedTable):
         """
         if self.loads.exists():
             rows = checkpoint(rows)
-            nearby = all_of(partitions_of(rows, name) for name in self.partition_by[:-1])
-            seen = self.read().where(nearby & (F.col("load") != load))
-            rows = checkpoint(rows.join(seen, all_of(rows[key].eqNullSafe(seen[key]) for key in keys), "left_anti"))
+            nearby = partitions_of(rows, *self.partition_by[:-1])
+            seen = narrow_to(self.read().where(nearby & (F.col("load") != load)), rows.select(*keys))
+            is_repeat = [F.expr(f"new.{key} <=> seen.{key}") for key in keys]
+            rows = checkpoint(rows.alias("new").join(seen.alias("seen"), is_repeat, "left_anti"))
         self.append(load, rows)
 
 
@@ -141,7 +144,7 @@ class MergedTable(PartitionedTable):
     def _merged_with(self, changes: DataFrame) -> DataFrame:
         """The new contents of all partitions that the changes concern."""
         if self._concerned is None:
-            stored = self.read().where(all_of(partitions_of(changes, name) for name in self.partition_by))
+            stored = self.read().where(partitions_of(changes, *self.partition_by))
             return self._combine(stored.unionByName(changes))
         stored = self.read().where(self._concerned(changes))
         fillers = stored.select(*self.partition_by).distinct()

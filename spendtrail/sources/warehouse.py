@@ -54,7 +54,7 @@ class Warehouse:
 
         The table is tied to its folder by name, so files left by a run that stopped half-way are replaced as well.
         """
-        writer = partitioned_writer(rows, partition_by)
+        writer = partitioned_writer(rows, partition_by).option("partitionOverwriteMode", "static")
         writer.saveAsTable(self._qualified(name), format="parquet", mode="overwrite", path=self.path(name))
         return self.spark.table(self._qualified(name))
 

@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendtrail.functions.columns import present, zero_filled
+from spendtrail.functions.columns import present, summed, zero_filled
 from spendtrail.functions.dates import HOUR_SECONDS, time_slot, utc_date, utc_midnight
 from spendtrail.functions.numeric import cents, guarded_ratio
 from spendtrail.operators.audience import with_channel
 from spendtrail.operators.combine import stack
-from spendtrail.operators.kpis import both_logs, summed
+from spendtrail.operators.kpis import both_logs
 from spendtrail.plans.inputs import raw_tables
 from spendtrail.scratch import checkpoint
 from spendtrail.sources.incremental import AppendTable, MergedTable

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spendtrail.functions.columns import present
+from spendtrail.functions.columns import present, summed
 from spendtrail.functions.dates import DAY_SECONDS, each_number, time_slot, utc_date
-from spendtrail.operators.kpis import both_logs, summed
+from spendtrail.operators.kpis import both_logs
 from spendtrail.sources.incremental import MergedTable
 from spendtrail.sources.warehouse import Warehouse
 from spendtrail.streaming.runner import Pace, live_tables, run_batches

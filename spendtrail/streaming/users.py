@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spendtrail.functions.columns import present
+from spendtrail.functions.columns import present, summed
 from spendtrail.models.propensity import score_propensity
 from spendtrail.operators.combine import stack
-from spendtrail.operators.kpis import USER_DAY, both_logs, summed
+from spendtrail.operators.kpis import USER_DAY, both_logs
 from spendtrail.plans.propensity import saved_propensity_model
 from spendtrail.sources.incremental import MergedTable
 from spendtrail.sources.warehouse import Warehouse

@@ -11,7 +11,6 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
-from pyspark.sql import functions as F
 
 from spendtrail.plans import ingest
 from spendtrail.sources.csv_tables import read_csv, write_csv
@@ -46,7 +45,7 @@ def broken_feeds(tmp_path_factory):
 @given(lines=st.lists(st.text('a,""\\ 🎁', max_size=9), min_size=40, max_size=80))
 def test_records_are_split_by_the_standard(spark, lines):
     rows = literal_table(spark, [(line,) for line in lines], "line string")
-    assert tuples(rows.select(split_record(F.col("line")))) == [(split(line),) for line in lines]
+    assert tuples(rows.select(split_record("line"))) == [(split(line),) for line in lines]
 
 
 @pytest.mark.parametrize("feeds", ["sample_feeds", "broken_feeds"])

@@ -15,6 +15,12 @@ from tests.feeds import day, event, order, spend, write_feeds
 
 START = day("2025-11-03")
 OFFSETS = np.array([0, 10, 20, 10, 0, -150, -120])
+FORECAST_JOBS = [
+    forecasts.revenue_forecast,
+    forecasts.channel_revenue_forecast,
+    forecasts.forecast_backtest,
+    forecasts.campaign_revenue_forecast,
+]
 
 
 def forecasts_of(spark, histories, horizon, **options):
@@ -80,6 +86,26 @@ def test_revenue_forecast_runs_through_the_horizon(spark, sample_feeds):
     assert all(row.revenue_usd_lower < row.revenue_usd_forecast < row.revenue_usd_upper for row in rows)
 
 
+def test_channel_forecasts_come_close_to_what_then_happened(spark, large_feeds):
+    origin = day("2026-01-04")
+    expected = forecasts.channel_revenue_forecast(spark, large_feeds, origin).toPandas()
+    assert set(expected.groupby("channel", dropna=False).size()) == {14}
+    actual = defaultdict(float)
+    for row in defined(large_feeds, "channel_daily_metrics"):
+        if row["revenue_usd"] and 0 < (row["date"] - origin).days <= 14:
+            actual[row["channel"]] += row["revenue_usd"]
+    totals = expected.groupby("channel").revenue_usd_forecast.sum()
+    assert sum(abs(totals[channel] - actual[channel]) for channel in totals.index) < 0.2 * sum(actual.values())
+
+
+@pytest.mark.parametrize("job", FORECAST_JOBS)
+def test_awkward_feeds_give_ordered_bounds(spark, awkward_feeds, job):
+    result = job(spark, awkward_feeds).toPandas()
+    bounded = result.dropna(subset="revenue_usd_lower")
+    assert len(bounded) and np.isfinite(result.revenue_usd_forecast).all()
+    assert bounded.eval("revenue_usd_lower <= revenue_usd_forecast <= revenue_usd_upper").all()
+
+
 def test_backtest_beats_the_naive_forecast_without_looking_ahead(spark, large_feeds):
     replay = forecasts.forecast_backtest(spark, large_feeds).toPandas().sort_values("date")
     revenue = {row["date"]: row["revenue_usd"] for row in defined(large_feeds, "daily_totals")}
@@ -131,8 +157,6 @@ def test_only_running_campaigns_are_forecast_from_their_first_bill_on(spark, tmp
     assert {(row.campaign_id, row.history_days, row.revenue_usd_forecast) for row in rows} == {(1, 7, 10), (3, 63, 0)}
 
 
-@pytest.mark.parametrize(
-    "job", [forecasts.revenue_forecast, forecasts.forecast_backtest, forecasts.campaign_revenue_forecast]
-)
+@pytest.mark.parametrize("job", FORECAST_JOBS)
 def test_no_history_gives_no_rows(spark, empty_feeds, job):
     assert job(spark, empty_feeds).isEmpty()

@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from spendtrail.operators.kpis import summed
+from spendtrail.functions.columns import summed
 from spendtrail.plans import ingest, loads
 from spendtrail.sources.feeds import FEEDS
 from spendtrail.sources.incremental import LogTable, MergedTable

@@ -120,16 +120,19 @@ def test_lift_table_ranks_exactly_through_large_ties(spark, settings):
     assert np.array(lift_table(scored).collect()) == pytest.approx(np.array(expected))
 
 
-def test_high_scores_convert_more_on_later_days(spark, large_feeds):
-    table = propensity.propensity_lift_table(spark, large_feeds).toPandas()
+@pytest.mark.parametrize("feeds", ["large_feeds", "awkward_feeds"])
+def test_lift_is_measured_on_later_days(spark, request, feeds):
+    source = request.getfixturevalue(feeds)
+    table = propensity.propensity_lift_table(spark, source).toPandas()
     later = {
         (row["user_id"], row["date"]): row["converted"]
-        for row in defined(large_feeds, "conversion_labels")
+        for row in defined(source, "conversion_labels")
         if row["user_id"] is not None and row["date"] and row["date"] > day("2026-01-18")
     }
     assert (table.user_days.sum(), table.conversions.sum()) == (len(later), sum(later.values()))
     assert table.mean_score.is_monotonic_decreasing
-    assert table.conversion_rate[:3].mean() > 1.5 * table.conversion_rate[7:].mean()
+    if feeds == "large_feeds":
+        assert table.conversion_rate[:3].mean() > 1.5 * table.conversion_rate[7:].mean()
 
 
 @pytest.mark.parametrize("feeds", ["large_feeds", "sample_feeds", "awkward_feeds"])
