@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 import pyarrow as pa
+import pyarrow.dataset as ds
 
 from spendtrail.definitions import definition
 from spendtrail.sources.feeds import FEEDS
@@ -16,8 +17,8 @@ def run_sql(source, query):
     """Run DuckDB SQL over the raw tables of a folder, giving an Arrow table."""
     with duckdb.connect() as connection:
         for feed in FEEDS:
-            path = Path(source) / f"{feed.raw_table}.parquet"
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(feed.raw_table)
+            # Reading Parquet itself, DuckDB concludes from the column statistics that there can be no NaN.
+            connection.register(feed.raw_table, ds.dataset(Path(source) / f"{feed.raw_table}.parquet"))
         return pa.table(connection.sql(query))
 
 

@@ -117,9 +117,11 @@ def write_awkward_feeds(folder, seed=1):
 
     impressions = [an_event() for _ in range(3_000)]
     clicks = rng.sample(impressions, 700) + [an_event() for _ in range(600)]
+    listings = loaded([a_listing(number) for number in campaigns + rng.choices(campaigns, k=12)])
+    tied = [campaign(campaigns[1], budget=budget, loaded=day("2026-02-01")) for budget in (math.nan, None, 14.0)]
     return write_feeds(
         folder,
-        campaigns=loaded([a_listing(number) for number in campaigns + rng.choices(campaigns, k=12)]),
+        campaigns=listings + tied,
         daily_spend=loaded([(a_campaign(), a_date(), an_amount(0.7)) for _ in range(900)]),
         impressions=loaded(impressions),
         clicks=loaded(clicks + 4 * clicks[:15]),
