@@ -13,6 +13,14 @@ from collections.abc import Callable, Sequence
 from spendtrail.jobs import all_jobs
 from spendtrail.session import build_session
 
+_HELP = {
+    "namespace": "the schema that tables are stored in; default: a new scratch one",
+    "target": "the folder to write to; default: a new scratch one",
+    "every": "keep running, with a micro-batch at this interval, such as '5 minutes'; default: end once caught up",
+    "by_day": "partition the silver logs by event date",
+    "resume": "skip the stages that the last attempt finished",
+}
+
 
 def _options(target: Callable) -> list[tuple[str, type, object]]:
     """The name, type and default of each optional parameter of a job, or of a dataclass that a job takes."""
@@ -30,14 +38,14 @@ def _add_options(parser: argparse.ArgumentParser, target: Callable) -> None:
         if dataclasses.is_dataclass(kind):
             _add_options(parser, kind)
         elif kind is bool:
-            parser.add_argument(flag, action="store_true")
+            parser.add_argument(flag, action="store_true", help=_HELP.get(name))
         else:
             parser.add_argument(
                 flag,
                 type=date if kind is dt.date else kind,
                 nargs="+" if isinstance(default, tuple) else None,
                 default=default,
-                help=None if default is None else "default: %(default)s",
+                help=_HELP.get(name, "default: %(default)s"),
             )
 
 

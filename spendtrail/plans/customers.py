@@ -55,6 +55,9 @@ def rfm_scores(spark: SparkSession, source: str, run_date: dt.date = RUN_DATE) -
 
 
 def approx_order_value_quantiles(spark: SparkSession, source: str) -> DataFrame:
-    """Estimate typical and high order values by acquisition channel and device."""
+    """Estimate typical and high order values by acquisition channel and device.
+
+    Silver orders have no device, so this job needs the raw feeds.
+    """
     orders = cleaning.clean_orders(read_raw(spark, source, ORDERS), keep=["device"])
     return customers.order_value_quantiles(orders, open_tables(spark, source).current_customers)

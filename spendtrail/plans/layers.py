@@ -80,8 +80,8 @@ def _summarise(name: str, rows: DataFrame) -> DataFrame:
     )
 
 
-def _clean(spark: SparkSession, source: str, namespace: str | None, feed: Feed) -> DataFrame:
-    return store_silver(Warehouse(spark, namespace), feed, read_raw(spark, source, feed))
+def _clean(spark: SparkSession, source: str, namespace: str | None, feed: Feed, by_day: bool = False) -> DataFrame:
+    return store_silver(Warehouse(spark, namespace), feed, read_raw(spark, source, feed), by_day)
 
 
 def clean_campaigns(spark: SparkSession, source: str, namespace: str | None = None) -> DataFrame:
@@ -94,14 +94,16 @@ def clean_daily_spend(spark: SparkSession, source: str, namespace: str | None =
     return _clean(spark, source, namespace, SPEND)
 
 
-def clean_impressions(spark: SparkSession, source: str, namespace: str | None = None) -> DataFrame:
+def clean_impressions(
+    spark: SparkSession, source: str, namespace: str | None = None, by_day: bool = False
+) -> DataFrame:
     """Store ``impressions_silver``: the typed impression log with its event dates."""
-    return _clean(spark, source, namespace, IMPRESSIONS)
+    return _clean(spark, source, namespace, IMPRESSIONS, by_day)
 
 
-def clean_clicks(spark: SparkSession, source: str, namespace: str | None = None) -> DataFrame:
+def clean_clicks(spark: SparkSession, source: str, namespace: str | None = None, by_day: bool = False) -> DataFrame:
     """Store ``clicks_silver``: the typed click log with its event dates."""
-    return _clean(spark, source, namespace, CLICKS)
+    return _clean(spark, source, namespace, CLICKS, by_day)
 
 
 def clean_customers(spark: SparkSession, source: str, namespace: str | None = None) -> DataFrame:

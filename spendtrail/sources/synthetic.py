@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendtrail.functions.dates import DAY_SECONDS, HOUR_SECONDS, each_date, each_number, utc_midnight
+from spendtrail.functions.dates import DAY_SECONDS, HOUR_SECONDS, each_date, each_number, is_weekend, utc_midnight
 from spendtrail.functions.draws import Draws
 from spendtrail.functions.numeric import clamp
 from spendtrail.operators.combine import lookup, stack
@@ -39,6 +39,13 @@ ORDER_VALUE_USD = {"mobile": 110, "desktop": 140, "tablet": 120}
 # What spend and traffic are multiplied by at weekends, on the spike day and on the dip day.
 WEEKEND_WEIGHT, SPIKE_WEIGHT, DIP_WEIGHT = 0.7, 1.8, 0.6
 
+# How widely each quantity scatters around its usual value, as a share of it, and the least it can be.
+SPEND_SCATTER, LEAST_SPEND_USD = 0.25, 50
+CLICK_RATE_SCATTER, LEAST_CLICK_RATE = 0.3, 0.0005
+ORDER_RATE_SCATTER, LEAST_ORDER_RATE = 0.4, 0.001
+# The same for order values, whose scatter is in dollars.
+ORDER_VALUE_SCATTER_USD, LEAST_ORDER_VALUE_USD = 40, 10
+
 _BRANDS = ("Alder", "Birch", "Cedar", "Hazel", "Juniper", "Larch", "Maple", "Rowan")
 _OFFERS = ("Launch", "Clearance", "Bundle", "Loyalty", "Preview", "Restock")
 
@@ -77,7 +84,7 @@ def date_spine(scenario: Scenario) -> Column:
 def calendar_weight(date: Column, scenario: Scenario) -> Column:
     """How busy a day is: less at weekends, with one spike day and one other day that dips."""
     odd_days = random.Random(scenario.seed).sample(range(scenario.days), min(2, scenario.days))
-    weight = F.when(F.weekday(date) >= 5, WEEKEND_WEIGHT).otherwise(1.0)
+    weight = F.when(is_weekend(date), WEEKEND_WEIGHT).otherwise(1.0)
     for offset, factor in zip(odd_days, (SPIKE_WEIGHT, DIP_WEIGHT)):
         weight *= F.when(date == scenario.start + dt.timedelta(offset), factor).otherwise(1.0)
     return weight
@@ -100,12 +107,12 @@ def synth_campaigns(spark: SparkSession, scenario: Scenario) -> DataFrame:
 
 
 def synth_daily_spend(campaigns: DataFrame, scenario: Scenario) -> DataFrame:
-    """One bill of at least 50 dollars for every campaign and day, whatever its flight."""
+    """One bill for every campaign and day, whatever its flight."""
     usual = _by("channel", DAILY_SPEND_USD)
     draw = Draws(scenario.seed, "campaign_id", "date")
-    amount = draw.normal("spend", usual * calendar_weight(F.col("date"), scenario), 0.25 * usual)
+    amount = draw.normal("spend", usual * calendar_weight(F.col("date"), scenario), SPEND_SCATTER * usual)
     days = campaigns.withColumn("date", date_spine(scenario))
-    return days.select("campaign_id", "date", F.round(F.greatest(amount, F.lit(50)), 2).alias("spend_usd"))
+    return days.select("campaign_id", "date", F.round(F.greatest(amount, F.lit(LEAST_SPEND_USD)), 2).alias("spend_usd"))
 
 
 def synth_impressions(spark: SparkSession, scenario: Scenario) -> DataFrame:
@@ -146,7 +153,7 @@ def _whereabouts(draw: Draws, second: Column, date: str) -> list[Column]:
 def synth_clicks(impressions: DataFrame, campaigns: DataFrame, scenario: Scenario) -> DataFrame:
     """The impressions that are clicked, in the same second, at about their channel's rate."""
     draw, usual = Draws(scenario.seed, *impressions.columns), _by("channel", CLICK_RATE)
-    chance = F.greatest(draw.normal("click rate", usual, 0.3 * usual), F.lit(0.0005))
+    chance = F.greatest(draw.normal("click rate", usual, CLICK_RATE_SCATTER * usual), F.lit(LEAST_CLICK_RATE))
     shown = lookup(impressions, campaigns.select("campaign_id", "channel"), "campaign_id")
     return shown.where(draw.uniform("click") < chance).drop("channel")
 
@@ -162,11 +169,13 @@ def synth_customers(spark: SparkSession, scenario: Scenario) -> DataFrame:
 
 
 def synth_orders(customers: DataFrame, scenario: Scenario) -> DataFrame:
-    """At most one order per customer, within a week of signing up and worth at least 10 dollars."""
+    """At most one order per customer, within a week of signing up."""
     draw, usual = Draws(scenario.seed, "user_id"), scenario.conversion_boost * _by("first_touch_channel", ORDER_RATE)
-    chance = clamp(draw.normal("order rate", usual, 0.4 * usual), 0.001, scenario.max_order_rate)
+    own_rate = draw.normal("order rate", usual, ORDER_RATE_SCATTER * usual)
+    chance = clamp(own_rate, LEAST_ORDER_RATE, scenario.max_order_rate)
     after_waiting = _later(F.col("signup_date"), draw.integer("wait", 0, 7))
-    value = F.greatest(draw.normal("value", _by("device", ORDER_VALUE_USD), 40), F.lit(10))
+    basket = draw.normal("value", _by("device", ORDER_VALUE_USD), ORDER_VALUE_SCATTER_USD)
+    value = F.greatest(basket, F.lit(LEAST_ORDER_VALUE_USD))
     return (
         customers.where(draw.uniform("order") < chance)
         .withColumn("order_date", F.least(after_waiting, F.lit(scenario.end)))
