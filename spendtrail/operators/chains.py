@@ -19,7 +19,8 @@ from spendtrail.operators.combine import lookup, stack
 from spendtrail.operators.running import running_totals
 from spendtrail.scratch import checkpoint
 
-EDGES_PER_BLOCK = 2_000_000
+# About 64 MB of arrays in the task that settles a block.
+EDGES_PER_BLOCK = 1_000_000
 _STEPS_PER_SWEEP = 5_000
 _SWEEPS_PER_EXTRAPOLATION = 6
 

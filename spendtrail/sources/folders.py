@@ -26,6 +26,9 @@ class Folder:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def is_empty(self) -> bool:
+        return not (self.exists() and self._files.listStatusIterator(self._path).hasNext())
+
     def names(self) -> list[str]:
         """The names of the folder's entries; none if it does not exist."""
         if not self.exists():

@@ -91,7 +91,7 @@ class AppendTable(PartitionedTable):
 
         Only the partitions of the new rows are searched, so equal keys must lie in the same partition.
         """
-        if self.loads.exists():
+        if not self.loads.is_empty():
             rows = checkpoint(rows)
             nearby = partitions_of(rows, *self.partition_by[:-1])
             seen = narrow_to(self.read().where(nearby & (F.col("load") != load)), rows.select(*keys))
@@ -133,7 +133,7 @@ class MergedTable(PartitionedTable):
         self._publish_pending()
         if load in self.loads:
             return
-        if not self.loads.exists():
+        if self.loads.is_empty():
             self.replace_all(self._combine(rows))
             self.loads.mark(load)
             return

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -13,6 +14,22 @@ from spendtrail.definitions import definition
 from spendtrail.sources.feeds import FEEDS
 
 
+@contextmanager
+def changed_settings(spark, values):
+    """Change session settings for a while."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def run_sql(source, query):
     """Run DuckDB SQL over the raw tables of a folder, giving an Arrow table."""
     with duckdb.connect() as connection:

@@ -1,9 +1,11 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
 from spendtrail.session import build_session
+from tests.compare import changed_settings
 from tests.feeds import write_awkward_feeds, write_feeds
 
 
@@ -45,18 +47,7 @@ def empty_feeds(tmp_path_factory):
 
 
 @pytest.fixture
-def settings(spark):
+def configure(spark):
     """Change session settings for one test."""
-    before = {}
-
-    def change(values):
-        for key, value in values.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda values: changes.enter_context(changed_settings(spark, values))

@@ -42,8 +42,8 @@ def totals(rows, key, amount):
 
 
 @pytest.mark.parametrize("feeds", ["large_feeds", "awkward_feeds", "lopsided_feeds", "empty_feeds"])
-def test_reallocation_equals_bisection(spark, request, settings, feeds):
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+def test_reallocation_equals_bisection(spark, request, configure, feeds):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     source = request.getfixturevalue(feeds)
     spent = totals(defined(source, "clean_daily_spend"), lambda row: row["campaign_id"], "spend_usd")
     earned = totals(defined(source, "attribute_same_day"), lambda row: row["campaign_id"], "revenue_usd")

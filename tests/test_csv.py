@@ -78,8 +78,8 @@ def test_a_load_replaces_rows_and_schema_and_gives_reasons(spark, broken_feeds):
     }
 
 
-def test_plain_files_load_until_a_feed_is_missing(spark, request, tmp_path):
-    request.getfixturevalue("settings")({"spark.sql.files.maxPartitionBytes": "2000"})
+def test_plain_files_load_until_a_feed_is_missing(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "2000"})
     many = "".join(f'{number},"name, {number}"\r\n' for number in range(1_000))
     (tmp_path / "campaigns.csv").write_bytes(f"\ufeffcampaign_id,campaign_name\r\n{many}".encode())
     (tmp_path / "daily_spend").mkdir()

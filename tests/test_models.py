@@ -104,8 +104,8 @@ def test_the_budget_cancels_slow_trials_but_one_finishes(spark, hump):
     assert time.monotonic() - started < 60
 
 
-def test_lift_table_ranks_exactly_through_large_ties(spark, settings):
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+def test_lift_table_ranks_exactly_through_large_ties(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rng = np.random.default_rng(4)
     scores = rng.choice([0.1, 0.1, 0.7], 997).tolist()
     rows = [(user, day("2026-01-01"), int(rng.random() < 0.3), score) for user, score in enumerate(scores)]

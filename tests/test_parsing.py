@@ -56,8 +56,8 @@ def test_no_text_within_three_changes_of_a_real_one_slips_through(spark):
 
 
 @pytest.mark.parametrize("zone", ["America/New_York", "Asia/Kathmandu"])
-def test_times_are_utc_even_where_the_local_clock_skips_them(spark, request, zone):
-    request.getfixturevalue("settings")({"spark.sql.session.timeZone": zone})
+def test_times_are_utc_even_where_the_local_clock_skips_them(spark, configure, zone):
+    configure({"spark.sql.session.timeZone": zone})
     assert read(spark, ["2025-03-09T02:30:00"], parse_timestamp, parse_timestamp_date) == [
         (dt.datetime(2025, 3, 9, 2, 30), dt.date(2025, 3, 9))
     ]

@@ -28,9 +28,9 @@ def largest_share(rows):
 
 
 @pytest.fixture
-def as_if_large(settings, monkeypatch):
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
-    settings({"spark.sql.shuffle.partitions": "40"})
+def as_if_large(configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    configure({"spark.sql.shuffle.partitions": "40"})
     monkeypatch.setattr(combine, "BROADCAST_BYTES", 0)
 
 
@@ -48,8 +48,8 @@ def test_a_lookup_too_large_to_broadcast_spreads_hot_keys(spark, as_if_large, sk
     assert_rows(joined, tuples(skewed.join(names, "key", "left").select("id", "key", "name")))
 
 
-def test_a_lookup_measures_bytes_not_rows(spark, settings, monkeypatch, skewed, capsys):
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+def test_a_lookup_measures_bytes_not_rows(spark, configure, monkeypatch, skewed, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(combine, "BROADCAST_BYTES", 10_000)
     for length, is_broadcast in ((10, True), (20_000, False)):
         dimension = spark.range(1).selectExpr("id AS key", f"struct(repeat('x', {length})) AS details")

@@ -54,6 +54,8 @@ def test_batches_restarts_and_replays_change_nothing(spark, monkeypatch, awkward
             job(spark, source, namespace, FILE_BY_FILE)
     job(spark, source, namespace, FILE_BY_FILE)
 
+    for feed in FEEDS:
+        deliver(tmp_path, feed, raw_table(feed, []))
     assert_matches_definition(job(spark, source, namespace, FILE_BY_FILE), source, name)
 
 

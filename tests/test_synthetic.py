@@ -59,9 +59,9 @@ def test_traffic_follows_the_calendar(spark):
     assert sum(weight not in (1, synthetic.WEEKEND_WEIGHT) for _, weight in rows) == 2
 
 
-def test_rows_depend_on_the_scenario_alone(spark, settings):
+def test_rows_depend_on_the_scenario_alone(spark, configure):
     two_channels_at_most = synthetic.Scenario(end=day("2026-02-01"), days=3, campaigns=2, customers=300)
     clicks = tuples(synthetic.synth_feeds(spark, two_channels_at_most)[CLICKS])
     assert {row[1] for row in clicks} == {1, 2}
-    settings({"spark.sql.leafNodeDefaultParallelism": "3", "spark.sql.session.timeZone": "Asia/Kathmandu"})
+    configure({"spark.sql.leafNodeDefaultParallelism": "3", "spark.sql.session.timeZone": "Asia/Kathmandu"})
     assert_rows(synthetic.synth_feeds(spark, two_channels_at_most)[CLICKS], clicks)
