@@ -39,8 +39,9 @@ def customer_segments(profiles: DataFrame, segments: int = 5, seed: int = 7) ->
         kmeans = KMeans(k=segments, initSteps=segments, weightCol="customers", seed=seed, maxIter=100, tol=2e-3)
         fitted = kmeans.fit(points.withColumn("features", array_to_vector("point")))
         centres = [centre.tolist() for centre in fitted.clusterCenters()]
-    centres = _ranked_centres(points, centres, segments)
-    return _nearest(customers.withColumn("point", point), centres).select("user_id", *_TRAITS, "segment")
+    centres, by_size = _fill_segments(points, centres, segments)
+    number = F.array_position(F.lit(by_size), F.col("segment")).cast("int")
+    return _nearest(customers.withColumn("point", point), centres).select("user_id", *_TRAITS, number.alias("segment"))
 
 
 def _nearest(points: DataFrame, centres: Sequence[Sequence[float]]) -> DataFrame:
@@ -53,8 +54,11 @@ def _nearest(points: DataFrame, centres: Sequence[Sequence[float]]) -> DataFrame
     )
 
 
-def _ranked_centres(points: DataFrame, centres: list[list[float]], wanted: int) -> list[list[float]]:
-    """Order the centres by the size of their segments. Where k-means left too few, the worst-fitted point is added."""
+def _fill_segments(points: DataFrame, centres: list[list[float]], wanted: int) -> tuple[list[list[float]], list[int]]:
+    """The final centres, and their segments from the largest to the smallest.
+
+    While k-means has left a segment empty, the worst-fitted point becomes a centre in its place.
+    """
     while True:
         used = (
             _nearest(points, centres)
@@ -66,8 +70,7 @@ def _ranked_centres(points: DataFrame, centres: list[list[float]], wanted: int)
             )
             .collect()
         )
-        centres = [centres[row.segment - 1] for row in sorted(used, key=lambda row: (-row.size, row.least_user))]
         worst = max(row.worst for row in used)
-        if len(centres) == wanted or not worst.distance > 0:
-            return centres
-        centres.append(worst.point)
+        if len(used) == wanted or not worst.distance > 0:
+            return centres, [row.segment for row in sorted(used, key=lambda row: (-row.size, row.least_user))]
+        centres = [*(centres[row.segment - 1] for row in used), worst.point]

@@ -91,17 +91,21 @@ def _salt_hot_keys(facts: DataFrame, dimension: DataFrame, keys: tuple[str, ...]
     )
 
 
-def narrow_to(events: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Spare a later shuffle the events that cannot match a row of ``wanted``, which holds only key columns.
+def split_by_keys(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle, part the rows that may match ``wanted``, which holds only key columns, from those that cannot.
 
-    This changes cost, never results: every event that matches stays, and if there are too many keys to broadcast then
-    so do all others.
+    If there are too many keys to broadcast, then any row may match. Null equals null.
     """
     if wanted.count() * _VALUE_BYTES > BROADCAST_BYTES:
-        return events
+        return rows, rows.where(F.lit(False))
     key_hash = F.xxhash64(*wanted.columns)
-    hashes = F.broadcast(wanted.select(key_hash.alias("wanted_hash")))
-    return events.join(hashes, key_hash == F.col("wanted_hash"), "left_semi")
+    hashes, is_wanted = F.broadcast(wanted.select(key_hash.alias("wanted_hash"))), key_hash == F.col("wanted_hash")
+    return rows.join(hashes, is_wanted, "left_semi"), rows.join(hashes, is_wanted, "left_anti")
+
+
+def narrow_to(events: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Spare a later shuffle the events that cannot match ``wanted``. This changes cost, never results."""
+    return split_by_keys(events, wanted)[0]
 
 
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:

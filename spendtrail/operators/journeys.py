@@ -144,6 +144,7 @@ def markov_attribution(clicks: DataFrame, orders: DataFrame, campaigns: DataFram
         .groupBy("channel")
         .agg(F.sum(F.col("starts") * F.col("chance")).alias("surviving"))
     )
+    # One row per channel is left by now.
     all_channels = Window.partitionBy()
     observed = F.max(F.when(F.isnull("channel"), F.col("surviving"))).over(all_channels)
     effect = F.col("removal_effect")

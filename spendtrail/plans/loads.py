@@ -117,12 +117,12 @@ def _upsert(
 
     The table is partitioned by a hash of the key, so a small load rewrites only a part of it.
     """
+    key = listings.columns[0]
 
     def combine(rows: DataFrame) -> DataFrame:
-        winners = resolve(rows.drop("bucket"))
-        return winners.withColumn("bucket", F.pmod(F.hash(winners.columns[0]), F.lit(_KEY_BUCKETS)))
+        return resolve(rows.drop("bucket")).withColumn("bucket", F.pmod(F.hash(key), F.lit(_KEY_BUCKETS)))
 
-    table = MergedTable(warehouse, name, combine(listings).schema.toNullable().toDDL(), ["bucket"], combine)
+    table = MergedTable(warehouse, name, combine(listings).schema.toNullable().toDDL(), ["bucket"], [key], combine)
     log = load_log(warehouse, name)
     for dates in filter(None, _due_loads(_load_dates(listings), _load_dates(log.read()), initial_through)):
         table.merge(f"{len(dates)}-from-{dates[0]}-to-{dates[-1]}", listings.where(F.col("load_date").isin(dates)))

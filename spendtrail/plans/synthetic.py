@@ -5,13 +5,16 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendtrail.functions.columns import presence_flag
 from spendtrail.operators.combine import stack
-from spendtrail.plans.inputs import RUN_DATE
+from spendtrail.operators.kpis import attach_channel, campaign_day_clicks, campaign_day_impressions, campaign_day_spend
+from spendtrail.plans.inputs import RUN_DATE, Tables, raw_tables
 from spendtrail.scratch import scratch_folder
-from spendtrail.sources.feeds import CAMPAIGNS, CUSTOMERS, FEEDS, IMPRESSIONS, read_raw
+from spendtrail.sources.feeds import CAMPAIGNS, CHANNELS, CUSTOMERS, FEEDS, IMPRESSIONS, read_raw
+from spendtrail.sources.literal import literal_table
 from spendtrail.sources.synthetic import Scenario, synth_feeds
 from spendtrail.threads import concurrently
 
@@ -28,30 +31,57 @@ def synthetic_feeds(
     days: int = 91,
     seed: int = 7,
 ) -> DataFrame:
-    """Write invented raw feeds with ``scale`` times the real campaigns, customers and impressions, and compare sizes.
+    """Write invented raw feeds that are modelled on the real ones, and compare the sizes of both.
 
-    ``target`` must not hold feeds yet. Any job can then be run with it as its source.
+    They have ``scale`` times the real campaigns, customers and impressions, and each channel's real daily spend, click
+    rate and order rate. ``target`` must not hold feeds yet. Any job can then be run with it as its source.
     """
-    real_rows = {feed: read_raw(spark, source, feed).count() for feed in FEEDS}
-    wanted = {feed: max(1, math.ceil(scale * rows)) for feed, rows in real_rows.items()}
+
+    def row_counts(folder: str) -> list[int]:
+        return concurrently(spark, lambda feed: read_raw(spark, folder, feed).count(), FEEDS)
+
+    real_rows = row_counts(source)
+    wanted = {feed: max(1, math.ceil(scale * rows)) for feed, rows in zip(FEEDS, real_rows)}
     scenario = Scenario(
         end=run_date,
         days=days,
         campaigns=wanted[CAMPAIGNS],
         visits_per_day=math.ceil(wanted[IMPRESSIONS] / days / _IMPRESSIONS_PER_VISIT),
         customers=wanted[CUSTOMERS],
+        conversion_boost=1.0,
+        least_spend_usd=0.0,
         seed=seed,
+        **_channel_rates(raw_tables(spark, source)),
     )
     target, invented = target or scratch_folder(spark, "synthetic"), synth_feeds(spark, scenario)
     concurrently(spark, lambda feed: invented[feed].write.parquet(f"{target}/{feed.raw_table}.parquet"), FEEDS)
-    sizes = (
-        read_raw(spark, target, feed).agg(
-            F.lit(feed.raw_table).alias("table_name"),
-            F.lit(real_rows[feed]).cast("bigint").alias("real_rows"),
-            F.count("*").alias("synthetic_rows"),
-            F.min("load_date").alias("first_load_date"),
-            F.max("load_date").alias("last_load_date"),
-        )
-        for feed in FEEDS
+    sizes = zip((feed.raw_table for feed in FEEDS), real_rows, row_counts(target))
+    return literal_table(spark, sizes, "table_name string, real_rows bigint, synthetic_rows bigint")
+
+
+def _channel_rates(tables: Tables) -> dict[str, dict[str, float]]:
+    """The per-channel fields of a scenario, as measured on real tables."""
+    activity = stack(
+        campaign_day_spend(tables.spend),
+        campaign_day_impressions(tables.impressions),
+        campaign_day_clicks(tables.clicks),
     )
-    return stack(*sizes)
+    customers = tables.current_customers.join(tables.orders.groupBy("user_id").count(), "user_id", "left")
+    return {
+        **_per_channel(
+            attach_channel(activity, tables.current_campaigns),
+            daily_spend_usd=F.avg("spend_usd"),
+            click_rate=F.try_divide(F.sum("clicks"), F.sum("impressions")),
+        ),
+        **_per_channel(
+            customers.withColumnRenamed("first_touch_channel", "channel"), order_rate=F.avg(presence_flag("count"))
+        ),
+    }
+
+
+def _per_channel(rows: DataFrame, **measures: Column) -> dict[str, dict[str, float]]:
+    """Each measure for each of the five channels; 0 where a channel has no rows."""
+    known = rows.where(F.col("channel").isin(*CHANNELS)).groupBy("channel")
+    measured = known.agg(*(measure.alias(name) for name, measure in measures.items())).collect()
+    zeros = dict.fromkeys(CHANNELS, 0.0)
+    return {name: zeros | {row.channel: row[name] or 0.0 for row in measured} for name in measures}

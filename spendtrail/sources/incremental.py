@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spendtrail.functions.columns import all_of
-from spendtrail.operators.combine import narrow_to
+from spendtrail.operators.combine import narrow_to, split_by_keys, stack
 from spendtrail.scratch import checkpoint
 from spendtrail.sources.folders import Folder
 from spendtrail.sources.literal import literal_table
@@ -70,8 +70,11 @@ class PartitionedTable:
         """Replace the partitions that occur in ``rows`` and leave the files of all others untouched."""
         self._write(rows, "dynamic")
 
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.schema.names).to(self.schema)
+
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        writer = partitioned_writer(rows.select(*self.schema.names).to(self.schema), self.partition_by)
+        writer = partitioned_writer(self._conformed(rows), self.partition_by)
         writer.option("partitionOverwriteMode", overwrite_mode).parquet(self.folder.path, mode="overwrite")
 
 
@@ -103,10 +106,10 @@ class AppendTable(PartitionedTable):
 class MergedTable(PartitionedTable):
     """A table whose rows are combined with those of each new load. Only the partitions concerned are rewritten.
 
-    ``combine`` folds any mix of stored and new rows into the rows to store. By default new rows only meet the stored
-    rows of their own partitions. Where they can draw rows out of other partitions too, ``concerned`` gives the filter
-    for those. Spark only replaces partitions that it writes to, so each of them then gets one row of nulls in case
-    nothing else is left of it; ``combine`` and readers must skip these.
+    ``combine`` folds any mix of stored and new rows into the rows to store, and never mixes rows that differ in their
+    ``keys``. By default new rows only meet the stored rows of their own partitions. Where they can draw rows out of
+    other partitions too, ``concerned`` gives the filter for those. Spark only replaces partitions that it writes to, so
+    each of them then gets a row of nulls in case nothing else is left of it.
     """
 
     def __init__(
@@ -115,15 +118,21 @@ class MergedTable(PartitionedTable):
         name: str,
         schema: str,
         partition_by: Sequence[str],
+        keys: Sequence[str],
         combine: Callable[[DataFrame], DataFrame],
         concerned: Callable[[DataFrame], Column] | None = None,
     ):
         super().__init__(warehouse, name, schema, partition_by)
+        self._keys = keys
         self._combine = combine
         self._concerned = concerned
         self._pending = self.progress / "pending"
         self._pending_load = self._pending / "_load"
 
+    def read(self) -> DataFrame:
+        rows = super().read()
+        return rows.dropna(how="all", subset=rows.drop(*self.partition_by).columns) if self._concerned else rows
+
     def merge(self, load: str, rows: DataFrame) -> None:
         """Merge a load's rows, unless that load has been merged before.
 
@@ -137,18 +146,17 @@ class MergedTable(PartitionedTable):
             self.replace_all(self._combine(rows))
             self.loads.mark(load)
             return
-        self._merged_with(checkpoint(self._combine(rows))).write.parquet(self._pending.path, mode="overwrite")
+        changes = checkpoint(self._conformed(self._combine(rows)))
+        self._merged_with(changes).write.parquet(self._pending.path, mode="overwrite")
         self._pending_load.mark(load)
         self._publish_pending()
 
     def _merged_with(self, changes: DataFrame) -> DataFrame:
-        """The new contents of all partitions that the changes concern."""
-        if self._concerned is None:
-            stored = self.read().where(partitions_of(changes, *self.partition_by))
-            return self._combine(stored.unionByName(changes))
-        stored = self.read().where(self._concerned(changes))
-        fillers = stored.select(*self.partition_by).distinct()
-        return self._combine(stored.unionByName(changes)).unionByName(fillers, allowMissingColumns=True)
+        """The new contents of all partitions that the changes concern. Rows of other keys are copied as they are."""
+        concerned = self._concerned(changes) if self._concerned else partitions_of(changes, *self.partition_by)
+        affected, untouched = split_by_keys(self.read().where(concerned), changes.select(*self._keys))
+        merged = stack(untouched, self._combine(stack(affected, changes)))
+        return stack(merged, affected.select(*self.partition_by).distinct()) if self._concerned else merged
 
     def _publish_pending(self) -> None:
         for load in self._pending_load.names():

@@ -9,7 +9,7 @@ import datetime as dt
 import math
 import random
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,7 +52,7 @@ _OFFERS = ("Launch", "Clearance", "Bundle", "Loyalty", "Preview", "Restock")
 
 @dataclass(frozen=True)
 class Scenario:
-    """The size of an invented shop, over the ``days`` through ``end``."""
+    """The size and the per-channel rates of an invented shop, over the ``days`` through ``end``."""
 
     end: dt.date
     days: int = 30
@@ -61,7 +61,11 @@ class Scenario:
     customers: int = 20_000
     conversion_boost: float = 5.0
     max_order_rate: float = 0.6
+    least_spend_usd: float = LEAST_SPEND_USD
     seed: int = 7
+    daily_spend_usd: Mapping[str, float] = field(default_factory=DAILY_SPEND_USD.copy)
+    click_rate: Mapping[str, float] = field(default_factory=CLICK_RATE.copy)
+    order_rate: Mapping[str, float] = field(default_factory=ORDER_RATE.copy)
 
     @property
     def start(self) -> dt.date:
@@ -108,11 +112,11 @@ def synth_campaigns(spark: SparkSession, scenario: Scenario) -> DataFrame:
 
 def synth_daily_spend(campaigns: DataFrame, scenario: Scenario) -> DataFrame:
     """One bill for every campaign and day, whatever its flight."""
-    usual = _by("channel", DAILY_SPEND_USD)
+    usual = _by("channel", scenario.daily_spend_usd)
     draw = Draws(scenario.seed, "campaign_id", "date")
     amount = draw.normal("spend", usual * calendar_weight(F.col("date"), scenario), SPEND_SCATTER * usual)
-    days = campaigns.withColumn("date", date_spine(scenario))
-    return days.select("campaign_id", "date", F.round(F.greatest(amount, F.lit(LEAST_SPEND_USD)), 2).alias("spend_usd"))
+    billed = F.round(F.greatest(amount, F.lit(scenario.least_spend_usd)), 2)
+    return campaigns.withColumn("date", date_spine(scenario)).select("campaign_id", "date", billed.alias("spend_usd"))
 
 
 def synth_impressions(spark: SparkSession, scenario: Scenario) -> DataFrame:
@@ -152,7 +156,7 @@ def _whereabouts(draw: Draws, second: Column, date: str) -> list[Column]:
 
 def synth_clicks(impressions: DataFrame, campaigns: DataFrame, scenario: Scenario) -> DataFrame:
     """The impressions that are clicked, in the same second, at about their channel's rate."""
-    draw, usual = Draws(scenario.seed, *impressions.columns), _by("channel", CLICK_RATE)
+    draw, usual = Draws(scenario.seed, *impressions.columns), _by("channel", scenario.click_rate)
     chance = F.greatest(draw.normal("click rate", usual, CLICK_RATE_SCATTER * usual), F.lit(LEAST_CLICK_RATE))
     shown = lookup(impressions, campaigns.select("campaign_id", "channel"), "campaign_id")
     return shown.where(draw.uniform("click") < chance).drop("channel")
@@ -170,7 +174,8 @@ def synth_customers(spark: SparkSession, scenario: Scenario) -> DataFrame:
 
 def synth_orders(customers: DataFrame, scenario: Scenario) -> DataFrame:
     """At most one order per customer, within a week of signing up."""
-    draw, usual = Draws(scenario.seed, "user_id"), scenario.conversion_boost * _by("first_touch_channel", ORDER_RATE)
+    draw = Draws(scenario.seed, "user_id")
+    usual = scenario.conversion_boost * _by("first_touch_channel", scenario.order_rate)
     own_rate = draw.normal("order rate", usual, ORDER_RATE_SCATTER * usual)
     chance = clamp(own_rate, LEAST_ORDER_RATE, scenario.max_order_rate)
     after_waiting = _later(F.col("signup_date"), draw.integer("wait", 0, 7))

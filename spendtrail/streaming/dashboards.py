@@ -22,13 +22,14 @@ from spendtrail.streaming.runner import Pace, live_tables, run_batches, run_tota
 
 def stream_hourly_ctr(spark: SparkSession, source: str, namespace: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Keep impressions, clicks and CTR per campaign and UTC hour current in ``campaign_hours``."""
+    keys = ["hour_start", "campaign_id"]
 
     def add_up(rows: DataFrame) -> DataFrame:
-        hours = rows.groupBy("hour_start", "campaign_id").agg(*summed("impressions", "clicks"))
+        hours = rows.groupBy(keys).agg(*summed("impressions", "clicks"))
         return hours.withColumns({"ctr": guarded_ratio("clicks", "impressions"), "date": utc_date("hour_start")})
 
     schema = "hour_start timestamp, campaign_id bigint, impressions bigint, clicks bigint, ctr double, date date"
-    table = MergedTable(Warehouse(spark, namespace), "campaign_hours", schema, ["date"], add_up)
+    table = MergedTable(Warehouse(spark, namespace), "campaign_hours", schema, ["date"], keys, add_up)
     live = live_tables(spark, source, pace)
     hour_start = F.timestamp_seconds(time_slot("event_ts", HOUR_SECONDS) * HOUR_SECONDS)
     events = (
@@ -47,15 +48,16 @@ def stream_trailing_channel_spend(
 
     Channels are those of the campaigns as they stand when the job starts.
     """
+    keys = ["end_date", "channel"]
 
     def keep_latest(rows: DataFrame) -> DataFrame:
         # The stream gives whole totals, which only grow, so the greatest is the latest.
-        totals = rows.groupBy("end_date", "channel").agg(*(F.max(name).alias(name) for name in ("spend_usd", "clicks")))
+        totals = rows.groupBy(keys).agg(*(F.max(name).alias(name) for name in ("spend_usd", "clicks")))
         cost_per_click = guarded_ratio("spend_usd", "clicks", None)
         return totals.withColumns({"cpc_estimate": cost_per_click, "month": F.trunc("end_date", "month")})
 
     schema = "end_date date, channel string, spend_usd double, clicks bigint, cpc_estimate double, month date"
-    table = MergedTable(Warehouse(spark, namespace), "channel_trailing_week", schema, ["month"], keep_latest)
+    table = MergedTable(Warehouse(spark, namespace), "channel_trailing_week", schema, ["month"], keys, keep_latest)
     live = live_tables(spark, source, pace)
     activity = stack(
         live.spend.select("campaign_id", "date", "spend_usd"),

@@ -46,7 +46,7 @@ def merge_sessions(pieces: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFra
 
 
 def _stored_sessions(pieces: DataFrame) -> DataFrame:
-    sessions = merge_sessions(pieces.where(present("user_id")))
+    sessions = merge_sessions(pieces)
     return sessions.withColumns({"first_day": utc_date("session_start"), "last_day": utc_date("session_end")})
 
 
@@ -66,7 +66,8 @@ def stream_user_sessions(
     A late event may join visits that were stored long ago. The table is partitioned by a visit's first and last day,
     so those that an event can reach are found without reading the others, even if they last for weeks.
     """
-    table = MergedTable(Warehouse(spark, namespace), "user_sessions", _SCHEMA, _DAYS, _stored_sessions, _within_reach)
+    warehouse = Warehouse(spark, namespace)
+    table = MergedTable(warehouse, "user_sessions", _SCHEMA, _DAYS, ["user_id"], _stored_sessions, _within_reach)
     live = live_tables(spark, source, pace)
     events = (
         both_logs(live.impressions, live.clicks)
@@ -75,4 +76,4 @@ def stream_user_sessions(
         .select("user_id", "session_start", "session_end", "impressions", "clicks")
     )
     run_batches(events, table.merge, table, pace)
-    return table.read().where(present("user_id")).drop(*_DAYS)
+    return table.read().drop(*_DAYS)

@@ -84,7 +84,7 @@ def test_a_merge_that_dies_with_a_partition_missing_is_finished_by_the_next(spar
         return rows.groupBy("shelf").agg(*summed("amount"))
 
     schema = "shelf int, amount bigint"
-    table = MergedTable(Warehouse(spark), "totals", schema, ["shelf"], add_up)
+    table = MergedTable(Warehouse(spark), "totals", schema, ["shelf"], ["shelf"], add_up)
     table.merge("first", literal_table(spark, [(1, 10), (2, 20), (None, 30)], schema))
 
     def die_half_way(_):

@@ -18,11 +18,17 @@ def by_first_column(rows):
     return dict(rows.collect())
 
 
+def real_buyers(spark, source):
+    tables = open_tables(spark, source)
+    return tables.current_customers.join(tables.orders, "user_id", "left_semi").count()
+
+
 def test_a_stand_in_has_the_real_size_and_passes_validation(spark, sample_feeds, tmp_path):
     sizes = {row.table_name: row for row in synthetic_feeds(spark, sample_feeds, str(tmp_path), scale=0.5).collect()}
     for table in ("ad_campaigns", "ad_impressions", "shop_customers"):
         assert sizes[table].synthetic_rows == pytest.approx(sizes[table].real_rows / 2, rel=0.1)
     assert ingest.validate_feeds(spark, str(tmp_path)).where("failed_rows > 0 AND rule != 'repeated_row'").isEmpty()
+    assert sizes["shop_orders"].synthetic_rows == pytest.approx(real_buyers(spark, sample_feeds) / 2, rel=0.15)
     tables = open_tables(spark, str(tmp_path))
     orders = tables.orders.withColumnRenamed("order_date", "event_date")
     for log in (tables.impressions, tables.clicks):
