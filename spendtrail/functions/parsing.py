@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 _INTEGER = r"^-?\d++\z"
 _DECIMAL = r"^[-+]?(?:\d++\.?\d*+|\.\d++)(?:[eE][-+]?\d++)?\z"
+# A CSV field by RFC 4180. The quantifiers are possessive so that a very long field cannot exhaust the stack.
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 
 def _read_fixed_width(column: str, width: int, separators: dict[int, str], data_type: str) -> Column:
@@ -68,3 +70,13 @@ def parse_amount(column: str) -> Column:
     """Read a decimal number that fits a double."""
     amount = F.col(column).try_cast("double")
     return F.when(is_decimal(column) & (F.abs(amount) < math.inf), amount)
+
+
+def split_record(column: str) -> Column:
+    """The fields of a CSV line, unquoted; null if its quoting is broken. Most lines need no pattern at all."""
+    return F.expr(f"""
+        CASE WHEN NOT contains(`{column}`, '"') THEN split(`{column}`, ',')
+             WHEN `{column}` RLIKE r'^{_FIELD}(?:,{_FIELD})*+\\z' THEN transform(
+                 regexp_extract_all(`{column}` || ',', r'({_FIELD}),'),
+                 field -> if(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field))
+        END""")

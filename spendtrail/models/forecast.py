@@ -84,7 +84,11 @@ def _weekday() -> Column:
 
 
 def _decompose(history: DataFrame, by: Sequence[str], level_days: int) -> DataFrame:
-    """Give each value ``y`` on day ``t`` its series' ``slope`` and its weekday's ``offset``, with their weights."""
+    """Give each value ``y`` on day ``t`` its series' ``slope`` and its weekday's ``offset``, with their weights.
+
+    ``lag`` is a day's distance from the mean day of its weekday. Regressing on it gives the slope that least squares
+    would find beside one intercept per weekday.
+    """
     series, weekday = Window.partitionBy(*by), Window.partitionBy(*by, "weekday")
     y, tamed, residual, lag = F.col("y"), F.col("tamed"), F.col("residual"), F.col("lag")
 
@@ -105,10 +109,12 @@ def _decompose(history: DataFrame, by: Sequence[str], level_days: int) -> DataFr
         .withColumn("is_recent", F.row_number().over(series.orderBy(F.desc("t"))) <= level_days)
         .withColumn("lag", F.col("t") - F.avg("t").over(weekday))
         .withColumns({"days": F.count("*").over(series), "lag_squares": F.sum(lag * lag).over(series)})
+        # Fit once to find the outliers, pull them in, and fit again.
         .withColumn("residual", residual_of(y))
         .withColumn("tamed", y - residual + clamp(residual, -limit, limit))
         .withColumns({"residual": residual_of(tamed), "slope": slope_of(tamed)})
         .withColumn("noise", F.when(F.col("days") >= _MIN_DAYS, noise))
+        # Shrink the slope, and then the offsets, by the part of their sums of squares that noise would give anyway.
         .withColumn("trend_squares", F.col("slope") ** 2 * F.col("lag_squares"))
         .withColumn("trend_weight", weight(F.col("trend_squares"), _TREND_HURDLE))
         .withColumn("slope", F.col("trend_weight") * F.col("slope"))

@@ -12,8 +12,8 @@ from spendtrail.functions.dates import each_number
 from spendtrail.scratch import checkpoint
 
 BROADCAST_BYTES = 64 << 20
-# What a fixed-width value costs in a broadcast hash table, its share of the row's overhead included.
-_VALUE_BYTES = 24
+# What a row costs in a broadcast hash table, and what each fixed-width value adds.
+_ROW_BYTES, _VALUE_BYTES = 32, 8
 _FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampType)
 # A key is hot from this share of the rows on, so a table has at most 1,000 hot keys.
 HOT_KEY_SHARE = 0.001
@@ -70,7 +70,7 @@ def lookup(
 def _size_in_bytes(rows: DataFrame) -> int:
     varying = [field.name for field in rows.schema if not isinstance(field.dataType, _FIXED_WIDTH)]
     lengths = (F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) for name in varying)
-    row_bytes = sum(lengths, F.lit(_VALUE_BYTES * len(rows.columns)).cast("bigint"))
+    row_bytes = sum(lengths, F.lit(_ROW_BYTES + _VALUE_BYTES * len(rows.columns)).cast("bigint"))
     return rows.agg(F.sum(row_bytes)).first()[0] or 0
 
 
@@ -96,7 +96,7 @@ def split_by_keys(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFr
 
     If there are too many keys to broadcast, then any row may match. Null equals null.
     """
-    if wanted.count() * _VALUE_BYTES > BROADCAST_BYTES:
+    if wanted.count() * (_ROW_BYTES + _VALUE_BYTES) > BROADCAST_BYTES:
         return rows, rows.where(F.lit(False))
     key_hash = F.xxhash64(*wanted.columns)
     hashes, is_wanted = F.broadcast(wanted.select(key_hash.alias("wanted_hash"))), key_hash == F.col("wanted_hash")

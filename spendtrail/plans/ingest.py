@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendtrail.functions.columns import present
-from spendtrail.operators import quality
+from spendtrail.operators import profiling, quality
 from spendtrail.operators.combine import stack
 from spendtrail.scratch import scratch_folder
 from spendtrail.sources import deliveries
@@ -40,12 +40,12 @@ def store_bronze(warehouse: Warehouse, source: str) -> dict[Feed, tuple[DataFram
 
 def load_bronze_tables(spark: SparkSession, source: str, namespace: str | None = None) -> DataFrame:
     """Load the six CSV feeds into bronze tables, set unreadable records aside, and profile each stored column."""
-    return deliveries.profile_load(store_bronze(Warehouse(spark, namespace), source))
+    return profiling.profile_load(store_bronze(Warehouse(spark, namespace), source))
 
 
 def infer_csv_schemas(spark: SparkSession, source: str) -> DataFrame:
     """Infer column types from the delivered CSV files, and show where the files of a feed disagree."""
-    return deliveries.infer_schemas(deliveries.read_delivery(spark, source))
+    return profiling.infer_schemas(deliveries.read_delivery(spark, source))
 
 
 def export_feeds_csv(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ import datetime as dt
 from collections.abc import Callable
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendtrail.operators import cleaning, kpis, records, trends
@@ -46,6 +46,10 @@ class Tables:
         """Read the stored silver tables."""
         return cls(lambda feed: warehouse.table(feed.silver_table))
 
+    def where(self, condition: Column) -> Tables:
+        """The tables as they would be with only those rows of each feed that meet a condition."""
+        return Tables(lambda feed: self.cleaned(feed).where(condition))
+
     @property
     def campaigns(self) -> DataFrame:
         return self.cleaned(CAMPAIGNS)
@@ -72,14 +76,17 @@ class Tables:
 
     @property
     def current_campaigns(self) -> DataFrame:
+        """One record per campaign, where ``campaigns`` has every listing."""
         return records.latest_campaigns(self.campaigns)
 
     @property
     def current_customers(self) -> DataFrame:
+        """One record per customer, where ``customers`` has every signup."""
         return records.first_signups(self.customers)
 
     @property
     def attribution(self) -> DataFrame:
+        """Same-day buyers and revenue per clicked campaign and day."""
         return kpis.attribute_same_day(self.clicks, self.orders)
 
     @property

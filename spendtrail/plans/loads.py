@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendtrail.functions.columns import present, summed, zero_filled
@@ -30,27 +30,26 @@ _CAMPAIGN_DAY_SCHEMA = f"date date, campaign_id bigint, {_MEASURE_SCHEMA}, buyer
 _KEY_BUCKETS = 8
 
 
-def _loaded(tables: Tables, condition: Column) -> Tables:
-    return Tables(lambda feed: tables.cleaned(feed).where(condition))
+class LoadLog(LogTable):
+    """The dates of the nightly loads that a table has taken."""
 
+    def __init__(self, warehouse: Warehouse, table: str):
+        super().__init__(warehouse, f"{table}_loads", "load_date date")
 
-def load_log(warehouse: Warehouse, table: str) -> LogTable:
-    """The dates of the nightly loads that a table has taken."""
-    return LogTable(warehouse, f"{table}_loads", "load_date date")
+    def due(self, feeds: Sequence[DataFrame], initial_through: dt.date) -> tuple[list[dt.date], list[dt.date]]:
+        """The loads that the table starts from, if it is new, and all others that it has yet to take, in order."""
+        delivered, merged = _load_dates(*feeds), _load_dates(self.read())
+        initial = set() if merged else {date for date in delivered if date <= initial_through}
+        return sorted(initial), sorted(delivered - merged - initial)
+
+    def record(self, dates: Sequence[dt.date]) -> None:
+        self.add([(date,) for date in dates])
 
 
 def _load_dates(*tables: DataFrame) -> set[dt.date]:
     return {row.load_date for row in stack(*(rows.select("load_date") for rows in tables)).distinct().collect()}
 
 
-def _due_loads(
-    delivered: set[dt.date], merged: set[dt.date], initial_through: dt.date
-) -> tuple[list[dt.date], list[dt.date]]:
-    """The loads that a new table starts from, if it is new, and all others that it has yet to take, in order."""
-    initial = set() if merged else {date for date in delivered if date <= initial_through}
-    return sorted(initial), sorted(delivered - merged - initial)
-
-
 def merge_daily_loads(
     spark: SparkSession, source: str, namespace: str | None = None, initial_through: dt.date = dt.date(2026, 1, 29)
 ) -> DataFrame:
@@ -64,25 +63,24 @@ def merge_daily_loads(
     # A load has a few late rows for each of many dates, which would make as many tiny files if the ledger went by date.
     ledger = PartitionedTable(warehouse, f"{CAMPAIGN_DAYS}_ledger", _LEDGER_SCHEMA, ["week", "load"])
     figures = PartitionedTable(warehouse, CAMPAIGN_DAYS, _CAMPAIGN_DAY_SCHEMA, ["date"])
-    log = load_log(warehouse, CAMPAIGN_DAYS)
+    log = LoadLog(warehouse, CAMPAIGN_DAYS)
 
     def entries_of(load: str, dates: list[dt.date]) -> DataFrame:
-        entries = _ledger_entries(_loaded(tables, F.col("load_date").isin(dates)))
+        entries = _ledger_entries(tables.where(F.col("load_date").isin(dates)))
         return checkpoint(entries.withColumns({"week": week_start("date"), "load": F.lit(load)}))
 
-    delivered = _load_dates(tables.spend, tables.impressions, tables.clicks, tables.orders)
-    initial, later = _due_loads(delivered, _load_dates(log.read()), initial_through)
+    initial, later = log.due([tables.spend, tables.impressions, tables.clicks, tables.orders], initial_through)
     if initial:
         entries = entries_of("initial", initial)
         ledger.replace_all(entries)
         figures.replace_all(_campaign_days(entries))
-        log.add(*zip(initial))
+        log.record(initial)
     for date in later:
         entries = entries_of(date.isoformat(), [date])
         ledger.replace_partitions(entries)
         touched = ledger.read().where(partitions_of(entries, "week", "date"))
         figures.replace_partitions(_campaign_days(touched))
-        log.add([date])
+        log.record([date])
     return figures.read()
 
 
@@ -98,6 +96,7 @@ def _ledger_entries(tables: Tables) -> DataFrame:
 
 
 def _campaign_days(entries: DataFrame) -> DataFrame:
+    """The figures of some dates, given all ledger entries of those dates."""
     touches = entries.where(present("clicks")).groupBy(*CAMPAIGN_DAY, "user_id").agg(*summed("clicks"))
     order_days = entries.where(present("revenue_usd")).groupBy(*USER_DAY).agg(*summed("revenue_usd"))
     delivery = entries.where(present("campaign_id")).select(*CAMPAIGN_DAY, "spend_usd", "impressions")
@@ -110,23 +109,24 @@ def _upsert(
     warehouse: Warehouse,
     name: str,
     listings: DataFrame,
+    key: str,
     resolve: Callable[[DataFrame], DataFrame],
     initial_through: dt.date,
 ) -> DataFrame:
-    """Keep one record per key, which is the first column, by merging the loads that the table has not yet taken.
+    """Keep one record per ``key`` by merging the loads that the table has not yet taken.
 
     The table is partitioned by a hash of the key, so a small load rewrites only a part of it.
     """
-    key = listings.columns[0]
 
     def combine(rows: DataFrame) -> DataFrame:
         return resolve(rows.drop("bucket")).withColumn("bucket", F.pmod(F.hash(key), F.lit(_KEY_BUCKETS)))
 
     table = MergedTable(warehouse, name, combine(listings).schema.toNullable().toDDL(), ["bucket"], [key], combine)
-    log = load_log(warehouse, name)
-    for dates in filter(None, _due_loads(_load_dates(listings), _load_dates(log.read()), initial_through)):
-        table.merge(f"{len(dates)}-from-{dates[0]}-to-{dates[-1]}", listings.where(F.col("load_date").isin(dates)))
-        log.add(*zip(dates))
+    log = LoadLog(warehouse, name)
+    for dates in log.due([listings], initial_through):
+        if dates:
+            table.merge(f"{len(dates)}-from-{dates[0]}-to-{dates[-1]}", listings.where(F.col("load_date").isin(dates)))
+            log.record(dates)
     return table.read().drop("bucket")
 
 
@@ -135,7 +135,7 @@ def upsert_campaigns(
 ) -> DataFrame:
     """Keep ``campaigns_current`` at the latest record of each campaign, so that lookups do not multiply rows."""
     warehouse, campaigns = Warehouse(spark, namespace), raw_tables(spark, source).campaigns
-    return _upsert(warehouse, CURRENT_CAMPAIGNS, campaigns, records.latest_campaigns, initial_through)
+    return _upsert(warehouse, CURRENT_CAMPAIGNS, campaigns, "campaign_id", records.latest_campaigns, initial_through)
 
 
 def upsert_customers(
@@ -143,7 +143,7 @@ def upsert_customers(
 ) -> DataFrame:
     """Keep ``customers_current`` at the first signup of each customer, even where that record arrives late."""
     warehouse, customers = Warehouse(spark, namespace), raw_tables(spark, source).customers
-    return _upsert(warehouse, CURRENT_CUSTOMERS, customers, records.first_signups, initial_through)
+    return _upsert(warehouse, CURRENT_CUSTOMERS, customers, "user_id", records.first_signups, initial_through)
 
 
 def campaign_history(spark: SparkSession, source: str) -> DataFrame:
@@ -168,5 +168,5 @@ def kpi_restatements(
         return kpis.channel_daily_metrics(campaign_daily).where(F.col("date") <= published_on)
 
     return quality.kpi_restatements(
-        old=version(_loaded(tables, was_known), shown.where("was_known")), new=version(tables, shown)
+        old=version(tables.where(was_known), shown.where("was_known")), new=version(tables, shown)
     )

@@ -63,7 +63,7 @@ def csv_to_dashboard_run(
 
     def record(stage: str, outcome: str, error: str | None = None) -> None:
         logger.info("Stage %s of the run for %s: %s", stage, run_date, outcome)
-        run_log(warehouse).add((run_date, attempt_started_at, stage, outcome, error, _now()))
+        run_log(warehouse).add([(run_date, attempt_started_at, stage, outcome, error, _now())])
 
     # Without this entry, an attempt killed in its first stage would leave the one before it looking like the last.
     record("start", "succeeded")

@@ -7,32 +7,18 @@ line). A file without records still has a row, whose ``record`` is null.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendtrail.functions.columns import any_of, present, zero_filled
-from spendtrail.functions.parsing import is_decimal, parse_amount, parse_id
+from spendtrail.functions.columns import any_of, present
+from spendtrail.functions.parsing import parse_amount, parse_id, split_record
 from spendtrail.operators.combine import lookup, stack
 from spendtrail.sources.feeds import AMOUNT, FEEDS, ID, TEXT, Feed
 from spendtrail.sources.folders import Folder
 
 BUNDLE = "csv_files.parquet"
-
-# RFC 4180. The quantifiers are possessive so that a very long field cannot exhaust the stack.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_KINDS = (ID, AMOUNT, TEXT)
+_LINES_PER_PIECE = 10_000
 _READERS = {ID: parse_id, AMOUNT: parse_amount}
-_NARROW_TO_WIDE = ["empty", "bigint", "double", "string"]
-
-
-def split_record(line: str) -> Column:
-    """The fields of the named column, unquoted; null if its quoting is broken. Most lines need no pattern at all."""
-    return F.expr(f"""
-        CASE WHEN NOT contains({line}, '"') THEN split({line}, ',')
-             WHEN {line} RLIKE r'^{_FIELD}(?:,{_FIELD})*+\\z' THEN transform(
-                 regexp_extract_all({line} || ',', r'({_FIELD}),'),
-                 field -> if(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field))
-        END""")
 
 
 def read_delivery(spark: SparkSession, source: str, feed: Feed | None = None) -> DataFrame:
@@ -54,13 +40,17 @@ def read_delivery(spark: SparkSession, source: str, feed: Feed | None = None) ->
 
 
 def _unbundle(files: DataFrame) -> DataFrame:
-    """Cut whole files into their non-empty lines."""
+    """Cut whole files into their non-empty lines. A long file is dealt out to several tasks, piece by piece."""
     lines = F.array_remove(F.split(F.replace("body", F.lit("\r\n"), F.lit("\n")), "\n"), "")
+    starts = F.sequence(F.lit(2), F.greatest(F.size("lines"), F.lit(2)), F.lit(_LINES_PER_PIECE))
+    pieces = F.transform(starts, lambda start: F.slice("lines", start, _LINES_PER_PIECE))
     return (
         files.select("feed", F.col("file_id").cast("string").alias("file"), lines.alias("lines"))
         .withColumn("header_line", F.get("lines", 0))
+        .select("feed", "file", "header_line", F.posexplode(pieces).alias("piece", "records"))
+        .hint("rebalance", "file", "piece")
         .withColumn("header", split_record("header_line"))
-        .select("feed", "file", "header", F.explode_outer(F.slice("lines", 2, F.size("lines"))).alias("record"))
+        .select("feed", "file", "header", F.explode_outer("records").alias("record"))
     )
 
 
@@ -89,11 +79,7 @@ def parse_records(delivery: DataFrame, feed: Feed) -> DataFrame:
     A record that cannot be read has a ``reason``, and keeps its ``file`` and ``record`` text.
     """
     fields = (f"nullif(get(fields, int(array_position(header, '{name}')) - 1), '') AS {name}" for name in feed.columns)
-    texts = (
-        delivery.where(present("record"))
-        .withColumn("fields", split_record("record"))
-        .selectExpr("*", *fields)
-    )
+    texts = delivery.where(present("record")).withColumn("fields", split_record("record")).selectExpr("*", *fields)
     numbers = {name: _READERS[kind](name) for name, kind in feed.columns.items() if kind != TEXT}
     typed = texts.withColumns({f"{name}_value": value for name, value in numbers.items()})
 
@@ -110,77 +96,3 @@ def parse_records(delivery: DataFrame, feed: Feed) -> DataFrame:
         *(F.col(f"{name}_value" if name in numbers else name).alias(name) for name in feed.columns),
         *(F.when(present("reason"), F.col(name)).alias(name) for name in ("file", "record", "reason")),
     )
-
-
-def profile_load(loaded: dict[Feed, tuple[DataFrame, DataFrame]]) -> DataFrame:
-    """Describe every column of the stored rows, given each feed's stored and rejected rows."""
-
-    def cells(feed: Feed, stored: DataFrame) -> DataFrame:
-        # Each value goes into the one of three slots that has its type, so all columns fit one aggregation.
-        slots = (
-            f"'{name}', " + ", ".join(name if kind == own_kind else f"{kind}(NULL)" for kind in _KINDS)
-            for name, own_kind in feed.columns.items()
-        )
-        unpivoted = f"stack({len(feed.columns)}, {', '.join(slots)}) AS (column_name, {', '.join(_KINDS)})"
-        return stored.selectExpr(f"'{feed.name}' AS feed", unpivoted)
-
-    def rejections(feed: Feed, rejected: DataFrame) -> DataFrame:
-        names = F.explode(F.lit(list(feed.columns))).alias("column_name")
-        return rejected.agg(F.count("*").alias("rejected_rows")).select(F.lit(feed.name).alias("feed"), names, "*")
-
-    values = stack(*(cells(feed, stored) for feed, (stored, _) in loaded.items()))
-    has_value = any_of(present(kind) for kind in _KINDS)
-    return (
-        stack(
-            values.groupBy(*values.columns).count(),
-            *(rejections(feed, rejected) for feed, (_, rejected) in loaded.items()),
-        )
-        .groupBy("feed", "column_name")
-        .agg(
-            F.sum("count").alias("stored_rows"),
-            F.max("rejected_rows").alias("rejected_rows"),
-            F.sum(F.when(has_value, F.col("count"))).alias("non_null_values"),
-            F.count_if(has_value).alias("distinct_values"),
-            F.sum(F.col(AMOUNT) * F.col("count")).alias("amount_sum"),
-        )
-        .select(
-            "feed",
-            "column_name",
-            *zero_filled("stored_rows", "rejected_rows", "non_null_values", "distinct_values"),
-            "amount_sum",
-        )
-    )
-
-
-def infer_schemas(delivery: DataFrame) -> DataFrame:
-    """Infer each file's column types from all its readable records, and count the files per feed, column and type.
-
-    ``feed_type`` is the widest type that any file of the feed needs for the column.
-    """
-    value, type_names = F.nullif(F.get("fields", "position"), F.lit("")), F.lit(_NARROW_TO_WIDE)
-    width = (
-        F.when(F.isnull("value"), 0).when(~is_decimal("value"), 3).when(F.isnull(parse_id("value")), 2).otherwise(1)
-    )
-    per_position = (
-        delivery.withColumn("fields", split_record("record"))
-        .withColumn("fields", F.when(F.size("fields") == F.size("header"), F.col("fields")))
-        .select("feed", "file", "fields", F.posexplode("header").alias("position", "column_name"))
-        .withColumn("value", value)
-        .groupBy("feed", "file", "column_name", "position")
-        .agg(F.max(width).alias("width"), F.count("value").alias("values"))
-    )
-    first_uses = per_position.groupBy("feed", "file", "column_name").agg(
-        *(F.min_by(name, "position").alias(name) for name in ("width", "values"))
-    )
-    return (
-        first_uses.groupBy("feed", "column_name", "width")
-        .agg(F.count("*").alias("file_count"), F.sum("values").alias("value_count"))
-        .select(
-            "feed",
-            "column_name",
-            F.get(type_names, "width").alias("inferred_type"),
-            "file_count",
-            "value_count",
-            F.get(type_names, F.max("width").over(Window.partitionBy("feed", "column_name"))).alias("feed_type"),
-        )
-    )

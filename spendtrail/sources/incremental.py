@@ -34,7 +34,7 @@ class LogTable:
         self._spark, self._schema = warehouse.spark, schema
         self._folder = Folder(self._spark, warehouse.path(name))
 
-    def add(self, *entries: Sequence) -> None:
+    def add(self, entries: Sequence[tuple]) -> None:
         literal_table(self._spark, entries, self._schema).coalesce(1).write.parquet(self._folder.path, mode="append")
 
     def read(self) -> DataFrame:
@@ -84,11 +84,6 @@ class AppendTable(PartitionedTable):
     def __init__(self, warehouse: Warehouse, name: str, schema: str, partition_by: Sequence[str] = ()):
         super().__init__(warehouse, name, f"{schema}, load string", [*partition_by, "load"])
 
-    def append(self, load: str, rows: DataFrame) -> None:
-        """Store a load's rows."""
-        self.replace_partitions(rows.withColumn("load", F.lit(load)))
-        self.loads.mark(load)
-
     def append_unseen(self, load: str, rows: DataFrame, keys: Sequence[str]) -> None:
         """Store those rows whose ``keys`` no other load has brought. Null equals null.
 
@@ -100,7 +95,8 @@ class AppendTable(PartitionedTable):
             seen = narrow_to(self.read().where(nearby & (F.col("load") != load)), rows.select(*keys))
             is_repeat = [F.expr(f"new.{key} <=> seen.{key}") for key in keys]
             rows = checkpoint(rows.alias("new").join(seen.alias("seen"), is_repeat, "left_anti"))
-        self.append(load, rows)
+        self.replace_partitions(rows.withColumn("load", F.lit(load)))
+        self.loads.mark(load)
 
 
 class MergedTable(PartitionedTable):
@@ -130,6 +126,7 @@ class MergedTable(PartitionedTable):
         self._pending_load = self._pending / "_load"
 
     def read(self) -> DataFrame:
+        """The rows stored now, without the rows of nulls that keep emptied partitions replaced."""
         rows = super().read()
         return rows.dropna(how="all", subset=rows.drop(*self.partition_by).columns) if self._concerned else rows
 

@@ -12,9 +12,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
+from spendtrail.functions.parsing import split_record
 from spendtrail.plans import ingest
 from spendtrail.sources.csv_tables import read_csv, write_csv
-from spendtrail.sources.deliveries import split_record
 from spendtrail.sources.feeds import AMOUNT, CAMPAIGNS, FEEDS
 from spendtrail.sources.literal import literal_table
 from spendtrail.sources.warehouse import Warehouse
@@ -32,6 +32,7 @@ BROKEN_FILES = [
     ("campaigns", 'campaign_id,"broken\n1,2\n'),
     ("campaigns", 'campaign_id,campaign_name\n8,"' + 'x"",' * 20_000 + '"\n'),
     ("customers", "user_id,user_id,Signup_date\n5,x,2026-01-01\n99999999999999999999,1,\n"),
+    *(("orders", "user_id\n" + "\n".join(map(str, range(records)))) for records in (10_000, 20_001)),
     ("returns", "user_id\n1\n"),
 ]
 

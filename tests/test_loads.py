@@ -76,7 +76,7 @@ def test_late_rows_rewrite_only_their_dates_and_survive_a_stop(spark, monkeypatc
         ],
     )
     assert sorted(quiet_day.iterdir()) == files_before
-    assert_rows(loads.load_log(warehouse, loads.CAMPAIGN_DAYS).read(), [(day("2026-01-01"),), (late,)])
+    assert_rows(loads.LoadLog(warehouse, loads.CAMPAIGN_DAYS).read(), [(day("2026-01-01"),), (late,)])
 
 
 def test_a_merge_that_dies_with_a_partition_missing_is_finished_by_the_next(spark, monkeypatch):
