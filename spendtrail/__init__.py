@@ -1,3 +1 @@
 """Marketing analytics on Apache Spark, from raw ad and shop feeds to KPIs, attribution and models."""
-
-__version__ = "0.1.0"

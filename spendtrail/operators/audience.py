@@ -60,17 +60,15 @@ def campaign_funnel(
     decide the funnel and the logs are never joined to each other.
     """
     identified = present("user_id", "campaign_id")
-    before_order = lookback_dates(user_day_orders(orders), days).select("user_id", "event_date").distinct()
     click_days = (
-        clicks.where(identified)
+        clicks.where(identified & present("event_date"))
         .groupBy("user_id", "campaign_id", "event_date")
         .agg(F.max("event_ts").alias("clicked_at"))
-        .join(before_order.withColumn("led_to_order", F.lit(True)), ["user_id", "event_date"], "left")
-        .withColumn("won_at", F.when(F.col("led_to_order"), F.col("clicked_at")))
     )
+    before_order = click_days.join(lookback_dates(user_day_orders(orders), days), ["user_id", "event_date"], "semi")
     views = impressions.where(identified).select("user_id", "campaign_id", F.col("event_ts").alias("seen_at"))
     return (
-        stack(views, click_days)
+        stack(views, click_days, before_order.withColumnRenamed("clicked_at", "won_at"))
         .groupBy("user_id", "campaign_id")
         .agg(F.min("seen_at").alias("seen_at"), *(F.max(name).alias(name) for name in ("clicked_at", "won_at")))
         .where(present("seen_at"))

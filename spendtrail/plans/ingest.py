@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spendtrail.functions.columns import present
 from spendtrail.operators import profiling, quality
 from spendtrail.operators.combine import stack
-from spendtrail.scratch import scratch_folder
+from spendtrail.scratch import checkpoint, scratch_folder
 from spendtrail.sources import deliveries
 from spendtrail.sources.csv_tables import read_csv, write_csv
 from spendtrail.sources.feeds import CAMPAIGNS, CLICKS, FEEDS, IMPRESSIONS, ORDERS, SPEND, Feed, read_raw
@@ -23,19 +23,17 @@ def store_bronze(warehouse: Warehouse, source: str) -> dict[Feed, tuple[DataFram
 
     Feeds are loaded in turn, so the first one that cannot be loaded stops the run and leaves the rest as they were.
     """
-    loaded = {}
-    for feed in FEEDS:
-        records = deliveries.parse_records(deliveries.read_delivery(warehouse.spark, source, feed), feed).persist()
-        try:
-            readable = records.where(F.isnull("reason")).select(*feed.columns)
-            rejected = records.where(present("reason")).select("file", "record", "reason")
-            loaded[feed] = (
-                warehouse.overwrite_table(feed.name, readable),
-                warehouse.overwrite_table(f"{feed.name}_rejected", rejected),
-            )
-        finally:
-            records.unpersist()
-    return loaded
+    return {feed: _store_feed(warehouse, source, feed) for feed in FEEDS}
+
+
+def _store_feed(warehouse: Warehouse, source: str, feed: Feed) -> tuple[DataFrame, DataFrame]:
+    records = checkpoint(deliveries.parse_records(deliveries.read_delivery(warehouse.spark, source, feed), feed))
+    tables = [
+        (feed.name, records.where(F.isnull("reason")).select(*feed.columns)),
+        (f"{feed.name}_rejected", records.where(present("reason")).select("file", "record", "reason")),
+    ]
+    stored, rejected = concurrently(warehouse.spark, lambda table: warehouse.overwrite_table(*table), tables)
+    return stored, rejected
 
 
 def load_bronze_tables(spark: SparkSession, source: str, namespace: str | None = None) -> DataFrame:

@@ -26,8 +26,10 @@ def stream_impression_ingest(
     """
     schema = f"{_EVENT_SCHEMA}, load_date date"
     table = PartitionedTable(Warehouse(spark, namespace), "impressions_live", schema, ["event_date"])
-    writer = live_tables(spark, source, pace).impressions.writeStream.format("parquet")
-    run(writer.partitionBy(*table.partition_by).option("path", table.folder.path), table, pace)
+    # Without the rebalance, every task would write a tiny file for each day of which it holds a few late rows.
+    impressions = live_tables(spark, source, pace).impressions.hint("rebalance", "event_date")
+    writer = impressions.writeStream.format("parquet").partitionBy("event_date").option("path", table.folder.path)
+    run(writer, table, pace)
     return (
         table.read()
         .groupBy("event_date", "load_date")

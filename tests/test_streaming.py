@@ -86,3 +86,18 @@ def test_live_scores_equal_batch_scores(spark, awkward_feeds, tmp_path):
         deliver_piece(awkward_feeds, piece, tmp_path)
         scores = stream_propensity_scores(spark, str(tmp_path), namespace)
     assert_rows(scores, expected, tolerance=0)
+
+
+@pytest.mark.parametrize("name", ["stream_impression_ingest", "stream_dedup_clicks", "stream_user_sessions"])
+def test_a_busy_day_is_written_by_several_tasks_and_a_quiet_one_by_one(spark, configure, tmp_path, name):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k", "spark.sql.shuffle.partitions": "50"})
+    configure({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"})
+    for feed in (IMPRESSIONS, CLICKS):
+        for file in range(6):
+            busy = [event(6 * user + file, 1, "2026-01-01T10:00:00") for user in range(4_000)]
+            deliver(tmp_path, feed, raw_table(feed, [*busy, event(file, 1, "2026-01-02T10:00:00")]))
+    warehouse = Warehouse(spark, location=str(tmp_path / "tables"))
+    all_jobs()[name](spark, str(tmp_path), warehouse.namespace)
+    files = [str(path) for path in (tmp_path / "tables").rglob("*.parquet")]
+    assert sum("=2026-01-01" in path for path in files) > 2
+    assert sum("=2026-01-02" in path for path in files) == 1
