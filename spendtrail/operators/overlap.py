@@ -3,7 +3,7 @@
 Each audience is summarised by the users whose hash falls below a limit, so all campaigns keep the same users and a
 small audience keeps all of its own. Summaries are matched by prefix filtering (Bayardo, Ma and Srikant, 2007): with
 users ordered from rare to ubiquitous, two similar audiences must share somebody before the last few places. Crawlers
-and shared devices always stand in those places, so they propose no pairs, yet they count in every similarity.
+and shared devices stand in those places, so they propose no pairs, yet they count in every similarity.
 """
 
 from __future__ import annotations
@@ -30,18 +30,23 @@ def campaign_overlap(
     error is at most ``0.5 / sqrt(summary_size)``.
     """
     threshold = _SAFETY_MARGIN * similarity
-    summaries = checkpoint(_summarise_audiences(impressions, min_users, summary_size))
+    summaries = checkpoint(summarise_audiences(impressions, min_users, summary_size))
     audiences = summaries.select("campaign", "users", "rate", F.col("members.user_hash").alias("hashes"))
-    shared = F.size(F.array_intersect("hashes_a", "hashes_b"))
-    either = _comparable_size("a", "b") + _comparable_size("b", "a") - F.col("shared")
+    # The larger audience may be kept at a lower rate, and the smaller is then thinned to that rate.
+    thinned = F.filter("hashes_a", lambda user_hash: _is_kept(user_hash, F.col("rate_b")))
+    size_a = F.when(F.col("rate_b") < F.col("rate_a"), F.size(thinned)).otherwise(F.size("hashes_a"))
+    sides = (F.struct(F.col(f"campaign_{side}").alias("id"), F.col(f"users_{side}").alias("users")) for side in "ab")
+    first, second = F.col("by_id")[0], F.col("by_id")[1]
     return (
-        _candidate_pairs(summaries, threshold)
+        _promising_pairs(prefix_matches(summaries, threshold, summary_size), threshold)
         .join(_side(audiences, "a"), "campaign_a")
         .join(_side(audiences, "b"), "campaign_b")
-        .withColumn("shared", evaluated_once(shared))
-        .withColumn("jaccard", F.col("shared") / either)
+        .withColumn("shared", evaluated_once(F.size(F.array_intersect("hashes_a", "hashes_b"))))
+        .withColumn("jaccard", F.col("shared") / (size_a + F.size("hashes_b") - F.col("shared")))
         .where(F.col("jaccard") >= threshold)
-        .select("campaign_a", "campaign_b", "users_a", "users_b", "jaccard")
+        .withColumn("by_id", F.sort_array(F.array(*sides)))
+        .select(first.id, second.id, first.users, second.users, "jaccard")
+        .toDF("campaign_a", "campaign_b", "users_a", "users_b", "jaccard")
     )
 
 
@@ -49,18 +54,11 @@ def _is_kept(user_hash: Column, rate: Column) -> Column:
     return user_hash / 2.0**64 + 0.5 <= rate
 
 
-def _comparable_size(side: str, other: str) -> Column:
-    """The size of one side's summary, after thinning it to the other's rate if that is lower."""
-    hashes, other_rate = f"hashes_{side}", F.col(f"rate_{other}")
-    thinned = F.filter(hashes, lambda user_hash: _is_kept(user_hash, other_rate))
-    return F.when(other_rate < F.col(f"rate_{side}"), F.size(thinned)).otherwise(F.size(hashes))
-
-
 def _side(rows: DataFrame, side: str) -> DataFrame:
     return rows.toDF(*(f"{name}_{side}" for name in rows.columns))
 
 
-def _summarise_audiences(impressions: DataFrame, min_users: int, summary_size: int) -> DataFrame:
+def summarise_audiences(impressions: DataFrame, min_users: int, summary_size: int) -> DataFrame:
     """Per campaign: its ``users``, the ``rate`` at which they are kept, and the kept ``members``, rarest first."""
     # On 64-bit integers this hash is one-to-one, so counting hashes counts users.
     memberships = checkpoint(
@@ -83,32 +81,43 @@ def _summarise_audiences(impressions: DataFrame, min_users: int, summary_size: i
     )
 
 
-def _candidate_pairs(summaries: DataFrame, threshold: float) -> DataFrame:
-    """The pairs that share enough users in their prefixes to still be able to reach the threshold."""
-    size = F.size("members")
-    prefixes = (
-        summaries.withColumn("skipped", (F.ceil(threshold * size) - 1).cast("int"))
-        .select("campaign", "users", "rate", "skipped", F.inline(F.slice("members", 1, size - F.col("skipped"))))
+def _prefixes(summaries: DataFrame, skipped: Column) -> DataFrame:
+    """One row per member but the last ``skipped``. A widespread member is repeated once per tile of its campaigns."""
+    tiles = F.ceil(F.col("spread") / _CAMPAIGNS_PER_TILE).cast("int")
+    prefix = F.slice("members", 1, F.size("members") - F.col("skipped"))
+    return (
+        summaries.withColumn("skipped", skipped.cast("int"))
+        .select("campaign", "users", "rate", "skipped", F.inline(prefix))
         .where(F.col("spread") > 1)
+        .select("*", F.pmod(F.hash("campaign"), tiles).alias("tile"), each_number(0, tiles - 1).alias("facing"))
     )
-    # A user who is in many prefixes all the same is matched tile by tile, in many tasks.
-    tiles = F.ceil(F.col("spread") / _CAMPAIGNS_PER_TILE).cast("int")
-    own_tile, each_tile = F.pmod(F.hash("campaign"), tiles), each_number(0, tiles - 1)
-    tiled = prefixes.select("*", own_tile.alias("tile"), each_tile.alias("facing"))
+
+
+def prefix_matches(summaries: DataFrame, threshold: float, summary_size: int) -> DataFrame:
+    """One row per user who is in the prefixes of a smaller audience ``a`` and a larger one ``b``.
+
+    The larger may skip just under ``threshold`` of its members. The smaller must have nearly twice that share in common
+    with it, and uses the extra room for widespread users only. One who remains even so is matched tile by tile, in
+    many tasks.
+    """
+    size = F.size("members")
+    usual = F.ceil(threshold * size) - 1
+    utmost = F.ceil(F.least(2 * threshold / (1 + threshold) * size, F.lit(threshold * summary_size))) - 1
+    widespread = F.size(F.filter("members.spread", lambda spread: spread > _CAMPAIGNS_PER_TILE))
+    smaller = _prefixes(summaries, F.greatest(usual, F.least(widespread, utmost)))
     meet = [
         F.col("user_hash_a") == F.col("user_hash_b"),
         F.col("tile_a") == F.col("facing_b"),
         F.col("facing_a") == F.col("tile_b"),
-        F.col("campaign_a") < F.col("campaign_b"),
-        F.least("users_a", "users_b") >= threshold * F.greatest("users_a", "users_b"),
+        F.array("users_a", "campaign_a") < F.array("users_b", "campaign_b"),
+        F.col("users_a") >= threshold * F.col("users_b"),
     ]
-    both_sizes = F.least("rate_a", "rate_b") * (F.col("users_a") + F.col("users_b"))
+    return _side(smaller, "a").join(_side(_prefixes(summaries, usual), "b"), meet)
+
+
+def _promising_pairs(matches: DataFrame, threshold: float) -> DataFrame:
+    """The pairs that could reach the threshold if all their skipped members were shared too."""
+    both_sizes = F.col("rate_b") * (F.col("users_a") + F.col("users_b"))
     needed = threshold / (1 + threshold) * both_sizes - F.greatest("skipped_a", "skipped_b")
-    return (
-        _side(tiled, "a")
-        .join(_side(tiled, "b"), meet)
-        .groupBy("campaign_a", "campaign_b")
-        .agg((F.count("*") >= F.min(needed)).alias("is_promising"))
-        .where("is_promising")
-        .drop("is_promising")
-    )
+    pairs = matches.groupBy("campaign_a", "campaign_b").agg((F.count("*") >= F.min(needed)).alias("is_promising"))
+    return pairs.where("is_promising").drop("is_promising")

@@ -87,6 +87,13 @@ def test_overlap_is_exact_for_small_audiences_however_they_are_tiled(spark, monk
     assert expected and {row[:4]: row.jaccard for row in pairs.collect()} == expected
 
 
+def test_crawlers_in_every_campaign_propose_no_pairs(spark):
+    seven_shared_of_fifty = "if(id % 50 < 7, id % 50, id) AS user_id"
+    shown = spark.range(50 * 2_000).selectExpr("id div 50 AS campaign_id", seven_shared_of_fifty)
+    summaries = overlap.summarise_audiences(shown, min_users=50, summary_size=2_048)
+    assert overlap.prefix_matches(summaries, threshold=0.08, summary_size=2_048).isEmpty()
+
+
 def test_overlap_of_audiences_far_larger_than_their_summaries(spark):
     spans = {1: (0, 110_000), 2: (90_000, 200_000), 3: (0, 12_000), 4: (0, 110_000), 5: (197_000, 300_000)}
     audiences = (spark.range(*span).select(F.lit(key), "id") for key, span in spans.items())
