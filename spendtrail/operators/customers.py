@@ -119,7 +119,8 @@ def time_to_first_order(customers: DataFrame, orders: DataFrame, as_of: dt.date)
 def rfm_scores(orders: DataFrame, as_of: dt.date, grades: int = 5) -> DataFrame:
     """Score each buyer from 1 to ``grades`` on recency, frequency and money, by the exact share of worse buyers.
 
-    Buyers are never sorted. A histogram of each measure gives the few values at which a new grade begins.
+    Buyers are never sorted. A histogram of each measure gives the values at which a new grade begins, and only
+    those ``grades`` values per measure are collected.
     """
     buyers = checkpoint(
         _purchases(orders.where(present("user_id") & (F.col("order_date") <= as_of))).select(

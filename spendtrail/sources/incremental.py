@@ -21,7 +21,10 @@ from spendtrail.sources.warehouse import Warehouse, partitioned_writer
 
 
 def partitions_of(rows: DataFrame, *columns: str) -> Column:
-    """A filter for the values that ``rows`` have in some partition columns, so that a scan skips all other folders."""
+    """A filter for the values that ``rows`` have in some partition columns, so that a scan skips all other folders.
+
+    One row per partition is collected for it.
+    """
     labels = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in columns]
     found = rows.select(*labels).distinct().collect()
     return all_of(label.isin(sorted({row[position] for row in found})) for position, label in enumerate(labels))

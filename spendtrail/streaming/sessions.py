@@ -51,7 +51,7 @@ def _stored_sessions(pieces: DataFrame) -> DataFrame:
 
 
 def _within_reach(sessions: DataFrame) -> Column:
-    """A filter for the partitions whose sessions may join one of these."""
+    """A filter for the partitions whose sessions may join one of these. It lists the calendar days in reach."""
     gap = F.make_dt_interval(secs=F.lit(GAP_SECONDS))
     first, last = (time_slot(edge, DAY_SECONDS) for edge in (F.col("session_start") - gap, F.col("session_end") + gap))
     days = F.lit([row[0] for row in sessions.select(each_number(first, last)).distinct().collect()])

@@ -1,6 +1,7 @@
 """The command line offers every job with its parameters."""
 
 import inspect
+from pathlib import Path
 
 import pytest
 
@@ -13,9 +14,10 @@ from tests.feeds import day
 
 def test_every_job_is_documented_and_needs_only_a_source():
     parser = cli.build_parser()
+    usage, readme = parser.format_help(), (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
     for name, job in all_jobs().items():
         assert parser.parse_args([name, "feeds"]).job is job
-        assert name in parser.format_help() and inspect.getdoc(job)
+        assert name in usage and f"| `{name}` |" in readme
         inspect.signature(job).bind("spark", "source")
 
 

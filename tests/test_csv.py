@@ -19,23 +19,9 @@ from spendtrail.sources.feeds import AMOUNT, CAMPAIGNS, FEEDS
 from spendtrail.sources.literal import literal_table
 from spendtrail.sources.warehouse import Warehouse
 from tests.compare import assert_rows, tuples
-from tests.feeds import write_feeds
+from tests.feeds import BROKEN_FILES, write_feeds
 from tests.plain_csv import DECIMAL, bundled_files, load, read_id, split
 
-BROKEN_FILES = [
-    ("daily_spend", "campaign_id,date,spend_usd\r\n1,2026-01-01,2.5\r\n\r\n1,2026-01-01,2.5\r\n,,\r\n\r\n"),
-    ("daily_spend", '\n"spend_usd",export_version,campaign_id\n"1e2",v1,"2"\n$3,v1,2\n3,v1,two\n3,v1\n3,v1,2,\nNaN,,1'),
-    ("daily_spend", "campaign_id,date,spend_usd"),
-    ("daily_spend", ""),
-    ("campaigns", 'campaign_id,campaign_name\n1,"a ""b"", c\\"\n2, pad \n3,""\n'),
-    ("campaigns", 'campaign_id,campaign_name\n4,"open\n5,mid"dle\n6,"a"b\n7,a\rb\n \n'),
-    ("campaigns", 'campaign_id,"broken\n1,2\n'),
-    ("campaigns", 'campaign_id,campaign_name\n8,"' + 'x"",' * 20_000 + '"\n'),
-    ("customers", "user_id,user_id,Signup_date\n5,x,2026-01-01\n99999999999999999999,1,\n"),
-    *(("orders", "user_id\n" + "\n".join(map(str, range(records)))) for records in (10_000, 20_001)),
-    ("returns", "user_id\n1\n"),
-]
-
 
 @pytest.fixture(scope="module")
 def broken_feeds(tmp_path_factory):

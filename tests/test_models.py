@@ -2,6 +2,7 @@
 
 import shutil
 import time
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -61,6 +62,16 @@ def test_training_saving_and_scoring(spark, large_feeds, tmp_path):
     )
 
 
+def test_training_on_awkward_rows_scores_each_user_day_once(spark, awkward_feeds):
+    namespace = Warehouse(spark).namespace
+    result = propensity.train_propensity(spark, awkward_feeds, namespace)
+    copies = Counter(tuple(row.values()) for row in defined(awkward_feeds, "propensity_training_set"))
+    scored = result.where("score BETWEEN 0 AND 1").drop("held_out", "score")
+    assert_rows(scored, [(*row, count) for row, count in copies.items()])
+    trials = propensity.trial_leaderboard(spark, awkward_feeds, namespace).collect()
+    assert [trial.is_best for trial in trials] == [True] + (len(CANDIDATES) - 1) * [False]
+
+
 def test_one_class_is_refused(spark, tmp_path):
     source = write_feeds(tmp_path, clicks=[event(user, 1, "2026-01-01T10:00:00") for user in range(20)])
     with pytest.raises(ValueError, match="both classes"):

@@ -1,5 +1,6 @@
 """The nightly job and the full refresh: repeatable, restartable and recorded."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from spendtrail.jobs import all_jobs
@@ -7,7 +8,7 @@ from spendtrail.plans import forecasts, layers, nightly
 from spendtrail.sources.feeds import FEEDS
 from spendtrail.sources.warehouse import Warehouse
 from tests.compare import assert_matches_definition, assert_rows, tuples
-from tests.feeds import LOADED, write_feeds
+from tests.feeds import BROKEN_FILES, LOADED, write_feeds
 from tests.plain_csv import load
 
 STORED_AS = {
@@ -20,9 +21,16 @@ STORED_AS = {
 
 
 @pytest.fixture(scope="module")
-def delivered_as_raw(sample_feeds, tmp_path_factory):
-    """The readable records of the sample CSV files, as raw tables."""
-    rows = {feed.name: [(*row, LOADED) for row in load(sample_feeds, feed)[0]] for feed in FEEDS}
+def delivery(sample_feeds, tmp_path_factory):
+    """The sample CSV files, and some that are made up and broken on purpose."""
+    samples = tuples(pq.read_table(f"{sample_feeds}/csv_files.parquet", columns=["feed", "body"]))
+    return write_feeds(tmp_path_factory.mktemp("delivery"), csv_files=samples + BROKEN_FILES)
+
+
+@pytest.fixture(scope="module")
+def delivered_as_raw(delivery, tmp_path_factory):
+    """The readable records of the delivery, as raw tables."""
+    rows = {feed.name: [(*row, LOADED) for row in load(delivery, feed)[0]] for feed in FEEDS}
     return write_feeds(tmp_path_factory.mktemp("delivered"), **rows)
 
 
@@ -31,21 +39,21 @@ def outcomes(warehouse):
     return [f"{entry.stage} {entry.outcome}" for entry in entries.collect()]
 
 
-def test_a_failed_run_stops_and_can_be_resumed_or_repeated(spark, monkeypatch, sample_feeds, delivered_as_raw):
+def test_a_failed_run_stops_and_can_be_resumed_or_repeated(spark, monkeypatch, delivery, delivered_as_raw):
     def fail(_):
         raise OSError("disk full")
 
     first = Warehouse(spark)
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(nightly, "store_gold", fail)
-        nightly.csv_to_dashboard_run(spark, sample_feeds, first.namespace)
+        nightly.csv_to_dashboard_run(spark, delivery, first.namespace)
     assert outcomes(first) == ["start succeeded", "bronze succeeded", "silver succeeded", "gold failed"]
     assert not spark.catalog.tableExists(f"{first.namespace}.vw_channel_kpis")
 
     # A new name for the same folder is what a new process without a metastore finds.
     warehouse = Warehouse(spark, f"{first.namespace}_again", first.location)
     for resume in (True, False):
-        view = nightly.csv_to_dashboard_run(spark, sample_feeds, warehouse.namespace, resume=resume)
+        view = nightly.csv_to_dashboard_run(spark, delivery, warehouse.namespace, resume=resume)
         early = "skipped" if resume else "succeeded"
         assert outcomes(warehouse)[-5:-2] == [f"bronze {early}", f"silver {early}", "gold succeeded"]
         assert_matches_definition(view, delivered_as_raw, "channel_kpis")

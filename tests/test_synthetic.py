@@ -8,7 +8,7 @@ from spendtrail.plans.inputs import open_tables
 from spendtrail.plans.synthetic import synthetic_feeds
 from spendtrail.sources import synthetic
 from spendtrail.sources.feeds import CLICKS
-from tests.compare import assert_rows, tuples
+from tests.compare import assert_rows, defined, tuples
 from tests.feeds import day
 
 SHOP = synthetic.Scenario(end=day("2026-02-01"), campaigns=200)
@@ -35,6 +35,13 @@ def test_a_stand_in_has_the_real_size_and_passes_validation(spark, sample_feeds,
         assert orders.join(log, ["user_id", "event_date"], "left_anti").isEmpty()
 
 
+def test_awkward_feeds_give_a_clean_stand_in(spark, awkward_feeds, tmp_path):
+    sizes = synthetic_feeds(spark, awkward_feeds, str(tmp_path), days=5).collect()
+    assert all(row.synthetic_rows > 0 for row in sizes)
+    failing = {row["rule"] for row in defined(tmp_path, "validate_feeds") if row["failed_rows"]}
+    assert failing <= {"repeated_row"}
+
+
 def test_rates_follow_the_channel(spark):
     campaigns, customers = synthetic.synth_campaigns(spark, SHOP), synthetic.synth_customers(spark, SHOP)
     impressions = synthetic.synth_impressions(spark, SHOP)
