@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from spendtrail.functions.columns import present, summed, zero_filled
@@ -64,19 +64,18 @@ def merge_daily_loads(
     ledger = PartitionedTable(warehouse, f"{CAMPAIGN_DAYS}_ledger", _LEDGER_SCHEMA, ["week", "load"])
     figures = PartitionedTable(warehouse, CAMPAIGN_DAYS, _CAMPAIGN_DAY_SCHEMA, ["date"])
     log = LoadLog(warehouse, CAMPAIGN_DAYS)
-
-    def entries_of(load: str, dates: list[dt.date]) -> DataFrame:
-        entries = _ledger_entries(tables.where(F.col("load_date").isin(dates)))
-        return checkpoint(entries.withColumns({"week": week_start("date"), "load": F.lit(load)}))
-
     initial, later = log.due([tables.spend, tables.impressions, tables.clicks, tables.orders], initial_through)
+    load_date = F.col("load_date")
+    load = F.when(load_date.isin(later), load_date.cast("string")).otherwise("initial")
+    # One pass over the feeds serves all loads that are due.
+    due = checkpoint(_ledger_entries(tables.where(load_date.isin(initial + later)), load))
     if initial:
-        entries = entries_of("initial", initial)
+        entries = due.where(F.col("load") == "initial")
         ledger.replace_all(entries)
         figures.replace_all(_campaign_days(entries))
         log.record(initial)
     for date in later:
-        entries = entries_of(date.isoformat(), [date])
+        entries = due.where(F.col("load") == date.isoformat())
         ledger.replace_partitions(entries)
         touched = ledger.read().where(partitions_of(entries, "week", "date"))
         figures.replace_partitions(_campaign_days(touched))
@@ -84,15 +83,18 @@ def merge_daily_loads(
     return figures.read()
 
 
-def _ledger_entries(tables: Tables) -> DataFrame:
-    """Spend and impressions per campaign-day, clicks per campaign-day and user, and revenue per user-day."""
-    activity = stack(
-        kpis.campaign_day_spend(tables.spend),
-        kpis.campaign_day_impressions(tables.impressions),
-        kpis.click_touches(tables.clicks),
-    )
-    purchases = kpis.user_day_orders(tables.orders).drop("order_count")
-    return stack(activity.where(present(*CAMPAIGN_DAY)), purchases.where(present(*USER_DAY)))
+def _ledger_entries(tables: Tables, load: Column) -> DataFrame:
+    """Per load: spend and impressions per campaign-day, clicks per campaign-day and user, and revenue per user-day."""
+
+    def per_day(rows: DataFrame, date: str, owner: str, *details: str) -> GroupedData:
+        return rows.where(present(date, owner)).groupBy(load.alias("load"), F.col(date).alias("date"), owner, *details)
+
+    return stack(
+        per_day(tables.spend, "date", "campaign_id").agg(*summed("spend_usd")),
+        per_day(tables.impressions, "event_date", "campaign_id").agg(F.count("*").alias("impressions")),
+        per_day(tables.clicks, "event_date", "campaign_id", "user_id").agg(F.count("*").alias("clicks")),
+        per_day(tables.orders, "order_date", "user_id").agg(*summed("revenue_usd")),
+    ).withColumn("week", week_start("date"))
 
 
 def _campaign_days(entries: DataFrame) -> DataFrame:

@@ -14,11 +14,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendtrail.functions.dates import DAY_SECONDS, HOUR_SECONDS, each_date, each_number, is_weekend, utc_midnight
+from spendtrail.functions.dates import DAY_SECONDS, HOUR_SECONDS, each_date, each_number, is_weekend
 from spendtrail.functions.draws import Draws
 from spendtrail.functions.numeric import clamp
 from spendtrail.operators.combine import lookup, stack
 from spendtrail.operators.running import running_totals
+from spendtrail.scratch import checkpoint
 from spendtrail.sources.feeds import CAMPAIGNS, CHANNELS, CLICKS, CUSTOMERS, IMPRESSIONS, ORDERS, SPEND, Feed
 
 # The values that the category columns take.
@@ -149,7 +150,7 @@ def _whereabouts(draw: Draws, second: Column, date: str) -> list[Column]:
     return [
         draw.choice("country", COUNTRIES).alias("country"),
         draw.choice("placement", PLACEMENTS).alias("placement"),
-        F.timestamp_seconds(F.unix_seconds(utc_midnight(date)) + second).alias("event_ts"),
+        F.timestamp_add("second", second.cast("int"), F.col(date).cast("timestamp_ntz")).alias("event_ts"),
         F.col(date).alias("event_date"),
     ]
 
@@ -210,7 +211,7 @@ def synth_feeds(spark: SparkSession, scenario: Scenario) -> dict[Feed, DataFrame
     """All six feeds in their raw form. Every order comes with an impression and a click on its day."""
     campaigns, customers = synth_campaigns(spark, scenario), synth_customers(spark, scenario)
     impressions, orders = synth_impressions(spark, scenario), synth_orders(customers, scenario)
-    touches = conversion_touches(orders, customers, campaigns, scenario)
+    touches = checkpoint(conversion_touches(orders, customers, campaigns, scenario))
     typed = {
         CAMPAIGNS: campaigns,
         SPEND: synth_daily_spend(campaigns, scenario),
@@ -226,8 +227,6 @@ def _as_raw(rows: DataFrame, feed: Feed) -> DataFrame:
     """Write dates and times as text, and have each row loaded on its own first date."""
     own_date = next(name for name, data_type in rows.dtypes if data_type == "date")
     if "event_ts" in feed.columns:
-        second = F.pmod(F.unix_seconds("event_ts"), F.lit(DAY_SECONDS))
-        clock = (F.floor(second / HOUR_SECONDS), F.floor(second / 60) % 60, second % 60)
-        rows = rows.withColumn("event_ts", F.format_string("%sT%02d:%02d:%02d", F.col(own_date).cast("string"), *clock))
+        rows = rows.withColumn("event_ts", F.date_format("event_ts", "yyyy-MM-dd'T'HH:mm:ss"))
     delivered = (F.col(name).cast(data_type) for name, data_type in feed.columns.items())
     return rows.select(*delivered, F.col(own_date).alias("load_date"))
