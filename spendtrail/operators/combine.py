@@ -76,7 +76,7 @@ def _size_in_bytes(rows: DataFrame) -> int:
 
 def _salt_hot_keys(facts: DataFrame, dimension: DataFrame, keys: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
     """Give each fact of a hot key one of many salts, and copy that key's dimension rows to all of them."""
-    salts = _shuffle_partitions(facts)
+    salts = min(_shuffle_partitions(facts), round(1 / HOT_KEY_SHARE))
     if facts.isStreaming:
         # A stream's hot keys are not known in advance, so every key is spread, but less widely.
         is_hot, salts = F.lit(True), min(salts, 16)

@@ -14,7 +14,7 @@ from spendtrail.functions.dates import HOUR_SECONDS, time_slot
 from spendtrail.functions.numeric import clamp, guarded_ratio
 from spendtrail.operators.attribution import LOOKBACK_DAYS, lookback_dates
 from spendtrail.operators.chains import conversion_chances
-from spendtrail.operators.combine import lookup
+from spendtrail.operators.combine import lookup, narrow_to
 from spendtrail.operators.kpis import USER_DAY, user_day_orders
 from spendtrail.scratch import checkpoint
 
@@ -30,6 +30,7 @@ def _channel_clicks(clicks: DataFrame, campaigns: DataFrame) -> DataFrame:
 
 
 def _merge_neighbours(items: str) -> Column:
+    """An array without the items that equal the one before them."""
     return F.filter(items, lambda item, index: ~item.eqNullSafe(F.get(items, index - 1)))
 
 
@@ -41,7 +42,7 @@ def conversion_paths(
     Each user-day is shortened to its own path first. It holds at most one entry per second and channel.
     """
     day_paths = (
-        _channel_clicks(clicks, campaigns)
+        _channel_clicks(narrow_to(clicks, orders.select("user_id")), campaigns)
         .groupBy("user_id", "event_date")
         .agg(F.sort_array(F.collect_set(F.struct("event_ts", "channel")))["channel"].alias("channels"))
         .withColumn("channels", _merge_neighbours("channels"))
@@ -131,6 +132,7 @@ def markov_attribution(clicks: DataFrame, orders: DataFrame, campaigns: DataFram
     The chain of channel-to-channel moves is solved once as observed and once for each removed channel.
     """
     transitions = checkpoint(journey_transitions(_channel_clicks(clicks, campaigns), orders, "channel"))
+    # A scenario's channel is the one removed, or null for the observed chain. Journeys that reach it end there, lost.
     channels = transitions.agg(F.sort_array(F.collect_set("state"))).scalar()
     is_removed = F.col("state").eqNullSafe(F.col("channel"))
     scenarios = checkpoint(

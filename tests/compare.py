@@ -1,7 +1,7 @@
 """Comparing a job's rows with those of its SQL definition or of a plain Python version."""
 
-import datetime as dt
 import math
+from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -44,16 +44,14 @@ def defined(source, name):
     return run_sql(source, definition(name)).to_pylist()
 
 
-def _plain(value):
-    if isinstance(value, dt.datetime) and value.tzinfo:
-        return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    return value
+def _values(column):
+    return (column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column).to_pylist()
 
 
 def tuples(table):
     """The rows of a DataFrame or Arrow table, with times in UTC."""
     table = table if isinstance(table, pa.Table) else table.toArrow()
-    return [tuple(map(_plain, row)) for row in zip(*(column.to_pylist() for column in table.columns))]
+    return list(zip(*map(_values, table.columns)))
 
 
 def _sort_key(row):
@@ -76,11 +74,13 @@ def _typed(value, data_type):
 def assert_rows(actual, expected, tolerance=1e-9):
     """The same rows, as often, in any order. ``actual`` is a DataFrame and ``expected`` a list of tuples."""
     types = [data_type for _, data_type in actual.dtypes]
-    expected = [tuple(_typed(*pair) for pair in zip(row, types, strict=True)) for row in expected]
-    actual, expected = sorted(tuples(actual), key=_sort_key), sorted(expected, key=_sort_key)
+    found, wanted = Counter(tuples(actual)), Counter(map(tuple, expected))
+    # Rows that are exactly equal cancel out; only the rest are paired up and compared within the tolerance.
+    missing = (tuple(_typed(*pair) for pair in zip(row, types, strict=True)) for row in (wanted - found).elements())
+    actual, expected = sorted((found - wanted).elements(), key=_sort_key), sorted(missing, key=_sort_key)
     for actual_row, expected_row in zip(actual, expected):
         assert all(_same(*pair, tolerance) for pair in zip(actual_row, expected_row)), f"{actual_row} != {expected_row}"
-    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+    assert len(actual) == len(expected), f"{found.total()} rows instead of {wanted.total()}"
 
 
 def assert_matches_definition(result, source, name):

@@ -2,7 +2,6 @@
 
 import datetime as dt
 from collections import defaultdict
-from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -61,13 +60,17 @@ def test_rolling_reach(spark, request, feeds):
 
 
 def similarities_of(source, min_users):
-    audiences = {key: set(seen) for key, seen in audiences_of(source).items()}
-    large = sorted(key for key, users in audiences.items() if len(users) >= min_users)
-    similarities = {}
-    for a, b in combinations(large, 2):
-        size_a, size_b, shared = len(audiences[a]), len(audiences[b]), len(audiences[a] & audiences[b])
-        similarities[a, b, size_a, size_b] = shared / (size_a + size_b - shared)
-    return similarities
+    """The exact similarity of every pair of large enough campaigns that share a user."""
+    query = f"""
+        WITH members AS (
+            SELECT *, count(*) OVER (PARTITION BY campaign_id) AS users
+            FROM (SELECT DISTINCT campaign_id, user_id FROM ad_impressions WHERE user_id IS NOT NULL)
+            QUALIFY users >= {min_users}
+        )
+        SELECT a.campaign_id, b.campaign_id, a.users, b.users, count(*) / (a.users + b.users - count(*))
+        FROM members AS a JOIN members AS b ON a.user_id = b.user_id AND a.campaign_id < b.campaign_id
+        GROUP BY 1, 2, 3, 4"""
+    return {row[:4]: row[4] for row in tuples(run_sql(source, query))}
 
 
 @pytest.mark.parametrize("feeds", ALL_FEEDS)

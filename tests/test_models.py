@@ -21,7 +21,7 @@ from spendtrail.sources.literal import literal_table
 from spendtrail.sources.model_store import ModelStore
 from spendtrail.sources.warehouse import Warehouse
 from tests.compare import area_under_roc, assert_rows, defined, run_sql, tuples
-from tests.feeds import day, event, write_feeds
+from tests.feeds import day, event, order, write_feeds
 
 
 def without_rows_after(source, last_day, folder, **date_columns):
@@ -79,6 +79,13 @@ def test_one_class_is_refused(spark, tmp_path):
     assert propensity.conversion_drivers(spark, source).isEmpty()
 
 
+@pytest.mark.parametrize("buyer", [1, 2])
+def test_two_rows_are_enough_whichever_is_held_out(spark, tmp_path, buyer):
+    events = [event(user, 1, "2026-01-01T10:00:00") for user in (1, 2)]
+    source = write_feeds(tmp_path, impressions=events, clicks=events, orders=[order(buyer, "2026-01-01", 5.0)])
+    assert propensity.score_propensity(spark, source).where("score BETWEEN 0 AND 1").count() == 2
+
+
 @pytest.mark.parametrize("rows", [3, 4, 5, 6, 9, 50])
 def test_a_fair_share_is_held_out_even_of_a_few_rows(spark, rows):
     user_days = spark.range(rows).select(F.col("id").alias("user_id"), F.lit(day("2026-01-01")).alias("date"))
