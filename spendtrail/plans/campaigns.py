@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendtrail.operators import campaigns, kpis
+from spendtrail.operators import budgets, campaigns, kpis
 from spendtrail.plans.inputs import RUN_DATE, open_tables
 
 
@@ -35,7 +35,7 @@ def campaign_activity(spark: SparkSession, source: str) -> DataFrame:
 def budget_pacing(spark: SparkSession, source: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Track each campaign's spend against its budget and flight dates."""
     tables = open_tables(spark, source)
-    return campaigns.budget_pacing(tables.current_campaigns, tables.spend, run_date)
+    return budgets.budget_pacing(tables.current_campaigns, tables.spend, run_date)
 
 
 def top_campaigns_weekly(spark: SparkSession, source: str, places: int = 10) -> DataFrame:
@@ -53,4 +53,4 @@ def campaign_rolling_kpis(spark: SparkSession, source: str) -> DataFrame:
 def budget_reallocation(spark: SparkSession, source: str) -> DataFrame:
     """Propose how to share each channel's spend among its campaigns for the most revenue."""
     tables = open_tables(spark, source)
-    return campaigns.budget_reallocation(tables.current_campaigns, tables.spend, tables.attribution)
+    return budgets.budget_reallocation(tables.current_campaigns, tables.spend, tables.attribution)

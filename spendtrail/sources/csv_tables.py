@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spendtrail.sources.folders import Folder
 
 # RFC 4180 quoting: a quote is escaped by doubling it, and a backslash means nothing.
 _DIALECT = {"header": True, "encoding": "UTF-8", "quote": '"', "escape": '"'}
-_SPARK_OUTPUT = ("part-", "_SUCCESS", "_temporary")
+_EARLIER_OUTPUT = re.compile(r"part-.*\.csv|_SUCCESS|_temporary")
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -16,7 +18,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
     Earlier output is replaced, but a folder that holds anything else is refused.
     """
-    if any(not name.startswith(_SPARK_OUTPUT) for name in Folder(rows.sparkSession, path).names()):
+    if not all(_EARLIER_OUTPUT.fullmatch(name) for name in Folder(rows.sparkSession, path).names()):
         raise FileExistsError(f"{path} holds files that are not from an earlier export.")
     rows.write.options(
         **_DIALECT,

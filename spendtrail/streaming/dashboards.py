@@ -82,7 +82,8 @@ def stream_budget_alerts(
 ) -> DataFrame:
     """Append an alert to ``budget_alerts``, once, when a campaign's spend reaches a percentage of its budget.
 
-    Budgets are those of the campaigns as they stand when the job starts. Amounts are compared in whole cents.
+    Budgets are those of the campaigns as they stand when the job starts, so a budget that is listed or cut between runs
+    takes effect with the campaign's next bill. Amounts are compared in whole cents.
     """
     schema = "campaign_id bigint, threshold_pct int, channel string, budget_usd double, threshold_usd double"
     table = AppendTable(Warehouse(spark, namespace), "budget_alerts", schema)

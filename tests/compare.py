@@ -9,6 +9,7 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.dataset as ds
+from pyspark.sql.pandas.types import from_arrow_type
 
 from spendtrail.definitions import definition
 from spendtrail.sources.feeds import FEEDS
@@ -85,7 +86,7 @@ def assert_rows(actual, expected, tolerance=1e-9):
 
 def assert_matches_definition(result, source, name):
     expected = run_sql(source, definition(name))
-    assert result.columns == expected.column_names
+    assert result.dtypes == [(field.name, from_arrow_type(field.type).simpleString()) for field in expected.schema]
     assert_rows(result, tuples(expected))
 
 

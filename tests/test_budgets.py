@@ -20,7 +20,7 @@ def lopsided_feeds(tmp_path_factory):
         *(2 * [("twins", 7.0, 9.0)]),
         ("on limits", 1.0, 1_000.0),
         ("on limits", 2.0, 0.01),
-        (None, 0.01, 9e6),
+        *((None, 0.01, earned) for earned in (9e6 + 0.37, 8e6 + 0.11, 7e6 + 0.93, 5e6 + 0.07)),
         (None, 5e4, 0.02),
         (None, 4e4, 0.03),
         (None, 300.0, 450.0),

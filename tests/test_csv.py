@@ -130,11 +130,12 @@ def test_types_are_inferred_from_plain_files_too(spark, tmp_path):
     assert_rows(ingest.infer_csv_schemas(spark, str(tmp_path)), filled + lone_headers)
 
 
-def test_an_export_never_replaces_other_files(spark, tmp_path):
-    (tmp_path / "notes.txt").write_text("keep me")
+@pytest.mark.parametrize("name", ["notes.txt", "part-0.snappy.parquet"])
+def test_an_export_never_replaces_other_files(spark, tmp_path, name):
+    (tmp_path / name).write_text("keep me")
     with pytest.raises(FileExistsError):
         write_csv(spark.range(1), str(tmp_path))
-    assert (tmp_path / "notes.txt").exists()
+    assert (tmp_path / name).exists()
 
 
 def test_any_text_survives_and_types_can_be_inferred(spark, tmp_path):
