@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from spendtrail.functions.numeric import is_payable
 from spendtrail.functions.parsing import parse_date, parse_timestamp, parse_timestamp_date
+from spendtrail.sources.feeds import CAMPAIGNS, CUSTOMERS, IMPRESSIONS, ORDERS, SPEND
 
 
 def clean_campaigns(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Type the flight dates and turn a NaN budget into null. ``keep`` names further raw columns to carry along."""
-    return raw.select(
+    return CAMPAIGNS.conform(raw).select(
         "campaign_id",
         "campaign_name",
         "channel",
@@ -27,13 +28,13 @@ def clean_campaigns(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def clean_daily_spend(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Type the billing date and drop credits and missing amounts."""
-    billed = raw.where(is_payable("spend_usd"))
+    billed = SPEND.conform(raw).where(is_payable("spend_usd"))
     return billed.select("campaign_id", parse_date("date").alias("date"), "spend_usd", *keep)
 
 
 def clean_events(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Type the time of impressions or clicks and add its UTC day as ``event_date``."""
-    return raw.select(
+    return IMPRESSIONS.conform(raw).select(
         "user_id",
         "campaign_id",
         "device",
@@ -47,10 +48,11 @@ def clean_events(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def clean_customers(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Type the signup date."""
-    return raw.select("user_id", parse_date("signup_date").alias("signup_date"), "first_touch_channel", *keep)
+    signups = CUSTOMERS.conform(raw)
+    return signups.select("user_id", parse_date("signup_date").alias("signup_date"), "first_touch_channel", *keep)
 
 
 def clean_orders(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Type the order date and drop refunds and missing amounts."""
-    booked = raw.where(is_payable("revenue_usd"))
+    booked = ORDERS.conform(raw).where(is_payable("revenue_usd"))
     return booked.select("user_id", parse_date("order_date").alias("order_date"), "revenue_usd", *keep)

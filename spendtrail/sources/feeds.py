@@ -33,6 +33,13 @@ class Feed:
     def silver_table(self) -> str:
         return f"{self.name}_silver"
 
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """Cast columns that have another type, as after schema inference, to the declared one or else to null."""
+        for name, data_type in rows.dtypes:
+            if self.columns.get(name, data_type) != data_type:
+                rows = rows.withColumn(name, rows[name].try_cast(self.columns[name]))
+        return rows
+
     def columns_of(self, data_type: str) -> list[str]:
         return [name for name, declared in self.columns.items() if declared == data_type]
 

@@ -13,13 +13,14 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
 from spendtrail.functions.parsing import split_record
+from spendtrail.operators.cleaning import clean_daily_spend
 from spendtrail.plans import ingest
 from spendtrail.sources.csv_tables import read_csv, write_csv
 from spendtrail.sources.feeds import AMOUNT, CAMPAIGNS, FEEDS
 from spendtrail.sources.literal import literal_table
 from spendtrail.sources.warehouse import Warehouse
 from tests.compare import assert_rows, tuples
-from tests.feeds import BROKEN_FILES, write_feeds
+from tests.feeds import BROKEN_FILES, day, write_feeds
 from tests.plain_csv import DECIMAL, bundled_files, load, read_id, split
 
 
@@ -145,3 +146,11 @@ def test_any_text_survives_and_types_can_be_inferred(spark, tmp_path):
     read_back = read_csv(spark, str(tmp_path))
     assert read_back.dtypes == [("text", "string"), ("id", "bigint"), ("amount", "double")]
     assert_rows(read_back, rows)
+
+
+@pytest.mark.parametrize("schema", [None, "campaign_id string, date string, spend_usd string"])
+def test_inferred_or_textual_columns_are_cleaned_to_the_declared_types(spark, tmp_path, schema):
+    (tmp_path / "spend.csv").write_text("campaign_id,date,spend_usd\n1,2026-01-05,50\n2,2026-01-05,-1\n")
+    cleaned = clean_daily_spend(read_csv(spark, str(tmp_path), schema))
+    assert cleaned.dtypes == [("campaign_id", "bigint"), ("date", "date"), ("spend_usd", "double")]
+    assert_rows(cleaned, [(1, day("2026-01-05"), 50)])
