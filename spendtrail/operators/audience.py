@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendtrail.functions.columns import present, summed, zero_filled
-from spendtrail.functions.dates import HOUR_SECONDS, each_number, time_slot, weekday_parts
+from spendtrail.functions.dates import HOUR_SECONDS, each_number, time_slot, utc_date, weekday_parts
 from spendtrail.functions.numeric import guarded_ratio
 from spendtrail.operators.attribution import LOOKBACK_DAYS, lookback_dates
+from spendtrail.operators.cleaning import where_dated
 from spendtrail.operators.combine import lookup, stack
 from spendtrail.operators.kpis import USER_DAY, attach_channel, both_logs, count_events, user_day_orders
 from spendtrail.scratch import checkpoint
@@ -113,16 +114,18 @@ def daypart_performance(
 ) -> DataFrame:
     """Traffic per channel, weekday and UTC hour, with the share of clicks whose user ordered that day."""
     hour = F.pmod(time_slot("event_ts", HOUR_SECONDS), F.lit(24)).cast("int").alias("hour")
-    shown = impressions.select("campaign_id", F.col("event_date").alias("date"), hour, F.lit(1).alias("impressions"))
+    shown = where_dated(impressions, "event_ts").select(
+        "campaign_id", utc_date("event_ts").alias("date"), hour, F.lit(1).alias("impressions")
+    )
     clicked = (
-        count_events(clicks.select("*", hour), "clicks", *USER_DAY, "campaign_id", "hour")
+        count_events(where_dated(clicks, "event_ts").select("*", hour), "clicks", *USER_DAY, "campaign_id", "hour")
         .join(user_day_orders(orders), list(USER_DAY), "left")
         .withColumn("buyer_clicks", F.when(present("order_count"), F.col("clicks")))
         .select("campaign_id", "date", "hour", "clicks", "buyer_clicks")
     )
     counts = ("impressions", "clicks", "buyer_clicks")
     return (
-        with_channel(stack(shown, clicked).where(present("date")), campaigns)
+        with_channel(stack(shown, clicked), campaigns)
         .groupBy("channel", "date", "hour")
         .agg(*summed(*counts))
         .groupBy("channel", *weekday_parts("date"), "hour")
@@ -179,9 +182,9 @@ def campaign_reach(impressions: DataFrame) -> DataFrame:
 
 def daily_audiences(impressions: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Per channel and day, the impressions of known users and a mergeable ``audience`` sketch of those users."""
-    seen = impressions.where(present("user_id", "event_date")).select("user_id", "campaign_id", "event_date")
+    seen = where_dated(impressions, "event_date").where(present("user_id"))
     return (
-        with_channel(seen, campaigns)
+        with_channel(seen.select("user_id", "campaign_id", "event_date"), campaigns)
         .groupBy(F.col("event_date").alias("date"), "channel")
         .agg(F.count("*").alias("impressions"), F.hll_sketch_agg("user_id", HLL_LOG_SIZE).alias("audience"))
     )

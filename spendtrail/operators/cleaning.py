@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendtrail.functions.columns import evaluated_once, present
 from spendtrail.functions.numeric import is_payable
 from spendtrail.functions.parsing import parse_date, parse_timestamp, parse_timestamp_date
 from spendtrail.sources.feeds import CAMPAIGNS, CUSTOMERS, IMPRESSIONS, ORDERS, SPEND
@@ -56,3 +57,11 @@ def clean_orders(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Type the order date and drop refunds and missing amounts."""
     booked = ORDERS.conform(raw).where(is_payable("revenue_usd"))
     return booked.select("user_id", parse_date("order_date").alias("order_date"), "revenue_usd", *keep)
+
+
+def where_dated(rows: DataFrame, column: str) -> DataFrame:
+    """The rows that have a date or time in this column.
+
+    Spark would push a plain filter down to a raw log and parse every row's text twice, once to test and once to use.
+    """
+    return rows.withColumn(column, evaluated_once(F.col(column))).where(present(column))

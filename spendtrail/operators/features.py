@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spendtrail.functions.columns import presence_flag, present, summed, zero_filled
 from spendtrail.functions.dates import week_start
+from spendtrail.operators.cleaning import where_dated
 from spendtrail.operators.combine import narrow_to, repeat_rows
 from spendtrail.operators.kpis import USER_DAY, both_logs, count_events, user_day_orders
 from spendtrail.scratch import checkpoint
@@ -49,7 +50,8 @@ def training_days(impressions: DataFrame, clicks: DataFrame, orders: DataFrame)
 
     The counts are those of :func:`user_day_features`, so both are null on a day without impressions.
     """
-    seen = count_events(narrow_to(impressions, clicks.select("user_id", "event_date")), "impressions", *USER_DAY)
+    on_click_days = narrow_to(where_dated(impressions, "event_date"), clicks.select("user_id", "event_date"))
+    seen = count_events(on_click_days, "impressions", *USER_DAY)
     return (
         _labelled_click_days(clicks, orders)
         .join(seen, list(USER_DAY), "left")

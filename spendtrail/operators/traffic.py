@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spendtrail.functions.columns import present, summed, zero_filled
 from spendtrail.functions.dates import DAY_SECONDS, each_number, time_slot
+from spendtrail.operators.cleaning import where_dated
 from spendtrail.operators.combine import heavy_keys, narrow_to, repeat_rows, stack
 from spendtrail.operators.kpis import USER_DAY, count_events
 from spendtrail.scratch import checkpoint
@@ -68,7 +69,7 @@ def suspicious_clickers(
     )
     seen = count_events(narrow_to(impressions, busy_days.select("user_id")), "impressions", *USER_DAY)
     return (
-        busy_days.join(seen, list(USER_DAY), "left")
+        busy_days.join(where_dated(seen, "date"), list(USER_DAY), "left")
         .select(*USER_DAY, "clicks", *zero_filled("impressions"), "peak_clicks")
         .withColumn("is_burst", F.col("peak_clicks") >= min_clicks)
         .withColumn("is_excess", F.col("clicks") > F.col("impressions"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from spendtrail.functions.columns import present, summed, zero_filled
 from spendtrail.functions.dates import each_number, relative_date, week_start, weekday_parts
 from spendtrail.functions.numeric import cents, correlation, guarded_ratio
+from spendtrail.operators.cleaning import where_dated
 from spendtrail.operators.kpis import MEASURES, attach_channel, campaign_day_spend
 
 
@@ -92,7 +93,7 @@ def spend_revenue_correlation(daily: DataFrame) -> DataFrame:
 def channel_weekly_share(channel_daily: DataFrame) -> DataFrame:
     """Each channel's share of the week's spend and revenue, and its revenue relative to the week before."""
     weekly = (
-        channel_daily.where(present("date"))
+        where_dated(channel_daily, "date")
         .groupBy(week_start("date").alias("week_start"), "channel")
         .agg(*summed("spend_usd", "revenue_usd"))
         .select("week_start", "channel", *zero_filled("spend_usd", "revenue_usd"))
@@ -116,7 +117,7 @@ def channel_anomaly_days(
     ratio exactly on a limit is judged as such.
     """
     readings = (
-        channel_daily.where(present("date"))
+        where_dated(channel_daily, "date")
         .withColumn("spend_usd", cents("spend_usd"))
         .unpivot(["date", "channel"], ["spend_usd", "impressions", "clicks"], "metric", "observed")
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from spendtrail.functions.columns import present, summed, zero_filled
 from spendtrail.functions.dates import week_start
 from spendtrail.operators import kpis, quality, records
+from spendtrail.operators.cleaning import where_dated
 from spendtrail.operators.combine import stack
 from spendtrail.operators.kpis import CAMPAIGN_DAY, USER_DAY
 from spendtrail.plans.inputs import RUN_DATE, Tables, raw_tables
@@ -87,7 +88,8 @@ def _ledger_entries(tables: Tables, load: Column) -> DataFrame:
     """Per load: spend and impressions per campaign-day, clicks per campaign-day and user, and revenue per user-day."""
 
     def per_day(rows: DataFrame, date: str, owner: str, *details: str) -> GroupedData:
-        return rows.where(present(date, owner)).groupBy(load.alias("load"), F.col(date).alias("date"), owner, *details)
+        known = where_dated(rows, date).where(present(owner))
+        return known.groupBy(load.alias("load"), F.col(date).alias("date"), owner, *details)
 
     return stack(
         per_day(tables.spend, "date", "campaign_id").agg(*summed("spend_usd")),
@@ -101,7 +103,7 @@ def _campaign_days(entries: DataFrame) -> DataFrame:
     """The figures of some dates, given all ledger entries of those dates."""
     touches = entries.where(present("clicks")).groupBy(*CAMPAIGN_DAY, "user_id").agg(*summed("clicks"))
     order_days = entries.where(present("revenue_usd")).groupBy(*USER_DAY).agg(*summed("revenue_usd"))
-    delivery = entries.where(present("campaign_id")).select(*CAMPAIGN_DAY, "spend_usd", "impressions")
+    delivery = entries.where(present("campaign_id")).groupBy(*CAMPAIGN_DAY).agg(*summed("spend_usd", "impressions"))
     return kpis.align_campaign_activity(delivery, kpis.attribute_touches(touches, order_days)).select(
         *CAMPAIGN_DAY, *zero_filled("spend_usd", "impressions", "clicks", "buyers"), "revenue_usd"
     )
@@ -163,10 +165,10 @@ def kpi_restatements(
     impressions = tables.impressions.withColumn("was_known", was_known)
     shown = checkpoint(kpis.count_events(impressions, "impressions", *CAMPAIGN_DAY, "was_known"))
 
-    def version(feeds: Tables, impression_days: DataFrame) -> DataFrame:
-        campaign_daily = kpis.campaign_day_kpis(
-            kpis.campaign_day_spend(feeds.spend), impression_days.drop("was_known"), feeds.attribution, feeds.campaigns
-        )
+    def version(feeds: Tables, counted: DataFrame) -> DataFrame:
+        spend_days = kpis.campaign_day_spend(feeds.spend)
+        impression_days = counted.groupBy(*CAMPAIGN_DAY).agg(*summed("impressions"))
+        campaign_daily = kpis.campaign_day_kpis(spend_days, impression_days, feeds.attribution, feeds.campaigns)
         return kpis.channel_daily_metrics(campaign_daily).where(F.col("date") <= published_on)
 
     return quality.kpi_restatements(

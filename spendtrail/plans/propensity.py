@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spendtrail.functions.columns import present, zero_filled
 from spendtrail.models import click_rate, propensity, purchase
 from spendtrail.operators import features
+from spendtrail.operators.cleaning import where_dated
 from spendtrail.operators.kpis import USER_DAY
 from spendtrail.plans.inputs import RUN_DATE, open_tables
 from spendtrail.scratch import checkpoint, shared_folder
@@ -79,7 +80,7 @@ def trial_leaderboard(spark: SparkSession, source: str, namespace: str | None =
 def score_propensity(spark: SparkSession, source: str, namespace: str | None = None) -> DataFrame:
     """Apply the saved propensity model to every user-day with impressions, replacing ``propensity_scores``."""
     model = saved_propensity_model(spark, source, namespace).load()
-    active = user_day_features(spark, source).where(present(*USER_DAY))
+    active = where_dated(user_day_features(spark, source), "date").where(present("user_id"))
     scores = propensity.score_propensity(model, active.select(*USER_DAY, *zero_filled("impressions", "clicks")))
     return Warehouse(spark, namespace).overwrite_table(SCORES_TABLE, scores)
 

@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendtrail.functions.columns import present, summed, zero_filled
+from spendtrail.functions.columns import summed, zero_filled
 from spendtrail.functions.dates import HOUR_SECONDS, time_slot, utc_date, utc_midnight
 from spendtrail.functions.numeric import cents, guarded_ratio
 from spendtrail.operators.audience import with_channel
+from spendtrail.operators.cleaning import where_dated
 from spendtrail.operators.combine import stack
 from spendtrail.operators.kpis import both_logs
 from spendtrail.plans.inputs import raw_tables
@@ -32,10 +33,8 @@ def stream_hourly_ctr(spark: SparkSession, source: str, namespace: str | None =
     table = MergedTable(Warehouse(spark, namespace), "campaign_hours", schema, ["date"], keys, add_up)
     live = live_tables(spark, source, pace)
     hour_start = F.timestamp_seconds(time_slot("event_ts", HOUR_SECONDS) * HOUR_SECONDS)
-    events = (
-        both_logs(live.impressions, live.clicks)
-        .where(present("event_ts"))
-        .select(hour_start.alias("hour_start"), "campaign_id", "impressions", "clicks")
+    events = where_dated(both_logs(live.impressions, live.clicks), "event_ts").select(
+        hour_start.alias("hour_start"), "campaign_id", "impressions", "clicks"
     )
     run_batches(events, table.merge, table, pace)
     return table.read().drop("date")

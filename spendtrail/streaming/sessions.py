@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spendtrail.functions.columns import present, summed
 from spendtrail.functions.dates import DAY_SECONDS, each_number, time_slot, utc_date
+from spendtrail.operators.cleaning import where_dated
 from spendtrail.operators.kpis import both_logs
 from spendtrail.sources.incremental import MergedTable
 from spendtrail.sources.warehouse import Warehouse
@@ -70,8 +71,8 @@ def stream_user_sessions(
     table = MergedTable(warehouse, "user_sessions", _SCHEMA, _DAYS, ["user_id"], _stored_sessions, _within_reach)
     live = live_tables(spark, source, pace)
     events = (
-        both_logs(live.impressions, live.clicks)
-        .where(present("user_id", "event_ts"))
+        where_dated(both_logs(live.impressions, live.clicks), "event_ts")
+        .where(present("user_id"))
         .withColumns({"session_start": F.col("event_ts"), "session_end": F.col("event_ts")})
         .select("user_id", "session_start", "session_end", "impressions", "clicks")
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spendtrail.functions.columns import present, summed
 from spendtrail.models.propensity import score_propensity
+from spendtrail.operators.cleaning import where_dated
 from spendtrail.operators.combine import stack
 from spendtrail.operators.kpis import USER_DAY, both_logs
 from spendtrail.plans.propensity import saved_propensity_model
@@ -58,5 +59,6 @@ def stream_propensity_scores(
     table = MergedTable(Warehouse(spark, namespace), "propensity_scores_live", schema, ["date"], USER_DAY, rescore)
     live = live_tables(spark, source, pace)
     events = both_logs(live.impressions, live.clicks).withColumnRenamed("event_date", "date")
-    run_batches(events.where(present(*USER_DAY)).select(*USER_DAY, "impressions", "clicks"), table.merge, table, pace)
+    known = where_dated(events, "date").where(present("user_id"))
+    run_batches(known.select(*USER_DAY, "impressions", "clicks"), table.merge, table, pace)
     return table.read().where((F.col("impressions") > 0) & (F.col("clicks") > 0))

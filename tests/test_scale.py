@@ -87,6 +87,16 @@ def test_the_flagship_reads_few_columns_and_pushes_its_filters(spark, sample_fee
     assert "GreaterThanOrEqual(spend_usd,0.0)" in plan and "GreaterThanOrEqual(revenue_usd,0.0)" in plan
 
 
+def test_aligning_spend_impressions_and_clicks_costs_no_shuffle_of_its_own(spark, sample_feeds, capsys):
+    plan = plan_of(campaigns.campaign_activity(spark, sample_feeds), capsys)
+    assert len(re.findall(r"Arguments: hashpartitioning", plan)) == 3
+
+
+@pytest.mark.parametrize("job", [reports.channel_weekly_share, audience.daypart_performance])
+def test_event_times_are_not_parsed_again_for_a_filter(spark, sample_feeds, capsys, job):
+    assert not re.search(r"Condition : .*try_cast\(event_ts", plan_of(job(spark, sample_feeds), capsys))
+
+
 @pytest.mark.parametrize("silent", [CAMPAIGNS, SPEND, IMPRESSIONS, CLICKS, ORDERS], ids=lambda feed: feed.name)
 def test_the_flagship_holds_when_one_feed_is_empty(spark, awkward_feeds, empty_feeds, tmp_path, silent):
     source = shutil.copytree(awkward_feeds, tmp_path / "feeds")
