@@ -5,7 +5,7 @@ from __future__ import annotations
 import itertools
 import math
 from collections import deque
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -104,7 +104,8 @@ def _sample(docs: DataFrame, weights: Sequence[float], max_repeats: int, seed: i
 def _balance(block: pa.Table) -> pa.Table:
     block = block.sort_by([("size", "descending"), ("draw", "ascending")])
     sizes, (whole, fractions) = block["size"].to_pylist(), np.divmod(block["copies"].to_numpy(), 1)
-    chances = fly(fractions.tolist(), sizes, np.random.default_rng(block["draw"][0].as_py() % (1 << 64)))
+    random = np.random.default_rng(block["draw"][0].as_py() % (1 << 64))
+    chances = fly(fractions.tolist(), sizes, random)
     if block["blocks"][0].as_py() == 1:
         chances = land(chances, sizes)
     return block.set_column(block.column_names.index("copies"), "copies", pa.array(whole + chances))
@@ -115,22 +116,25 @@ def fly(chances: Sequence[float], sizes: Sequence[int], random: np.random.Genera
 
     Any three documents have a direction that changes neither sum. A random step along it, forwards or backwards as far
     as it goes, decides at least one. Given ``sizes`` in descending order, the largest left meets the next largest and
-    the smallest, so the giants are decided while others can still make up for them.
+    the smallest, so what remains in the end is of middling size. A giant, which two others could barely move, is moved
+    against all others at once.
     """
     chances = [_snap(chance) for chance in chances]
-    waiting = deque(unit for unit, chance in enumerate(chances) if 0 < chance < 1)
+
+    def undecided(units: Iterable[int]) -> list[int]:
+        return [unit for unit in units if 0 < chances[unit] < 1]
+
+    waiting = deque(undecided(range(len(chances))))
     while len(waiting) > _CONSTRAINTS:
+        if sizes[waiting[0]] > 2 * sizes[waiting[1]] > 0:
+            _step(chances, waiting, *_giant_move(np.take(chances, waiting), np.take(sizes, waiting), random.random()))
+            waiting = deque(undecided(waiting))
+            continue
         units = first, second, last = waiting.popleft(), waiting.popleft(), waiting.pop()
         direction = (sizes[second] - sizes[last], sizes[last] - sizes[first], sizes[first] - sizes[second])
-        moves = [move for move in zip(units, direction if any(direction) else (1, -1, 0), strict=True) if move[1]]
-        forwards = min(((speed > 0) - chances[unit]) / speed for unit, speed in moves)
-        backwards = min((chances[unit] - (speed < 0)) / speed for unit, speed in moves)
-        step = forwards if random.random() * (forwards + backwards) < backwards else -backwards
-        for unit, speed in moves:
-            chances[unit] = _snap(chances[unit] + step * speed)
-        waiting.extendleft(unit for unit in (second, first) if 0 < chances[unit] < 1)
-        if 0 < chances[last] < 1:
-            waiting.append(last)
+        _step(chances, units, direction if any(direction) else (1, -1, 0), random.random())
+        waiting.extendleft(undecided([second, first]))
+        waiting.extend(undecided([last]))
     return chances
 
 
@@ -147,5 +151,31 @@ def land(chances: Sequence[float], sizes: Sequence[int]) -> list[float]:
     return [best.get(unit, chance) for unit, chance in enumerate(chances)]
 
 
+def _step(chances: list[float], units: Iterable[int], direction: Iterable[float], draw: float) -> None:
+    """Move along ``direction`` until a chance is 0 or 1. For a uniform ``draw``, the expected move is nil."""
+    moves = [(unit, speed) for unit, speed in zip(units, direction, strict=True) if speed]
+    forwards = min(((speed > 0) - chances[unit]) / speed for unit, speed in moves)
+    backwards = min((chances[unit] - (speed < 0)) / speed for unit, speed in moves)
+    length = forwards if draw * (forwards + backwards) < backwards else -backwards
+    for unit, speed in moves:
+        chances[unit] = _snap(chances[unit] + length * speed)
+
+
+def _giant_move(chances: np.ndarray, sizes: np.ndarray, draw: float) -> tuple[list[float], float]:
+    """The direction that raises the first document and disturbs the others least, and the draw to follow it with.
+
+    Words come first where the others cannot keep both sums: the count of documents is then let go. If their words
+    suffice only for taking the giant, or only for leaving it, the draw is set to go that way.
+    """
+    giant, others, totals = chances[0], chances[1:], np.stack([sizes, np.ones(len(sizes))])
+    freedom = others * (1 - others) * totals[:, 1:]
+    offset = np.linalg.lstsq(freedom @ totals[:, 1:].T, totals[:, 0])[0] @ freedom
+    ends = others + np.outer([giant, giant - 1], offset)
+    if ends.min() < 0 or ends.max() > 1 or not np.allclose(totals[:, 1:] @ offset, totals[:, 0]):
+        offset = freedom[0] * sizes[0] / (freedom[0] @ sizes[1:])
+    can_take, can_leave = sizes[0] <= chances @ sizes, sizes[0] <= (1 - chances) @ sizes
+    return [1.0, *(-offset).tolist()], draw if can_take == can_leave else float(can_leave)
+
+
 def _snap(chance: float) -> float:
     return 0.0 if chance < _ROUNDING else 1.0 if chance > 1 - _ROUNDING else chance
