@@ -27,6 +27,26 @@ URL_RULES = (
 # Words in a host name that make it a seed of distrust.
 BLOCKED_WORDS = ("adult", "bets", "betting", "casino", "pills", "poker", "porn", "spam", "warez", "xxx")
 
+# What ``substring_dedup`` returns, stated the obvious way in DuckDB SQL.
+SUBSTRING_DEDUP_SQL = r"""
+WITH words AS (
+    SELECT doc_id, unnest(list) AS word, generate_subscripts(list, 1) AS place
+    FROM (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS list FROM documents)
+), windows AS (
+    SELECT *, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS ahead
+    FROM words
+), repeats AS (
+    SELECT *, len(ahead) = 13 AND min(doc_id) OVER (PARTITION BY ahead) < doc_id AS starts_repeat FROM windows
+), judged AS (
+    SELECT *, bool_or(starts_repeat) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS is_removed
+    FROM repeats
+)
+SELECT doc_id, count(word) AS n_words, count(word) FILTER (is_removed) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT is_removed), '')) AS kept_sha256
+FROM documents LEFT JOIN judged USING (doc_id)
+GROUP BY doc_id
+"""
+
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """The Parquet file or folder ``<name>.parquet`` in ``source``."""
