@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
@@ -76,7 +76,7 @@ def _size_in_bytes(rows: DataFrame) -> int:
 
 def _salt_hot_keys(facts: DataFrame, dimension: DataFrame, keys: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
     """Give each fact of a hot key one of many salts, and copy that key's dimension rows to all of them."""
-    salts = min(_shuffle_partitions(facts), round(1 / HOT_KEY_SHARE))
+    salts = min(shuffle_partitions(facts), round(1 / HOT_KEY_SHARE))
     if facts.isStreaming:
         # A stream's hot keys are not known in advance, so every key is spread, but less widely.
         is_hot, salts = F.lit(True), min(salts, 16)
@@ -91,21 +91,21 @@ def _salt_hot_keys(facts: DataFrame, dimension: DataFrame, keys: tuple[str, ...]
     )
 
 
-def split_by_keys(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Without a shuffle, part the rows that may match ``wanted``, which holds only key columns, from those that cannot.
+def narrow_to(events: DataFrame, wanted: DataFrame, unless: Column | None = None) -> DataFrame:
+    """Spare a later shuffle most events that cannot match ``wanted``, which holds only key columns. Null equals null.
 
-    If there are too many keys to broadcast, then any row may match. Null equals null.
+    Each distinct key sets one bit of a bitmap whose size is fixed, so it can be broadcast however many keys there are.
+    The more there are, the more other events slip through, which changes cost but never results. Events for which
+    ``unless`` holds are kept in any case.
     """
-    if wanted.count() * (_ROW_BYTES + _VALUE_BYTES) > BROADCAST_BYTES:
-        return rows, rows.where(F.lit(False))
     key_hash = F.xxhash64(*wanted.columns)
-    hashes, is_wanted = F.broadcast(wanted.select(key_hash.alias("wanted_hash"))), key_hash == F.col("wanted_hash")
-    return rows.join(hashes, is_wanted, "left_semi"), rows.join(hashes, is_wanted, "left_anti")
-
-
-def narrow_to(events: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Spare a later shuffle the events that cannot match ``wanted``. This changes cost, never results."""
-    return split_by_keys(events, wanted)[0]
+    words = max(1, BROADCAST_BYTES // (_ROW_BYTES + 2 * _VALUE_BYTES))
+    word, bit = F.pmod(F.shiftright(key_hash, 6), F.lit(words)), key_hash.bitwiseAND(63).cast("int")
+    one = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    bitmap = F.broadcast(wanted.groupBy(word.alias("wanted_word")).agg(F.bit_or(one).alias("wanted_bits")))
+    is_set = F.getbit("wanted_bits", bit) == 1
+    marked = events.join(bitmap, word == F.col("wanted_word"), "left")
+    return marked.where(is_set if unless is None else is_set | unless).drop(*bitmap.columns)
 
 
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
@@ -115,11 +115,12 @@ def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     """
     chunks = rows.withColumn("written", F.explode(F.sequence(F.lit(0), F.col(copies) - 1, F.lit(ROWS_PER_CHUNK))))
     return (
-        chunks.repartition(_shuffle_partitions(rows), *chunks.columns)
+        chunks.repartition(shuffle_partitions(rows), *chunks.columns)
         .withColumn("copy", each_number(1, F.least(F.col(copies) - F.col("written"), F.lit(ROWS_PER_CHUNK))))
         .drop(copies, "written", "copy")
     )
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks that the session gives a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

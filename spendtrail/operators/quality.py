@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spendtrail.functions.columns import any_of, present
 from spendtrail.functions.numeric import cents, is_payable
 from spendtrail.functions.parsing import parse_date, parse_timestamp_date
-from spendtrail.operators.combine import lookup, stack
+from spendtrail.operators.combine import lookup, narrow_to, stack
 from spendtrail.operators.kpis import MEASURES
 from spendtrail.sources.feeds import AMOUNT, CAMPAIGNS, CLICKS, CUSTOMERS, ID, IMPRESSIONS, ORDERS, SPEND, Feed
 
@@ -37,18 +37,21 @@ def _record_text(feed: Feed) -> Column:
     return F.to_json(F.struct(*feed.columns), {"ignoreNullFields": "false"})
 
 
+def _row_faults(feed: Feed) -> dict[str, Column]:
+    """The rules that a row of a feed can fail whatever its other rows are, each as the condition for failing."""
+    faults = {"missing_id": ~present(*feed.columns_of(ID)), "bad_date": any_of(map(F.isnull, _days(feed)))}
+    for amount in feed.columns_of(AMOUNT):
+        faults["bad_amount"] = ~is_payable(amount).eqNullSafe(True)
+    if listing := _REFERS_TO.get(feed):
+        faults[_UNKNOWN_ID_RULE[listing]] = present(_LISTED_ID[listing]) & F.isnull("is_listed")
+    return faults
+
+
 def _rules(feed: Feed) -> dict[str, Column]:
     """For each rule that applies to a feed, how many of a distinct record's ``copies`` fail it."""
     copies = F.col("copies")
-    rules = {
-        "missing_id": F.when(~present(*feed.columns_of(ID)), copies),
-        "bad_date": F.when(any_of(map(F.isnull, _days(feed))), copies),
-        "repeated_row": copies - 1,
-    }
-    for amount in feed.columns_of(AMOUNT):
-        rules["bad_amount"] = F.when(is_payable(amount), 0).otherwise(copies)
-    if listing := _REFERS_TO.get(feed):
-        rules[_UNKNOWN_ID_RULE[listing]] = F.when(present(_LISTED_ID[listing]) & F.isnull("is_listed"), copies)
+    rules = {rule: F.when(fails, copies) for rule, fails in _row_faults(feed).items()}
+    rules["repeated_row"] = copies - 1
     if feed in _LISTED_ID:
         rules["repeated_id"] = copies - (F.struct(*feed.columns) == F.col("first_listing")).cast("int")
     return rules
@@ -57,13 +60,17 @@ def _rules(feed: Feed) -> dict[str, Column]:
 def failing_rows(feed: Feed, raw: Mapping[Feed, DataFrame]) -> DataFrame:
     """One row per distinct ``record`` of a raw feed and ``rule`` that it fails.
 
-    ``failed_rows`` says how many copies of the record fail, and the two load dates when they came.
+    ``failed_rows`` says how many copies of the record fail, and the two load dates when they came. Repeats are found
+    from a hash of each row, so whole rows are shuffled and compared only if they are faulty or their hash repeats.
     """
-    rows = raw[feed]
+    identity = [_LISTED_ID[feed]] if feed in _LISTED_ID else feed.columns
+    rows = raw[feed].withColumn("row_hash", F.xxhash64(*identity))
+    repeated = rows.groupBy("row_hash").count().where(F.col("count") > 1).select("row_hash")
     if listing := _REFERS_TO.get(feed):
         key = _LISTED_ID[listing]
         rows = lookup(rows, raw[listing].select(key, F.lit(True).alias("is_listed")).distinct(), key)
-    records = rows.groupBy(*rows.drop("load_date").columns).agg(
+    suspects = narrow_to(rows, repeated, unless=any_of(_row_faults(feed).values()))
+    records = suspects.groupBy(*rows.drop("load_date", "row_hash").columns).agg(
         F.count("*").alias("copies"),
         F.min("load_date").alias("first_load_date"),
         F.max("load_date").alias("last_load_date"),

@@ -16,40 +16,34 @@ _EXPOSURE = ("user_id", "campaign_id")
 
 
 def match_clicks_to_impressions(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
-    """Give every click the latest impression of its user and campaign in the 24 hours up to it, if there is one."""
-    distinct_clicks = clicks.groupBy(*_EXPOSURE, F.col("event_ts").alias("click_ts")).agg(F.count("*").alias("copies"))
-    candidates = narrow_to(impressions, clicks.select(*_EXPOSURE))
-    matched = distinct_clicks.join(_preceding_impressions(candidates, clicks), [*_EXPOSURE, "click_ts"], "left")
-    delay = F.unix_seconds("click_ts") - F.unix_seconds("impression_ts")
-    return repeat_rows(matched, "copies").withColumn("delay_seconds", delay)
-
-
-def _preceding_impressions(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
-    """An as-of join in one shuffle of the impressions, with no group larger than a day has seconds.
+    """Give every click the latest impression of its user and campaign in the 24 hours up to it, if there is one.
 
-    Both logs become marks on a timeline per user, campaign and day: twice the second for an impression, and one more
-    for a click, which thus follows an impression of the same second. A click also marks the day before its own.
+    Both logs are laid on a timeline per user, campaign and day, and a click also on that of the day before. The only
+    shuffle of the impression log is a semi join to the timelines that have clicks. What is left is reduced to distinct
+    seconds, so no window has more than a few rows per second of a day.
     """
-    day, mark = time_slot("event_ts", DAY_SECONDS), 2 * F.unix_seconds("event_ts")
-    marks = stack(
-        impressions.select(*_EXPOSURE, day.alias("day"), mark.alias("mark")),
-        clicks.select(*_EXPOSURE, each_number(day - 1, day).alias("day"), (mark + 1).alias("mark")),
+    timeline, day = [*_EXPOSURE, "day"], time_slot("event_ts", DAY_SECONDS)
+    distinct_clicks = checkpoint(clicks.groupBy(*_EXPOSURE, "event_ts").agg(F.count("*").alias("copies")))
+    clicked = distinct_clicks.withColumn("day", F.explode(F.array(day - 1, day)))
+    shown = (
+        narrow_to(impressions, distinct_clicks.select(*_EXPOSURE))
+        .transform(where_dated, "event_ts")
+        .select(*_EXPOSURE, "event_ts", day.alias("day"))
+        .join(clicked, timeline, "left_semi")
+        .distinct()
     )
-    timelines = (
-        marks.where(present(*_EXPOSURE))
-        .groupBy(*_EXPOSURE, "day")
-        .agg(F.collect_set("mark").alias("marks"), F.bool_or(F.col("mark") % 2 != 0).alias("has_click"))
-        .where("has_click")
-        .select(*_EXPOSURE, "day", F.explode("marks").alias("mark"))
-    )
-    is_click, second = F.col("mark") % 2 != 0, F.shiftright("mark", 1)
-    so_far = Window.partitionBy(*_EXPOSURE, "day").orderBy("mark")
-    return (
-        timelines.withColumn("shown", F.max(F.when(~is_click, second)).over(so_far))
-        .where(is_click & (second - F.col("shown") <= DAY_SECONDS))
-        .groupBy(*_EXPOSURE, F.timestamp_seconds(second).alias("click_ts"))
-        .agg(F.timestamp_seconds(F.max("shown")).alias("impression_ts"))
+    # An impression has no copies, so it comes before a click of the same second.
+    so_far = Window.partitionBy(*timeline).orderBy("event_ts", F.asc_nulls_first("copies"))
+    delay = F.unix_seconds("click_ts") - F.unix_seconds("impression_ts")
+    matched = (
+        stack(clicked, shown)
+        .withColumn("impression_ts", F.max(F.when(F.isnull("copies"), F.col("event_ts"))).over(so_far))
+        .where(present("copies"))
+        .withColumnRenamed("event_ts", "click_ts")
+        .groupBy(*_EXPOSURE, "click_ts", "copies")
+        .agg(F.max(F.when(delay <= DAY_SECONDS, F.col("impression_ts"))).alias("impression_ts"))
     )
+    return repeat_rows(matched, "copies").withColumn("delay_seconds", delay)
 
 
 def suspicious_clickers(
