@@ -1,8 +1,8 @@
 """The chance of ending in a conversion from each state of an observed Markov chain.
 
 A state's chance is the mean chance of what follows it, which makes a sparse linear system with one equation per state.
-It is solved block by block: states are dealt into blocks of bounded size, a task settles the equations of one block,
-and a join carries values across blocks between sweeps. A chain that fits one block is usually done in one sweep.
+It is solved in the same way at every size. States are dealt into several blocks of bounded size. In a sweep, each task
+settles the equations of one block, and tells the other blocks what their moves into it are now worth.
 """
 
 from __future__ import annotations
@@ -14,8 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendtrail.functions.numeric import clamp
-from spendtrail.operators.combine import lookup, stack
+from spendtrail.operators.combine import lookup, shuffle_partitions, stack
 from spendtrail.operators.running import running_totals
 from spendtrail.scratch import checkpoint
 
@@ -23,56 +22,54 @@ from spendtrail.scratch import checkpoint
 EDGES_PER_BLOCK = 1_000_000
 _STEPS_PER_SWEEP = 5_000
 _SWEEPS_PER_EXTRAPOLATION = 6
+# Blocks are hashed to tasks, so spare tasks keep them apart.
+_TASKS_PER_BLOCK = 2
 
 
 def conversion_chances(
     transitions: DataFrame,
     by: Sequence[str] = (),
+    min_blocks: int = 4,
     edges_per_block: int = EDGES_PER_BLOCK,
     tolerance: float = 1e-11,
     max_sweeps: int = 2_000,
 ) -> DataFrame:
     """Solve one chain per ``by`` group and return the ``chance`` of each ``state``.
 
-    ``transitions`` has the columns that ``journey_transitions`` gives and is read in every sweep, so it should be
+    ``transitions`` has the columns that ``journey_transitions`` gives and is read several times, so it should be
     checkpointed. An error is raised rather than returning values that have not converged.
     """
-    keys = [*by, "block", "state"]
-    is_split = not transitions.groupBy(*by).count().where(F.col("count") > edges_per_block).isEmpty()
-    if is_split:
-        edges = checkpoint(_deal_into_blocks(transitions, by, edges_per_block))
-    else:
-        edges = transitions.withColumns({"block": F.lit(0), "next_block": F.lit(0)})
-
+    block, keys = [*by, "block"], [*by, "block", "state"]
+    edges_per_block = min(edges_per_block, transitions.count() // min_blocks + 1)
+    edges = _deal_into_blocks(transitions, by, edges_per_block)
     ends = F.isnull("next_state")
-    stays_inside = ~ends & (F.col("block") == F.col("next_block"))
-    equations = edges.groupBy(
-        *keys, F.when(stays_inside, F.col("next_state")).otherwise(F.col("state")).alias("next_state")
-    ).agg(
+    converting = F.col("converting_steps").cast("double")
+    # A move is kept with the block that it leads to, which knows what it is worth.
+    moves = edges.where(~ends).withColumns({"home": F.col("block"), "block": F.col("next_block")})
+    states = edges.groupBy(*keys).agg(
         F.sum("steps").alias("visits"),
-        F.sum(F.when(stays_inside, F.col("steps"))).alias("steps"),
-        F.sum(F.when(ends, F.col("converting_steps"))).cast("double").alias("payoff"),
+        F.sum(F.when(ends, converting)).alias("payoff"),
+        # The moves into other blocks that buyers made are a close first guess of what those moves are worth.
+        F.sum(F.when(F.col("block") != F.col("next_block"), converting)).alias("guess"),
     )
-    if is_split:
-        equations = checkpoint(equations)
-    # The share of a state's visits that were made by buyers is a close first guess.
-    chances = edges.groupBy(*keys).agg((F.sum("converting_steps") / F.sum("steps")).alias("chance"))
-    schema = chances.withColumns({"change": F.col("chance"), "residual": F.col("chance")}).schema.toNullable()
+    equations = checkpoint(stack(states, moves.select(*keys, "home", "next_state", "steps")))
+    known = equations.where(F.isnotnull("guess")).select(*keys, F.col("guess").alias("payoff"))
+    schema = known.withColumns({name: F.col("payoff") for name in ("chance", "change")}).schema.toNullable()
+    # Integer columns with nulls would reach pandas as floats, which cannot hold every id.
+    filled = {"next_state": F.coalesce("next_state", "state"), "home": F.coalesce("home", "block")}
+    tasks = min(equations.select(*block).distinct().count() * _TASKS_PER_BLOCK + 1, shuffle_partitions(edges))
 
     recent: list[DataFrame] = []
-    for _ in range(max_sweeps):
-        known = stack(chances, _payoff_from(edges.where(~ends & ~stays_inside), chances, by)) if is_split else chances
-        swept = checkpoint(
-            stack(equations, known.withColumn("next_state", F.col("state")))
-            .groupBy(*by, "block")
-            .applyInPandas(_block_solver([*by, "block"], tolerance / 100), schema)
-        )
-        if swept.where(F.abs("change" if is_split else "residual") > tolerance).isEmpty():
-            return swept.select(*by, "state", "chance")
-        recent.append(swept)
-        chances = swept.select(*keys, "chance")
+    for sweep in range(max_sweeps):
+        terms = stack(equations.drop("guess"), known).withColumns(filled).repartition(tasks, *block)
+        swept = checkpoint(terms.groupBy(*block).applyInPandas(_block_solver(by, tolerance / 100), schema))
+        if sweep and swept.where(F.abs("change") > tolerance).isEmpty():
+            return swept.where(F.isnotnull("change")).select(*by, "state", "chance")
+        known = swept.drop("change")
+        # The first sweep starts from a guess that no chances would give, so it is no step of the iteration.
+        recent += [swept] * bool(sweep)
         if len(recent) == _SWEEPS_PER_EXTRAPOLATION:
-            chances, recent = _extrapolate(recent, keys), []
+            known, recent = _extrapolate(recent, keys), []
     raise RuntimeError(f"Conversion chances did not converge in {max_sweeps} sweeps.")
 
 
@@ -83,39 +80,38 @@ def _deal_into_blocks(transitions: DataFrame, by: Sequence[str], edges_per_block
     length into the same block, where following it costs no sweeps.
     """
     end_rate = F.sum(F.when(F.isnull("next_state"), F.col("steps"))) / F.sum("steps")
-    states = transitions.groupBy(*by, "state").agg(end_rate.alias("end_rate"), F.count("*").alias("edges"))
-    blocks = running_totals(states, ["end_rate", "state"], {"edges": F.col("edges")}, by).select(
-        *by, "state", F.floor(F.col("edges") / edges_per_block).alias("block")
+    arrivals = transitions.where(F.isnotnull("next_state")).select(*by, F.col("next_state").alias("state"))
+    weight = 1 + F.count_if(F.isnull("steps"))
+    states = stack(transitions, arrivals).groupBy(*by, "state").agg(end_rate.alias("end_rate"), weight.alias("weight"))
+    # States and arrivals together are about as many as the moves, as nearly every state has one that ends a journey.
+    blocks = running_totals(states, ["end_rate", "state"], {"through": F.col("weight")}, by).select(
+        *by, "state", F.floor((F.col("through") - F.col("weight")) / edges_per_block).alias("block")
     )
+    blocks = checkpoint(blocks)
     next_blocks = blocks.toDF(*by, "next_state", "next_block")
     return lookup(lookup(transitions, blocks, *by, "state"), next_blocks, *by, "next_state")
 
 
-def _payoff_from(crossing: DataFrame, chances: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The conversions that each state can expect from its moves into other blocks, at their current chances."""
-    return (
-        crossing.join(chances.select(*by, F.col("state").alias("next_state"), "chance"), [*by, "next_state"])
-        .groupBy(*by, "block", "state")
-        .agg(F.sum(F.col("steps") * F.col("chance")).alias("payoff"))
-    )
-
-
 def _block_solver(by: Sequence[str], tolerance: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """A closure travels to the executors by value, so they need not have this package installed."""
 
     def solve(terms: pd.DataFrame) -> pd.DataFrame:
-        source, states = pd.factorize(terms["state"])
-        target = states.get_indexer(terms["next_state"])
-        steps = terms["steps"].fillna(0).to_numpy(float)
-        visits, payoff, start = (np.bincount(source, terms[name].fillna(0)) for name in ("visits", "payoff", "chance"))
+        chain = {name: terms[name].iloc[0] for name in by}
+        is_inside = terms["home"] == terms["block"]
+        inside, entering = terms[is_inside], terms[~is_inside]
+        source, states = pd.factorize(inside["state"])
+        target, steps = states.get_indexer(inside["next_state"]), inside["steps"].fillna(0).to_numpy(float)
+        given = inside.reindex(columns=["visits", "payoff", "chance"]).astype(float).fillna(0)
+        visits, payoff, start = (np.bincount(source, values) for _, values in given.items())
         chance = start
         for _ in range(_STEPS_PER_SWEEP):
             previous, chance = chance, (payoff + np.bincount(source, steps * chance[target])) / visits
-            residual = np.abs(chance - previous)
-            if residual.max() <= tolerance:
+            if np.abs(chance - previous).max() <= tolerance:
                 break
-        solved = {"state": states, "chance": chance, "change": chance - start, "residual": residual}
-        return pd.DataFrame({**{name: terms[name].iloc[0] for name in by}, **solved})
+        solved = {"block": terms["block"].iloc[0], "state": states, "chance": chance, "change": chance - start}
+        worth = entering["steps"] * chance[states.get_indexer(entering["next_state"])]
+        told = worth.groupby([entering["home"].rename("block"), entering["state"]]).sum().rename("payoff")
+        return pd.concat([pd.DataFrame(solved), told.reset_index()]).assign(**chain)
 
     return solve
 
@@ -126,15 +122,13 @@ def _extrapolate(sweeps: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     This is reduced rank extrapolation. It removes the slow drift that a few very long journeys leave behind.
     """
     numbers = range(len(sweeps))
-    history = checkpoint(
-        stack(*(swept.withColumn("sweep", F.lit(number)) for number, swept in enumerate(sweeps)))
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(F.struct("sweep", "chance", "change"))).alias("sweeps"))
-    )
-    chance, change = F.col("sweeps.chance"), F.col("sweeps.change")
-    products = history.agg(*(F.sum(change[i] * change[j]) for i in numbers for j in numbers)).first()
+    history = stack(*(swept.withColumn("sweep", F.lit(number)) for number, swept in enumerate(sweeps)))
+    in_order = F.sort_array(F.collect_list(F.struct("sweep", "change")))["change"].alias("change")
+    changes, change = history.where(F.isnotnull("change")).groupBy(*keys).agg(in_order), F.col("change")
+    products = changes.agg(*(F.sum(change[i] * change[j]) for i in numbers for j in numbers)).first()
     gram = np.reshape(products, (len(sweeps), len(sweeps)))
     scale = 1 / np.sqrt(np.diag(gram))
     weights = scale * np.linalg.solve(gram * np.outer(scale, scale) + 1e-14 * np.eye(len(sweeps)), scale)
-    mixed = sum(chance[number] * float(weight) for number, weight in enumerate(weights / weights.sum()))
-    return history.select(*keys, clamp(mixed, 0.0, 1.0).alias("chance"))
+    weight = F.lit((weights / weights.sum()).tolist())[F.col("sweep")]
+    # The next sweep adds up the rows of each state.
+    return history.select(*keys, *((weight * F.col(name)).alias(name) for name in ("payoff", "chance")))

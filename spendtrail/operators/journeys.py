@@ -39,13 +39,17 @@ def conversion_paths(
 ) -> DataFrame:
     """Orders and revenue per sequence of channels clicked in the ``days`` before the order, equal neighbours merged.
 
-    Each user-day is shortened to its own path first. It holds at most one entry per second and channel.
+    Only the clicks that change channel within their user's day are collected, so no array outgrows the path itself.
     """
+    same_day = Window.partitionBy("user_id", "event_date").orderBy("event_ts", "channel")
     day_paths = (
         _channel_clicks(narrow_to(clicks, orders.select("user_id")), campaigns)
+        .drop("campaign_id")
+        .distinct()
+        .withColumn("previous", F.lag("channel").over(same_day))
+        .where(~F.col("channel").eqNullSafe(F.col("previous")))
         .groupBy("user_id", "event_date")
-        .agg(F.sort_array(F.collect_set(F.struct("event_ts", "channel")))["channel"].alias("channels"))
-        .withColumn("channels", _merge_neighbours("channels"))
+        .agg(F.sort_array(F.collect_list(F.struct("event_ts", "channel")))["channel"].alias("channels"))
     )
     order_days = user_day_orders(orders)
     in_date_order = F.sort_array(F.collect_list(F.struct("event_date", "channels")))
@@ -141,8 +145,9 @@ def markov_attribution(clicks: DataFrame, orders: DataFrame, campaigns: DataFram
         .withColumn("next_state", F.when(~is_removed, F.col("next_state")))
         .withColumn("converting_steps", F.when(~is_removed, F.col("converting_steps")).otherwise(0))
     )
+    # The scenarios already spread the work, and each has only as many states as there are channels.
     surviving = (
-        scenarios.join(conversion_chances(scenarios, by=["scenario"]), ["scenario", "state"])
+        scenarios.join(conversion_chances(scenarios, by=["scenario"], min_blocks=1), ["scenario", "state"])
         .groupBy("channel")
         .agg(F.sum(F.col("starts") * F.col("chance")).alias("surviving"))
     )

@@ -5,9 +5,12 @@ from itertools import groupby
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from spendtrail.operators import chains
 from spendtrail.operators.chains import conversion_chances
 from spendtrail.plans import attribution
+from spendtrail.scratch import checkpoint
 from spendtrail.sources.literal import literal_table
 from tests.compare import assert_rows, defined
 from tests.feeds import campaign, event, write_feeds
@@ -65,6 +68,14 @@ def test_campaign_journey_value(spark, request, feeds):
     assert_rows(attribution.campaign_journey_value(spark, source), expected)
 
 
+def test_the_campaign_graph_is_solved_by_several_tasks(spark, monkeypatch, sample_feeds):
+    sweeps = []
+    monkeypatch.setattr(chains, "checkpoint", lambda rows: sweeps.append(checkpoint(rows)) or sweeps[-1])
+    attribution.campaign_journey_value(spark, sample_feeds)
+    states_per_task = [row[1] for row in sweeps[-1].dropna(subset="chance").groupBy(F.spark_partition_id()).count().collect()]
+    assert len(states_per_task) > 2 and max(states_per_task) < 0.6 * sum(states_per_task)
+
+
 @pytest.mark.parametrize("feeds", ALL_FEEDS)
 def test_markov_attribution(spark, request, feeds):
     source = request.getfixturevalue(feeds)
