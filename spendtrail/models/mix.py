@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -55,7 +53,6 @@ def marketing_mix(
 
 
 def _carried(spend: str, carry_over: float) -> Column:
-    """The recursion as a window, which reaches back until a day's weight is far below double precision."""
-    memory = math.ceil(math.log(1e-20, carry_over))
-    recent = F.collect_list(spend).over(Window.orderBy("date").rowsBetween(-memory, Window.currentRow))
-    return F.aggregate(recent, F.lit(0.0), lambda carried, today: carry_over * carried + today)
+    """The recursion over all days so far."""
+    so_far = F.collect_list(spend).over(Window.orderBy("date"))
+    return F.aggregate(so_far, F.lit(0.0), lambda carried, today: carry_over * carried + today)

@@ -72,15 +72,17 @@ def training_set(impressions: DataFrame, clicks: DataFrame, orders: DataFrame) -
 def feature_drift(user_days: DataFrame, train_through: dt.date, least_share: float = 1e-4) -> DataFrame:
     """Per week and input of the model, the population stability index against the days up to ``train_through``.
 
-    Counts are binned in doubling steps. A bin that one side lacks is given ``least_share``, which keeps the index
-    finite. By the usual rule of thumb, 0.1 is worth a look and 0.25 calls for retraining.
+    The counts 0 to 3, which most user-days have, get a bin each, and larger ones are binned in doubling steps. A bin
+    that one side lacks is given ``least_share``, which keeps the index finite. By the usual rule of thumb, 0.1 is worth
+    a look and 0.25 calls for retraining.
     """
     inputs = ("impressions", "clicks", "converted")
+    value_bin = F.when(F.col("value") < 4, F.col("value")).otherwise(F.length(F.bin("value")) + 1)
     counts = checkpoint(
         user_days.where(present(*USER_DAY))
         .select("date", *zero_filled(*inputs))
         .unpivot("date", list(inputs), "feature", "value")
-        .groupBy(week_start("date").alias("week_start"), "feature", F.length(F.bin(F.col("value") + 1)).alias("bin"))
+        .groupBy(week_start("date").alias("week_start"), "feature", value_bin.alias("bin"))
         .agg(F.count("*").alias("user_days"), F.count_if(F.col("date") <= train_through).alias("trained_on"))
     )
     baselines = (

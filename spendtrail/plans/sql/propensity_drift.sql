@@ -2,7 +2,8 @@
 WITH readings AS (
     SELECT date, date_trunc('week', date)::DATE AS week_start,
            unnest(['impressions', 'clicks', 'converted']) AS feature,
-           floor(log2(1 + unnest([ifnull(impressions, 0), ifnull(clicks, 0), converted]))) AS bin
+           unnest([if(n < 4, n, floor(log2(n)) + 2) FOR n IN [ifnull(impressions, 0), ifnull(clicks, 0), converted]])
+               AS bin
     FROM (SELECT DISTINCT * FROM propensity_training_set WHERE user_id IS NOT NULL AND date IS NOT NULL)
 ), shares AS (
     SELECT week_start, feature, count(*) AS user_days, avg((bin = each_bin)::INTEGER) AS in_week,
