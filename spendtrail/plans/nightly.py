@@ -57,8 +57,7 @@ def csv_to_dashboard_run(
         "views": publish_views,
         "forecast": store_forecast,
     }
-    # Views live in the catalog alone, which may not have outlived the last attempt.
-    finished = _finished_stages(warehouse, run_date) - {"views"} if resume else set()
+    finished = _finished_stages(warehouse, run_date) if resume else set()
     attempt_started_at = _now()
 
     def record(stage: str, outcome: str, error: str | None = None) -> None:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """Lists a folder and leaves empty marker files in it. A marker either exists or not, so it can record a commit."""
+    """Lists a folder and leaves small files in it. Each is there in full or not at all, so it can record a commit."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -26,8 +28,8 @@ class Folder:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
-    def is_empty(self) -> bool:
-        return not (self.exists() and self._files.listStatusIterator(self._path).hasNext())
+    def is_local(self) -> bool:
+        return self._files.getUri().getScheme() == "file"
 
     def names(self) -> list[str]:
         """The names of the folder's entries; none if it does not exist."""
@@ -38,3 +40,33 @@ class Folder:
     def mark(self, name: str) -> None:
         """Leave an empty file of this name, creating the folder if need be."""
         self._files.createNewFile((self / name)._path)
+
+    def write_text(self, name: str, text: str) -> None:
+        """Leave a new file with this text. It is written under another name first, so no reader sees half of it."""
+        draft, final = self / f"{name}.draft", self / name
+        with closing(self._files.create(draft._path, True)) as stream:
+            stream.write(text.encode())
+        if final.exists() or not self._files.rename(draft._path, final._path):
+            raise FileExistsError(f"{final.path} could not be committed. Is a second writer running?")
+
+    def read_text(self, name: str) -> str:
+        with closing(self._files.open((self / name)._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+
+class Revisions:
+    """A small text that changes over time, kept as one numbered file per revision."""
+
+    def __init__(self, folder: Folder):
+        self._folder = folder
+
+    def newest(self) -> tuple[int, str | None]:
+        """The number and text of the last revision; -1 and nothing before the first."""
+        number = max((int(entry) for entry in self._folder.names() if entry.isdigit()), default=-1)
+        return number, self._folder.read_text(str(number)) if number >= 0 else None
+
+    def revise(self, text: str) -> None:
+        """Make this the newest text, unless it is already."""
+        number, newest = self.newest()
+        if text != newest:
+            self._folder.write_text(str(number + 1), text)

@@ -8,9 +8,10 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendtrail.sources.folders import Folder
+from spendtrail.sources.folders import Folder, Revisions
 
 _COMPLETE = "_complete"
+_SERVING = "_serving"
 
 
 @dataclass(frozen=True)
@@ -39,19 +40,40 @@ class SavedModel:
 
 
 class ModelStore:
-    """A folder of ``<name>/<version>`` models. Versions are never overwritten, and a half-written one is ignored."""
+    """A folder of ``<name>/<version>`` models, one version of each name being the one that serves.
+
+    Versions are never overwritten or removed, and a half-written one is ignored.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
 
     def save(self, name: str, model: PipelineModel, trials: DataFrame) -> SavedModel:
-        """Store a model as the next version of its name."""
+        """Store a model as the next version of its name, and let it serve."""
         saved = self._version(name, max(self._numbers(name), default=0) + 1)
         model.save(saved.location)
         trials.coalesce(1).write.parquet((saved.folder / "trials").path)
         saved.folder.mark(_COMPLETE)
+        return self.serve(name, saved.version)
+
+    def version(self, name: str, number: int) -> SavedModel:
+        """One version by its number. An unknown or half-written one is refused."""
+        saved = self._version(name, number)
+        if _COMPLETE not in saved.folder:
+            raise ValueError(f"The model {name!r} has no version {number}.")
         return saved
 
+    def serve(self, name: str, number: int) -> SavedModel:
+        """Make a version the one that its name stands for, as in a roll-back."""
+        saved = self.version(name, number)
+        Revisions(self._folder / name / _SERVING).revise(str(number))
+        return saved
+
+    def serving(self, name: str) -> SavedModel | None:
+        """The version that a name stands for: the one last chosen, or else the newest."""
+        _, chosen = Revisions(self._folder / name / _SERVING).newest()
+        return self.version(name, int(chosen)) if chosen else self.latest(name)
+
     def latest(self, name: str) -> SavedModel | None:
         """The newest complete version, if there is one."""
         newest_first = (self._version(name, number) for number in sorted(self._numbers(name), reverse=True))

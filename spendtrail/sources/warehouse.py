@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from collections.abc import Sequence
@@ -10,6 +11,10 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from spendtrail.scratch import shared_folder
+from spendtrail.sources.folders import Folder, Revisions
+
+# Set this to true on a cluster whose machines all mount the ``file:`` folders that namespaces lie in.
+SHARED_MOUNTS_SETTING = "spark.spendtrail.sharedMounts"
 
 
 def partitioned_writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
@@ -28,22 +33,24 @@ def _identifier(name: str) -> str:
 class Warehouse:
     """The tables and views of one namespace, which is created if it is absent.
 
-    ``location`` places a new namespace and defaults to the session's warehouse folder. Without a ``namespace``, a
-    fresh one is made in the shared scratch folder.
+    A namespace is ``catalog.schema``, or a schema of the current catalog. ``location`` places a new one and defaults to
+    the session's warehouse folder. Without a ``namespace``, a fresh one is made in the shared scratch folder. All that a
+    later session needs lies in the folder, so tables and views outlive a session that has no metastore.
     """
 
     def __init__(self, spark: SparkSession, namespace: str | None = None, location: str | None = None):
-        if namespace is None:
-            namespace = f"scratch_{uuid.uuid4().hex}"
-            location = location or f"{shared_folder(spark)}/{namespace}"
-        statement = f"CREATE SCHEMA IF NOT EXISTS {_identifier(namespace)}"
+        self.spark, self.namespace = spark, namespace or f"scratch_{uuid.uuid4().hex}"
+        self._schema = ".".join(map(_identifier, self.namespace.split(".", 1)))
+        if not namespace:
+            location = location or f"{shared_folder(spark)}/{self.namespace}"
+        self._refuse_local_disk(location)
+        statement = f"CREATE SCHEMA IF NOT EXISTS {self._schema}"
         if location:
             escaped = str(location).replace("\\", "\\\\").replace("'", "\\'")
             statement += f" LOCATION '{escaped}'"
         spark.sql(statement)
-        self.spark = spark
-        self.namespace = namespace
-        self.location = unquote(spark.catalog.getDatabase(_identifier(namespace)).locationUri)
+        self.location = self._stored_location()
+        self._views = Folder(spark, self.path("_views"))
 
     def path(self, name: str) -> str:
         """The folder of a table or of anything else that is kept with the namespace."""
@@ -65,18 +72,55 @@ class Warehouse:
 
     def publish_view(self, name: str, query: str, **tables: str) -> DataFrame:
         """Create or replace a view and read through it. ``tables`` fills the query's ``{placeholders}``."""
+        self._create_view(name, query, tables)
+        Revisions(self._views / name).revise(json.dumps({"query": query, "tables": tables}))
+        return self.spark.table(self._qualified(name))
+
+    def reopen_views(self) -> dict[str, DataFrame]:
+        """Put every view that was published here into the catalog, over the tables as they now lie in the folder."""
+        stored = {name: definition for name in self._views.names() if (definition := self._definition(name))}
+        for name, definition in stored.items():
+            for table in definition["tables"].values():
+                self.spark.catalog.refreshTable(self._registered(table))
+            self._create_view(name, **definition)
+        return {name: self.table(name) for name in stored}
+
+    def _definition(self, view: str) -> dict | None:
+        return json.loads(Revisions(self._views / view).newest()[1] or "null")
+
+    def _create_view(self, name: str, query: str, tables: dict[str, str]) -> None:
         text = query.format(**{placeholder: self._registered(table) for placeholder, table in tables.items()})
         self.spark.sql(f"CREATE OR REPLACE VIEW {self._qualified(name)} AS {text}")
-        return self.spark.table(self._qualified(name))
 
     def _qualified(self, name: str) -> str:
-        return f"{_identifier(self.namespace)}.{_identifier(name)}"
+        return f"{self._schema}.{_identifier(name)}"
 
     def _registered(self, name: str) -> str:
-        """A table's full name. A session without a metastore has to learn of earlier tables from their folders."""
+        """A table's or view's full name. A session without a metastore has to learn of earlier ones from the folder."""
         qualified, catalog = self._qualified(name), self.spark.catalog
-        if not catalog.tableExists(qualified):
+        if catalog.tableExists(qualified):
+            return qualified
+        if definition := self._definition(name):
+            self._create_view(name, **definition)
+        else:
             catalog.createTable(qualified, path=self.path(name), source="parquet")
             if any(column.isPartition for column in catalog.listColumns(qualified)):
                 catalog.recoverPartitions(qualified)
         return qualified
+
+    def _stored_location(self) -> str:
+        return unquote(self.spark.catalog.getDatabase(self._schema).locationUri)
+
+    def _refuse_local_disk(self, location: str | None) -> None:
+        """On a cluster, each executor would write its part of a table to its own disk, where no reader finds it."""
+        spark = self.spark
+        if spark.sparkContext.master.startswith("local") or spark.conf.get(SHARED_MOUNTS_SETTING, "") == "true":
+            return
+        if spark.catalog.databaseExists(self._schema):
+            location = self._stored_location()
+        folder = Folder(spark, location or spark.conf.get("spark.sql.warehouse.dir"))
+        if folder.is_local() and not folder.path.startswith(shared_folder(spark)):
+            raise ValueError(
+                f"{folder.path} is on one machine's disk. Set spark.sql.warehouse.dir to a folder that every executor "
+                f"can reach, or {SHARED_MOUNTS_SETTING}=true if they all mount this one."
+            )
