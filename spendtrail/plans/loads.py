@@ -5,149 +5,118 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendtrail.functions.columns import present, summed, zero_filled
-from spendtrail.functions.dates import week_start
-from spendtrail.operators import kpis, quality, records
-from spendtrail.operators.cleaning import where_dated
+from spendtrail.functions.columns import summed
+from spendtrail.operators import kpis, ledger, quality, records
 from spendtrail.operators.combine import stack
-from spendtrail.operators.kpis import CAMPAIGN_DAY, USER_DAY
+from spendtrail.operators.kpis import CAMPAIGN_DAY
 from spendtrail.plans.inputs import RUN_DATE, Tables, raw_tables
 from spendtrail.scratch import checkpoint
-from spendtrail.sources.incremental import LogTable, MergedTable, PartitionedTable, partitions_of
+from spendtrail.sources.feeds import CAMPAIGNS, CLICKS, CUSTOMERS, IMPRESSIONS, ORDERS, SPEND, Feed, read_raw
+from spendtrail.sources.incremental import LogTable, MergedTable
 from spendtrail.sources.warehouse import Warehouse
 
 CAMPAIGN_DAYS = "campaign_days"
 CURRENT_CAMPAIGNS = "campaigns_current"
 CURRENT_CUSTOMERS = "customers_current"
 
-_MEASURE_SCHEMA = "spend_usd double, impressions bigint, clicks bigint"
-_LEDGER_SCHEMA = (
-    f"date date, campaign_id bigint, user_id bigint, {_MEASURE_SCHEMA}, revenue_usd double, week date, load string"
-)
-_CAMPAIGN_DAY_SCHEMA = f"date date, campaign_id bigint, {_MEASURE_SCHEMA}, buyers bigint, revenue_usd double"
-_KEY_BUCKETS = 8
+_FILE_STAMP = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
 
 
 class LoadLog(LogTable):
-    """The dates of the nightly loads that a table has taken."""
+    """The nightly loads that a table has taken, file by file, as a load may land in several parts.
 
-    def __init__(self, warehouse: Warehouse, table: str):
-        super().__init__(warehouse, f"{table}_loads", "load_date date")
+    A file is known by a stamp of its path, size and modification time.
+    """
 
-    def due(self, feeds: Sequence[DataFrame], initial_through: dt.date) -> tuple[list[dt.date], list[dt.date]]:
-        """The loads that the table starts from, if it is new, and all others that it has yet to take, in order."""
-        delivered, merged = _load_dates(*feeds), _load_dates(self.read())
-        initial = set() if merged else {date for date in delivered if date <= initial_through}
-        return sorted(initial), sorted(delivered - merged - initial)
+    def __init__(self, warehouse: Warehouse, table: str):
+        super().__init__(warehouse, f"{table}_loads", "load_date date, file_stamp bigint")
 
-    def record(self, dates: Sequence[dt.date]) -> None:
-        self.add([(date,) for date in dates])
+    def arrivals(self, source: str, feeds: Sequence[Feed]) -> list[tuple[dt.date, int]]:
+        """The entries that are missing from the log. Files that it knows are listed but not opened."""
+        known = ", ".join(f"{stamp}L" for stamp in {entry.file_stamp for entry in self.read().collect()})
+        is_new = f"{_FILE_STAMP} NOT IN ({known})" if known else "true"
+        stamped = (read_raw(self._spark, source, feed).where(is_new) for feed in feeds)
+        return stack(*(rows.selectExpr("load_date", f"{_FILE_STAMP} AS stamp") for rows in stamped)).distinct().collect()
 
 
-def _load_dates(*tables: DataFrame) -> set[dt.date]:
-    return {row.load_date for row in stack(*(rows.select("load_date") for rows in tables)).distinct().collect()}
+def _due(arrivals: Sequence[tuple[dt.date, int]], through: dt.date) -> tuple[list[dt.date], list[dt.date]]:
+    """The dates of the loads that have new files: those up to a day, and the later ones."""
+    dates = sorted({date for date, _ in arrivals})
+    return [date for date in dates if date <= through], [date for date in dates if date > through]
 
 
 def merge_daily_loads(
     spark: SparkSession, source: str, namespace: str | None = None, initial_through: dt.date = dt.date(2026, 1, 29)
 ) -> DataFrame:
-    """Keep ``campaign_days`` equal to a full rebuild by merging each nightly load that it has not yet taken.
+    """Keep ``campaign_days`` equal to a full rebuild by merging what the nightly loads have brought since the last run.
 
-    A new table takes all loads up to ``initial_through`` at once. Distinct buyers cannot be added up, so each load is
-    first summed into a ledger that keeps who clicked and who ordered; the dates that the load touches are then derived
-    again from the ledger. Both writes can be repeated, and the load is recorded last.
+    All loads up to ``initial_through`` are taken at once, and later ones in turn. A load with a new or changed file is
+    compared with what a ledger already has of it, and only the difference is entered. So no row counts twice, and none
+    is missed if a load lands in parts. The figures then change by what that entry means for its users and campaigns.
     """
-    warehouse, tables = Warehouse(spark, namespace), raw_tables(spark, source)
-    # A load has a few late rows for each of many dates, which would make as many tiny files if the ledger went by date.
-    ledger = PartitionedTable(warehouse, f"{CAMPAIGN_DAYS}_ledger", _LEDGER_SCHEMA, ["week", "load"])
-    figures = PartitionedTable(warehouse, CAMPAIGN_DAYS, _CAMPAIGN_DAY_SCHEMA, ["date"])
+    warehouse = Warehouse(spark, namespace)
+    entered = MergedTable(warehouse, f"{CAMPAIGN_DAYS}_ledger", f"{ledger.ENTRY_SCHEMA}, merge bigint", "date")
+    figures = MergedTable(warehouse, CAMPAIGN_DAYS, ledger.FIGURE_SCHEMA, "date", ledger.add_up)
+    if figures.last_load < entered.last_load:
+        # The last run was stopped between the two tables.
+        is_last = F.col("merge") == entered.last_load
+        changes = checkpoint(entered.read().where(is_last))
+        figures.merge(entered.last_load, ledger.figure_changes(entered.read(days_of=changes).where(~is_last), changes))
+
     log = LoadLog(warehouse, CAMPAIGN_DAYS)
-    initial, later = log.due([tables.spend, tables.impressions, tables.clicks, tables.orders], initial_through)
-    load_date = F.col("load_date")
-    load = F.when(load_date.isin(later), load_date.cast("string")).otherwise("initial")
-    # One pass over the feeds serves all loads that are due.
-    due = checkpoint(_ledger_entries(tables.where(load_date.isin(initial + later)), load))
-    if initial:
-        entries = due.where(F.col("load") == "initial")
-        ledger.replace_all(entries)
-        figures.replace_all(_campaign_days(entries))
-        log.record(initial)
-    for date in later:
-        entries = due.where(F.col("load") == date.isoformat())
-        ledger.replace_partitions(entries)
-        touched = ledger.read().where(partitions_of(entries, "week", "date"))
-        figures.replace_partitions(_campaign_days(touched))
-        log.record([date])
-    return figures.read()
-
-
-def _ledger_entries(tables: Tables, load: Column) -> DataFrame:
-    """Per load: spend and impressions per campaign-day, clicks per campaign-day and user, and revenue per user-day."""
-
-    def per_day(rows: DataFrame, date: str, owner: str, *details: str) -> GroupedData:
-        known = where_dated(rows, date).where(present(owner))
-        return known.groupBy(load.alias("load"), F.col(date).alias("date"), owner, *details)
-
-    return stack(
-        per_day(tables.spend, "date", "campaign_id").agg(*summed("spend_usd")),
-        per_day(tables.impressions, "event_date", "campaign_id").agg(F.count("*").alias("impressions")),
-        per_day(tables.clicks, "event_date", "campaign_id", "user_id").agg(F.count("*").alias("clicks")),
-        per_day(tables.orders, "order_date", "user_id").agg(*summed("revenue_usd")),
-    ).withColumn("week", week_start("date"))
-
-
-def _campaign_days(entries: DataFrame) -> DataFrame:
-    """The figures of some dates, given all ledger entries of those dates."""
-    touches = entries.where(present("clicks")).groupBy(*CAMPAIGN_DAY, "user_id").agg(*summed("clicks"))
-    order_days = entries.where(present("revenue_usd")).groupBy(*USER_DAY).agg(*summed("revenue_usd"))
-    delivery = entries.where(present("campaign_id")).groupBy(*CAMPAIGN_DAY).agg(*summed("spend_usd", "impressions"))
-    return kpis.align_campaign_activity(delivery, kpis.attribute_touches(touches, order_days)).select(
-        *CAMPAIGN_DAY, *zero_filled("spend_usd", "impressions", "clicks", "buyers"), "revenue_usd"
-    )
+    if arrivals := log.arrivals(source, [SPEND, IMPRESSIONS, CLICKS, ORDERS]):
+        initial, later = _due(arrivals, initial_through)
+        feeds = raw_tables(spark, source).where(F.col("load_date").isin(initial + later))
+        # One pass over the feeds serves all loads that are due.
+        due = checkpoint(ledger.entries(feeds.spend, feeds.impressions, feeds.clicks, feeds.orders))
+        for dates in filter(None, [initial, *([date] for date in later)]):
+            in_load, number = F.col("load_date").isin(dates), entered.last_load + 1
+            earlier = entered.read(days_of=due.where(in_load))
+            changes = checkpoint(ledger.difference(due.where(in_load), earlier.where(in_load)))
+            entered.merge(number, changes.withColumn("merge", F.lit(number)))
+            figures.merge(number, ledger.figure_changes(earlier, changes))
+        log.add(arrivals)
+    return ledger.campaign_days(figures.read())
 
 
 def _upsert(
     warehouse: Warehouse,
     name: str,
-    listings: DataFrame,
-    key: str,
+    source: str,
+    feed: Feed,
     resolve: Callable[[DataFrame], DataFrame],
     initial_through: dt.date,
 ) -> DataFrame:
-    """Keep one record per ``key`` by merging the loads that the table has not yet taken.
-
-    The table is partitioned by a hash of the key, so a small load rewrites only a part of it.
-    """
-
-    def combine(rows: DataFrame) -> DataFrame:
-        return resolve(rows.drop("bucket")).withColumn("bucket", F.pmod(F.hash(key), F.lit(_KEY_BUCKETS)))
-
-    table = MergedTable(warehouse, name, combine(listings).schema.toNullable().toDDL(), ["bucket"], [key], combine)
+    """Keep the records that ``resolve`` chooses by merging the loads that have new files. A record may come twice."""
     log = LoadLog(warehouse, name)
-    for dates in log.due([listings], initial_through):
-        if dates:
-            table.merge(f"{len(dates)}-from-{dates[0]}-to-{dates[-1]}", listings.where(F.col("load_date").isin(dates)))
-            log.record(dates)
-    return table.read().drop("bucket")
+    # The files are noted before they are read, so one that lands in between is taken again by the next run.
+    arrivals = log.arrivals(source, [feed])
+    listings = raw_tables(warehouse.spark, source).cleaned(feed)
+    table = MergedTable(warehouse, name, resolve(listings).schema.toNullable().toDDL(), combine=resolve)
+    if arrivals:
+        for dates in filter(None, _due(arrivals, initial_through)):
+            table.merge(table.last_load + 1, listings.where(F.col("load_date").isin(dates)))
+        log.add(arrivals)
+    return table.read()
 
 
 def upsert_campaigns(
     spark: SparkSession, source: str, namespace: str | None = None, initial_through: dt.date = dt.date(2025, 11, 15)
 ) -> DataFrame:
     """Keep ``campaigns_current`` at the latest record of each campaign, so that lookups do not multiply rows."""
-    warehouse, campaigns = Warehouse(spark, namespace), raw_tables(spark, source).campaigns
-    return _upsert(warehouse, CURRENT_CAMPAIGNS, campaigns, "campaign_id", records.latest_campaigns, initial_through)
+    warehouse = Warehouse(spark, namespace)
+    return _upsert(warehouse, CURRENT_CAMPAIGNS, source, CAMPAIGNS, records.latest_campaigns, initial_through)
 
 
 def upsert_customers(
     spark: SparkSession, source: str, namespace: str | None = None, initial_through: dt.date = dt.date(2025, 12, 31)
 ) -> DataFrame:
     """Keep ``customers_current`` at the first signup of each customer, even where that record arrives late."""
-    warehouse, customers = Warehouse(spark, namespace), raw_tables(spark, source).customers
-    return _upsert(warehouse, CURRENT_CUSTOMERS, customers, "user_id", records.first_signups, initial_through)
+    warehouse = Warehouse(spark, namespace)
+    return _upsert(warehouse, CURRENT_CUSTOMERS, source, CUSTOMERS, records.first_signups, initial_through)
 
 
 def campaign_history(spark: SparkSession, source: str) -> DataFrame:

@@ -1,33 +1,33 @@
-"""Partitioned Parquet tables that take one load at a time, each exactly once.
+"""Parquet tables that take one load at a time, each exactly once, at a cost that follows the load and not the table.
 
-A load is a nightly delivery or a micro-batch, known by its id. Any step here may be cut short and run again with the
-same load. Each table expects one writer at a time.
+A load is a nightly delivery or a micro-batch, known by a rising number. Any step here may be cut short and run again.
+Each table expects one writer at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spendtrail.functions.columns import all_of
-from spendtrail.operators.combine import narrow_to, split_by_keys, stack
+from spendtrail.operators.combine import narrow_to, stack
 from spendtrail.scratch import checkpoint
-from spendtrail.sources.folders import Folder
+from spendtrail.sources.folders import Folder, Revisions
 from spendtrail.sources.literal import literal_table
 from spendtrail.sources.warehouse import Warehouse, partitioned_writer
 
+# A stored delta is folded into a new one unless it has more than this many times its rows.
+_GROWTH = 2
 
-def partitions_of(rows: DataFrame, *columns: str) -> Column:
-    """A filter for the values that ``rows`` have in some partition columns, so that a scan skips all other folders.
 
-    One row per partition is collected for it.
-    """
-    labels = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in columns]
-    found = rows.select(*labels).distinct().collect()
-    return all_of(label.isin(sorted({row[position] for row in found})) for position, label in enumerate(labels))
+def read_if_present(folder: Folder, schema: str) -> DataFrame:
+    """The rows in a Parquet folder; none if there is no such folder yet."""
+    if not folder.exists():
+        return literal_table(folder.spark, [], schema)
+    return folder.spark.read.schema(schema).parquet(folder.path)
 
 
 class LogTable:
@@ -41,74 +41,19 @@ class LogTable:
         literal_table(self._spark, entries, self._schema).coalesce(1).write.parquet(self._folder.path, mode="append")
 
     def read(self) -> DataFrame:
-        return _read_if_present(self._folder, StructType.fromDDL(self._schema))
-
-
-def _read_if_present(folder: Folder, schema: StructType) -> DataFrame:
-    if not folder.exists():
-        return literal_table(folder.spark, [], schema.toDDL())
-    return folder.spark.read.schema(schema).parquet(folder.path).select(*schema.names)
-
-
-class PartitionedTable:
-    """A table whose partitions can be replaced one by one, with a record of the loads that it has taken."""
-
-    def __init__(self, warehouse: Warehouse, name: str, schema: str, partition_by: Sequence[str]):
-        self.spark = warehouse.spark
-        self.schema = StructType.fromDDL(schema)
-        self.partition_by = list(partition_by)
-        self.folder = Folder(self.spark, warehouse.path(name))
-        self.progress = Folder(self.spark, warehouse.path(f"{name}_progress"))
-        self.loads = self.progress / "loads"
-
-    def read(self) -> DataFrame:
-        """The rows stored now; none before the first load."""
-        return _read_if_present(self.folder, self.schema)
-
-    def replace_all(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
-        self._write(rows, "static")
-
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in ``rows`` and leave the files of all others untouched."""
-        self._write(rows, "dynamic")
-
-    def _conformed(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.schema.names).to(self.schema)
+        return read_if_present(self._folder, self._schema)
 
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        writer = partitioned_writer(self._conformed(rows), self.partition_by)
-        writer.option("partitionOverwriteMode", overwrite_mode).parquet(self.folder.path, mode="overwrite")
 
+class MergedTable:
+    """A table that stores each load as a delta per day, and folds a day's deltas when it is read.
 
-class AppendTable(PartitionedTable):
-    """A table that only grows. Each load has folders of its own, so a replay replaces its first attempt."""
+    ``combine`` folds any mix of stored and new rows into the rows to store. It never mixes rows that differ in the date
+    column ``by_day``; without that column the table is one partition. Without ``combine``, rows are just kept.
 
-    def __init__(self, warehouse: Warehouse, name: str, schema: str, partition_by: Sequence[str] = ()):
-        super().__init__(warehouse, name, f"{schema}, load string", [*partition_by, "load"])
-
-    def append_unseen(self, load: str, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Store those rows whose ``keys`` no other load has brought. Null equals null.
-
-        Only the partitions of the new rows are searched, so equal keys must lie in the same partition.
-        """
-        if not self.loads.is_empty():
-            rows = checkpoint(rows)
-            nearby = partitions_of(rows, *self.partition_by[:-1])
-            seen = narrow_to(self.read().where(nearby & (F.col("load") != load)), rows.select(*keys))
-            is_repeat = [F.expr(f"new.{key} <=> seen.{key}") for key in keys]
-            rows = checkpoint(rows.alias("new").join(seen.alias("seen"), is_repeat, "left_anti"))
-        self.replace_partitions(rows.withColumn("load", F.lit(load)))
-        self.loads.mark(load)
-
-
-class MergedTable(PartitionedTable):
-    """A table whose rows are combined with those of each new load. Only the partitions concerned are rewritten.
-
-    ``combine`` folds any mix of stored and new rows into the rows to store, and never mixes rows that differ in their
-    ``keys``. By default new rows only meet the stored rows of their own partitions. Where they can draw rows out of
-    other partitions too, ``concerned`` gives the filter for those. Spark only replaces partitions that it writes to, so
-    each of them then gets a row of nulls in case nothing else is left of it.
+    A new delta takes in those of its day that are not much larger. A day of n rows thus has at most log2(n) + 1 deltas,
+    a row is rewritten a logarithmic number of times, and a few late rows never rewrite a busy day. Each delta lies in a
+    numbered slot. A load writes only to slots that are out of use and then commits the list of those in use, so a stop
+    at any point leaves the table as it was, and later loads write over what is out of use.
     """
 
     def __init__(
@@ -116,50 +61,80 @@ class MergedTable(PartitionedTable):
         warehouse: Warehouse,
         name: str,
         schema: str,
-        partition_by: Sequence[str],
-        keys: Sequence[str],
-        combine: Callable[[DataFrame], DataFrame],
-        concerned: Callable[[DataFrame], Column] | None = None,
+        by_day: str | None = None,
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ):
-        super().__init__(warehouse, name, schema, partition_by)
-        self._keys = keys
+        self.spark, self.schema = warehouse.spark, StructType.fromDDL(schema)
+        self.folder = Folder(self.spark, warehouse.path(name))
+        self._day = F.coalesce(F.col(by_day).cast("string"), F.lit("none")) if by_day else F.lit("all")
         self._combine = combine
-        self._concerned = concerned
-        self._pending = self.progress / "pending"
-        self._pending_load = self._pending / "_load"
-
-    def read(self) -> DataFrame:
-        """The rows stored now, without the rows of nulls that keep emptied partitions replaced."""
-        rows = super().read()
-        return rows.dropna(how="all", subset=rows.drop(*self.partition_by).columns) if self._concerned else rows
-
-    def merge(self, load: str, rows: DataFrame) -> None:
-        """Merge a load's rows, unless that load has been merged before.
-
-        Replacing partitions is not atomic, and it destroys the rows that the new ones were computed from. So the new
-        rows are first written aside in full; a merge that is cut short after that is finished from this copy.
-        """
-        self._publish_pending()
-        if load in self.loads:
+        self._commits = Folder(self.spark, warehouse.path(f"{name}_commits"))
+        self.last_load, committed = Revisions(self._commits).newest()
+        # For each day, the slots in use and the number of rows that went into each.
+        self._slots: dict[str, dict[str, int]] = json.loads(committed or "{}")
+
+    def read(self, days_of: DataFrame | None = None) -> DataFrame:
+        """The rows stored now, or just those of the days that occur in ``days_of``. No other folder is listed."""
+        days = set(self._slots)
+        if days and days_of is not None:
+            days &= set(self._rows_per_day(days_of))
+        split = {day for day in days if len(self._slots[day]) > 1}
+        whole, deltas = (
+            self._read((day, slot) for day in some for slot in self._slots[day]) for some in (days - split, split)
+        )
+        return stack(whole, self._folded(deltas)) if split else whole
+
+    def merge(self, load: int, rows: DataFrame) -> None:
+        """Merge a load's rows, unless that load or a later one has been merged before."""
+        if load <= self.last_load:
             return
-        if self.loads.is_empty():
-            self.replace_all(self._combine(rows))
-            self.loads.mark(load)
-            return
-        changes = checkpoint(self._conformed(self._combine(rows)))
-        self._merged_with(changes).write.parquet(self._pending.path, mode="overwrite")
-        self._pending_load.mark(load)
-        self._publish_pending()
-
-    def _merged_with(self, changes: DataFrame) -> DataFrame:
-        """The new contents of all partitions that the changes concern. Rows of other keys are copied as they are."""
-        concerned = self._concerned(changes) if self._concerned else partitions_of(changes, *self.partition_by)
-        affected, untouched = split_by_keys(self.read().where(concerned), changes.select(*self._keys))
-        merged = stack(untouched, self._combine(stack(affected, changes)))
-        return stack(merged, affected.select(*self.partition_by).distinct()) if self._concerned else merged
-
-    def _publish_pending(self) -> None:
-        for load in self._pending_load.names():
-            if load not in self.loads:
-                self.replace_partitions(self.spark.read.schema(self.schema).parquet(self._pending.path))
-                self.loads.mark(load)
+        if self._slots:
+            slots = self._add_deltas(checkpoint(self._folded(rows)))
+        else:
+            # There is nothing to fold in, so the rows can be counted after they are written.
+            self._write(self._folded(rows), {})
+            written = self._read((name.removeprefix("day="), "0") for name in self.folder.names() if "day=" in name)
+            slots = {day: {"0": count} for day, count in self._rows_per_day(written).items()}
+        self._commits.write_text(str(load), json.dumps(slots))
+        self._slots, self.last_load = slots, load
+
+    def append_unseen(self, load: int, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Merge those rows whose ``keys`` are not stored yet. Null equals null, and equal keys must share their day."""
+        if self._slots:
+            rows = checkpoint(rows)
+            seen = narrow_to(self.read(days_of=rows), rows.select(*keys))
+            is_repeat = [F.expr(f"new.{key} <=> seen.{key}") for key in keys]
+            rows = rows.alias("new").join(seen.alias("seen"), is_repeat, "left_anti")
+        self.merge(load, rows)
+
+    def _add_deltas(self, changes: DataFrame) -> dict[str, dict[str, int]]:
+        """Write one delta for each day of ``changes``, and return the slots that are in use with them."""
+        slots, targets, absorbed = dict(self._slots), {}, []
+        for day, size in self._rows_per_day(changes).items():
+            kept = dict(slots.get(day, {}))
+            targets[day] = next(str(slot) for slot in range(len(kept) + 1) if str(slot) not in kept)
+            while kept and kept[smallest := min(kept, key=kept.get)] <= _GROWTH * size:
+                size += kept.pop(smallest)
+                absorbed.append((day, smallest))
+            slots[day] = kept | {targets[day]: size}
+        self._write(self._folded(stack(changes, self._read(absorbed))) if absorbed else changes, targets)
+        return slots
+
+    def _folded(self, rows: DataFrame) -> DataFrame:
+        return self._combine(rows).select(*self.schema.names).to(self.schema)
+
+    def _rows_per_day(self, rows: DataFrame) -> dict[str, int]:
+        return dict(rows.groupBy(self._day.alias("day")).count().collect())
+
+    def _read(self, deltas: Iterable[tuple[str, str]]) -> DataFrame:
+        paths = sorted(f"{self.folder.path}/day={day}/slot={slot}" for day, slot in deltas)
+        if not paths:
+            return literal_table(self.spark, [], self.schema.toDDL())
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def _write(self, rows: DataFrame, slot_of_day: dict[str, str]) -> None:
+        """Replace one slot of each day that has rows. The first load goes to slot 0 and replaces any earlier attempt."""
+        slot = F.from_json(F.lit(json.dumps(slot_of_day)), "map<string, string>")[F.col("day")]
+        placed = rows.withColumn("day", self._day).withColumn("slot", F.coalesce(slot, F.lit("0")))
+        writer = partitioned_writer(placed, ["day", "slot"]).mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic" if self._slots else "static").parquet(self.folder.path)

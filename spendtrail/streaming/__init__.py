@@ -5,5 +5,5 @@ returns the stored table.
 
 Rows come up to a month late and device clocks run far ahead, so no job uses a watermark: it would drop rows. State that
 stays small, such as a total per campaign, is left to Spark's state store. State that grows with the traffic is kept in
-the day-partitioned table itself, where only the days that a micro-batch touches are read.
+the table itself, to which each micro-batch adds a delta of its own size.
 """

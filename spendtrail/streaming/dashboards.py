@@ -16,7 +16,7 @@ from spendtrail.operators.combine import stack
 from spendtrail.operators.kpis import both_logs
 from spendtrail.plans.inputs import raw_tables
 from spendtrail.scratch import checkpoint
-from spendtrail.sources.incremental import AppendTable, MergedTable
+from spendtrail.sources.incremental import MergedTable
 from spendtrail.sources.warehouse import Warehouse
 from spendtrail.streaming.runner import Pace, live_tables, run_batches, run_totals
 
@@ -30,7 +30,7 @@ def stream_hourly_ctr(spark: SparkSession, source: str, namespace: str | None =
         return hours.withColumns({"ctr": guarded_ratio("clicks", "impressions"), "date": utc_date("hour_start")})
 
     schema = "hour_start timestamp, campaign_id bigint, impressions bigint, clicks bigint, ctr double, date date"
-    table = MergedTable(Warehouse(spark, namespace), "campaign_hours", schema, ["date"], keys, add_up)
+    table = MergedTable(Warehouse(spark, namespace), "campaign_hours", schema, "date", add_up)
     live = live_tables(spark, source, pace)
     hour_start = F.timestamp_seconds(time_slot("event_ts", HOUR_SECONDS) * HOUR_SECONDS)
     events = where_dated(both_logs(live.impressions, live.clicks), "event_ts").select(
@@ -52,11 +52,10 @@ def stream_trailing_channel_spend(
     def keep_latest(rows: DataFrame) -> DataFrame:
         # The stream gives whole totals, which only grow, so the greatest is the latest.
         totals = rows.groupBy(keys).agg(*(F.max(name).alias(name) for name in ("spend_usd", "clicks")))
-        cost_per_click = guarded_ratio("spend_usd", "clicks", None)
-        return totals.withColumns({"cpc_estimate": cost_per_click, "month": F.trunc("end_date", "month")})
+        return totals.withColumn("cpc_estimate", guarded_ratio("spend_usd", "clicks", None))
 
-    schema = "end_date date, channel string, spend_usd double, clicks bigint, cpc_estimate double, month date"
-    table = MergedTable(Warehouse(spark, namespace), "channel_trailing_week", schema, ["month"], keys, keep_latest)
+    schema = "end_date date, channel string, spend_usd double, clicks bigint, cpc_estimate double"
+    table = MergedTable(Warehouse(spark, namespace), "channel_trailing_week", schema, combine=keep_latest)
     live = live_tables(spark, source, pace)
     activity = stack(
         live.spend.select("campaign_id", "date", "spend_usd"),
@@ -69,7 +68,7 @@ def stream_trailing_channel_spend(
         .select(F.date_sub(utc_date("window.end"), 1).alias("end_date"), "channel", *zero_filled("spend_usd", "clicks"))
     )
     run_totals(periods, table.merge, table, pace)
-    return table.read().drop("month")
+    return table.read()
 
 
 def stream_budget_alerts(
@@ -85,11 +84,11 @@ def stream_budget_alerts(
     takes effect with the campaign's next bill. Amounts are compared in whole cents.
     """
     schema = "campaign_id bigint, threshold_pct int, channel string, budget_usd double, threshold_usd double"
-    table = AppendTable(Warehouse(spark, namespace), "budget_alerts", schema)
+    table = MergedTable(Warehouse(spark, namespace), "budget_alerts", schema)
     campaigns = raw_tables(spark, source).current_campaigns
     budgets = checkpoint(campaigns.where(F.col("budget_usd") > 0).select("campaign_id", "channel", "budget_usd"))
 
-    def raise_alerts(load: str, totals: DataFrame) -> None:
+    def raise_alerts(load: int, totals: DataFrame) -> None:
         reached = (
             totals.join(budgets, "campaign_id")
             .withColumn("threshold_pct", F.explode(F.lit(list(thresholds_pct))))
@@ -101,4 +100,4 @@ def stream_budget_alerts(
     spend = live_tables(spark, source, pace).spend
     totals = spend.groupBy("campaign_id").agg(F.sum(cents("spend_usd")).alias("spent_cents"))
     run_totals(totals, raise_alerts, table, pace)
-    return table.read().drop("load")
+    return table.read()

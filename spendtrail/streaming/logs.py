@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendtrail.functions.columns import present
-from spendtrail.sources.incremental import AppendTable, PartitionedTable
+from spendtrail.sources.folders import Folder
+from spendtrail.sources.incremental import MergedTable, read_if_present
 from spendtrail.sources.warehouse import Warehouse
 from spendtrail.streaming.runner import Pace, live_tables, run, run_batches
 
@@ -24,14 +25,13 @@ def stream_impression_ingest(
 
     Spark's file sink lists each committed file in a log that readers follow, which makes the append exactly-once.
     """
-    schema = f"{_EVENT_SCHEMA}, load_date date"
-    table = PartitionedTable(Warehouse(spark, namespace), "impressions_live", schema, ["event_date"])
+    table = Folder(spark, Warehouse(spark, namespace).path("impressions_live"))
     # Without the rebalance, every task would write a tiny file for each day of which it holds a few late rows.
     impressions = live_tables(spark, source, pace).impressions.hint("rebalance", "event_date")
-    writer = impressions.writeStream.format("parquet").partitionBy("event_date").option("path", table.folder.path)
+    writer = impressions.writeStream.format("parquet").partitionBy("event_date").option("path", table.path)
     run(writer, table, pace)
     return (
-        table.read()
+        read_if_present(table, f"{_EVENT_SCHEMA}, load_date date")
         .groupBy("event_date", "load_date")
         .agg(
             F.count("*").alias("row_count"),
@@ -46,7 +46,7 @@ def stream_dedup_clicks(
     spark: SparkSession, source: str, namespace: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Append each distinct click with a readable time to ``clicks_distinct`` once, however late its copies come."""
-    table = AppendTable(Warehouse(spark, namespace), "clicks_distinct", _EVENT_SCHEMA, ["event_date"])
+    table = MergedTable(Warehouse(spark, namespace), "clicks_distinct", _EVENT_SCHEMA, "event_date")
     clicks = live_tables(spark, source, pace).clicks.where(present("event_ts")).drop("load_date")
     run_batches(clicks, lambda load, batch: table.append_unseen(load, batch.distinct(), _CLICK_IDENTITY), table, pace)
     return table.read().select(*_CLICK_IDENTITY)

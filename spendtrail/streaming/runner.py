@@ -11,9 +11,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from spendtrail.plans.inputs import Tables
 from spendtrail.scratch import checkpoint
 from spendtrail.sources.feeds import stream_raw
-from spendtrail.sources.incremental import PartitionedTable
+from spendtrail.sources.folders import Folder
+from spendtrail.sources.incremental import MergedTable
 
-Store = Callable[[str, DataFrame], None]
+Store = Callable[[int, DataFrame], None]
 
 
 @dataclass(frozen=True)
@@ -32,23 +33,23 @@ def live_tables(spark: SparkSession, source: str, pace: Pace) -> Tables:
     return Tables.from_raw(lambda feed: stream_raw(spark, source, feed, pace.max_bytes_per_batch))
 
 
-def run(writer: DataStreamWriter, table: PartitionedTable, pace: Pace) -> None:
+def run(writer: DataStreamWriter, table: Folder, pace: Pace) -> None:
     """Run a stream. Its checkpoint is kept beside the table that it fills, so the two cannot drift apart."""
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    query = writer.option("checkpointLocation", (table.progress / "stream").path).trigger(**trigger).start()
+    query = writer.option("checkpointLocation", f"{table.path}_stream").trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def run_batches(rows: DataFrame, store: Store, table: PartitionedTable, pace: Pace) -> None:
-    """Hand each micro-batch to ``store`` as a load. After a stop, Spark replays the last one under the same name."""
-    writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, number: store(f"batch-{number}", batch))
-    run(writer, table, pace)
+def run_batches(rows: DataFrame, store: Store, table: MergedTable, pace: Pace) -> None:
+    """Hand each micro-batch to ``store`` as a load. After a stop, Spark replays the last one under the same number."""
+    writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, number: store(number, batch))
+    run(writer, table.folder, pace)
 
 
-def run_totals(totals: DataFrame, store: Store, table: PartitionedTable, pace: Pace) -> None:
+def run_totals(totals: DataFrame, store: Store, table: MergedTable, pace: Pace) -> None:
     """Like :func:`run_batches` for a streaming aggregation, whose micro-batches hold the totals that changed.
 
     Spark only saves the aggregation's state if the whole batch is read, which ``store`` need not do on a replay.

@@ -2,27 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendtrail.functions.columns import present, summed
-from spendtrail.functions.dates import DAY_SECONDS, each_number, time_slot, utc_date
+from spendtrail.functions.dates import time_slot, utc_date
 from spendtrail.operators.cleaning import where_dated
-from spendtrail.operators.kpis import both_logs
+from spendtrail.operators.kpis import USER_DAY, both_logs
 from spendtrail.sources.incremental import MergedTable
 from spendtrail.sources.warehouse import Warehouse
 from spendtrail.streaming.runner import Pace, live_tables, run_batches
 
 GAP_SECONDS = 30 * 60
 
-_DAYS = ("first_day", "last_day")
-_SCHEMA = (
-    "user_id bigint, session_start timestamp, session_end timestamp, impressions bigint, clicks bigint, "
-    "first_day date, last_day date"
-)
+_SCHEMA = "user_id bigint, session_start timestamp, session_end timestamp, impressions bigint, clicks bigint, date date"
 
 
-def merge_sessions(pieces: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
+def merge_sessions(pieces: DataFrame, by: Sequence[str] = ("user_id",), gap_seconds: int = GAP_SECONDS) -> DataFrame:
     """Join a user's sessions, or single events given as such, wherever at most ``gap_seconds`` lie between them.
 
     Pieces that start in the same gap-long slot belong together and are joined map-side, so even the busiest user
@@ -33,30 +31,21 @@ def merge_sessions(pieces: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFra
         F.max("session_end").alias("session_end"),
         *summed("impressions", "clicks"),
     ]
-    by_start = Window.partitionBy("user_id").orderBy("session_start")
+    by_start = Window.partitionBy(*by).orderBy("session_start")
     latest_end = F.max(F.unix_seconds("session_end")).over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        pieces.groupBy("user_id", time_slot("session_start", gap_seconds))
+        pieces.groupBy(*by, time_slot("session_start", gap_seconds))
         .agg(*joined)
         .withColumn("follows_gap", F.unix_seconds("session_start") - latest_end > gap_seconds)
         .withColumn("session", F.count_if("follows_gap").over(by_start))
-        .groupBy("user_id", "session")
+        .groupBy(*by, "session")
         .agg(*joined)
         .drop("session")
     )
 
 
-def _stored_sessions(pieces: DataFrame) -> DataFrame:
-    sessions = merge_sessions(pieces)
-    return sessions.withColumns({"first_day": utc_date("session_start"), "last_day": utc_date("session_end")})
-
-
-def _within_reach(sessions: DataFrame) -> Column:
-    """A filter for the partitions whose sessions may join one of these. It lists the calendar days in reach."""
-    gap = F.make_dt_interval(secs=F.lit(GAP_SECONDS))
-    first, last = (time_slot(edge, DAY_SECONDS) for edge in (F.col("session_start") - gap, F.col("session_end") + gap))
-    days = F.lit([row[0] for row in sessions.select(each_number(first, last)).distinct().collect()])
-    return F.exists(days, lambda day: day.between(F.unix_date("first_day"), F.unix_date("last_day")))
+def _sessions_within_days(pieces: DataFrame) -> DataFrame:
+    return merge_sessions(pieces.withColumn("date", utc_date("session_start")), USER_DAY)
 
 
 def stream_user_sessions(
@@ -64,11 +53,10 @@ def stream_user_sessions(
 ) -> DataFrame:
     """Keep each user's visits current in ``user_sessions``. More than 30 minutes of silence end a visit.
 
-    A late event may join visits that were stored long ago. The table is partitioned by a visit's first and last day,
-    so those that an event can reach are found without reading the others, even if they last for weeks.
+    A late event may join visits that were stored long ago. Visits are stored cut at midnight, so that an event only
+    ever concerns its own day, and the pieces are joined when the table is read.
     """
-    warehouse = Warehouse(spark, namespace)
-    table = MergedTable(warehouse, "user_sessions", _SCHEMA, _DAYS, ["user_id"], _stored_sessions, _within_reach)
+    table = MergedTable(Warehouse(spark, namespace), "user_sessions", _SCHEMA, "date", _sessions_within_days)
     live = live_tables(spark, source, pace)
     events = (
         where_dated(both_logs(live.impressions, live.clicks), "event_ts")
@@ -77,4 +65,4 @@ def stream_user_sessions(
         .select("user_id", "session_start", "session_end", "impressions", "clicks")
     )
     run_batches(events, table.merge, table, pace)
-    return table.read().drop(*_DAYS)
+    return merge_sessions(table.read())

@@ -33,7 +33,7 @@ def stream_same_day_attribution(
     the same table.
     """
     schema = "date date, campaign_id bigint, user_id bigint, order_count bigint, revenue_usd double"
-    table = MergedTable(Warehouse(spark, namespace), "same_day_matches", schema, ["date"], USER_DAY, _match_orders)
+    table = MergedTable(Warehouse(spark, namespace), "same_day_matches", schema, "date", _match_orders)
     live = live_tables(spark, source, pace)
     arrivals = stack(
         live.clicks.where(present("campaign_id")).select("user_id", F.col("event_date").alias("date"), "campaign_id"),
@@ -56,7 +56,7 @@ def stream_propensity_scores(
         return score_propensity(model, rows.groupBy(*USER_DAY).agg(*summed("impressions", "clicks")))
 
     schema = "user_id bigint, date date, impressions bigint, clicks bigint, score double"
-    table = MergedTable(Warehouse(spark, namespace), "propensity_scores_live", schema, ["date"], USER_DAY, rescore)
+    table = MergedTable(Warehouse(spark, namespace), "propensity_scores_live", schema, "date", rescore)
     live = live_tables(spark, source, pace)
     events = both_logs(live.impressions, live.clicks).withColumnRenamed("event_date", "date")
     known = where_dated(events, "date").where(present("user_id"))

@@ -1,6 +1,5 @@
 """Merging nightly loads gives what a rebuild would, whenever a run is cut short."""
 
-import shutil
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -8,14 +7,15 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from spendtrail.functions.columns import summed
 from spendtrail.plans import ingest, loads
-from spendtrail.sources.feeds import FEEDS
-from spendtrail.sources.incremental import LogTable, MergedTable
-from spendtrail.sources.literal import literal_table
+from spendtrail.sources.feeds import CAMPAIGNS, CLICKS, CUSTOMERS, FEEDS, IMPRESSIONS, ORDERS, SPEND
+from spendtrail.sources.folders import Folder
+from spendtrail.sources.incremental import LogTable
 from spendtrail.sources.warehouse import Warehouse
 from tests.compare import assert_matches_definition, assert_rows
-from tests.feeds import campaign, day, event, order, spend, write_feeds
+from tests.feeds import campaign, customer, day, deliver, event, order, raw_table, spend, write_feeds
+
+JOBS = [loads.merge_daily_loads, loads.upsert_campaigns, loads.upsert_customers]
 
 
 def loaded_through(source, last_load, folder, missing=()):
@@ -33,7 +33,7 @@ def local(path):
     return Path(urlparse(path).path)
 
 
-@pytest.mark.parametrize("job", [loads.merge_daily_loads, loads.upsert_campaigns, loads.upsert_customers])
+@pytest.mark.parametrize("job", JOBS)
 def test_the_table_equals_a_rebuild_in_whatever_order_loads_come(spark, awkward_feeds, tmp_path, job):
     namespace = Warehouse(spark).namespace
     with_gaps = loaded_through(awkward_feeds, "2026-01-31", tmp_path / "gaps", missing=["2025-11-10", "2026-01-30"])
@@ -56,8 +56,8 @@ def test_late_rows_rewrite_only_their_dates_and_survive_a_stop(spark, monkeypatc
     )
     warehouse = Warehouse(spark)
     loads.merge_daily_loads(spark, loaded_through(source, "2026-01-01", tmp_path / "early"), warehouse.namespace)
-    quiet_day = local(warehouse.path(loads.CAMPAIGN_DAYS)) / "date=2025-12-01"
-    files_before = sorted(quiet_day.iterdir())
+    quiet_day = local(warehouse.path(loads.CAMPAIGN_DAYS)) / "day=2025-12-01"
+    files_before = sorted(quiet_day.rglob("*.parquet"))
 
     def stop_before_recording(*_):
         raise OSError("stopped")
@@ -75,31 +75,49 @@ def test_late_rows_rewrite_only_their_dates_and_survive_a_stop(spark, monkeypatc
             (day("2025-12-03"), 2, 0, 0, 1, 1, 8),
         ],
     )
-    assert sorted(quiet_day.iterdir()) == files_before
-    assert_rows(loads.LoadLog(warehouse, loads.CAMPAIGN_DAYS).read(), [(day("2026-01-01"),), (late,)])
-
-
-def test_a_merge_that_dies_with_a_partition_missing_is_finished_by_the_next(spark, monkeypatch):
-    def add_up(rows):
-        return rows.groupBy("shelf").agg(*summed("amount"))
+    assert files_before and sorted(quiet_day.rglob("*.parquet")) == files_before
+    logged = loads.LoadLog(warehouse, loads.CAMPAIGN_DAYS).read()
+    assert_rows(logged.select("load_date").distinct(), [(day("2026-01-01"),), (late,)])
+
+
+@pytest.mark.parametrize("job", JOBS)
+@pytest.mark.parametrize("load", [day("2025-11-01"), day("2026-01-31")], ids=["initial", "later"])
+def test_a_load_that_lands_in_parts_loses_nothing(spark, tmp_path, job, load):
+    first_part = {
+        CLICKS: [event(10, 1, "2025-10-30T08:00:00", load)],
+        SPEND: [spend(1, "2025-10-30", 5.0, load)],
+        CUSTOMERS: [customer(10, "2025-10-20", loaded=load)],
+        CAMPAIGNS: [campaign(1, budget=5.0, loaded=load)],
+    }
+    second_part = {
+        ORDERS: [order(10, "2025-10-30", 30.0, load)],
+        CLICKS: [event(10, 1, "2025-10-30T08:00:00", load), event(10, 2, "2025-10-30T09:00:00", load)],
+        SPEND: [spend(3, "2025-10-29", 0.0, load)],
+        CUSTOMERS: [customer(10, "2025-10-01", loaded=load), customer(11, None, loaded=load)],
+        CAMPAIGNS: [campaign(1, budget=9.0, loaded=load), campaign(2, loaded=load)],
+    }
+    namespace = Warehouse(spark).namespace
+    for part in (first_part, second_part):
+        for feed in FEEDS:
+            deliver(tmp_path, feed, raw_table(feed, part.get(feed, [])))
+        assert_matches_definition(job(spark, str(tmp_path), namespace), tmp_path, job.__name__)
 
-    schema = "shelf int, amount bigint"
-    table = MergedTable(Warehouse(spark), "totals", schema, ["shelf"], ["shelf"], add_up)
-    table.merge("first", literal_table(spark, [(1, 10), (2, 20), (None, 30)], schema))
 
-    def die_half_way(_):
-        shutil.rmtree(local(table.folder.path) / "shelf=1")
-        raise OSError("stopped")
+def test_a_file_corrected_after_a_stop_between_ledger_and_figures(spark, monkeypatch, tmp_path):
+    def stop_at_the_figures(folder, name, text, write_text=Folder.write_text):
+        if folder.path.endswith(f"/{loads.CAMPAIGN_DAYS}_commits"):
+            raise OSError("stopped")
+        write_text(folder, name, text)
 
-    second = literal_table(spark, [(1, 1), (None, 3)], schema)
+    warehouse, clicks = Warehouse(spark), [event(10, number, "2025-12-02T08:00:00") for number in (1, 2)]
+    source = write_feeds(tmp_path, clicks=clicks, orders=[order(10, "2025-12-02", 30.0)])
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(table, "replace_partitions", die_half_way)
-        table.merge("second", second)
+        patch.setattr(Folder, "write_text", stop_at_the_figures)
+        loads.merge_daily_loads(spark, source, warehouse.namespace)
 
-    table.merge("third", literal_table(spark, [(1, 100)], schema))
-    table.merge("second", second)
-    table.merge("nothing", literal_table(spark, [], schema))
-    assert_rows(table.read(), [(1, 111), (2, 20), (None, 33)])
+    write_feeds(tmp_path, clicks=clicks[:1], orders=[order(10, "2025-12-02", 20.0)])
+    assert_rows(loads.merge_daily_loads(spark, source, warehouse.namespace), [(day("2025-12-02"), 1, 0, 0, 1, 1, 20)])
+    assert loads.LoadLog(warehouse, loads.CAMPAIGN_DAYS).arrivals(source, [SPEND, IMPRESSIONS, CLICKS, ORDERS]) == []
 
 
 def test_the_quarantine_names_each_failing_record(spark, tmp_path):

@@ -2,6 +2,7 @@
 
 import random
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -34,25 +35,39 @@ def deliver_piece(source, piece, folder):
             deliver(folder, feed, table)
 
 
-def stop_before_a_load_is_recorded(folder, name, mark=Folder.mark):
-    if folder.path.endswith("/loads"):
+def stop_inside_a_batch(spark, monkeypatch, job, source, namespace):
+    """Run a stream until a micro-batch has written its rows, and fail before they are committed."""
+
+    def stop(*_):
         raise OSError("stopped")
-    mark(folder, name)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(Folder, "write_text", stop)
+        job(spark, source, namespace, FILE_BY_FILE)
+
+
+def forget_the_last_batch(warehouse):
+    """Leave what a stop leaves after a micro-batch has committed its rows, but before the stream has noted that."""
+    (commits,) = Path(urlparse(warehouse.location).path).glob("*_stream/commits")
+    last = max(int(path.name) for path in commits.glob("[0-9]*"))
+    for name in (str(last), f".{last}.crc"):
+        (commits / name).unlink(missing_ok=True)
 
 
 @pytest.mark.parametrize("name", [name for name in defined_jobs() if name.startswith("stream_")])
 def test_batches_restarts_and_replays_change_nothing(spark, monkeypatch, awkward_feeds, tmp_path, name):
-    job, source, namespace = all_jobs()[name], str(tmp_path), Warehouse(spark).namespace
+    warehouse = Warehouse(spark)
+    job, source, namespace = all_jobs()[name], str(tmp_path), warehouse.namespace
     deliver_piece(awkward_feeds, 0, tmp_path)
     assert_matches_definition(job(spark, source, namespace, FILE_BY_FILE), source, name)
 
     for piece in range(1, PIECES):
         deliver_piece(awkward_feeds, piece, tmp_path)
+    # The impression log is committed by Spark's file sink, so it only gets the second kind of stop.
     if name != "stream_impression_ingest":
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-            patch.setattr(Folder, "mark", stop_before_a_load_is_recorded)
-            job(spark, source, namespace, FILE_BY_FILE)
+        stop_inside_a_batch(spark, monkeypatch, job, source, namespace)
     job(spark, source, namespace, FILE_BY_FILE)
+    forget_the_last_batch(warehouse)
 
     for feed in FEEDS:
         deliver(tmp_path, feed, raw_table(feed, []))
@@ -79,12 +94,16 @@ def test_a_late_event_joins_sessions_across_midnight(spark, tmp_path):
     assert sessions_after(CLICKS, "03T12:00:00") == [("01 23:29:00", "04 23:45:00", 147, 2)]
 
 
-def test_live_scores_equal_batch_scores(spark, awkward_feeds, tmp_path):
-    namespace = Warehouse(spark).namespace
-    expected = tuples(propensity.score_propensity(spark, awkward_feeds, namespace).where("clicks > 0"))
+def test_live_scores_equal_batch_scores_despite_stops(spark, monkeypatch, awkward_feeds, tmp_path):
+    warehouse = Warehouse(spark)
+    expected = tuples(propensity.score_propensity(spark, awkward_feeds, warehouse.namespace).where("clicks > 0"))
     for piece in range(PIECES):
         deliver_piece(awkward_feeds, piece, tmp_path)
-        scores = stream_propensity_scores(spark, str(tmp_path), namespace)
+        if piece == 1:
+            stop_inside_a_batch(spark, monkeypatch, stream_propensity_scores, str(tmp_path), warehouse.namespace)
+        if piece == 2:
+            forget_the_last_batch(warehouse)
+        scores = stream_propensity_scores(spark, str(tmp_path), warehouse.namespace)
     assert_rows(scores, expected, tolerance=0)
 
 
