@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spendtrail.functions.columns import evaluated_once, present
 from spendtrail.functions.numeric import is_payable
 from spendtrail.functions.parsing import parse_date, parse_timestamp, parse_timestamp_date
-from spendtrail.sources.feeds import CAMPAIGNS, CUSTOMERS, IMPRESSIONS, ORDERS, SPEND
+from spendtrail.sources.feeds import CAMPAIGNS, CUSTOMERS, HOLDOUTS, IMPRESSIONS, ORDERS, SPEND
 
 
 def clean_campaigns(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -59,6 +59,12 @@ def clean_orders(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return booked.select("user_id", parse_date("order_date").alias("order_date"), "revenue_usd", *keep)
 
 
+def clean_holdouts(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Type the date on which a user entered a campaign's lift test."""
+    assigned = parse_date("assigned_date").alias("assigned_date")
+    return HOLDOUTS.conform(raw).select("user_id", "campaign_id", "arm", assigned, *keep)
+
+
 def where_dated(rows: DataFrame, column: str) -> DataFrame:
     """The rows that have a date or time in this column.
 

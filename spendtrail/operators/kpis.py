@@ -103,6 +103,12 @@ def attach_channel(activity: DataFrame, campaigns: DataFrame) -> DataFrame:
     return activity.join(campaigns.select("campaign_id", "channel"), "campaign_id", "left")
 
 
+def daily_revenue(attribution: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """The revenue per day that the KPI tables sum to, without reading the spend and impressions that cannot change it."""
+    earning = attribution.where(present("campaign_id", "revenue_usd"))
+    return attach_channel(earning, campaigns).groupBy("date").agg(*summed("revenue_usd"))
+
+
 def campaign_daily_metrics(
     spend: DataFrame, impressions: DataFrame, clicks: DataFrame, orders: DataFrame, campaigns: DataFrame
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendtrail.operators import cleaning, kpis, records, trends
-from spendtrail.sources.feeds import CAMPAIGNS, CLICKS, CUSTOMERS, IMPRESSIONS, ORDERS, SPEND, Feed, read_raw
+from spendtrail.sources.feeds import CAMPAIGNS, CLICKS, CUSTOMERS, HOLDOUTS, IMPRESSIONS, ORDERS, SPEND, Feed, read_raw
 from spendtrail.sources.folders import Folder
 from spendtrail.sources.warehouse import Warehouse
 
@@ -19,6 +19,8 @@ RUN_DATE = dt.date(2026, 2, 1)
 
 CAMPAIGN_GOLD = "daily_channel_metrics_gold"
 CHANNEL_GOLD = "channel_daily_gold"
+# Silver keeps no load dates, so the record of each campaign that came last is stored beside it.
+LATEST_CAMPAIGNS = "campaigns_latest"
 
 CLEANERS = {
     CAMPAIGNS: cleaning.clean_campaigns,
@@ -27,11 +29,14 @@ CLEANERS = {
     CLICKS: cleaning.clean_events,
     CUSTOMERS: cleaning.clean_customers,
     ORDERS: cleaning.clean_orders,
+    HOLDOUTS: cleaning.clean_holdouts,
 }
+# The text that dates the rows of each activity feed.
+_ACTIVITY_TIMES = {SPEND: "date", IMPRESSIONS: "event_ts", CLICKS: "event_ts", ORDERS: "order_date"}
 
 
 class Tables:
-    """The six cleaned feeds and the tables derived from them. All are lazy, so a job pays only for what it uses."""
+    """The cleaned feeds and the tables derived from them. All are lazy, so a job pays only for what it uses."""
 
     def __init__(self, cleaned: Callable[[Feed], DataFrame]):
         self.cleaned = cache(cleaned)
@@ -74,6 +79,10 @@ class Tables:
     def orders(self) -> DataFrame:
         return self.cleaned(ORDERS)
 
+    @property
+    def holdouts(self) -> DataFrame:
+        return self.cleaned(HOLDOUTS)
+
     @property
     def current_campaigns(self) -> DataFrame:
         """One record per campaign, where ``campaigns`` has every listing."""
@@ -101,6 +110,11 @@ class Tables:
     def daily_totals(self) -> DataFrame:
         return trends.daily_totals(self.channel_daily)
 
+    @property
+    def daily_revenue(self) -> DataFrame:
+        """The ``date`` and ``revenue_usd`` of the daily totals, possibly without the days that earned nothing."""
+        return kpis.daily_revenue(self.attribution, self.campaigns)
+
 
 class StoredTables(Tables):
     """The silver and gold tables as a refresh left them in a namespace's folder."""
@@ -111,8 +125,7 @@ class StoredTables(Tables):
 
     @property
     def current_campaigns(self) -> DataFrame:
-        """Silver keeps no load dates, so the record with the greatest budget and latest end counts as current."""
-        return records.latest_campaigns(self.campaigns.withColumn("load_date", F.lit(None).cast("date")))
+        return self._read(LATEST_CAMPAIGNS)
 
     @property
     def campaign_daily(self) -> DataFrame:
@@ -122,12 +135,29 @@ class StoredTables(Tables):
     def channel_daily(self) -> DataFrame:
         return self._read(CHANNEL_GOLD)
 
+    @property
+    def daily_revenue(self) -> DataFrame:
+        return self.daily_totals.select("date", "revenue_usd")
+
+
+def raw_tables(spark: SparkSession, source: str, since: dt.date | None = None) -> Tables:
+    """The tables that follow from a folder of raw feeds.
+
+    A job that needs no activity before some day can say ``since`` when. Readable dates sort as their text does, so
+    that bound reaches the Parquet scans, and older row groups are skipped without parsing anything.
+    """
+
+    def read(feed: Feed) -> DataFrame:
+        rows = read_raw(spark, source, feed)
+        is_bounded = since and feed in _ACTIVITY_TIMES
+        return rows.where(F.col(_ACTIVITY_TIMES[feed]) >= since.isoformat()) if is_bounded else rows
+
+    return Tables.from_raw(read)
 
-def raw_tables(spark: SparkSession, source: str) -> Tables:
-    """The tables that follow from a folder of raw feeds."""
-    return Tables.from_raw(lambda feed: read_raw(spark, source, feed))
 
+def open_tables(spark: SparkSession, source: str, since: dt.date | None = None) -> Tables:
+    """The tables in the folder of a refreshed namespace, or else the :func:`raw_tables`.
 
-def open_tables(spark: SparkSession, source: str) -> Tables:
-    """The tables in the folder of a refreshed namespace, or else those that follow from a folder of raw feeds."""
-    return StoredTables(spark, source) if CHANNEL_GOLD in Folder(spark, source) else raw_tables(spark, source)
+    With ``since``, rows dated before that day may be left out.
+    """
+    return StoredTables(spark, source) if CHANNEL_GOLD in Folder(spark, source) else raw_tables(spark, source, since)

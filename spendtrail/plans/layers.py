@@ -2,15 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendtrail.functions.dates import utc_date
 from spendtrail.operators import kpis, views
 from spendtrail.operators.combine import stack
-from spendtrail.plans.inputs import CAMPAIGN_GOLD, CHANNEL_GOLD, CLEANERS, Tables, raw_tables
-from spendtrail.sources.feeds import CAMPAIGNS, CLICKS, CUSTOMERS, FEEDS, IMPRESSIONS, ORDERS, SPEND, Feed, read_raw
+from spendtrail.plans.inputs import CAMPAIGN_GOLD, CHANNEL_GOLD, CLEANERS, LATEST_CAMPAIGNS, Tables, raw_tables
+from spendtrail.sources.feeds import (
+    CAMPAIGNS,
+    CLICKS,
+    CUSTOMERS,
+    FEEDS,
+    HOLDOUTS,
+    IMPRESSIONS,
+    ORDERS,
+    SPEND,
+    Feed,
+    read_raw,
+)
+from spendtrail.sources.folders import Folder
 from spendtrail.sources.warehouse import Warehouse
 from spendtrail.threads import concurrently
 
@@ -29,13 +42,19 @@ VIEWS = {
 def store_silver(warehouse: Warehouse, feed: Feed, raw: DataFrame, by_day: bool = False) -> DataFrame:
     """Create or replace a feed's silver table. With ``by_day`` the two logs are partitioned by ``event_date``."""
     rows = CLEANERS[feed](raw)
+    if feed is CAMPAIGNS:
+        # Delivered CSV files are all one load.
+        loaded = raw if "load_date" in raw.columns else raw.withColumn("load_date", F.lit(None).cast("date"))
+        warehouse.overwrite_table(LATEST_CAMPAIGNS, Tables.from_raw(lambda _: loaded).current_campaigns)
     partition_by = ["event_date"] if by_day and "event_date" in rows.columns else []
     return warehouse.overwrite_table(feed.silver_table, rows, partition_by)
 
 
-def store_all_silver(warehouse: Warehouse, raw: Callable[[Feed], DataFrame], by_day: bool = False) -> None:
-    """Create or replace all six silver tables."""
-    concurrently(warehouse.spark, lambda feed: store_silver(warehouse, feed, raw(feed), by_day), FEEDS)
+def store_all_silver(
+    warehouse: Warehouse, raw: Callable[[Feed], DataFrame], by_day: bool = False, feeds: Sequence[Feed] = FEEDS
+) -> None:
+    """Create or replace the silver tables of all feeds."""
+    concurrently(warehouse.spark, lambda feed: store_silver(warehouse, feed, raw(feed), by_day), feeds)
 
 
 def store_gold(warehouse: Warehouse) -> None:
@@ -55,29 +74,59 @@ def refresh_silver_gold(
 ) -> DataFrame:
     """Rebuild the six silver and two gold tables from the raw feeds, and summarise what is now stored.
 
-    Every table is replaced whole, so late rows are picked up and a failed run is mended by running again.
+    Every table is replaced whole, so late rows are picked up and a failed run is mended by running again. Lift test
+    assignments are stored too if the source has any.
     """
     warehouse = Warehouse(spark, namespace)
-    store_all_silver(warehouse, lambda feed: read_raw(spark, source, feed), by_day)
-    store_gold(warehouse)
+    _refresh(warehouse, source, by_day)
     names = [*(feed.silver_table for feed in FEEDS), CAMPAIGN_GOLD, CHANNEL_GOLD]
     return stack(*(_summarise(name, warehouse.table(name)) for name in names))
 
 
+def reopen_published_views(
+    spark: SparkSession, source: str, namespace: str | None = None, location: str | None = None, read_only: bool = False
+) -> DataFrame:
+    """Refresh and publish the three dashboard views, reopen them from storage alone, and summarise them per channel.
+
+    With ``read_only`` the feeds are not read and nothing is written, which is how a later session gets at the views.
+    """
+    warehouse = Warehouse(spark, namespace, location)
+    if not read_only:
+        _refresh(warehouse, source)
+        for name in VIEWS:
+            publish_view(warehouse, name)
+    catalog = "" if "." in warehouse.namespace else f"{spark.catalog.currentCatalog()}."
+    reopened = Warehouse(spark, catalog + warehouse.namespace, warehouse.location).reopen_views()
+    if missing := VIEWS.keys() - reopened.keys():
+        raise ValueError(f"{warehouse.location} has no published {', '.join(sorted(missing))}.")
+    return stack(*(_summarise_channels(name, reopened[name]) for name in VIEWS))
+
+
+def _refresh(warehouse: Warehouse, source: str, by_day: bool = False) -> None:
+    spark = warehouse.spark
+    feeds = (*FEEDS, HOLDOUTS) if f"{HOLDOUTS.raw_table}.parquet" in Folder(spark, source) else FEEDS
+    store_all_silver(warehouse, lambda feed: read_raw(spark, source, feed), by_day, feeds)
+    store_gold(warehouse)
+
+
 def _summarise(name: str, rows: DataFrame) -> DataFrame:
-    date = next(column for column, data_type in rows.dtypes if data_type == "date")
+    date = F.col(next(column for column, data_type in rows.dtypes if data_type == "date"))
+    counts = F.count("*").alias("row_count"), F.count(date).alias("dated_rows")
+    return rows.agg(F.lit(name).alias("table_name"), *counts, *_span_and_amounts(rows, date))
+
+
+def _summarise_channels(name: str, rows: DataFrame) -> DataFrame:
+    date = F.col("date") if "date" in rows.columns else utc_date("signup_week")
+    by_channel = rows.groupBy(F.lit(name).alias("view_name"), "channel")
+    return by_channel.agg(F.count("*").alias("row_count"), *_span_and_amounts(rows, date))
+
+
+def _span_and_amounts(rows: DataFrame, date: Column) -> list[Column]:
     amounts = (
         (F.sum(amount) if amount in rows.columns else F.lit(None).cast("double")).alias(amount)
         for amount in ("spend_usd", "revenue_usd")
     )
-    return rows.agg(
-        F.lit(name).alias("table_name"),
-        F.count("*").alias("row_count"),
-        F.count(date).alias("dated_rows"),
-        F.min(date).alias("first_date"),
-        F.max(date).alias("last_date"),
-        *amounts,
-    )
+    return [F.min(date).alias("first_date"), F.max(date).alias("last_date"), *amounts]
 
 
 def _clean(spark: SparkSession, source: str, namespace: str | None, feed: Feed, by_day: bool = False) -> DataFrame:

@@ -32,12 +32,14 @@ def channel_summary(spark: SparkSession, source: str) -> DataFrame:
 
 def recent_channel_days(spark: SparkSession, source: str, run_date: dt.date = RUN_DATE, days: int = 7) -> DataFrame:
     """List the channel KPIs of the last week."""
-    return trends.recent_rows(open_tables(spark, source).channel_daily, run_date, days)
+    tables = open_tables(spark, source, since=run_date - dt.timedelta(days))
+    return trends.recent_rows(tables.channel_daily, run_date, days)
 
 
 def recent_channel_totals(spark: SparkSession, source: str, run_date: dt.date = RUN_DATE, days: int = 7) -> DataFrame:
     """Sum revenue, spend and clicks per channel over the last week."""
-    return trends.recent_channel_totals(open_tables(spark, source).channel_daily, run_date, days)
+    tables = open_tables(spark, source, since=run_date - dt.timedelta(days))
+    return trends.recent_channel_totals(tables.channel_daily, run_date, days)
 
 
 def daily_totals(spark: SparkSession, source: str) -> DataFrame:

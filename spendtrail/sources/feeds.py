@@ -69,6 +69,8 @@ CLICKS = Feed("clicks", "ad_clicks", _EVENT_COLUMNS)
 CUSTOMERS = Feed("customers", "shop_customers", {"user_id": ID, "signup_date": TEXT, "first_touch_channel": TEXT})
 ORDERS = Feed("orders", "shop_orders", {"user_id": ID, "order_date": TEXT, "device": TEXT, "revenue_usd": AMOUNT})
 FEEDS = (CAMPAIGNS, SPEND, IMPRESSIONS, CLICKS, CUSTOMERS, ORDERS)
+# Users' arms in campaigns' lift tests. Only shops that run such tests have this table, and it has no CSV files.
+HOLDOUTS = Feed("holdouts", "ad_holdouts", {"user_id": ID, "campaign_id": ID, "arm": TEXT, "assigned_date": TEXT})
 
 # The channels that campaigns are booked on. The feeds may hold other spellings as well.
 CHANNELS = ("search", "social", "email", "display", "affiliate")

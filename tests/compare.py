@@ -12,7 +12,7 @@ import pyarrow.dataset as ds
 from pyspark.sql.pandas.types import from_arrow_type
 
 from spendtrail.definitions import definition
-from spendtrail.sources.feeds import FEEDS
+from spendtrail.sources.feeds import FEEDS, HOLDOUTS
 
 
 @contextmanager
@@ -34,9 +34,10 @@ def changed_settings(spark, values):
 def run_sql(source, query):
     """Run DuckDB SQL over the raw tables of a folder, giving an Arrow table."""
     with duckdb.connect() as connection:
-        for feed in FEEDS:
-            # Reading Parquet itself, DuckDB concludes from the column statistics that there can be no NaN.
-            connection.register(feed.raw_table, ds.dataset(Path(source) / f"{feed.raw_table}.parquet"))
+        for path in (Path(source) / f"{feed.raw_table}.parquet" for feed in (*FEEDS, HOLDOUTS)):
+            if path.exists():
+                # Reading Parquet itself, DuckDB concludes from the column statistics that there can be no NaN.
+                connection.register(path.stem, ds.dataset(path))
         return pa.table(connection.sql(query))
 
 

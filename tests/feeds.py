@@ -8,7 +8,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from spendtrail.sources.feeds import CHANNELS, FEEDS
+from spendtrail.sources.feeds import CHANNELS, FEEDS, HOLDOUTS
 
 LOADED = dt.date(2026, 1, 1)
 _ARROW_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string()}
@@ -53,6 +53,10 @@ def order(user_id, date, amount, loaded=LOADED):
     return (user_id, date, "mobile", amount, loaded)
 
 
+def assignment(user_id, campaign_id, arm, date, loaded=LOADED):
+    return (user_id, campaign_id, arm, date, loaded)
+
+
 def _table(rows, schema):
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
 
@@ -66,7 +70,7 @@ def write_feeds(folder, csv_files=(), **rows):
     """Write all raw tables, given their rows by feed name. ``csv_files`` holds pairs of feed name and file body."""
     folder = Path(folder)
     folder.mkdir(exist_ok=True)
-    for feed in FEEDS:
+    for feed in (*FEEDS, HOLDOUTS):
         pq.write_table(raw_table(feed, rows.pop(feed.name, [])), folder / f"{feed.raw_table}.parquet")
     assert not rows, f"unknown feeds: {list(rows)}"
     bundle = [(number, *file) for number, file in enumerate(csv_files)]
@@ -122,6 +126,9 @@ def write_awkward_feeds(folder, seed=1):
         segment = (rng.choice(values) for values in (["mobile", "", None], ["US", "us", None], ["feed", "feed, top"]))
         return (a_user(), a_campaign(), *segment, time)
 
+    def an_arm():
+        return mostly(rng.choice(["treatment", "treatment", "holdout"]), [None, "", "Holdout"])
+
     def loaded(rows):
         return [(*row, a_load()) for row in rows + rng.choices(rows, k=len(rows) // 8)]
 
@@ -146,4 +153,5 @@ def write_awkward_feeds(folder, seed=1):
                 for _ in range(200)
             ]
         ),
+        holdouts=loaded([(a_user(), a_campaign(), an_arm(), a_date()) for _ in range(1_500)]),
     )

@@ -14,6 +14,7 @@ from spendtrail.operators.running import running_totals
 from spendtrail.plans import attribution, audience, campaigns, customers, forecasts, propensity, reports
 from spendtrail.plans.inputs import open_tables
 from spendtrail.sources.feeds import CAMPAIGNS, CLICKS, IMPRESSIONS, ORDERS, SPEND
+from spendtrail.sources.warehouse import SHARED_MOUNTS_SETTING, Warehouse
 from tests.compare import assert_matches_definition, assert_rows, tuples
 
 
@@ -56,6 +57,22 @@ def test_a_lookup_measures_bytes_not_rows(spark, configure, monkeypatch, skewed,
         assert ("Broadcast" in plan_of(combine.lookup(skewed, dimension, "key"), capsys)) == is_broadcast
 
 
+@pytest.mark.parametrize(("broadcast_bytes", "most_kept"), [(0, 30_000), (48_000, 21_000), (64 << 20, 20_700)])
+def test_narrowing_keeps_every_match_with_a_broadcast_of_any_size(spark, monkeypatch, skewed, broadcast_bytes, most_kept):
+    monkeypatch.setattr(combine, "BROADCAST_BYTES", broadcast_bytes)
+    wanted = spark.range(1_000_000).selectExpr("nullif(id % 300, 0) AS key")
+    narrowed, matches = combine.narrow_to(skewed, wanted), "key IS NULL OR key BETWEEN 1 AND 299"
+    assert_rows(narrowed.where(matches), tuples(skewed.where(matches)))
+    assert narrowed.count() <= most_kept
+
+
+@pytest.mark.parametrize("job", [reports.recent_channel_days, reports.recent_channel_totals])
+def test_the_last_week_is_picked_out_by_the_scans(spark, configure, sample_feeds, capsys, job):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    bounded = re.findall(r"PushedFilters: .*GreaterThanOrEqual\((\w+),2026-01-25\)", plan_of(job(spark, sample_feeds), capsys))
+    assert sorted(bounded) == ["date", "event_ts", "event_ts", "order_date"]
+
+
 def test_heavy_keys_are_exact(skewed):
     assert_rows(combine.heavy_keys(skewed, "key", 1 / 3), [(7, 10_002, 30_000), (None, 10_000, 30_000)])
 
@@ -138,3 +155,13 @@ def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="every executor"):
         scratch.shared_folder(spark)
+
+
+def test_a_cluster_refuses_a_namespace_on_a_local_disk(spark, configure, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(ValueError, match="one machine's disk"):
+        Warehouse(spark, "on_one_disk")
+    assert not spark.catalog.databaseExists("on_one_disk")
+    assert Warehouse(spark).location.startswith(scratch.shared_folder(spark))
+    configure({SHARED_MOUNTS_SETTING: "true"})
+    assert Warehouse(spark, "on_one_disk").location.endswith("on_one_disk.db")
