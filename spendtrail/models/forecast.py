@@ -16,10 +16,11 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendtrail.functions.columns import present
+from spendtrail.functions.columns import present, summed
 from spendtrail.functions.dates import each_number
 from spendtrail.functions.numeric import clamp, guarded_ratio
-from spendtrail.operators.campaigns import campaign_day_money
+from spendtrail.operators.campaigns import campaign_day_money, money_flows
+from spendtrail.operators.kpis import attach_channel
 from spendtrail.operators.series import fill_billed_days
 from spendtrail.scratch import checkpoint
 
@@ -31,10 +32,8 @@ _MIN_DAYS = 14
 _OUTLIER_LIMIT = 3.0
 # A trend counts for nothing until its squared t statistic passes this.
 _TREND_HURDLE = 4.0
-# The trend of a noisy series may move the forecast by at most this share of the level.
-_MAX_DRIFT = 0.4
-# A series is noiseless if its residuals are below this share of its values.
-_NOISELESS = 1e-4
+# How quickly a trend fades as the noise and a month of drift grow against the size of the last week's values.
+_FADE = 5.0
 
 
 def forecast(
@@ -59,17 +58,20 @@ def forecast(
         *by, F.unix_date(time_col).alias("t"), F.col(value_col).cast("double").alias("y")
     )
     ahead = F.col("t") - F.col("level_t")
-    # Faint trends seldom last, so a trend is only carried on as far as it explains the history.
-    drift, drift_limit = F.col("trend_share") * F.col("slope") * ahead, _MAX_DRIFT * F.abs("level")
-    drift = F.when(F.col("is_noiseless"), drift).otherwise(clamp(drift, -drift_limit, drift_limit))
     error_variance = F.col("variance") * (1 + F.col("level_error") + F.col("slope_error") * ahead * ahead)
     quantile = _t_quantile(0.5 + interval_width / 2, F.col("freedom"))
-    expected, margin = F.col("expected"), F.col("margin")
-    outputs = {"forecast": expected, "lower": expected - margin, "upper": expected + margin}
+    line, faded, margin = F.col("line"), F.col("faded"), F.col("margin")
+    # The interval lies around the full trend, and is widened by what has faded on the side where the forecast lies.
+    outputs = {
+        "forecast": line - faded,
+        "lower": line - F.hypot(margin, F.greatest(faded, F.lit(0.0))),
+        "upper": line + F.hypot(margin, F.least(faded, F.lit(0.0))),
+    }
     return (
         _summarise(_decompose(history, by, level_days), by)
         .withColumn("t", each_number(F.col("last_t") + 1, F.unix_date(F.lit(horizon))))
-        .withColumn("expected", F.col("level") + F.get("offsets", _weekday()) + drift)
+        .withColumn("line", F.col("level") + F.get("offsets", _weekday()) + F.col("slope") * ahead)
+        .withColumn("faded", (1 - _lasting_share()) * F.col("slope") * ahead)
         .withColumn("margin", F.when(F.col("days") >= 3, quantile * F.sqrt(error_variance)))
         .select(
             *by,
@@ -79,6 +81,17 @@ def forecast(
     )
 
 
+def _lasting_share() -> Column:
+    """How much of its trend a series is expected to keep: all of a clean one, and less and less the noisier it is.
+
+    Faint trends seldom last, so a trend counts only as far as it explains the history. Nor does a straight line hold
+    where it fits badly and would soon move the series by much of its present size, as after a collapse.
+    """
+    size = F.col("last_week") ** 2
+    doubt = _FADE * F.sqrt("variance") * 28 * F.col("slope")
+    return F.col("trend_share") * guarded_ratio(size, F.hypot(size, doubt)) ** 2
+
+
 def _weekday() -> Column:
     return F.pmod("t", F.lit(7))
 
@@ -106,7 +119,8 @@ def _decompose(history: DataFrame, by: Sequence[str], level_days: int) -> DataFr
     detrended = tamed - F.col("slope") * F.col("t")
     return (
         history.withColumn("weekday", _weekday())
-        .withColumn("is_recent", F.row_number().over(series.orderBy(F.desc("t"))) <= level_days)
+        .withColumn("age", F.row_number().over(series.orderBy(F.desc("t"))))
+        .withColumn("is_recent", F.col("age") <= level_days)
         .withColumn("lag", F.col("t") - F.avg("t").over(weekday))
         .withColumns({"days": F.count("*").over(series), "lag_squares": F.sum(lag * lag).over(series)})
         # Fit once to find the outliers, pull them in, and fit again.
@@ -139,7 +153,7 @@ def _summarise(decomposed: DataFrame, by: Sequence[str]) -> DataFrame:
         F.array(*offsets).alias("offsets"),
         F.avg(F.when(recent, adjusted)).alias("level"),
         F.avg(F.when(recent, F.col("t"))).alias("level_t"),
-        (F.sqrt(F.max("noise")) <= _NOISELESS * F.avg(F.abs("y"))).alias("is_noiseless"),
+        F.avg(F.when(F.col("age") <= 7, F.abs("y"))).alias("last_week"),
         guarded_ratio(days * F.var_pop(adjusted - F.col("slope") * F.col("t")), freedom).alias("variance"),
         (guarded_ratio(F.lit(1), F.count_if(recent)) + guarded_ratio(season_terms, days)).alias("level_error"),
         guarded_ratio(trend_terms, F.max("lag_squares")).alias("slope_error"),
@@ -153,12 +167,29 @@ def _t_quantile(probability: float, freedom: Column) -> Column:
     return z + sum(F.try_divide(F.lit(term), freedom**power) for power, term in enumerate(terms, 1))
 
 
-def revenue_forecast(
-    daily: DataFrame, as_of: dt.date, days: int = 14, interval_width: float = 0.9, by: Sequence[str] = ()
-) -> DataFrame:
+def revenue_forecast(daily: DataFrame, as_of: dt.date, days: int = 14, interval_width: float = 0.9) -> DataFrame:
     """Forecast daily revenue through ``days`` after ``as_of``, from the rows dated up to ``as_of``."""
-    history = checkpoint(daily.select(*by, "date", "revenue_usd")).where(F.col("date") <= as_of)
-    return forecast(history, "date", "revenue_usd", as_of + dt.timedelta(days), interval_width, by)
+    history = checkpoint(daily.select("date", "revenue_usd")).where(F.col("date") <= as_of)
+    return forecast(history, "date", "revenue_usd", as_of + dt.timedelta(days), interval_width)
+
+
+def channel_revenue_forecast(
+    spend: DataFrame,
+    attribution: DataFrame,
+    campaigns: DataFrame,
+    as_of: dt.date,
+    days: int = 14,
+    interval_width: float = 0.9,
+) -> DataFrame:
+    """Forecast the attributed revenue of every billed channel, as the channel KPIs count it, and never below zero.
+
+    A channel's history runs from its first billed day through ``as_of``, and a day without revenue is a zero. Days
+    before that, which wrong device clocks bring, are no history.
+    """
+    flows = attach_channel(money_flows(spend, attribution), campaigns)
+    channel_days = checkpoint(flows.groupBy("channel", "date").agg(*summed("spend_usd", "revenue_usd")))
+    histories = fill_billed_days(channel_days, ["revenue_usd"], by=["channel"], through=F.lit(as_of))
+    return forecast(histories, "date", "revenue_usd", as_of + dt.timedelta(days), interval_width, ["channel"], floor=0.0)
 
 
 def forecast_backtest(

@@ -14,16 +14,17 @@ def revenue_forecast(
     spark: SparkSession, source: str, run_date: dt.date = RUN_DATE, horizon_days: int = 14, interval_width: float = 0.9
 ) -> DataFrame:
     """Forecast total daily attributed revenue past the run date, with a prediction interval."""
-    return forecast.revenue_forecast(open_tables(spark, source).daily_totals, run_date, horizon_days, interval_width)
+    return forecast.revenue_forecast(open_tables(spark, source).daily_revenue, run_date, horizon_days, interval_width)
 
 
 def channel_revenue_forecast(
     spark: SparkSession, source: str, run_date: dt.date = RUN_DATE, horizon_days: int = 14, interval_width: float = 0.9
 ) -> DataFrame:
-    """Forecast each channel's attributed revenue for the days after the run date. An active day may earn nothing."""
-    channel_daily = open_tables(spark, source).channel_daily.fillna(0, "revenue_usd")
-    forecasts = forecast.revenue_forecast(channel_daily, run_date, horizon_days, interval_width, by=["channel"])
-    return forecasts.where(forecasts.date > run_date)
+    """Forecast each billed channel's attributed revenue for the days after the run date."""
+    tables = open_tables(spark, source)
+    return forecast.channel_revenue_forecast(
+        tables.spend, tables.attribution, tables.campaigns, run_date, horizon_days, interval_width
+    )
 
 
 def forecast_backtest(
@@ -31,7 +32,7 @@ def forecast_backtest(
 ) -> DataFrame:
     """Replay the revenue forecast over the last few horizons, beside what happened and a naive forecast."""
     origins = [run_date - dt.timedelta(days=horizon_days * back) for back in range(replays, 0, -1)]
-    return forecast.forecast_backtest(open_tables(spark, source).daily_totals, origins, horizon_days)
+    return forecast.forecast_backtest(open_tables(spark, source).daily_revenue, origins, horizon_days)
 
 
 def campaign_revenue_forecast(

@@ -1,6 +1,7 @@
 """Forecasts: exact on clean patterns, steady on erratic ones, and honest about their error."""
 
 import datetime as dt
+import shutil
 from collections import defaultdict
 
 import numpy as np
@@ -8,10 +9,10 @@ import pytest
 
 from spendtrail.models.forecast import forecast
 from spendtrail.plans import forecasts
-from spendtrail.plans.inputs import RUN_DATE
+from spendtrail.plans.inputs import RUN_DATE, open_tables
 from spendtrail.sources.literal import literal_table
-from tests.compare import defined
-from tests.feeds import day, event, order, spend, write_feeds
+from tests.compare import assert_rows, defined, tuples
+from tests.feeds import campaign, day, event, order, spend, write_feeds
 
 START = day("2025-11-03")
 OFFSETS = np.array([0, 10, 20, 10, 0, -150, -120])
@@ -64,6 +65,23 @@ def test_intervals_cover_about_their_width(spark, days, width):
     assert covered.mean() == pytest.approx(width, abs=0.05)
 
 
+@pytest.mark.parametrize("days", [28, 56])
+@pytest.mark.parametrize(("start", "slope"), [(100, 20), (2_000, -20)])
+@pytest.mark.parametrize("noise", [1, 10])
+def test_steep_lines_with_slight_noise_are_followed_and_covered(spark, days, start, slope, noise):
+    line = start + slope * np.arange(days + 14)
+    truth = line + np.random.default_rng(3).normal(0, noise, (300, days + 14))
+    expected, lower, upper = np.array(forecasts_of(spark, truth[:, :days], horizon=days + 13)).transpose(2, 0, 1)
+    assert np.abs(expected - line[days:]).mean() < noise
+    assert ((lower <= truth[:, days:]) & (truth[:, days:] <= upper)).mean() == pytest.approx(0.9, abs=0.03)
+
+
+def test_growth_and_decay_stay_between_half_and_twice_the_recent_level(spark):
+    histories = [1_000 * rate ** np.arange(56) for rate in np.arange(0.8, 1.2, 0.0025)]
+    for history, result in zip(histories, forecasts_of(spark, histories, horizon=69)):
+        assert 0.5 <= result[:, 0].mean() / history[-28:].mean() <= 2
+
+
 def test_erratic_histories_stay_near_their_recent_level(spark):
     steady = pattern(60, 0).astype(float)
     one_huge_day = [np.where(np.arange(60) == at, 50_000, steady) for at in (0, 32, 59)]
@@ -98,6 +116,30 @@ def test_channel_forecasts_come_close_to_what_then_happened(spark, large_feeds):
     assert sum(abs(totals[channel] - actual[channel]) for channel in totals.index) < 0.2 * sum(actual.values())
 
 
+def test_channel_forecasts_are_never_negative_and_ignore_wrong_clocks(spark, tmp_path):
+    feeds = {
+        "campaigns": [campaign(1)],
+        "daily_spend": [spend(1, "2026-01-26", 1.0)],
+        "orders": [order(7, "2026-01-28", 70.0)],
+    }
+    click, wrong_clock = event(7, 1, "2026-01-28T10:00:00"), event(7, 1, "1970-01-01T00:00:00")
+    clean = tuples(forecasts.channel_revenue_forecast(spark, write_feeds(tmp_path / "a", clicks=[click], **feeds)))
+    assert [row[2:4] for row in clean] == 14 * [(10, 0)]
+    skewed = write_feeds(tmp_path / "b", clicks=[click, wrong_clock], impressions=[wrong_clock], **feeds)
+    assert_rows(forecasts.channel_revenue_forecast(spark, skewed), clean)
+
+
+def test_the_forecast_history_is_that_of_the_daily_totals(spark, awkward_feeds):
+    totals = [(row["date"], row["revenue_usd"]) for row in defined(awkward_feeds, "daily_totals")]
+    assert_rows(open_tables(spark, awkward_feeds).daily_revenue, [row for row in totals if row[1] is not None])
+
+
+@pytest.mark.parametrize("job", [forecasts.revenue_forecast, forecasts.forecast_backtest])
+def test_total_forecasts_read_neither_impressions_nor_spend(spark, awkward_feeds, tmp_path, job):
+    source = shutil.copytree(awkward_feeds, tmp_path / "feeds", ignore=shutil.ignore_patterns("ad_impr*", "ad_spend*"))
+    assert_rows(job(spark, str(source)), tuples(job(spark, awkward_feeds)))
+
+
 @pytest.mark.parametrize("job", FORECAST_JOBS)
 def test_awkward_feeds_give_ordered_bounds(spark, awkward_feeds, job):
     result = job(spark, awkward_feeds).toPandas()
