@@ -48,3 +48,8 @@ def clamp(value: ColumnOrName, low: Column | float, high: Column | float) -> Col
     """Hold a value between two bounds. Null stays null."""
     value = as_column(value)
     return F.when(value < low, low).when(value > high, high).otherwise(value)
+
+
+def doubling_level(count: Column) -> Column:
+    """A count in doubling steps. Few levels tame outliers and let millions of users fold into few examples."""
+    return F.rint(F.log2(count + 1))

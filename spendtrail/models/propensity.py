@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from collections.abc import Mapping
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Window
@@ -19,6 +20,7 @@ from spendtrail.functions.dates import is_weekend
 from spendtrail.functions.numeric import guarded_ratio
 from spendtrail.models.logistic import ridge_logistic
 from spendtrail.models.search import SearchResult, search_classifier, with_score
+from spendtrail.operators.combine import stack
 from spendtrail.operators.kpis import USER_DAY
 from spendtrail.operators.running import running_totals
 from spendtrail.scratch import checkpoint
@@ -59,6 +61,21 @@ def score_propensity(model: PipelineModel, user_days: DataFrame) -> DataFrame:
     return with_score(model, with_features(user_days)).drop(*FEATURES)
 
 
+def score_versions(models: Mapping[int, PipelineModel], user_days: DataFrame) -> DataFrame:
+    """Each row once per ``version``, with the ``score`` of that version's model."""
+    numbered = ((model, user_days.select(F.lit(number).alias("version"), "*")) for number, model in models.items())
+    return stack(*(score_propensity(model, rows) for model, rows in numbered))
+
+
+def squared_errors(scored: DataFrame) -> dict[int, float]:
+    """Each version's summed squared difference between ``score`` and ``converted``.
+
+    The sums are decimal, and so do not depend on the order of the rows: equal versions tie exactly.
+    """
+    error = F.pow(F.col("score") - F.col("converted"), 2).cast("decimal(28, 18)")
+    return {version: float(total) for version, total in scored.groupBy("version").agg(F.sum(error)).collect()}
+
+
 def lift_table(scored: DataFrame, groups: int = 10) -> DataFrame:
     """Conversion rate, mean score and lift in groups of equal size, from the highest scores to the lowest."""
     ranked = running_totals(scored, [F.desc("score"), *USER_DAY], {"rank": F.lit(1)})

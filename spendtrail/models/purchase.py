@@ -4,12 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendtrail.models.search import assembler, weighted_examples, with_score
+from spendtrail.functions.numeric import doubling_level
+from spendtrail.models.search import fit_chances
 from spendtrail.operators.combine import stack
 from spendtrail.scratch import checkpoint
 
@@ -38,14 +37,7 @@ def next_week_purchases(
         .fillna(0, activity.drop("user_id").columns)
     )
     past = stack(*(_snapshot(histories, week) for week in range(1, training_weeks + 1)))
-    examples = weighted_examples(past, _FEATURES, "ordered")
-    labels = [row.label for row in examples.select("label").distinct().collect()]
-    now = _snapshot(histories, 0)
-    if len(labels) == 2:
-        fitted = LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-9).fit(examples)
-        scored = with_score(PipelineModel([assembler(_FEATURES), fitted]), now)
-    else:
-        scored = now.withColumn("score", F.lit(max(labels, default=0.0)))
+    scored = fit_chances(past, _FEATURES, "ordered")(_snapshot(histories, 0))
     return scored.select("user_id", "recent_impressions", "ordered", "score")
 
 
@@ -75,13 +67,8 @@ def _snapshot(histories: DataFrame, week: int) -> DataFrame:
         "user_id",
         F.col(f"impressions_in_{week}").alias("recent_impressions"),
         (F.col(f"orders_in_{week - 1}") > 0).cast("int").alias("ordered"),
-        *(_level(F.col(f"{log}_in_{week}")).alias(f"recent_{log}_level") for log in _LOGS),
-        *(_level(F.col(f"{log}_before_{week}")).alias(f"earlier_{log}_level") for log in _LOGS),
-        _level(tenure).alias("tenure_level"),
+        *(doubling_level(F.col(f"{log}_in_{week}")).alias(f"recent_{log}_level") for log in _LOGS),
+        *(doubling_level(F.col(f"{log}_before_{week}")).alias(f"earlier_{log}_level") for log in _LOGS),
+        doubling_level(tenure).alias("tenure_level"),
         (tenure < 7).cast("double").alias("is_new"),
     )
-
-
-def _level(count: Column) -> Column:
-    """A count in doubling steps. Few levels tame outliers and let millions of customers fold into few examples."""
-    return F.rint(F.log2(count + 1))

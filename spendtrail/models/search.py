@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor, wait
 from dataclasses import astuple, dataclass
 
@@ -93,6 +93,16 @@ def with_score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return model.transform(rows).select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("score"))
 
 
+def fit_chances(rows: DataFrame, feature_cols: Sequence[str], target_col: str) -> Callable[[DataFrame], DataFrame]:
+    """Fit a logistic regression and return what adds its ``score``. Without both classes, that is the one seen, or 0."""
+    examples = weighted_examples(rows, feature_cols, target_col)
+    labels = [row.label for row in examples.select("label").distinct().collect()]
+    if len(labels) < 2:
+        return lambda unseen: unseen.withColumn("score", F.lit(max(labels, default=0.0)))
+    fitted = LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-9).fit(examples)
+    return lambda unseen: with_score(PipelineModel([assembler(feature_cols), fitted]), unseen)
+
+
 def search_classifier(
     rows: DataFrame,
     feature_cols: Sequence[str],

@@ -14,11 +14,16 @@ from pyspark.sql import functions as F
 from spendtrail.functions.columns import present, summed
 from spendtrail.functions.dates import each_date
 from spendtrail.operators.combine import lookup, narrow_to, stack
-from spendtrail.operators.kpis import USER_DAY, user_day_orders
+from spendtrail.operators.kpis import USER_DAY, click_touches, user_day_orders
 from spendtrail.scratch import checkpoint
 from spendtrail.sources.feeds import CHANNELS
 
 LOOKBACK_DAYS = 7
+VIEW_DAYS = 1
+HALF_LIFE_DAYS = 7.0
+
+_SHARING_RULES = ("first_touch", "linear", "time_decay")
+RULES = ("same_day", "last_click", "view_through", *_SHARING_RULES)
 
 
 def lookback_dates(order_days: DataFrame, days: int) -> DataFrame:
@@ -55,23 +60,53 @@ def last_click_attribution(clicks: DataFrame, orders: DataFrame, days: int = LOO
 
 
 def view_through_attribution(
-    impressions: DataFrame, clicks: DataFrame, orders: DataFrame, click_days: int = LOOKBACK_DAYS, view_days: int = 1
+    impressions: DataFrame,
+    clicks: DataFrame,
+    orders: DataFrame,
+    click_days: int = LOOKBACK_DAYS,
+    view_days: int = VIEW_DAYS,
 ) -> DataFrame:
     """Credit the orders that no click explains to the campaign last seen within ``view_days``, if there is one."""
-    by_click = _last_touch(user_day_orders(orders), clicks, click_days)
+    return _credit_per_day(_last_view(_last_touch(user_day_orders(orders), clicks, click_days), impressions, view_days))
+
+
+def _last_view(by_click: DataFrame, impressions: DataFrame, days: int) -> DataFrame:
+    """The order days that were credited to no click, each with the campaign last seen within ``days``."""
     unexplained = checkpoint(by_click.where(F.isnull("campaign_id") & present(*USER_DAY)).drop("campaign_id"))
-    views = narrow_to(impressions, lookback_dates(unexplained, view_days).select("user_id", "event_date"))
-    return _credit_per_day(_last_touch(unexplained, views, view_days).where(present("campaign_id")))
+    views = narrow_to(impressions, lookback_dates(unexplained, days).select("user_id", "event_date"))
+    return _last_touch(unexplained, views, days).where(present("campaign_id"))
 
 
 def multi_touch_attribution(
-    clicks: DataFrame, orders: DataFrame, days: int = LOOKBACK_DAYS, half_life_days: float = 7.0
+    clicks: DataFrame, orders: DataFrame, days: int = LOOKBACK_DAYS, half_life_days: float = HALF_LIFE_DAYS
 ) -> DataFrame:
     """Each campaign's revenue under first-touch, equal-share and time-decay rules.
 
     A touch is a campaign clicked on a day, however often. Orders without touches are left out, so the three rules
     share out the same total.
     """
+    credits = _shared_credits(user_day_orders(orders), clicks, days, half_life_days)
+    amounts = summed(*(f"{rule}_usd" for rule in _SHARING_RULES))
+    return credits.groupBy("campaign_id").agg(F.sum("order_count").alias("assisted_orders"), *amounts)
+
+
+def credits_by_rule(impressions: DataFrame, clicks: DataFrame, orders: DataFrame) -> DataFrame:
+    """Rows that sum, per user, order date and campaign, to what each of the ``RULES`` credits, as ``<rule>_usd``."""
+    order_days = checkpoint(user_day_orders(orders))
+    by_click = checkpoint(_last_touch(order_days, clicks, LOOKBACK_DAYS))
+    whole_orders = {
+        "same_day": click_touches(clicks).join(order_days, list(USER_DAY)),
+        "last_click": by_click.where(present("campaign_id")),
+        "view_through": _last_view(by_click, impressions, VIEW_DAYS),
+    }
+    return stack(
+        *(credited.withColumnRenamed("revenue_usd", f"{rule}_usd") for rule, credited in whole_orders.items()),
+        _shared_credits(order_days, clicks, LOOKBACK_DAYS, HALF_LIFE_DAYS),
+    ).select(*USER_DAY, "campaign_id", *(f"{rule}_usd" for rule in RULES))
+
+
+def _shared_credits(order_days: DataFrame, clicks: DataFrame, days: int, half_life_days: float) -> DataFrame:
+    """One row per order day and campaign clicked before it, with its share of the revenue under each sharing rule."""
     touches = (
         clicks.where(present("campaign_id"))
         .groupBy("user_id", "event_date", "campaign_id")
@@ -79,7 +114,7 @@ def multi_touch_attribution(
     )
     decay = F.pow(0.5, F.datediff("date", "event_date") / half_life_days)
     assists = (
-        lookback_dates(user_day_orders(orders), days)
+        lookback_dates(order_days, days)
         .join(touches, ["user_id", "event_date"])
         .groupBy(*USER_DAY, "campaign_id")
         .agg(
@@ -97,11 +132,7 @@ def multi_touch_attribution(
         "linear_usd": F.col("touches") / F.sum("touches").over(order_day),
         "time_decay_usd": F.col("weight") / F.sum("weight").over(order_day),
     }
-    return (
-        assists.withColumns({name: share * F.col("revenue_usd") for name, share in shares.items()})
-        .groupBy("campaign_id")
-        .agg(F.sum("order_count").alias("assisted_orders"), *summed(*shares))
-    )
+    return assists.withColumns({name: share * F.col("revenue_usd") for name, share in shares.items()})
 
 
 def revenue_reconciliation(clicks: DataFrame, orders: DataFrame) -> DataFrame:

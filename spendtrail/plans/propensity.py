@@ -7,18 +7,24 @@ import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendtrail.functions.columns import present, zero_filled
-from spendtrail.models import click_rate, propensity, purchase
+from spendtrail.models import click_rate, propensity, purchase, value
+from spendtrail.models.search import SearchResult
 from spendtrail.operators import features
 from spendtrail.operators.cleaning import where_dated
 from spendtrail.operators.kpis import USER_DAY
 from spendtrail.plans.inputs import RUN_DATE, open_tables
 from spendtrail.scratch import checkpoint, shared_folder
+from spendtrail.sources.incremental import LogTable
 from spendtrail.sources.model_store import ModelStore, SavedModel
 from spendtrail.sources.warehouse import Warehouse
+from spendtrail.threads import concurrently
 
 SCORES_TABLE = "propensity_scores"
+PROMOTIONS_TABLE = "model_promotions"
+_PROMOTION_SCHEMA = "model_name string, judged_after date, version int, squared_error double, serving boolean"
 
 logger = logging.getLogger(__name__)
 
@@ -64,22 +70,68 @@ def train_propensity(
     return propensity.score_propensity(search.model, user_days)
 
 
-def saved_propensity_model(spark: SparkSession, source: str, namespace: str | None = None) -> SavedModel:
-    """The latest saved model. One is trained first if there is none."""
+def saved_propensity_model(
+    spark: SparkSession, source: str, namespace: str | None = None, version: int | None = None
+) -> SavedModel:
+    """A saved model by its version, or else the serving one, which is trained first if there is none."""
     store = model_store(spark, source, namespace)
-    if store.latest(propensity.MODEL_NAME) is None:
+    if version is not None:
+        return store.version(propensity.MODEL_NAME, version)
+    if store.serving(propensity.MODEL_NAME) is None:
         train_propensity(spark, source, namespace)
-    return store.latest(propensity.MODEL_NAME)
+    return store.serving(propensity.MODEL_NAME)
 
 
-def trial_leaderboard(spark: SparkSession, source: str, namespace: str | None = None) -> DataFrame:
-    """List the trials behind the latest propensity model with their settings and metrics, best first."""
-    return saved_propensity_model(spark, source, namespace).trials()
+def promote_propensity_model(
+    spark: SparkSession,
+    source: str,
+    namespace: str | None = None,
+    train_through: dt.date = RUN_DATE - dt.timedelta(days=14),
+    first_through: dt.date = RUN_DATE - dt.timedelta(days=42),
+    timeout_minutes: float = 10.0,
+) -> DataFrame:
+    """Retrain the propensity model, score later days with the old and the new version, and roll back if it got worse.
+
+    The new version learns from the days up to ``train_through``, and meets the serving one on the days after. If none
+    serves yet, one is first trained on the days up to ``first_through``. Both errors and the decision are added to
+    ``model_promotions``. A serving version that has seen the later days has an unfair lead, so move the date on.
+    """
+    warehouse, user_days, name = Warehouse(spark, namespace), _training_days(spark, source), propensity.MODEL_NAME
+    store = model_store(spark, source, warehouse.namespace)
+
+    def search(through: dt.date) -> SearchResult:
+        known = propensity.hold_out(user_days.where(F.col("date") <= through))
+        return propensity.train_propensity(known, timeout_minutes)
+
+    serving = store.serving(name)
+    searches = concurrently(spark, search, [train_through] if serving else [first_through, train_through])
+    saved = [store.save(name, found.model, found.leaderboard(spark)).version for found in searches]
+    old, new = (serving.version, *saved) if serving else saved
+
+    later = user_days.where(present("user_id") & (F.col("date") > train_through)).drop("training_rows")
+    models = {number: store.version(name, number).load() for number in (old, new)}
+    scored = checkpoint(propensity.score_versions(models, later))
+    errors = {old: 0.0, new: 0.0} | propensity.squared_errors(scored)
+    chosen = store.serve(name, old if errors[old] < errors[new] else new).version
+    LogTable(warehouse, PROMOTIONS_TABLE, _PROMOTION_SCHEMA).add(
+        [(name, train_through, number, error, number == chosen) for number, error in errors.items()]
+    )
+    logger.info("Squared errors by version: %s. Version %s serves.", errors, chosen)
+    return scored.withColumn("serving", F.col("version") == chosen)
+
+
+def trial_leaderboard(
+    spark: SparkSession, source: str, namespace: str | None = None, version: int | None = None
+) -> DataFrame:
+    """List the trials behind the serving propensity model, or a chosen version, with their metrics, best first."""
+    return saved_propensity_model(spark, source, namespace, version).trials()
 
 
-def score_propensity(spark: SparkSession, source: str, namespace: str | None = None) -> DataFrame:
-    """Apply the saved propensity model to every user-day with impressions, replacing ``propensity_scores``."""
-    model = saved_propensity_model(spark, source, namespace).load()
+def score_propensity(
+    spark: SparkSession, source: str, namespace: str | None = None, version: int | None = None
+) -> DataFrame:
+    """Apply the serving propensity model, or a chosen version, to every active user-day, as ``propensity_scores``."""
+    model = saved_propensity_model(spark, source, namespace, version).load()
     active = where_dated(user_day_features(spark, source), "date").where(present("user_id"))
     scores = propensity.score_propensity(model, active.select(*USER_DAY, *zero_filled("impressions", "clicks")))
     return Warehouse(spark, namespace).overwrite_table(SCORES_TABLE, scores)
@@ -114,6 +166,16 @@ def next_week_purchase_model(
     )
 
 
+def predicted_customer_value(
+    spark: SparkSession, source: str, run_date: dt.date = RUN_DATE, horizon_days: int = 28
+) -> DataFrame:
+    """Predict each customer's revenue of the next four weeks, and replay the method on the last four to judge it."""
+    tables, cutoffs = open_tables(spark, source), [run_date - dt.timedelta(horizon_days), run_date]
+    return value.predicted_value(
+        tables.current_customers, tables.impressions, tables.clicks, tables.orders, cutoffs, run_date, horizon_days
+    )
+
+
 def click_probability_model(
     spark: SparkSession, source: str, train_through: dt.date = RUN_DATE - dt.timedelta(days=14)
 ) -> DataFrame:

@@ -1,12 +1,5 @@
--- uses: _last_click_orders, clean_impressions
+-- uses: _view_through_orders
 SELECT order_date, last_seen AS campaign_id, count(*) AS order_count, sum(revenue_usd) AS revenue_usd
-FROM (
-    SELECT o.*, (SELECT i.campaign_id FROM clean_impressions AS i
-                 WHERE i.user_id = o.user_id AND i.campaign_id IS NOT NULL
-                   AND i.event_date BETWEEN o.order_date - 1 AND o.order_date
-                 ORDER BY i.event_ts DESC, i.campaign_id LIMIT 1) AS last_seen
-    FROM _last_click_orders AS o
-    WHERE o.campaign_id IS NULL
-)
+FROM _view_through_orders
 WHERE last_seen IS NOT NULL
 GROUP BY ALL

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from spendtrail.models.propensity import MODEL_NAME, hold_out, lift_table
 from spendtrail.models.search import CANDIDATES, Candidate, search_classifier
 from spendtrail.models.segments import customer_segments
-from spendtrail.plans import customers, propensity
+from spendtrail.plans import customers, lift, propensity
 from spendtrail.sources.literal import literal_table
 from spendtrail.sources.model_store import ModelStore
 from spendtrail.sources.warehouse import Warehouse
@@ -245,3 +245,102 @@ def test_every_segment_is_used_that_the_points_allow(spark, distinct):
     result = customer_segments(literal_table(spark, rows, schema)).toPandas()
     assert sorted(result.segment.unique()) == list(range(1, min(distinct, 5) + 1))
     assert result.groupby("impressions").segment.nunique().max() == 1
+
+
+def test_a_worse_version_is_rolled_back_and_both_stay_usable(spark, tmp_path):
+    """Users who click twice buy, except for a few weeks in between, which only the second version learns from."""
+    days = [("2025-12-01", 2), *((f"2026-01-0{number}", 1) for number in (5, 6, 7)), ("2026-01-26", 2)]
+    visits = [(user, date, 1 + user % 2, buying) for date, buying in days for user in range(60)]
+    clicks = [event(user, 1, f"{date}T10:00:00") for user, date, count, _ in visits for _ in range(count)]
+    orders = [order(user, date, 5.0) for user, date, count, buying in visits if count == buying]
+    source, warehouse = write_feeds(tmp_path, impressions=clicks, clicks=clicks, orders=orders), Warehouse(spark)
+
+    result = propensity.promote_propensity_model(spark, source, warehouse.namespace)
+
+    assert_rows(result.groupBy("version", "serving").count(), [(1, True, 60), (2, False, 60)])
+    errors = result.groupBy("version", "serving").agg(F.sum((F.col("score") - F.col("converted")) ** 2))
+    assert_rows(warehouse.table(propensity.PROMOTIONS_TABLE, ["version", "serving", "squared_error"]), tuples(errors))
+    for asked, used in ((None, 1), (1, 1), (2, 2)):
+        scores = propensity.score_propensity(spark, source, warehouse.namespace, asked).where("date = '2026-01-26'")
+        assert_rows(scores, tuples(result.where(F.col("version") == used).select(*scores.columns)), tolerance=0)
+    with pytest.raises(ValueError, match="no version 3"):
+        propensity.score_propensity(spark, source, warehouse.namespace, version=3)
+
+
+def test_both_promotion_candidates_beat_ranking_by_clicks(spark, large_feeds):
+    result = propensity.promote_propensity_model(spark, large_feeds).toPandas()
+    errors = ((result.score - result.converted) ** 2).groupby(result.version).sum()
+    assert set(result[result.serving].version) == {1 if errors[1] < errors[2] else 2}
+    for _, rows in result.groupby("version"):
+        assert area_under_roc(rows.score, rows.converted) > area_under_roc(rows.clicks.fillna(0), rows.converted) - 0.02
+
+
+def test_predicted_value_beats_recent_revenue_on_held_out_weeks(spark, large_feeds, tmp_path):
+    result = propensity.predicted_customer_value(spark, large_feeds)
+    replay, now = (rows for _, rows in result.toPandas().groupby("cutoff_date"))
+    assert now.actual_usd.isna().all() and 0.25 < now.predicted_usd.sum() / now.recent_usd.sum() < 2
+    assert 0.5 < replay.predicted_usd.sum() / replay.actual_usd.sum() < 2
+    errors = [((guess - replay.actual_usd) ** 2).sum() for guess in (replay.predicted_usd, replay.recent_usd.mean())]
+    assert errors[0] < errors[1]
+    bought = replay.actual_usd > 0
+    assert area_under_roc(replay.predicted_usd, bought) > area_under_roc(replay.recent_usd, bought)
+
+    dated = {"ad_impressions": "event_ts", "ad_clicks": "event_ts", "shop_orders": "order_date"}
+    blind = without_rows_after(large_feeds, "2026-01-04", tmp_path, shop_customers="signup_date", **dated)
+    seeing, unseeing = (
+        rows.where("cutoff_date = '2026-01-04'").drop("actual_usd")
+        for rows in (result, propensity.predicted_customer_value(spark, blind))
+    )
+    assert_rows(unseeing, tuples(seeing), tolerance=1e-6)
+
+
+@pytest.mark.parametrize("feeds", ["awkward_feeds", "empty_feeds"])
+def test_predicted_value_has_a_row_for_every_customer_at_each_cutoff(spark, request, feeds):
+    source = request.getfixturevalue(feeds)
+    orders, cutoffs = defined(source, "clean_orders"), (day("2026-01-04"), day("2026-02-01"))
+
+    def booked(user, cutoff, first, last):
+        own = (row for row in orders if row["user_id"] == user and row["order_date"])
+        return sum(row["revenue_usd"] for row in own if first <= (row["order_date"] - cutoff).days <= last)
+
+    signups = [(row["user_id"], row["signup_date"]) for row in defined(source, "upsert_customers") if row["signup_date"]]
+    expected = [
+        (cutoff, user, booked(user, cutoff, -27, 0), booked(user, cutoff, 1, 28) if cutoff == cutoffs[0] else None)
+        for cutoff in cutoffs
+        for user, signup in signups
+        if signup <= cutoff
+    ]
+    result = propensity.predicted_customer_value(spark, source)
+    assert_rows(result.where("predicted_usd BETWEEN 0 AND 1e300").drop("predicted_usd"), expected)
+
+
+def test_uplift_finds_the_users_whom_ads_move_most(spark, large_feeds):
+    rows = lift.uplift_targeting_model(spark, large_feeds).dropna(subset="ordered").toPandas()
+
+    def observed(some):
+        rates = some.groupby("arm").ordered.mean()
+        return rates["treatment"] - rates["holdout"]
+
+    is_high = rows.uplift > rows.uplift.median()
+    assert rows.uplift.mean() == pytest.approx(observed(rows), abs=0.03)
+    assert observed(rows[is_high]) > observed(rows[~is_high])
+
+
+@pytest.mark.parametrize("feeds", ["awkward_feeds", "empty_feeds"])
+def test_uplift_scores_every_later_subject_from_earlier_days_only(spark, request, tmp_path, feeds):
+    source = request.getfixturevalue(feeds)
+    orders = [(row["user_id"], row["order_date"]) for row in defined(source, "clean_orders") if row["order_date"]]
+
+    def ordered(subject):
+        waits = ((date - subject["assigned_date"]).days for user, date in orders if user == subject["user_id"])
+        return int(any(0 <= days < 14 for days in waits)) if subject["assigned_date"] <= day("2026-01-19") else None
+
+    later = [row for row in defined(source, "_lift_subjects") if row["assigned_date"] > day("2026-01-04")]
+    result = lift.uplift_targeting_model(spark, source)
+    sound = result.where("treated_score BETWEEN 0 AND 1 AND holdout_score BETWEEN 0 AND 1")
+    assert_rows(sound.select(result.columns[:5]), [(*row.values(), ordered(row)) for row in later])
+
+    dated = {"ad_impressions": "event_ts", "ad_clicks": "event_ts", "shop_orders": "order_date"}
+    blind = lift.uplift_targeting_model(spark, without_rows_after(source, "2026-01-19", tmp_path, **dated))
+    seeing, unseeing = (rows.where("assigned_date <= '2026-01-20'").drop("ordered") for rows in (result, blind))
+    assert_rows(unseeing, tuples(seeing), tolerance=1e-5)

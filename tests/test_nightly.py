@@ -1,16 +1,30 @@
 """The nightly job and the full refresh: repeatable, restartable and recorded."""
 
+import os
+import shutil
+import subprocess
+import sys
+from pathlib import Path
+
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from spendtrail.jobs import all_jobs
 from spendtrail.plans import forecasts, layers, nightly
-from spendtrail.sources.feeds import FEEDS
+from spendtrail.scratch import checkpoint
+from spendtrail.sources.feeds import CAMPAIGNS, FEEDS
 from spendtrail.sources.warehouse import Warehouse
+from spendtrail.threads import concurrently
 from tests.compare import assert_matches_definition, assert_rows, tuples
-from tests.feeds import BROKEN_FILES, LOADED, write_feeds
+from tests.feeds import BROKEN_FILES, LOADED, campaign, day, raw_table, write_feeds
 from tests.plain_csv import load
 
+USING_CURRENT_CAMPAIGNS = (
+    "budget_pacing top_campaigns_weekly budget_reallocation shapley_attribution conversion_paths markov_attribution "
+    "segment_ctr_cube frequency_response daypart_performance channel_audience_overlap approx_rolling_reach "
+    "lagged_spend_correlation marketing_mix_model click_probability_model attribution_lift_check"
+).split()
 STORED_AS = {
     **{feed.silver_table: f"clean_{feed.name}" for feed in FEEDS},
     "daily_channel_metrics_gold": "campaign_daily_metrics",
@@ -84,8 +98,51 @@ def test_reports_can_run_on_the_stored_tables(spark, awkward_feeds):
     layers.refresh_silver_gold(spark, awkward_feeds, warehouse.namespace)
     for name in ("channel_summary", "weekday_seasonality", "propensity_training_set", "customer_value"):
         assert_matches_definition(all_jobs()[name](spark, warehouse.location), awkward_feeds, name)
-    paced = all_jobs()["budget_pacing"](spark, warehouse.location)
-    assert paced.count() == warehouse.table("campaigns_silver", ["campaign_id"]).distinct().count()
+
+
+@pytest.fixture(scope="module")
+def revised(spark, awkward_feeds, tmp_path_factory):
+    """Raw feeds whose busiest campaign had its budget cut and its channel changed last, and their stored tables."""
+    source = shutil.copytree(awkward_feeds, tmp_path_factory.mktemp("revised") / "feeds")
+    versions = [("social", 900.0, day("2026-02-02")), ("email", 1.0, day("2026-02-03"))]
+    added = raw_table(CAMPAIGNS, [campaign(7_000_000_000, *terms, loaded=loaded) for *terms, loaded in versions])
+    listings = source / "ad_campaigns.parquet"
+    pq.write_table(pa.concat_tables([pq.read_table(listings), added]), listings)
+    warehouse = Warehouse(spark)
+    layers.refresh_silver_gold(spark, str(source), warehouse.namespace)
+    return str(source), warehouse.location
+
+
+@pytest.mark.parametrize("name", USING_CURRENT_CAMPAIGNS)
+def test_stored_and_raw_sources_agree_on_revised_campaigns(spark, revised, name):
+    from_raw, from_stored = concurrently(spark, lambda source: checkpoint(all_jobs()[name](spark, source)), revised)
+    assert_rows(from_stored, tuples(from_raw), tolerance=1e-7)
+
+
+def test_another_process_reads_the_views_without_a_refresh(spark, awkward_feeds, tmp_path):
+    folder, namespace = tmp_path / "tables", "spark_catalog.dashboards"
+    layers.reopen_published_views(spark, awkward_feeds, namespace, str(folder))
+    assert Warehouse(spark, "dashboards").location == f"file:{folder}"
+    stored = {path: path.stat().st_mtime_ns for path in folder.rglob("*")}
+
+    options = ["--namespace", namespace, "--location", folder, "--read-only", "--output", tmp_path / "summary"]
+    command = [sys.executable, "-m", "spendtrail", "reopen_published_views", "no-feeds", "--master", "local[2]", *options]
+    environment = {**os.environ, "PYTHONPATH": str(Path(__file__).parents[1])}
+    subprocess.run(command, cwd=tmp_path, env=environment, check=True, timeout=300)
+
+    assert_matches_definition(spark.read.parquet(str(tmp_path / "summary")), awkward_feeds, "reopen_published_views")
+    assert {path: path.stat().st_mtime_ns for path in folder.rglob("*")} == stored
+    unknown_to_the_catalog = Warehouse(spark, "dashboards_again", str(folder))
+    assert_matches_definition(unknown_to_the_catalog.table(layers.CHANNEL_VIEW), awkward_feeds, "channel_kpis")
+
+
+def test_reopened_views_show_a_refresh_made_elsewhere(spark):
+    writer = Warehouse(spark)
+    reader = Warehouse(spark, f"{writer.namespace}_reader", writer.location)
+    for rows, query in ((2, "SELECT id FROM {numbers}"), (3, "SELECT id, -id AS negated FROM {numbers}")):
+        writer.overwrite_table("numbers", spark.range(rows))
+        published = writer.publish_view("listed", query, numbers="numbers")
+        assert_rows(reader.reopen_views()["listed"], tuples(published))
 
 
 def test_a_namespace_may_lie_in_an_oddly_named_folder(spark, tmp_path):
