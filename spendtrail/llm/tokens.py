@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import os
+import re
 from pathlib import Path
 
 import numpy as np
@@ -18,6 +19,9 @@ from spendtrail.llm.batches import as_lists, byte_sizes, list_sizes, slices, spl
 # The tokenizer keeps some hundred bytes per token while it works.
 _ENCODED_AT_ONCE = 1 << 17
 _REMEMBERED_BYTES = 16 << 20
+# Most words are Latin letters and at most one closing mark. No normal form joins these characters with each other.
+_MARKS = ".,;:!?"
+_PLAIN_WORD = re.compile(f"([A-Za-zÀ-ÖØ-öø-ÿ]+)([{_MARKS}]?)")
 
 
 def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
@@ -36,29 +40,54 @@ def open_tokenizer(shared: Broadcast) -> Tokenizer:
 
 def encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
     """The ids of each text, without added special tokens. A null text has none."""
-    parts = [pa.array([], pa.list_(pa.int32()))]
+    parts = [_id_lists([])]
     for rows in slices(byte_sizes(texts), _ENCODED_AT_ONCE):
         some = texts[rows].fill_null("").to_numpy(zero_copy_only=False).tolist()
-        ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-        parts.append(as_lists(np.fromiter(itertools.chain(*ids), np.int32), np.fromiter(map(len, ids), np.int64)))
+        parts.append(_id_lists([found.ids for found in tokenizer.encode_batch_fast(some, add_special_tokens=False)]))
     return pa.concat_arrays(parts)
 
 
 class WordEncoder:
-    """Encodes each distinct word once, which gives the same ids as ``encode`` if the tokenizer drops white space."""
+    """Encodes each distinct word once, and hands plain words straight to the tokenizer's merge model.
+
+    That gives the same ids as ``encode`` for a tokenizer that drops white space, normalises letter by letter, and
+    takes a run of letters as one word.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
-        self.words = pa.array([], pa.string())
-        self.ids = encode(tokenizer, self.words)
+        self.words, self.ids = pa.array([], pa.string()), _id_lists([])
+        self.marks = {mark: self._in_full(mark) for mark in ("", *_MARKS)}
+        self.spelling = {
+            ord(letter): tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(letter))[0][0]
+            for letter in filter(_PLAIN_WORD.fullmatch, map(chr, range(256)))
+        }
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         counts, words = split_words(texts)
         # Codes are given in order of first appearance, so the remembered words keep theirs.
         coded = pc.dictionary_encode(pa.concat_arrays([self.words, words]))
         known = len(self.words)
-        ids = pa.concat_arrays([self.ids, encode(self.tokenizer, coded.dictionary[known:])])
+        ids = pa.concat_arrays([self.ids, self._encode_new(coded.dictionary[known:])])
         if coded.dictionary.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
             self.words, self.ids = coded.dictionary, ids
         by_word = ids.take(coded.indices[known:])
         return as_lists(by_word.flatten(), sums_by_size(list_sizes(by_word), counts, np.int64))
+
+    def _encode_new(self, words: pa.Array) -> pa.ListArray:
+        merge, ids, ends = self.tokenizer.model.tokenize, [], []
+        for word in words.to_numpy(zero_copy_only=False):
+            if plain := _PLAIN_WORD.fullmatch(word):
+                ids += [token.id for token in merge(plain[1].translate(self.spelling))]
+                ids += self.marks[plain[2]]
+            else:
+                ids += self._in_full(word)
+            ends.append(len(ids))
+        return as_lists(np.array(ids, np.int32), np.diff([0, *ends]))
+
+    def _in_full(self, word: str) -> list[int]:
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
+
+
+def _id_lists(ids: list[list[int]]) -> pa.ListArray:
+    return as_lists(np.fromiter(itertools.chain(*ids), np.int32), np.fromiter(map(len, ids), np.int64))
