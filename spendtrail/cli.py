@@ -8,13 +8,16 @@ import datetime as dt
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from spendtrail.jobs import all_jobs
 from spendtrail.session import build_session
 
 _HELP = {
     "namespace": "the schema that tables are stored in; default: a new scratch one",
+    "location": "the folder of the namespace; default: below the session's warehouse folder",
+    "read_only": "only reopen what is stored",
+    "version": "the model version to use; default: the serving one",
     "target": "the folder to write to; default: a new scratch one",
     "every": "keep running, with a micro-batch at this interval, such as '5 minutes'; default: end once caught up",
     "by_day": "partition the silver logs by event date",
@@ -67,14 +70,14 @@ def setting(text: str) -> tuple[str, str]:
     return key, value
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="spendtrail", description="Run a marketing analytics job on Spark.")
+def build_parser(jobs: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="spendtrail", description="Run a job on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in sorted(all_jobs().items()):
+    for name, job in sorted((jobs or all_jobs()).items()):
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
-        command.add_argument("source", help="the folder of the feeds")
+        command.add_argument("source", help="the folder of the input tables")
         _add_options(command, job)
         command.add_argument("--output", help="a new folder for the result as Parquet; without it, rows are printed")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to print")
@@ -83,8 +86,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
+    arguments = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("spendtrail").setLevel(logging.INFO)
     spark = build_session(arguments.master, dict(arguments.conf))

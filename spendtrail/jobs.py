@@ -5,7 +5,8 @@ from __future__ import annotations
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -13,12 +14,16 @@ from spendtrail import plans, streaming
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function in ``plans`` and ``streaming`` that takes ``(spark, source)`` and returns a DataFrame."""
-    modules = (
+    """The jobs in ``plans`` and ``streaming``."""
+    return jobs_in(
         importlib.import_module(module.name)
         for package in (plans, streaming)
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
     )
+
+
+def jobs_in(modules: Iterable[ModuleType]) -> dict[str, Callable[..., DataFrame]]:
+    """Every public function of these modules that takes ``(spark, source)`` and returns a DataFrame."""
     return {
         name: function
         for module in modules
