@@ -75,12 +75,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Predict each row's language from its whole ``text`` alone.
 
     There is one row per input row: ``document``, a struct of all input columns; ``lang_pred``, the language with the
-    shortest code, ties to the first by name; and ``score``, its probability if all languages are equally likely
-    beforehand. A null text, one without a letter, and any text under a model without languages get ``und`` and 0.
+    shortest code, ties to the first by name; and ``score``, its probability against the other languages and against
+    plain 8-bit bytes, which win for a script that was never learned. A null text, one without a letter, and any text
+    under a model without languages get ``und`` and 0. Ids play no part, and an empty table gives no rows.
     """
     fewest = F.array_min("bits")
     best = F.get(F.lit(model.languages).cast("array<string>"), F.array_position("bits", fewest).cast("int") - 1)
-    odds = F.aggregate("bits", F.lit(0.0), lambda total, bits: total + F.pow(2, fewest - bits))
+    rivals = F.array_append("bits", 8.0 * (F.octet_length("document.text") + 1))
+    odds = F.aggregate(rivals, F.lit(0.0), lambda total, bits: total + F.pow(2, fewest - bits))
     is_known = _has_letter("document.text") & F.lit(bool(model.languages))
     return (
         spread(docs)

@@ -81,6 +81,12 @@ def test_texts_without_letters_are_undetermined_and_dropped(spark, model):
     assert_rows(keep_identified(docs, model), tuples(docs)[:3])
 
 
+def test_an_unlearned_script_scores_zero_and_is_rejected(spark, model):
+    docs = frame(spark, [doc(1, "雑貨店の猫"), doc(2, "кошка " * 10_000)])
+    assert_rows(identify_languages(docs, model).where("lang_pred IN ('de', 'en')").select("score"), 2 * [(0,)], 1e-3)
+    assert keep_identified(docs, model).isEmpty()
+
+
 def test_a_tie_goes_to_the_first_language_and_is_rejected(spark):
     docs = frame(spark, [doc(1, "same", language) for language in "cab"])
     tied = train_languages(docs)
