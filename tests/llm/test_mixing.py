@@ -42,14 +42,22 @@ def by_source(planned, docs):
     return rows.values()
 
 
-def test_a_flight_keeps_both_totals_and_every_expectation():
-    sizes, chances = [900, 40, 40, 40, 17, 9, 5, 5, 1, 0], np.linspace(0.05, 0.95, 10)
-    flights = np.array([fly(chances, sizes, np.random.default_rng(seed)) for seed in range(3_000)])
+@pytest.mark.parametrize("sizes", [[70, 40, 40, 40, 39, 38, 36, 36, 35, 35], [125, *np.repeat(range(60, 30, -1), 6)]])
+def test_a_flight_keeps_both_totals_and_every_expectation(sizes):
+    chances = np.linspace(0.3, 0.7, len(sizes))
+    flights = np.array([fly(chances, sizes, np.random.default_rng(seed)) for seed in range(4_000)])
     assert np.allclose(flights @ sizes, chances @ sizes) and np.allclose(flights.sum(axis=1), chances.sum())
     assert ((0 < flights) & (flights < 1)).sum(axis=1).max() <= 2
     assert np.allclose(flights.mean(axis=0), chances, atol=0.03)
 
 
+@pytest.mark.parametrize("chance", [0.05, 0.95])
+def test_words_come_first_when_a_giant_outweighs_all_others(chance):
+    sizes, chances = [900, 40, 40, 40, 17, 9, 5, 5, 1, 0], np.array([chance, *np.linspace(0.15, 0.95, 9)])
+    flights = np.array([fly(chances, sizes, np.random.default_rng(seed)) for seed in range(100)])
+    assert np.allclose(flights @ sizes, chances @ sizes) and (flights[:, 0] == round(chance)).all()
+
+
 def test_landing_misses_the_words_least():
     assert land([1.0, 0.4, 0.0, 0.45], [7, 100, 5, 80]) == [1, 0, 0, 1]
 
