@@ -62,7 +62,7 @@ class WaveletTree:
 
     def has_smaller(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Whether a smaller symbol than each given one lies between its two ``bounds``."""
-        found = np.zeros(len(symbols), bool)
+        found = (symbols >= len(self.offset)) & (bounds[0] < bounds[1])
         node = np.full(len(symbols), self.children[0])
         lanes = np.arange(len(symbols))
         while len(going := np.flatnonzero((node > 0) & (bounds[0] < bounds[1]) & ~found[lanes])):

@@ -90,19 +90,21 @@ def remove_repeats(docs: DataFrame, window: int = 13, copies_per_route: int = 25
 def _repeated_intervals(texts: DataFrame, window: int, copies_per_route: int) -> DataFrame:
     """The word intervals, possibly overlapping, that match an earlier document over at least ``window`` words.
 
-    The copies of a common passage are split over several shards. There, the windows that found no earlier copy go on
-    to a further round, routed by their own words, until the first copies of all shards have met.
+    The copies of a common passage are split over several shards. There, the windows that found no earlier copy but
+    may have one elsewhere go on to a further round, routed by their own words, until all first copies have met.
     """
     anchored = texts.mapInArrow(partial(_anchor_windows, window=window), _ANCHORED)
     routes = materialize(_route(anchored, copies_per_route), "routes")
     passages = texts.dropDuplicates(_KEY).join(routes, _KEY).mapInArrow(partial(_passages, window=window), _PASSAGES)
     rounds = [_search(passages, window)]
-    copies = rounds[0].dropna().groupBy(F.xxhash64("passage")).count().agg(F.max("count")).first()[0]
+    unmatched = rounds[0].dropna().withColumn("hash", F.xxhash64("passage"))
+    contested = materialize(unmatched.groupBy("hash").count().where(F.col("count") > 1), "contested_windows")
+    unmatched, copies = unmatched.join(contested, "hash", "left_semi"), contested.agg(F.max("count")).first()[0]
     while copies:
         salts = math.ceil(copies / (copies_per_route * math.ceil(_ROUTE_WORDS / window)))
         route = F.xxhash64("passage", F.pmod(F.xxhash64("doc_id"), F.lit(salts)))
-        rounds.append(_search(rounds[-1].dropna().withColumns({"route": route, "is_split": F.lit(salts > 1)}), window))
-        copies = salts if salts > 1 else 0
+        rounds.append(_search(unmatched.withColumns({"route": route, "is_split": F.lit(salts > 1)}), window))
+        unmatched, copies = rounds[-1].dropna(), salts if salts > 1 else 0
     return stack(*rounds).where(F.isnull("passage"))
 
 
@@ -233,9 +235,7 @@ def _shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _search_shard(shard: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
     sizes, words = split_words(shard["passage"])
-    symbols = words.dictionary_encode().indices.to_numpy() + 1
-    documents = np.unique(shard["doc_id"].to_numpy(), return_inverse=True)[1]
-    matched = FMIndex(symbols, sizes, documents).matching_statistics(symbols, sizes, documents)
+    matched = _match_earlier(shard, sizes, words.dictionary_encode().indices.to_numpy() + 1)
     rows, place = owners(sizes), ranges(0, sizes)
 
     def findings(at: np.ndarray, lengths: np.ndarray, passages: pa.Array) -> pa.RecordBatch:
@@ -251,6 +251,26 @@ def _search_shard(shard: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch
     yield findings(unmatched, lengths, _join_words(words, unmatched, lengths))
 
 
+def _match_earlier(shard: pa.RecordBatch, sizes: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    """The matching statistics of every passage against the shard's earlier documents.
+
+    Equal passages are indexed once, under their first document. All their later copies match alike, so one of those is
+    searched for all.
+    """
+    doc_ids, texts = shard["doc_id"].to_numpy(), shard["passage"].dictionary_encode().indices.to_numpy()
+    first_ids = np.full(texts.max() + 1, doc_ids.max())
+    np.minimum.at(first_ids, texts, doc_ids)
+    kinds, searched, kind = np.unique(2 * texts + (doc_ids > first_ids[texts]), return_index=True, return_inverse=True)
+    # A document's rank is the number of indexed documents before it.
+    ranks = np.searchsorted(np.unique(first_ids), doc_ids)
+
+    def passages(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        return symbols[ranges(starts_of(sizes)[rows], sizes[rows])], sizes[rows], ranks[rows]
+
+    statistics = FMIndex(*passages(searched[kinds % 2 == 0])).matching_statistics(*passages(searched))
+    return statistics[ranges(starts_of(sizes[searched])[kind], sizes)]
+
+
 def _cut_out(texts: pa.Array, intervals: pa.ListArray) -> pa.StructArray:
     """Remove the words in ``intervals`` from each text."""
     data, sizes = flat_bytes(texts, b"", b" ")
