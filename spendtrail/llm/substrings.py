@@ -63,7 +63,8 @@ def remove_repeats(docs: DataFrame, window: int = 13, copies_per_route: int = 25
 
     A null or empty text has no words and stays as it is. Texts of any length are searched whole. Rows with the same id
     do not count against each other, nor do repeats within a text, and a row with a null id neither loses nor causes
-    anything. ``copies_per_route`` bounds the copies of a passage that meet in one shard; it changes no result.
+    anything. An empty table gives no rows. ``copies_per_route`` bounds the copies of a passage that meet in one shard;
+    it changes no result.
     """
     if window < 1 or copies_per_route < 2:
         raise ValueError("window must be at least 1 and copies_per_route at least 2.")
@@ -91,21 +92,22 @@ def _repeated_intervals(texts: DataFrame, window: int, copies_per_route: int) ->
     """The word intervals, possibly overlapping, that match an earlier document over at least ``window`` words.
 
     The copies of a common passage are split over several shards. There, the windows that found no earlier copy but
-    may have one elsewhere go on to a further round, routed by their own words, until all first copies have met.
+    may have one elsewhere go on to a further pass, routed by their own words, until all first copies have met.
     """
-    anchored = texts.mapInArrow(partial(_anchor_windows, window=window), _ANCHORED)
+    # In a fixed order, a retried task cuts the slices of its first attempt, and so sends every row to the same place.
+    anchored = texts.sortWithinPartitions(*_KEY).mapInArrow(partial(_anchor_windows, window=window), _ANCHORED)
     routes = materialize(_route(anchored, copies_per_route), "routes")
     passages = texts.dropDuplicates(_KEY).join(routes, _KEY).mapInArrow(partial(_passages, window=window), _PASSAGES)
-    rounds = [_search(passages, window)]
-    unmatched = rounds[0].dropna().withColumn("hash", F.xxhash64("passage"))
+    passes = [_search(passages, window)]
+    unmatched = passes[0].dropna().withColumn("hash", F.xxhash64("passage"))
     contested = materialize(unmatched.groupBy("hash").count().where(F.col("count") > 1), "contested_windows")
     unmatched, copies = unmatched.join(contested, "hash", "left_semi"), contested.agg(F.max("count")).first()[0]
     while copies:
         salts = math.ceil(copies / (copies_per_route * math.ceil(_ROUTE_WORDS / window)))
         route = F.xxhash64("passage", F.pmod(F.xxhash64("doc_id"), F.lit(salts)))
-        rounds.append(_search(unmatched.withColumns({"route": route, "is_split": F.lit(salts > 1)}), window))
-        unmatched, copies = rounds[-1].dropna(), salts if salts > 1 else 0
-    return stack(*rounds).where(F.isnull("passage"))
+        passes.append(_search(unmatched.withColumns({"route": route, "is_split": F.lit(salts > 1)}), window))
+        unmatched, copies = passes[-1].dropna(), salts if salts > 1 else 0
+    return stack(*passes).where(F.isnull("passage"))
 
 
 def _anchor_windows(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
