@@ -40,7 +40,8 @@ def score_documents(docs: DataFrame, is_training: Column, depth: int = 4, head_b
 
     A null text is empty, and so only an end. Null and repeated ids are scored like any others, a repeated training row
     counts each time, and a null ``is_training`` is false. Without training rows, a byte costs 8 bits. Further columns
-    are ignored. ``head_bytes`` bounds the broadcast of each model's most frequent entries; it changes no result.
+    are ignored, and an empty table gives no rows. ``head_bytes`` bounds the broadcast of each model's most frequent
+    entries; it changes no result.
     """
     if not 0 <= depth <= 6:
         raise ValueError("depth must be from 0 to 6.")
@@ -85,7 +86,7 @@ def _tokens_of(texts: pa.Array) -> Iterable[tuple[np.ndarray, pa.Array]]:
 
 
 def _count(texts: DataFrame, keys_of: KeysOf, key_type: str) -> DataFrame:
-    """Every ``key`` of the texts, with how often it is ``used`` in all of them and ``learned`` from those to train on."""
+    """Every ``key`` of the texts, with how often it is ``used`` in all and ``learned`` from those to train on."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -127,7 +128,8 @@ def _weigh_contexts(grams: DataFrame, depth: int) -> DataFrame:
         if mixed is None:
             level = level.withColumns({"p0": F.lit(0.0), "p1": F.lit(0.0), "rest": F.lit(1.0)})
         else:
-            level = level.withColumn("parent", _parent(length)).join(mixed.withColumnRenamed("node", "parent"), "parent")
+            parents = mixed.withColumnRenamed("node", "parent")
+            level = level.withColumn("parent", _parent(length)).join(parents, "parent")
         share = F.col("rest") * F.col("weight") / (F.col("zeros") + F.col("ones") + 1)
         mixed = level.select(
             "node",
@@ -177,7 +179,7 @@ def _log_gamma(x: Column) -> Column:
 
 
 def _look_up(texts: DataFrame, keys_of: KeysOf, model: DataFrame, head_bytes: int) -> DataFrame:
-    """Rows that sum, per document, to its number of ``rows``, its ``keys``, how many are ``known``, and their ``log10p``.
+    """Rows that sum, per document, to its ``rows``, its ``keys``, how many are ``known``, and their ``log10p``.
 
     The frequent keys are looked up where the text lies. Only the rest, none of which is hot, are joined to the model.
     """

@@ -14,15 +14,17 @@ from pyspark.sql import functions as F
 
 
 def merkle_tree(text: Column | str) -> Column:
-    """The tree of a whole text: its ``root``, and its ``sections`` with their ``hash`` and their ``paragraphs``' hashes.
+    """The tree of a whole text: its ``root``, and its ``sections``, each with its ``hash`` and ``paragraphs``.
 
     A null text has the tree of the empty text, which is one section of one empty paragraph. As a column function it
     gives every row its own result, whatever the other rows and columns are.
     """
 
+    def branch(leaves: Column) -> Column:
+        return F.struct(_hash("section", leaves).alias("hash"), leaves.alias("paragraphs"))
+
     def section(body: Column) -> Column:
-        leaves = F.transform(F.split(body, "\n"), lambda paragraph: _hash("paragraph", paragraph))
-        return _with(leaves, lambda hashes: F.struct(_hash("section", hashes).alias("hash"), hashes.alias("paragraphs")))
+        return _with(F.transform(F.split(body, "\n"), lambda paragraph: _hash("paragraph", paragraph)), branch)
 
     sections = F.transform(F.split(F.coalesce(text, F.lit("")), "\n\n"), section)
     return _with(sections, lambda built: F.struct(_hash("root", built["hash"]).alias("root"), built.alias("sections")))
@@ -74,7 +76,7 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _lacking(nodes: Column, hashes: Column) -> Column:
-    """The nodes whose ``hash`` is not among ``hashes``, by binary search so that long texts do not take quadratic time."""
+    """The nodes whose ``hash`` is not among ``hashes``. A binary search keeps long texts from quadratic time."""
 
     def absent_from(ordered: Column) -> Column:
         levels = F.sequence(F.floor(F.log2(F.size(ordered) + 1)).cast("int"), F.lit(0), F.lit(-1))

@@ -28,12 +28,14 @@ def plan_mix(
 
     The sources, in code point order with null last, take the ``weights`` in turn and share all words by them. No target
     exceeds ``max_repeats`` times its source; the excess goes to the others by weight. Every document of a source is
-    taken as often as any other, give or take one, such that the source's words and documents both meet their targets
-    to within about one document. The choice depends on ``seed`` and ``block_rows`` but not on the partitioning.
-
-    There is one row per input row: ``doc_id``, ``source``, ``size`` (its words), ``source_size``, ``target``, ``copies``
-    and ``taken`` (size times copies). A null or blank text has size 0, and a source without words is not taken. Null
-    and repeated ids count like any others, long texts are taken whole or not at all, and further columns are ignored.
+    taken as often as any other, give or take one, such that the source's words and documents both meet their targets to
+    within about one document. Where a giant text rules that out, the words come first. The choice depends on ``seed``
+    and ``block_rows`` but not on the partitioning.
+
+    There is one row per input row: ``doc_id``, ``source``, ``size`` (its words), ``source_size``, ``target``,
+    ``copies`` and ``taken`` (size times copies). A null or blank text has size 0, and a source without words is not
+    taken. Null and repeated ids count like any others, long texts are taken whole or not at all, and further columns
+    are ignored. An empty table gives no rows.
     """
     copies, rows = F.col("copies"), F.col("rows")
     fewer, with_more = F.floor(copies / rows), copies % rows

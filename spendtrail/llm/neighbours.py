@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendtrail.llm.batches import list_sizes, owners, ranges, starts_of
-from spendtrail.llm.frames import materialize, shuffle_partitions
-from spendtrail.operators.combine import stack
+from spendtrail.llm.frames import materialize
+from spendtrail.operators.combine import shuffle_partitions, stack
 
 log = logging.getLogger(__name__)
 
@@ -109,13 +109,15 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Find for each of ``queries`` the ``k`` rows of ``embeddings`` with the largest inner product, other than itself.
 
-    Both tables have ``vec_id`` and ``embedding``. The result has ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``,
-    the exact inner product in double precision; ties go to the smaller id. Every row is indexed. The rotation is fitted
-    on ``training_rows`` of them, and the Hamming radius is the smallest at which ``calibration_queries`` queries, searched
-    by brute force, reach ``recall``. It widens for a query that finds too few, so each gets ``k`` rows if there are that many.
+    Both tables have ``vec_id`` and ``embedding``. The result has ``query_id``, ``rank`` from 1, ``vec_id`` and
+    ``score``, the exact inner product in double precision; ties go to the smaller id. Every row is indexed. The
+    rotation is fitted on ``training_rows`` of them, and the Hamming radius is the smallest at which
+    ``calibration_queries`` queries, searched by brute force, reach ``recall``. It widens for a query that finds too
+    few, so each gets ``k`` rows if there are that many.
 
     Rows take no part if the id is null, or the vector is null, zero, or has a null or non-finite component. A repeated
-    id counts once, with its smallest vector. Short vectors are padded with zeros, and further columns are ignored.
+    id counts once, with its smallest vector. Short vectors are padded with zeros, further columns are ignored, and an
+    empty table gives no rows.
     """
     if k < 1 or not 0 < recall <= 1:
         raise ValueError("k must be positive, and recall above 0 and at most 1.")
@@ -208,9 +210,11 @@ def _best(found: DataFrame, k: int) -> DataFrame:
 
 def _matrix(rows: pa.Table, width: int) -> np.ndarray:
     vectors = rows["embedding"].combine_chunks()
-    matrix = np.zeros((len(vectors), width))
-    matrix[np.arange(width) < list_sizes(vectors)[:, None]] = vectors.flatten().to_numpy()
-    return matrix
+    sizes = list_sizes(vectors)
+    matrix = np.zeros((len(vectors), sizes.max(initial=width)))
+    matrix[np.arange(matrix.shape[1]) < sizes[:, None]] = vectors.flatten().to_numpy()
+    # A query's components beyond the longest indexed vector would only meet zeros.
+    return matrix[:, :width]
 
 
 def _lift(points: np.ndarray) -> np.ndarray:

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendtrail.llm.batches import SLICE_BYTES, list_sizes, owners, ranges, text_slices
-from spendtrail.llm.frames import materialize, shuffle_partitions, spread
+from spendtrail.llm.frames import materialize, spread
 from spendtrail.llm.tokens import WordEncoder, encode, open_tokenizer, share_tokenizer
+from spendtrail.operators.combine import shuffle_partitions
 
 _PLACEMENT = ["sequence_id", "offset"]
 
@@ -41,12 +42,12 @@ class Capacity:
 def cut_pieces(
     docs: DataFrame, tokenizer_path: str, end_id: int, max_tokens: int = 4096, by_word: bool = False
 ) -> DataFrame:
-    """Encode each whole ``text``, add ``end_id``, and cut what is longer than ``max_tokens`` into pieces of that length.
+    """Encode each whole ``text``, add ``end_id``, and cut what exceeds ``max_tokens`` into pieces of that length.
 
     Each piece has ``doc_id``, its number ``piece``, its ``start`` in the document, its ``length``, and ``ids`` as
     little-endian unsigned 32-bit numbers. A null or empty text is one piece of the end id alone. Every row is encoded,
     whether its id is null or repeated, and further columns are ignored. ``by_word`` is several times faster, but right
-    only for a tokenizer that drops white space.
+    only for the tokenizers that ``WordEncoder`` describes. An empty table gives no pieces.
     """
     shared = share_tokenizer(docs.sparkSession, tokenizer_path)
 
@@ -95,11 +96,13 @@ def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity(), pool_rows: i
         first_id = TaskContext.get().partitionId() << 36
         for pool in _pools(batches, pool_rows):
             sequence, offset = best_fit(pool["length"].to_numpy(), capacity)
-            yield pool.append_column("sequence_id", pa.array(first_id + sequence)).append_column("offset", pa.array(offset))
+            yield pa.record_batch([*pool.columns, first_id + sequence, offset], [*pool.column_names, *_PLACEMENT])
             first_id += int(sequence.max()) + 1
 
     # Sorting by a hash mixes the lengths, and makes a retried task form the pools of its first attempt.
-    dealt = pieces.repartition(tasks).sortWithinPartitions(F.xxhash64(F.to_json(F.struct(*pieces))))
+    hashable = (pieces[place] for place, (_, data_type) in enumerate(pieces.dtypes) if "map<" not in data_type)
+    dealt = pieces.select(F.struct("*").alias("piece"), F.xxhash64(*hashable).alias("draw")).repartition(tasks)
+    dealt = dealt.sortWithinPartitions("draw").select("piece.*")
     return dealt.mapInArrow(pack, dealt.withColumns({name: F.lit(None).cast("long") for name in _PLACEMENT}).schema)
 
 

@@ -55,8 +55,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
     """Give each row of ``docs`` its ``doc_id``, ``fingerprint`` and ``component_id``.
 
     Fingerprints that differ in at most ``radius`` bits are linked, and ``component_id`` is the smallest id that links
-    lead to. Null and blank texts link like any others, and long texts count whole. Repeated rows each get their row.
-    A null id takes part, but names a component only if it has no other. Further columns are ignored.
+    lead to. Null and blank texts link like any others, and long texts count whole. Repeated rows each get their row. A
+    null id takes part, but names a component only if it has no other. Further columns are ignored, and an empty table
+    gives no rows.
     """
     grouped = _group(docs, shingle_words, radius)
     return grouped.select("key.doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))

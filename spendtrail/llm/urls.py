@@ -67,7 +67,7 @@ def propagate_trust(links: DataFrame, seeds: DataFrame, damping: float = 0.85, t
     arrivals = [materialize(seeds.select(*node).dropna().distinct().withColumn("mass", F.lit(1.0)), "seeds")]
     negligible = tolerance * (arrivals[0].groupBy("is_trusted").count().agg(F.min("count")).first()[0] or 0)
     for _ in range(math.ceil(math.log(tolerance, damping))):
-        shares = arrivals[-1].join(degrees, node).select(*node, (damping * F.col("mass") / F.col("degree")).alias("mass"))
+        shares = arrivals[-1].join(degrees, node).withColumn("mass", damping * F.col("mass") / F.col("degree"))
         passed = lookup(edges, shares, *node, how="inner").groupBy("is_trusted", F.col("target").alias("host"))
         arrivals.append(materialize(passed.agg(F.sum("mass").alias("mass")), "arrivals"))
         if (arrivals[-1].agg(F.sum("mass")).first()[0] or 0) <= negligible:
@@ -98,7 +98,8 @@ def judge_urls(
 
     There is one row per input row: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``trust`` and ``distrust``.
     A null or hostless URL has an empty host, takes no part in the graph and is allowed. A null ``html`` has no links,
-    and a long one is read whole. Null and repeated ids are judged like any others, and further columns are ignored.
+    and a long one is read whole. Null and repeated ids are judged like any others, further columns are ignored, and an
+    empty table gives no rows.
     """
     if any(rule.verdict not in (ALLOW, BLOCK) for rule in rules):
         raise ValueError(f"A rule's verdict must be {ALLOW!r} or {BLOCK!r}.")

@@ -73,7 +73,8 @@ def test_held_out_documents_are_recognised(spark, sample_feeds, sample_documents
 
 
 def test_texts_without_letters_are_undetermined_and_dropped(spark, model):
-    rows = [doc(None, "the mat", "de"), doc(2, "die Katze"), doc(2, "die Katze"), doc(3, None), doc(4, ""), doc(5, "1 ²!")]
+    rows = [doc(None, "the mat", "de"), doc(2, "die Katze"), doc(2, "die Katze")]
+    rows += [doc(3, None), doc(4, ""), doc(5, "1 ²!")]
     docs = with_clashing_columns(frame(spark, rows))
     predicted = identify_languages(docs, model).collect()
     assert [row.lang_pred for row in predicted] == ["en", "de", "de", "und", "und", "und"]

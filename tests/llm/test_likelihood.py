@@ -13,7 +13,15 @@ from spendtrail.llm import batches
 from spendtrail.llm.jobs import language_model_scores
 from spendtrail.llm.likelihood import score_documents
 from tests.compare import assert_rows
-from tests.llm.corpora import awkward_documents, doc, frame, lower_ascii, with_clashing_columns, words_of, write_documents
+from tests.llm.corpora import (
+    awkward_documents,
+    doc,
+    frame,
+    lower_ascii,
+    with_clashing_columns,
+    words_of,
+    write_documents,
+)
 
 
 def decisions(text, depth):
@@ -42,9 +50,10 @@ def plain_score(training, text, depth):
     trees = defaultdict(list)
     for before, context, bit in (step for some in training for step in decisions(some, depth)):
         trees[before].append((context, bit))
-    steps = decisions(text, depth)
-    logs = (log_weighted([*trees[before], (context, bit)]) - log_weighted(trees[before]) for before, context, bit in steps)
-    return sum(logs) / math.log(10)
+    return sum(
+        (log_weighted([*trees[before], (context, bit)]) - log_weighted(trees[before])) / math.log(10)
+        for before, context, bit in decisions(text, depth)
+    )
 
 
 def expected_baseline(docs):

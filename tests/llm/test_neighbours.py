@@ -18,7 +18,7 @@ SCHEMA = "vec_id long, embedding array<float>"
 def recall(found, vectors, k=20):
     """The share of true neighbours found for every twentieth vector, after checking scores and order."""
     rows, hits = found.orderBy("query_id", "rank").collect(), 0
-    assert [(row.query_id, row.rank) for row in rows] == [(q, r + 1) for q in range(0, len(vectors), 20) for r in range(k)]
+    assert [row[:2] for row in rows] == [(query, rank + 1) for query in range(0, len(vectors), 20) for rank in range(k)]
     for own in (rows[first : first + k] for first in range(0, len(rows), k)):
         scores = vectors @ vectors[own[0].query_id]
         scores[own[0].query_id] = -np.inf
@@ -48,7 +48,7 @@ def test_recall_on_sample_embeddings(spark, large_feeds):
 @pytest.mark.parametrize("width", [8, 100])
 def test_recall_over_many_shards_with_uneven_lengths_and_a_third_of_copies(spark, width):
     rng = np.random.default_rng(width)
-    vectors = (rng.normal(size=(30, width))[rng.integers(30, size=1_500)] + rng.normal(size=(1_500, width)) / 3)
+    vectors = rng.normal(size=(30, width))[rng.integers(30, size=1_500)] + rng.normal(size=(1_500, width)) / 3
     vectors *= rng.uniform(0.5, 2, (1_500, 1))
     vectors[::3] = vectors[0]
     vectors = vectors.astype(np.float32).astype(np.float64)
@@ -59,7 +59,8 @@ def test_recall_over_many_shards_with_uneven_lengths_and_a_third_of_copies(spark
 
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(0, [1, 0]), (3, [2, 5]), (2, [2, -1]), (2, [2, -1]), (2, [9, 9]), (4, [-1])]
-    unusable = [(5, None), (6, []), (7, [0, 0]), (8, [1, None]), (9, [math.nan, 1]), (10, [math.inf, 1]), (None, [1, 1])]
+    unusable = [(5, None), (6, []), (7, [0, 0]), (8, [1, None])]
+    unusable += [(9, [math.nan, 1]), (10, [math.inf, 1]), (None, [1, 1])]
     rows = with_clashing_columns(literal_table(spark, usable + unusable, SCHEMA))
     found = nearest_neighbours(rows, rows.where("vec_id = 0 OR vec_id > 4"))
     assert_rows(found, [(0, 1, 2, 2), (0, 2, 3, 2), (0, 3, 4, -1)])

@@ -15,7 +15,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     clean = [doc(number, prose(rng, 100), source="ab"[number % 2]) for number in range(100)]
     clean += [doc(100, original, source="b"), doc(101, f"{passage} {prose(rng, 200)}", source="b")]
     own_words = prose(rng, 200)
-    planted = {200: "12 34", 201: None, 202: original, 203: f"{original} more", 204: f"{own_words} {passage}", 205: passage}
+    planted = {200: "12 34", 201: None, 202: original, 203: f"{original} more"}
+    planted |= {204: f"{own_words} {passage}", 205: passage}
     docs = with_clashing_columns(frame(spark, clean + [doc(*case, source="b") for case in planted.items()]))
 
     outputs = []

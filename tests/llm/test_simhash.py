@@ -66,7 +66,8 @@ def test_every_link_is_found_however_cells_are_split(spark, radius, cell_variant
     centres = [0, 2**64 - 1, *(rng.getrandbits(64) for _ in range(60))]
     crowd = [rng.getrandbits(48) for _ in range(100)]
     prints = {*centres, *crowd}
-    prints |= {value ^ sum(1 << bit for bit in rng.sample(range(64), rng.randint(1, 4))) for value in 2 * sorted(prints)}
+    for value in 2 * sorted(prints):
+        prints.add(value ^ sum(1 << bit for bit in rng.sample(range(64), rng.randint(1, 4))))
     signed = literal_table(spark, [(value - (value >> 63 << 64),) for value in prints], "fingerprint long")
     expected = {group for group in plain_groups(prints, lambda a, b: (a ^ b).bit_count() <= radius) if len(group) > 1}
     assert found_groups(link_fingerprints(signed, radius, cell_variants)) == expected
@@ -80,7 +81,8 @@ def test_a_long_chain_and_a_star_are_one_component_each(spark):
 
 def test_one_row_of_each_group_stays_unchanged(spark):
     text, other = (prose(random.Random(seed), 3_000) for seed in (1, 2))
-    rows = [doc(4, text), doc(4, text), doc(9, f"{text} more"), doc(None, text), doc(None, other), doc(6, ""), doc(7, None)]
+    rows = [doc(4, text), doc(4, text), doc(9, f"{text} more"), doc(None, text)]
+    rows += [doc(None, other), doc(6, ""), doc(7, None)]
     docs = with_clashing_columns(frame(spark, rows))
     stored = tuples(docs)
     assert_rows(drop_near_duplicates(docs), [stored[0], stored[4], stored[5]])

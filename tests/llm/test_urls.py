@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from spendtrail.llm.jobs import URL_RULES, url_verdicts
+from spendtrail.llm.jobs import URL_RULES, read_table, url_verdicts
 from spendtrail.llm.urls import ALLOW, BLOCK, Rule, host_links, judge_urls, propagate_trust
 from spendtrail.operators import combine
 from spendtrail.sources.literal import literal_table
@@ -85,7 +85,7 @@ def test_distrust_runs_against_links_and_trust_along_them(spark):
 
 def test_sample_pages_all_get_a_verdict(spark, sample_feeds):
     rows = url_verdicts(spark, sample_feeds).collect()
-    assert len({row.page_id for row in rows}) == len(rows) == spark.read.parquet(f"{sample_feeds}/pages.parquet").count()
+    assert len({row.page_id for row in rows}) == len(rows) == read_table(spark, sample_feeds, "pages").count()
     assert {row.verdict for row in rows if row.rule is None} == {ALLOW, BLOCK}
 
 
