@@ -189,7 +189,8 @@ def channel_revenue_forecast(
     flows = attach_channel(money_flows(spend, attribution), campaigns)
     channel_days = checkpoint(flows.groupBy("channel", "date").agg(*summed("spend_usd", "revenue_usd")))
     histories = fill_billed_days(channel_days, ["revenue_usd"], by=["channel"], through=F.lit(as_of))
-    return forecast(histories, "date", "revenue_usd", as_of + dt.timedelta(days), interval_width, ["channel"], floor=0.0)
+    horizon = as_of + dt.timedelta(days)
+    return forecast(histories, "date", "revenue_usd", horizon, interval_width, ["channel"], floor=0.0)
 
 
 def forecast_backtest(

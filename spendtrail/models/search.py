@@ -94,7 +94,7 @@ def with_score(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def fit_chances(rows: DataFrame, feature_cols: Sequence[str], target_col: str) -> Callable[[DataFrame], DataFrame]:
-    """Fit a logistic regression and return what adds its ``score``. Without both classes, that is the one seen, or 0."""
+    """Fit a logistic regression and return what adds its ``score``: without both classes, the one seen, or 0."""
     examples = weighted_examples(rows, feature_cols, target_col)
     labels = [row.label for row in examples.select("label").distinct().collect()]
     if len(labels) < 2:

@@ -70,7 +70,7 @@ def uplift_scores(
 def _earlier_activity(subjects: DataFrame, impressions: DataFrame, clicks: DataFrame, orders: DataFrame) -> DataFrame:
     """For each user and ``assigned_date``, the level of the user's rows in each log before that day."""
     dated = zip(_LOGS, (impressions, clicks, orders), ("event_date", "event_date", "order_date"))
-    events = stack(*(rows.select("user_id", F.col(date).alias("date"), F.lit(1).alias(log)) for log, rows, date in dated))
+    events = stack(*(rows.selectExpr("user_id", f"{date} AS date", f"1 AS {log}") for log, rows, date in dated))
     assignments = subjects.select("user_id", F.col("assigned_date").alias("date"), F.lit(1).alias("assignments"))
     before = Window.partitionBy("user_id").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
     levels = {f"{log}_level": doubling_level(F.coalesce(F.sum(log).over(before), F.lit(0))) for log in _LOGS}

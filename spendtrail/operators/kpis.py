@@ -104,7 +104,7 @@ def attach_channel(activity: DataFrame, campaigns: DataFrame) -> DataFrame:
 
 
 def daily_revenue(attribution: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """The revenue per day that the KPI tables sum to, without reading the spend and impressions that cannot change it."""
+    """The revenue per day that the KPI tables sum to. Spend and impressions cannot change it."""
     earning = attribution.where(present("campaign_id", "revenue_usd"))
     return attach_channel(earning, campaigns).groupBy("date").agg(*summed("revenue_usd"))
 

@@ -25,7 +25,7 @@ _ARMS = {"treated": TREATMENT, "holdout": HOLDOUT}
 
 
 def lift_subjects(holdouts: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
-    """One row per user and campaign found in exactly one ``arm``, from its first ``assigned_date`` to ``window_end``."""
+    """One row per user and campaign in exactly one ``arm``, from its first ``assigned_date`` to ``window_end``."""
     return (
         holdouts.where(present(*SUBJECT, "assigned_date") & F.col("arm").isin(TREATMENT, HOLDOUT))
         .withColumn("is_treated", F.col("arm") == TREATMENT)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendtrail.functions.columns import present, summed, zero_filled
-from spendtrail.functions.dates import DAY_SECONDS, each_number, time_slot
+from spendtrail.functions.dates import DAY_SECONDS, time_slot
 from spendtrail.operators.cleaning import where_dated
 from spendtrail.operators.combine import heavy_keys, narrow_to, repeat_rows, stack
 from spendtrail.operators.kpis import USER_DAY, count_events

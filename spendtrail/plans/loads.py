@@ -38,8 +38,8 @@ class LoadLog(LogTable):
         """The entries that are missing from the log. Files that it knows are listed but not opened."""
         known = ", ".join(f"{stamp}L" for stamp in {entry.file_stamp for entry in self.read().collect()})
         is_new = f"{_FILE_STAMP} NOT IN ({known})" if known else "true"
-        stamped = (read_raw(self._spark, source, feed).where(is_new) for feed in feeds)
-        return stack(*(rows.selectExpr("load_date", f"{_FILE_STAMP} AS stamp") for rows in stamped)).distinct().collect()
+        unread = (read_raw(self._spark, source, feed).where(is_new) for feed in feeds)
+        return stack(*(rows.selectExpr("load_date", f"{_FILE_STAMP} AS stamp") for rows in unread)).distinct().collect()
 
 
 def _due(arrivals: Sequence[tuple[dt.date, int]], through: dt.date) -> tuple[list[dt.date], list[dt.date]]:

@@ -133,7 +133,7 @@ class MergedTable:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _write(self, rows: DataFrame, slot_of_day: dict[str, str]) -> None:
-        """Replace one slot of each day that has rows. The first load goes to slot 0 and replaces any earlier attempt."""
+        """Replace one slot of each day that has rows. The first load takes slot 0 and replaces any earlier attempt."""
         slot = F.from_json(F.lit(json.dumps(slot_of_day)), "map<string, string>")[F.col("day")]
         placed = rows.withColumn("day", self._day).withColumn("slot", F.coalesce(slot, F.lit("0")))
         writer = partitioned_writer(placed, ["day", "slot"]).mode("overwrite")

@@ -34,8 +34,8 @@ class Warehouse:
     """The tables and views of one namespace, which is created if it is absent.
 
     A namespace is ``catalog.schema``, or a schema of the current catalog. ``location`` places a new one and defaults to
-    the session's warehouse folder. Without a ``namespace``, a fresh one is made in the shared scratch folder. All that a
-    later session needs lies in the folder, so tables and views outlive a session that has no metastore.
+    the session's warehouse folder. Without a ``namespace``, a fresh one is made in the shared scratch folder. All that
+    a later session needs lies in the folder, so tables and views outlive a session that has no metastore.
     """
 
     def __init__(self, spark: SparkSession, namespace: str | None = None, location: str | None = None):

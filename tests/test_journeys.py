@@ -72,7 +72,8 @@ def test_the_campaign_graph_is_solved_by_several_tasks(spark, monkeypatch, sampl
     sweeps = []
     monkeypatch.setattr(chains, "checkpoint", lambda rows: sweeps.append(checkpoint(rows)) or sweeps[-1])
     attribution.campaign_journey_value(spark, sample_feeds)
-    states_per_task = [row[1] for row in sweeps[-1].dropna(subset="chance").groupBy(F.spark_partition_id()).count().collect()]
+    solved = sweeps[-1].dropna(subset="chance")
+    states_per_task = [row[1] for row in solved.groupBy(F.spark_partition_id()).count().collect()]
     assert len(states_per_task) > 2 and max(states_per_task) < 0.6 * sum(states_per_task)
 
 

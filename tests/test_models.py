@@ -303,12 +303,12 @@ def test_predicted_value_has_a_row_for_every_customer_at_each_cutoff(spark, requ
         own = (row for row in orders if row["user_id"] == user and row["order_date"])
         return sum(row["revenue_usd"] for row in own if first <= (row["order_date"] - cutoff).days <= last)
 
-    signups = [(row["user_id"], row["signup_date"]) for row in defined(source, "upsert_customers") if row["signup_date"]]
+    signups = [(row["user_id"], row["signup_date"]) for row in defined(source, "upsert_customers")]
     expected = [
         (cutoff, user, booked(user, cutoff, -27, 0), booked(user, cutoff, 1, 28) if cutoff == cutoffs[0] else None)
         for cutoff in cutoffs
         for user, signup in signups
-        if signup <= cutoff
+        if signup and signup <= cutoff
     ]
     result = propensity.predicted_customer_value(spark, source)
     assert_rows(result.where("predicted_usd BETWEEN 0 AND 1e300").drop("predicted_usd"), expected)

@@ -126,9 +126,9 @@ def test_another_process_reads_the_views_without_a_refresh(spark, awkward_feeds,
     stored = {path: path.stat().st_mtime_ns for path in folder.rglob("*")}
 
     options = ["--namespace", namespace, "--location", folder, "--read-only", "--output", tmp_path / "summary"]
-    command = [sys.executable, "-m", "spendtrail", "reopen_published_views", "no-feeds", "--master", "local[2]", *options]
+    command = [sys.executable, "-m", "spendtrail", "reopen_published_views", "no-feeds", "--master", "local[2]"]
     environment = {**os.environ, "PYTHONPATH": str(Path(__file__).parents[1])}
-    subprocess.run(command, cwd=tmp_path, env=environment, check=True, timeout=300)
+    subprocess.run(command + options, cwd=tmp_path, env=environment, check=True, timeout=300)
 
     assert_matches_definition(spark.read.parquet(str(tmp_path / "summary")), awkward_feeds, "reopen_published_views")
     assert {path: path.stat().st_mtime_ns for path in folder.rglob("*")} == stored

@@ -58,7 +58,7 @@ def test_a_lookup_measures_bytes_not_rows(spark, configure, monkeypatch, skewed,
 
 
 @pytest.mark.parametrize(("broadcast_bytes", "most_kept"), [(0, 30_000), (48_000, 21_000), (64 << 20, 20_700)])
-def test_narrowing_keeps_every_match_with_a_broadcast_of_any_size(spark, monkeypatch, skewed, broadcast_bytes, most_kept):
+def test_a_bitmap_of_any_size_keeps_every_match(spark, monkeypatch, skewed, broadcast_bytes, most_kept):
     monkeypatch.setattr(combine, "BROADCAST_BYTES", broadcast_bytes)
     wanted = spark.range(1_000_000).selectExpr("nullif(id % 300, 0) AS key")
     narrowed, matches = combine.narrow_to(skewed, wanted), "key IS NULL OR key BETWEEN 1 AND 299"
@@ -69,7 +69,8 @@ def test_narrowing_keeps_every_match_with_a_broadcast_of_any_size(spark, monkeyp
 @pytest.mark.parametrize("job", [reports.recent_channel_days, reports.recent_channel_totals])
 def test_the_last_week_is_picked_out_by_the_scans(spark, configure, sample_feeds, capsys, job):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
-    bounded = re.findall(r"PushedFilters: .*GreaterThanOrEqual\((\w+),2026-01-25\)", plan_of(job(spark, sample_feeds), capsys))
+    plan = plan_of(job(spark, sample_feeds), capsys)
+    bounded = re.findall(r"PushedFilters: .*GreaterThanOrEqual\((\w+),2026-01-25\)", plan)
     assert sorted(bounded) == ["date", "event_ts", "event_ts", "order_date"]
 
 

@@ -77,7 +77,8 @@ def test_each_rule_is_held_against_the_same_lift(spark, lift_test):
 
 
 def test_dayparts_count_clicks_of_users_who_bought_that_day(spark, tmp_path):
-    monday = [event(user, 1, f"2026-01-05T09:{minute}:00") for user, minute in ((1, "00"), (1, 59), (2, 30), (None, 30))]
+    minutes = [(1, 0), (1, 59), (2, 30), (None, 30)]
+    monday = [event(user, 1, f"2026-01-05T09:{minute:02}:00") for user, minute in minutes]
     source = write_feeds(
         tmp_path,
         campaigns=[campaign(1, "email")],
