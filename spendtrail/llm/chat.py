@@ -6,25 +6,33 @@ are spliced in as reserved ids, so no content can produce a marker and no token
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from spendtrail.llm.batches import as_lists, covered, list_sizes, ranges, runs, starts_of, sums_by_size, text_slices
-from spendtrail.llm.frames import materialize, shuffle_partitions
-from spendtrail.llm.tokens import encode, open_tokenizer, share_tokenizer
-from spendtrail.operators.combine import lookup, stack
+from spendtrail.llm.batches import (
+    as_lists,
+    covered,
+    list_sizes,
+    ranges,
+    runs,
+    slices,
+    starts_of,
+    sums_by_size,
+    text_slices,
+)
+from spendtrail.llm.byte_pairs import BytePairs
+from spendtrail.llm.frames import materialize
+from spendtrail.llm.tokens import share_tokenizer
+from spendtrail.operators.combine import lookup, shuffle_partitions, stack
 from spendtrail.operators.running import running_totals
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 _TEMPLATE_BYTES = len(TURN_START + TURN_END) + 2
-_TURNS = pa.list_(pa.struct({"role": pa.string(), "text": pa.string()}))
+_PART = ["conv_id", "part", "is_cut"]
 
 
 def escape(content: Column) -> Column:
@@ -32,94 +40,95 @@ def escape(content: Column) -> Column:
     return F.regexp_replace(content, r"<(\\*+)\|", r"<\\$1|")
 
 
-def unescape(content: str) -> str:
+def unescape(content: Column) -> Column:
     """Undo ``escape``."""
-    return re.sub(r"<\\(\\*\|)", r"<\1", content)
+    return F.regexp_replace(content, r"<\\(\\*+\|)", "<$1")
+
+
+def marker_ids(vocabulary: BytePairs) -> tuple[int, int]:
+    """The ids that start and end a turn. They follow the first free id, which by custom ends a text."""
+    return len(vocabulary.ranks) + 1, len(vocabulary.ranks) + 2
 
 
 def format_conversations(
     turns: DataFrame,
-    tokenizer_path: str,
+    ranks_path: str,
     trained_roles: Sequence[str] = ("assistant",),
     train_on_end: bool = False,
     part_bytes: int = 1 << 20,
 ) -> DataFrame:
     """Assemble rows of ``conv_id``, ``turn``, ``role`` and ``text`` into ``text``, ``input_ids`` and ``loss_mask``.
 
-    The mask covers the texts of ``trained_roles``, and with ``train_on_end`` their end markers too. The markers keep
-    their ids if the vocabulary has them, and else take the next free ones.
+    ``ranks_path`` is a ``tiktoken`` rank file. The mask covers the texts of ``trained_roles``, and with
+    ``train_on_end`` their end markers too.
 
     There is one row per ``conv_id`` and ``part``. The part is 0 unless the conversation exceeds ``part_bytes``; then it
-    is cut between turns, and nothing is dropped. A null role or text is empty, and null ids are one conversation. Rows
-    go by turn, null last, then by role and text, and repeated rows are all kept. Further columns are ignored.
+    ``is_cut`` between turns, and nothing is dropped. A null role or text is empty, and null ids are one conversation.
+    Rows go by turn, null last, then by role and text, and repeated rows are all kept. Further columns are ignored, and
+    an empty table gives no rows.
     """
-    shared = share_tokenizer(turns.sparkSession, tokenizer_path)
+    shared = share_tokenizer(turns.sparkSession, ranks_path)
     rows = turns.select("conv_id", "turn", *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
     in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", "role", "text")))
 
     def segments(turn: Column) -> Column:
         # The role ends at the first line break, so it must not hold one.
         role = F.replace(F.replace(turn.role, F.lit("%"), F.lit("%25")), F.lit("\n"), F.lit("%0A"))
-        is_trained = turn.role.isin(*trained_roles)
+        is_trained = turn.role.isin(list(trained_roles))
         return F.struct(escape(role).alias("role"), escape(turn.text).alias("text"), is_trained.alias("is_trained"))
 
     def render(turn: Column) -> Column:
         return F.concat(F.lit(TURN_START), turn.role, F.lit("\n"), turn.text, F.lit(TURN_END + "\n"))
 
     def assemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = None
+        vocabulary = None
         for batch in text_slices(batches):
-            tokenizer = tokenizer or open_tokenizer(shared)
-            ids, mask = _splice(tokenizer, batch["turns"], train_on_end)
+            vocabulary = vocabulary or BytePairs(shared.value)
+            ids, mask = _splice(vocabulary, batch["turns"], train_on_end)
             yield batch.drop_columns("turns").append_column("input_ids", ids).append_column("loss_mask", mask)
 
-    conversations = (
+    return (
         _with_parts(rows, part_bytes)
         .repartition(shuffle_partitions(rows), "conv_id", "part")
-        .groupBy("conv_id", "part")
+        .groupBy(*_PART)
         .agg(F.transform(in_order, segments).alias("turns"))
         .withColumn("text", F.array_join(F.transform("turns", render), ""))
+        .mapInArrow(assemble, _keyed(rows, "text string, input_ids array<int>, loss_mask array<boolean>"))
     )
-    return conversations.mapInArrow(assemble, _keyed(rows, "text string, input_ids array<int>, loss_mask array<boolean>"))
 
 
-def read_conversations(formatted: DataFrame, tokenizer_path: str) -> DataFrame:
+def read_conversations(formatted: DataFrame, ranks_path: str) -> DataFrame:
     """Decode ``input_ids`` and ``loss_mask`` again, to see exactly what a model would be trained on.
 
-    Each ``conv_id`` and ``part`` gets its ``turns`` (role and text) and its ``loss_text``, all unescaped, and the length
-    of its formatted text as ``formatted_chars``. With a byte-level tokenizer these are the original texts.
+    Each part of a conversation gets its ``turns`` (role and text) and its ``loss_text``, all unescaped, and the length
+    of its formatted text as ``formatted_chars``.
     """
-    shared = share_tokenizer(formatted.sparkSession, tokenizer_path)
+    shared = share_tokenizer(formatted.sparkSession, ranks_path)
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = None
-        for batch in batches:
-            tokenizer = tokenizer or open_tokenizer(shared)
-            markers = marker_ids(tokenizer)
-            turns, loss_texts = [], []
-            for ids, mask in zip(batch["input_ids"], batch["loss_mask"], strict=True):
-                ids = ids.values.to_numpy()
-                turns.append(_decode_turns(tokenizer, ids, *markers))
-                loss_texts.append(_decode_masked(tokenizer, ids, np.asarray(mask.values) & (ids != markers[1])))
+        vocabulary = None
+        for batch in (whole[rows] for whole in batches for rows in slices(list_sizes(whole["input_ids"]))):
+            vocabulary = vocabulary or BytePairs(shared.value)
+            turns, losses = _unsplice(vocabulary, batch["input_ids"], batch["loss_mask"])
             kept = batch.drop_columns(["input_ids", "loss_mask"])
-            yield kept.append_column("turns", pa.array(turns, _TURNS)).append_column("loss_text", pa.array(loss_texts))
-
-    length = F.length("text").cast("long").alias("formatted_chars")
-    schema = _keyed(formatted, "formatted_chars long, turns array<struct<role: string, text: string>>, loss_text string")
-    return formatted.select("conv_id", "part", length, "input_ids", "loss_mask").mapInArrow(read, schema)
-
-
-def marker_ids(tokenizer: Tokenizer) -> tuple[int, int]:
-    """The ids that start and end a turn."""
-    start, end = tokenizer.token_to_id(TURN_START), tokenizer.token_to_id(TURN_END)
-    if start is None or end is None:
-        first_free = max([tokenizer.get_vocab_size(False) - 1, *tokenizer.get_added_tokens_decoder()]) + 1
-        return first_free, first_free + 1
-    return start, end
+            yield kept.append_column("turns", turns).append_column("losses", losses)
+
+    def parse(turn: Column) -> Column:
+        role, text = F.substring_index(turn, "\n", 1), F.substr(turn, F.instr(turn, "\n") + 1)
+        role = F.replace(F.replace(unescape(role), F.lit("%0A"), F.lit("\n")), F.lit("%25"), F.lit("%"))
+        return F.struct(role.alias("role"), unescape(text).alias("text"))
+
+    return (
+        formatted.select(*_PART, F.length("text").cast("long").alias("formatted_chars"), "input_ids", "loss_mask")
+        .mapInArrow(read, _keyed(formatted, "formatted_chars long, turns array<string>, losses array<string>"))
+        .withColumn("turns", F.transform("turns", parse))
+        .withColumn("loss_text", F.array_join(F.transform("losses", unescape), ""))
+        .drop("losses")
+    )
 
 
 def _keyed(rows: DataFrame, columns: str) -> str:
-    return f"conv_id {dict(rows.dtypes)['conv_id']}, part long, {columns}"
+    return f"conv_id {dict(rows.dtypes)['conv_id']}, part long, is_cut boolean, {columns}"
 
 
 def _with_parts(rows: DataFrame, part_bytes: int) -> DataFrame:
@@ -127,25 +136,24 @@ def _with_parts(rows: DataFrame, part_bytes: int) -> DataFrame:
     size = (F.octet_length("role") + F.octet_length("text")).cast("long") + _TEMPLATE_BYTES
     totals = rows.groupBy("conv_id").agg(F.sum(size).alias("total"))
     overlong = materialize(totals.where(F.col("total") > part_bytes), "overlong_conversations")
-    first_part = F.lit(0).cast("long")
+    whole = {"part": F.lit(0).cast("long"), "is_cut": F.lit(False)}
     if overlong.isEmpty():
-        return rows.withColumn("part", first_part)
+        return rows.withColumns(whole)
     measured = lookup(rows, overlong, "conv_id", nulls_match=True)
     order = [F.asc_nulls_last("turn"), "role", "text"]
     summed = running_totals(measured.where(F.isnotnull("total")), order, {"through": size}, by=["conv_id"])
     return stack(
-        measured.where(F.isnull("total")).withColumn("part", first_part),
-        summed.withColumn("part", F.floor((F.col("through") - size) / part_bytes)),
-    ).select(*rows.columns, "part")
+        measured.where(F.isnull("total")).withColumns(whole),
+        summed.withColumns({"part": F.floor((F.col("through") - size) / part_bytes), "is_cut": F.lit(True)}),
+    )
 
 
-def _splice(tokenizer: Tokenizer, conversations: pa.ListArray, train_on_end: bool) -> tuple[pa.Array, pa.Array]:
+def _splice(vocabulary: BytePairs, conversations: pa.ListArray, train_on_end: bool) -> tuple[pa.Array, pa.Array]:
     """Lay the six segments of every turn end to end. Prefix sums of their lengths place the ids and the mask."""
-    tokenizer.encode_special_tokens = True
     roles, texts, is_trained = conversations.flatten().flatten()
-    start, end = (pa.repeat(pa.scalar([marker], pa.list_(pa.int32())), len(texts)) for marker in marker_ids(tokenizer))
-    line_break = pa.repeat(encode(tokenizer, pa.array(["\n"]))[0], len(texts))
-    segments = [start, encode(tokenizer, roles), line_break, encode(tokenizer, texts), end, line_break]
+    fixed = (*marker_ids(vocabulary), vocabulary.ranks[b"\n"])
+    start, end, line_break = (pa.repeat(pa.scalar([token]), len(texts)) for token in fixed)
+    segments = [start, vocabulary.encode(roles), line_break, vocabulary.encode(texts), end, line_break]
     lengths = np.stack([list_sizes(segment) for segment in segments], axis=1)
     places = starts_of(lengths.ravel()).reshape(lengths.shape)
     ids = np.empty(lengths.sum(), np.int32)
@@ -156,14 +164,16 @@ def _splice(tokenizer: Tokenizer, conversations: pa.ListArray, train_on_end: boo
     return as_lists(ids, sizes), as_lists(covered(len(ids), text_place, end_place + train_on_end), sizes)
 
 
-def _decode_turns(tokenizer: Tokenizer, ids: np.ndarray, start_id: int, end_id: int) -> list[tuple[str, str]]:
-    turns = []
-    for start, end in zip(np.flatnonzero(ids == start_id), np.flatnonzero(ids == end_id), strict=True):
-        role, _, text = tokenizer.decode(ids[start + 1 : end].tolist()).partition("\n")
-        turns.append((unescape(role).replace("%0A", "\n").replace("%25", "%"), unescape(text)))
-    return turns
+def _unsplice(vocabulary: BytePairs, conversations: pa.ListArray, masks: pa.ListArray) -> tuple[pa.Array, pa.Array]:
+    """Per conversation, the texts between its markers, and the texts of its masked stretches without markers."""
+    ids, (start_id, end_id) = conversations.flatten().to_numpy(), marker_ids(vocabulary)
 
+    def decode(starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+        counts = np.diff(np.searchsorted(starts, np.cumsum(list_sizes(conversations))), prepend=0)
+        return as_lists(vocabulary.decode(ids[ranges(starts, sizes)], sizes), counts)
 
-def _decode_masked(tokenizer: Tokenizer, ids: np.ndarray, mask: np.ndarray) -> str:
-    stretches = (ids[first : first + length] for first, length in zip(*runs(mask), strict=True) if mask[first])
-    return "".join(unescape(tokenizer.decode(stretch.tolist())) for stretch in stretches)
+    turn_starts = np.flatnonzero(ids == start_id) + 1
+    mask = np.asarray(masks.flatten()) & (ids != end_id)
+    firsts, lengths = runs(mask)
+    turns = decode(turn_starts, np.flatnonzero(ids == end_id) - turn_starts)
+    return turns, decode(firsts[mask[firsts]], lengths[mask[firsts]])

@@ -7,8 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendtrail.llm.chat import format_conversations
 from spendtrail.llm.language import identify_languages, train_languages
 from spendtrail.llm.likelihood import score_documents
+from spendtrail.llm.merkle import merkle_tree
 from spendtrail.llm.mixing import plan_mix
 from spendtrail.llm.neighbours import nearest_neighbours
 from spendtrail.llm.packing import Capacity, cut_pieces, pack_pieces
@@ -16,6 +18,9 @@ from spendtrail.llm.simhash import near_duplicate_groups
 from spendtrail.llm.substrings import remove_repeats
 from spendtrail.llm.urls import ALLOW, BLOCK, Rule, judge_urls
 
+CHAT_RANKS = "byte_bpe_50k.tiktoken"
+PACKING_TOKENIZER = "word_bpe_49k.json"
+
 # The crawl's allow and block list.
 URL_RULES = (
     Rule(ALLOW, "com"),
@@ -63,6 +68,17 @@ def in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def chat_sequences(spark: SparkSession, source: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Turn each conversation into token ids with a loss mask over the assistant's texts."""
+    return format_conversations(read_table(spark, source, "conversations"), tokenizer_file(CHAT_RANKS, tokenizer_dir))
+
+
+def document_fingerprints(spark: SparkSession, source: str) -> DataFrame:
+    """Build each document's Merkle tree, to store and to compare with a later crawl."""
+    trees = read_table(spark, source, "documents").select("doc_id", merkle_tree("text").alias("tree"))
+    return trees.select("doc_id", F.col("tree.root").alias("fingerprint"), "tree")
+
+
 def substring_dedup(spark: SparkSession, source: str) -> DataFrame:
     """Report what is left of each document without the 13-word passages that an earlier one has."""
     cleaned = remove_repeats(read_table(spark, source, "documents").select("doc_id", "text"), window=13)
@@ -89,11 +105,12 @@ def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
 
-def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None, with_ids: bool = False) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens, with a checksum of its ids."""
-    capacity, vocabulary = Capacity(tokens=4096), tokenizer_file("word_bpe_49k.json", tokenizer_dir)
+    capacity, vocabulary = Capacity(tokens=4096), tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
     pieces = cut_pieces(docs, vocabulary, end_id=1, max_tokens=capacity.longest_piece(), by_word=True)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+    pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
+    return pack_pieces(pieces if with_ids else pieces.drop("ids"), capacity)
 
 
 def sequence_packing(spark: SparkSession, source: str, tokenizer_dir: str | None = None) -> DataFrame:

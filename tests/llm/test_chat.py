@@ -6,7 +6,7 @@ import random
 import pytest
 from tokenizers import Tokenizer
 
-from spendtrail.llm.chat import TURN_END, TURN_START, format_conversations, marker_ids, read_conversations
+from spendtrail.llm.chat import TURN_END, TURN_START, format_conversations, read_conversations
 from spendtrail.llm.jobs import tokenizer_file
 from spendtrail.sources.literal import literal_table
 from tests.llm.corpora import with_clashing_columns
@@ -16,7 +16,7 @@ SCHEMA = "conv_id long, turn long, role string, text string"
 
 @pytest.fixture(scope="module")
 def vocabulary():
-    return tokenizer_file("byte_bpe_50k.json")
+    return tokenizer_file("byte_bpe_50k.tiktoken")
 
 
 def read_back(formatted, vocabulary):
@@ -32,11 +32,9 @@ def read_back(formatted, vocabulary):
 def test_segments_are_encoded_apart_and_only_answers_are_masked(spark, vocabulary, train_on_end):
     turns = literal_table(spark, [(1, 1, "assistant", "\nFine."), (1, 0, "user", "How are you?")], SCHEMA)
     row = format_conversations(turns, vocabulary, train_on_end=train_on_end).first()
-    tokenizer = Tokenizer.from_file(vocabulary)
-    start, end = marker_ids(tokenizer)
+    tokenizer, start, end = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json")), 50257, 50258
     segments = [start, "user", "\n", "How are you?", end, "\n", start, "assistant", "\n", "\nFine.", end, "\n"]
     ids = [[segment] if segment in (start, end) else tokenizer.encode(segment).ids for segment in segments]
-    assert (start, end) == (50257, 50258)
     assert row.text == "<|im_start|>user\nHow are you?<|im_end|>\n<|im_start|>assistant\n\nFine.<|im_end|>\n"
     assert row.input_ids == list(itertools.chain(*ids))
     assert list(itertools.compress(row.input_ids, row.loss_mask)) == ids[9] + train_on_end * [end]
@@ -79,5 +77,11 @@ def test_an_overlong_conversation_is_cut_between_turns(spark, vocabulary):
     }
 
 
+def test_endless_words_and_gaps_come_back_unchanged(spark, vocabulary):
+    text = "é" * 1_000_000 + " " * 2_000_000 + "<" + "\\" * 100_000 + "|"
+    formatted = format_conversations(literal_table(spark, [(1, 0, "assistant", text)], SCHEMA), vocabulary)
+    assert read_back(formatted, vocabulary) == {1: ([("assistant", text)], text)}
+
+
 def test_an_empty_table(spark, vocabulary):
     assert read_back(format_conversations(literal_table(spark, [], SCHEMA), vocabulary), vocabulary) == {}
