@@ -39,13 +39,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat documents, at most three times and under their own ids, until the sources weigh 5, 2, 1 in turn."""
+    """Take each document up to three times, under its own id, so that the sources weigh 5, 2 and 1 in turn."""
     return mix_sources(docs, weights=(5, 2, 1), max_repeats=3)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every copy in a sequence of 4,096 tokens."""
-    return packing_layout(docs)
+    """Place every piece of every copy in a sequence of 4,096 tokens. Each row carries its token ``ids``."""
+    return packing_layout(docs, with_ids=True)
 
 
 STAGES = [
