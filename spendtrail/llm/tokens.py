@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-import itertools
 import os
 import re
+from collections.abc import Callable, Iterable
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -19,13 +20,13 @@ from spendtrail.llm.batches import as_lists, byte_sizes, list_sizes, slices, spl
 # The tokenizer keeps some hundred bytes per token while it works.
 _ENCODED_AT_ONCE = 1 << 17
 _REMEMBERED_BYTES = 16 << 20
-# Most words are Latin letters and at most one closing mark. No normal form joins these characters with each other.
-_MARKS = ".,;:!?"
-_PLAIN_WORD = re.compile(f"([A-Za-zÀ-ÖØ-öø-ÿ]+)([{_MARKS}]?)")
+# Most words are Latin letters, perhaps up to an ASCII mark or digit. No normal form joins any two of these characters.
+_LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
+_PLAIN_WORD = f"^(?P<stem>{_LETTER}+)(?P<rest>|[[:punct:][:digit:]].*)$"
 
 
 def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
-    """Send a ``tokenizers`` JSON file, a few megabytes of fixed vocabulary, from this machine to the executors."""
+    """Send a tokenizer's file, a few megabytes of fixed vocabulary, from this machine to the executors."""
     return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
 
 
@@ -43,51 +44,69 @@ def encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
     parts = [_id_lists([])]
     for rows in slices(byte_sizes(texts), _ENCODED_AT_ONCE):
         some = texts[rows].fill_null("").to_numpy(zero_copy_only=False).tolist()
-        parts.append(_id_lists([found.ids for found in tokenizer.encode_batch_fast(some, add_special_tokens=False)]))
+        parts.append(_id_lists(found.ids for found in tokenizer.encode_batch_fast(some, add_special_tokens=False)))
     return pa.concat_arrays(parts)
 
 
 class WordEncoder:
-    """Encodes each distinct word once, and hands plain words straight to the tokenizer's merge model.
+    """Encodes each distinct word once, and hands the letters of plain words straight to the tokenizer's merge model.
 
     That gives the same ids as ``encode`` for a tokenizer that drops white space, normalises letter by letter, and
     takes a run of letters as one word.
     """
 
     def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer = tokenizer
-        self.words, self.ids = pa.array([], pa.string()), _id_lists([])
-        self.marks = {mark: self._in_full(mark) for mark in ("", *_MARKS)}
-        self.spelling = {
-            ord(letter): tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(letter))[0][0]
-            for letter in filter(_PLAIN_WORD.fullmatch, map(chr, range(256)))
-        }
+        normalize, pre_tokenize = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+        latin = map(chr, range(256))
+        spelling = [pre_tokenize(normalize(char))[0][0] if re.match(_LETTER, char) else char for char in latin]
+        by_stem, in_full = _Remembered(partial(_merge, tokenizer)), _Remembered(partial(encode, tokenizer))
+
+        def encode_words(words: pa.Array) -> pa.ListArray:
+            plain = pc.extract_regex(words, _PLAIN_WORD)
+            stems = " ".join(pc.struct_field(plain, "stem").fill_null("").to_numpy(zero_copy_only=False))
+            spelled = pc.split_pattern(pa.array([stems.translate(spelling)]), " ").flatten()
+            halves = pa.concat_arrays([by_stem(spelled), in_full(pc.coalesce(pc.struct_field(plain, "rest"), words))])
+            return _joined(halves.take(np.arange(len(halves)).reshape(2, -1).T.ravel()), np.full(len(words), 2))
+
+        self._by_word = _Remembered(encode_words)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         counts, words = split_words(texts)
-        # Codes are given in order of first appearance, so the remembered words keep theirs.
-        coded = pc.dictionary_encode(pa.concat_arrays([self.words, words]))
-        known = len(self.words)
-        ids = pa.concat_arrays([self.ids, self._encode_new(coded.dictionary[known:])])
-        if coded.dictionary.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
-            self.words, self.ids = coded.dictionary, ids
-        by_word = ids.take(coded.indices[known:])
-        return as_lists(by_word.flatten(), sums_by_size(list_sizes(by_word), counts, np.int64))
-
-    def _encode_new(self, words: pa.Array) -> pa.ListArray:
-        merge, ids, ends = self.tokenizer.model.tokenize, [], []
-        for word in words.to_numpy(zero_copy_only=False):
-            if plain := _PLAIN_WORD.fullmatch(word):
-                ids += [token.id for token in merge(plain[1].translate(self.spelling))]
-                ids += self.marks[plain[2]]
-            else:
-                ids += self._in_full(word)
-            ends.append(len(ids))
-        return as_lists(np.array(ids, np.int32), np.diff([0, *ends]))
-
-    def _in_full(self, word: str) -> list[int]:
-        return self.tokenizer.encode(word, add_special_tokens=False).ids
-
-
-def _id_lists(ids: list[list[int]]) -> pa.ListArray:
-    return as_lists(np.fromiter(itertools.chain(*ids), np.int32), np.fromiter(map(len, ids), np.int64))
+        return _joined(self._by_word(words), counts)
+
+
+class _Remembered:
+    """Calls ``ids_of`` only for strings that it has not seen, as far as a bounded memory reaches."""
+
+    def __init__(self, ids_of: Callable[[pa.Array], pa.ListArray]):
+        self.ids_of, self.strings, self.ids = ids_of, pa.array([], pa.string()), _id_lists([])
+
+    def __call__(self, strings: pa.Array) -> pa.ListArray:
+        coded = strings.dictionary_encode()
+        # The memory is looked up among the new strings, not the other way round, which keeps the hash table small.
+        found = pc.index_in(self.strings, coded.dictionary)
+        places = np.full(len(coded.dictionary), -1)
+        places[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
+        unseen = coded.dictionary.filter(places < 0)
+        places[places < 0] = len(self.strings) + np.arange(len(unseen))
+        ids = pa.concat_arrays([self.ids, self.ids_of(unseen)]) if len(unseen) else self.ids
+        if self.strings.nbytes + unseen.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
+            self.strings, self.ids = pa.concat_arrays([self.strings, unseen]), ids
+        return ids.take(places).take(coded.indices)
+
+
+def _merge(tokenizer: Tokenizer, spelled: pa.Array) -> pa.ListArray:
+    merged = map(tokenizer.model.tokenize, spelled.to_numpy(zero_copy_only=False))
+    return _id_lists([token.id for token in tokens] for tokens in merged)
+
+
+def _joined(lists: pa.ListArray, counts: np.ndarray) -> pa.ListArray:
+    return as_lists(lists.flatten(), sums_by_size(list_sizes(lists), counts, np.int64))
+
+
+def _id_lists(lists: Iterable[list[int]]) -> pa.ListArray:
+    ids, ends = [], [0]
+    for some in lists:
+        ids += some
+        ends.append(len(ids))
+    return as_lists(np.array(ids, np.int32), np.diff(ends))
