@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,15 +15,15 @@ from spendtrail.llm.frames import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` that the edges ``a``, ``b`` link to another with a ``root``, the same for its component.
 
-    In each round every node takes the name of the first among itself and its neighbours, in a fresh hashed order, and
-    nodes of one name are merged. That shrinks even a long chain by a constant factor. A hub costs no more than other
-    nodes, as its neighbours are aggregated map-side and its joins are of the kind that Spark splits when skewed.
+    In each pass every node takes the name of the first among itself and its neighbours, and nodes of one name are
+    merged. Every other pass goes by a fresh hashed order, which shrinks even a long chain by a constant factor. A hub
+    costs no more than other nodes, as its neighbours are aggregated map-side and Spark splits its joins when skewed.
     """
     renamings = []
-    while not (edges := _distinct_edges(edges)).isEmpty():
+    while not (edges := _shortened(edges)).isEmpty():
         ends = F.array("a", "b")
         choices = edges.withColumn("node", F.explode(ends)).withColumn("root", F.explode(ends))
-        order = F.xxhash64(F.lit(len(renamings)), "root")
+        order = F.xxhash64(F.lit(len(renamings)), "root") if len(renamings) % 2 else "root"
         names = choices.groupBy("node").agg(F.min_by("root", order).alias("root"))
         renamings.append(names)
         for end in ("a", "b"):
@@ -32,9 +35,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _distinct_edges(edges: DataFrame) -> DataFrame:
-    ordered = edges.where(F.col("a") != F.col("b")).select(F.least("a", "b"), F.greatest("a", "b"))
-    return materialize(ordered.toDF("a", "b").distinct(), "edges")
+def _shortened(edges: DataFrame) -> DataFrame:
+    """Edges with the same components, in which whatever one batch of them connects is a star around its least node.
+
+    Batches differ from one attempt of a task to the next, so the stars are written before anything shuffles them.
+    """
+
+    def stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes, ends = np.unique([batch["a"].to_numpy(), batch["b"].to_numpy()], return_inverse=True)
+            roots = np.arange(len(nodes))
+            unite(roots, *ends.reshape(2, -1))
+            is_leaf = nodes[roots] != nodes
+            yield pa.record_batch({"a": nodes[roots][is_leaf], "b": nodes[is_leaf]})
+
+    ordered = edges.where(F.col("a") != F.col("b")).select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b")
+    return materialize(ordered.distinct().sortWithinPartitions("b").mapInArrow(stars, "a long, b long"), "edges")
 
 
 def unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
