@@ -89,9 +89,12 @@ def format_conversations(
 
     return (
         _with_parts(rows, part_bytes)
-        .repartition(shuffle_partitions(rows), "conv_id", "part")
-        .groupBy(*_PART)
+        # Encoding costs far more than the bytes suggest, so Spark is kept from merging small partitions.
+        .withColumn("spread", F.xxhash64("conv_id", "part"))
+        .repartition(shuffle_partitions(rows), "spread")
+        .groupBy("spread", *_PART)
         .agg(F.transform(in_order, segments).alias("turns"))
+        .drop("spread")
         .withColumn("text", F.array_join(F.transform("turns", render), ""))
         .mapInArrow(assemble, _keyed(rows, "text string, input_ids array<int>, loss_mask array<boolean>"))
     )
