@@ -25,7 +25,7 @@ from spendtrail.llm.batches import (
     text_slices,
 )
 from spendtrail.llm.byte_pairs import BytePairs
-from spendtrail.llm.frames import materialize
+from spendtrail.llm.frames import in_small_batches, materialize
 from spendtrail.llm.tokens import share_tokenizer
 from spendtrail.operators.combine import lookup, shuffle_partitions, stack
 from spendtrail.operators.running import running_totals
@@ -68,7 +68,8 @@ def format_conversations(
     an empty table gives no rows.
     """
     shared = share_tokenizer(turns.sparkSession, ranks_path)
-    rows = turns.select("conv_id", "turn", *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
+    contents = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+    rows = in_small_batches(turns).select("conv_id", "turn", *contents)
     in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", "role", "text")))
 
     def segments(turn: Column) -> Column:

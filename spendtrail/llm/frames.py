@@ -12,10 +12,18 @@ from spendtrail.llm.batches import slice_by_slice, split_words
 from spendtrail.scratch import scratch_folder
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a table that lies in one file out to all cores. Such a file is often one row group, and so one task."""
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Ready a table of texts for Python tasks.
+
+    Unless the session has a limit of its own, its Arrow batches are limited to 4 MiB from now on. A batch exists
+    several times over outside the heap, so Spark's default of 64 MiB would take most of an executor's overhead memory.
+    A table that lies in one file is dealt out to all cores, as such a file is often one row group, and so one task.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES, "4m")
     if len(rows.inputFiles()) != 1:
         return rows
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
@@ -39,7 +47,8 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 def row_key(*contents: str) -> Column:
     """Tells documents apart even if their ``doc_id`` is null or repeated. Rows equal in ``contents`` too share it."""
     digests = (F.xxhash64(name) for name in contents)
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(*digests).alias("digest")).alias("key")
+    # This is the type that a key has when read back from Parquet. Joining keys of two types costs another shuffle.
+    return F.struct("doc_id", F.xxhash64(*digests)).cast("struct<doc_id: long, digest: long>").alias("key")
 
 
 def take_copies(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:

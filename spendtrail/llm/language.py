@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendtrail.llm.batches import byte_grams, slice_by_slice, sums_by_size, text_slices
-from spendtrail.llm.frames import materialize, spread
+from spendtrail.llm.frames import in_small_batches, materialize
 from spendtrail.operators.combine import lookup
 
 UNDETERMINED = "und"
@@ -85,7 +85,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     odds = F.aggregate(rivals, F.lit(0.0), lambda total, bits: total + F.pow(2, fewest - bits))
     is_known = _has_letter("document.text") & F.lit(bool(model.languages))
     return (
-        spread(docs)
+        in_small_batches(docs)
         .select(F.struct("*").alias("document"), model.code_lengths("text").alias("bits"))
         .select(
             "document",

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendtrail.llm.batches import byte_grams, split_words, sums_by_size, text_slices
-from spendtrail.llm.frames import materialize, spread
+from spendtrail.llm.frames import in_small_batches, materialize
 from spendtrail.operators.combine import repeat_rows, stack
 
 # Turns texts into the keys of a model's table, in chunks: how many belong to each text, and the keys.
@@ -45,7 +45,7 @@ def score_documents(docs: DataFrame, is_training: Column, depth: int = 4, head_b
     """
     if not 0 <= depth <= 6:
         raise ValueError("depth must be from 0 to 6.")
-    texts = spread(docs).select(
+    texts = in_small_batches(docs).select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.xxhash64("text").alias("digest"),
         "text",

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendtrail.llm.frames import materialize, row_key, spread, take_copies, word_count
+from spendtrail.llm.frames import in_small_batches, materialize, row_key, take_copies, word_count
 from spendtrail.operators.combine import lookup, repeat_rows, stack
 from spendtrail.operators.running import running_totals
 
@@ -81,7 +81,7 @@ def _sample(docs: DataFrame, weights: Sequence[float], max_repeats: int, seed: i
     """
     if block_rows <= 2 * _CONSTRAINTS:
         raise ValueError(f"block_rows must be above {2 * _CONSTRAINTS}.")
-    sized = spread(docs).select(row_key("text", "source"), "source", word_count("text").alias("size"))
+    sized = in_small_batches(docs).select(row_key("text", "source"), "source", word_count("text").alias("size"))
     units = materialize(sized.groupBy(*sized.columns).agg(F.count("*").alias("rows")), "document_sizes")
     sources = units.groupBy("source").agg(
         F.sum(F.col("size") * F.col("rows")).alias("source_size"), F.count("*").alias("undecided")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendtrail.llm.batches import SLICE_BYTES, list_sizes, owners, ranges, text_slices
-from spendtrail.llm.frames import materialize, spread
+from spendtrail.llm.frames import in_small_batches, materialize
 from spendtrail.llm.tokens import WordEncoder, encode, open_tokenizer, share_tokenizer
 from spendtrail.operators.combine import shuffle_partitions
 
@@ -74,7 +74,7 @@ def cut_pieces(
                 }
             )
 
-    texts = spread(docs).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = in_small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
@@ -96,7 +96,8 @@ def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity(), pool_rows: i
         first_id = TaskContext.get().partitionId() << 36
         for pool in _pools(batches, pool_rows):
             sequence, offset = best_fit(pool["length"].to_numpy(), capacity)
-            yield pa.record_batch([*pool.columns, first_id + sequence, offset], [*pool.column_names, *_PLACEMENT])
+            placed = pa.table([*pool.columns, first_id + sequence, offset], [*pool.column_names, *_PLACEMENT])
+            yield from placed.to_batches()
             first_id += int(sequence.max()) + 1
 
     # Sorting by a hash mixes the lengths, and makes a retried task form the pools of its first attempt.
@@ -142,12 +143,14 @@ def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.nd
     return sequence, offset
 
 
-def _pools(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
-    held = None
+def _pools(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Regroup batches into tables of this many rows, without copying them."""
+    held: list[pa.RecordBatch] = []
     for batch in batches:
-        held = batch if held is None else pa.concat_batches([held, batch])
-        while len(held) >= rows:
-            yield held[:rows]
-            held = held[rows:]
-    if held:
-        yield held
+        held.append(batch)
+        while sum(map(len, held)) >= rows:
+            table = pa.Table.from_batches(held)
+            yield table[:rows]
+            held = table[rows:].to_batches()
+    if any(map(len, held)):
+        yield pa.Table.from_batches(held)

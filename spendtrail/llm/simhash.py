@@ -30,7 +30,7 @@ from spendtrail.llm.batches import (
     starts_of,
 )
 from spendtrail.llm.components import connected_components, unite
-from spendtrail.llm.frames import materialize, row_key, spread, take_copies
+from spendtrail.llm.frames import in_small_batches, materialize, row_key, take_copies
 from spendtrail.operators.combine import lookup, stack
 
 # Sums of this many bits fit 16-bit counters.
@@ -120,7 +120,7 @@ def _fingerprints(texts: pa.Array, shingle_words: int, seed: int) -> pa.Array:
 
 def _group(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
     """Each row's ``key`` and ``fingerprint``, and as ``first`` the smallest key of its component."""
-    rows = spread(docs).select(row_key("text"), simhash("text", shingle_words).alias("fingerprint"))
+    rows = in_small_batches(docs).select(row_key("text"), simhash("text", shingle_words).alias("fingerprint"))
     rows = materialize(rows, "fingerprints")
     by_id = F.struct(F.isnull("key.doc_id").alias("has_no_id"), "key")
     distinct = rows.groupBy("fingerprint").agg(F.min(by_id).alias("first"), F.count("*").alias("rows"))

@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendtrail.functions.columns import evaluated_once
 from spendtrail.llm.batches import (
     GOLDEN,
     as_lists,
@@ -35,7 +36,7 @@ from spendtrail.llm.batches import (
     text_slices,
 )
 from spendtrail.llm.fm_index import FMIndex
-from spendtrail.llm.frames import materialize, spread
+from spendtrail.llm.frames import in_small_batches, materialize
 from spendtrail.operators.combine import stack
 
 _KEY = ["doc_id", "digest"]
@@ -68,7 +69,7 @@ def remove_repeats(docs: DataFrame, window: int = 13, copies_per_route: int = 25
     """
     if window < 1 or copies_per_route < 2:
         raise ValueError("window must be at least 1 and copies_per_route at least 2.")
-    keyed = spread(docs).select(
+    keyed = in_small_batches(docs).select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.xxhash64("text").alias("digest"),
         F.struct("*").alias("document"),
@@ -80,9 +81,10 @@ def remove_repeats(docs: DataFrame, window: int = 13, copies_per_route: int = 25
     def clean(texts: pa.Array, intervals: pa.Array) -> pa.Array:
         return slice_by_slice(_cut_out, texts, intervals)
 
+    cleaned = evaluated_once(F.arrow_udf(clean, _CLEANED)("document.text", "intervals"))
     return (
         keyed.join(intervals, _KEY, "left")
-        .select("document", F.arrow_udf(clean, _CLEANED)("document.text", "intervals").alias("cleaned"))
+        .select("document", cleaned.alias("cleaned"))
         .select(F.col("document").withField("text", F.col("cleaned.text")).alias("document"), "cleaned.*")
         .drop("text")
     )
