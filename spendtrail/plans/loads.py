@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from spendtrail.scratch import checkpoint
 from spendtrail.sources.feeds import CAMPAIGNS, CLICKS, CUSTOMERS, IMPRESSIONS, ORDERS, SPEND, Feed, read_raw
 from spendtrail.sources.incremental import LogTable, MergedTable
 from spendtrail.sources.warehouse import Warehouse
+from spendtrail.threads import concurrently
 
 CAMPAIGN_DAYS = "campaign_days"
 CURRENT_CAMPAIGNS = "campaigns_current"
@@ -76,12 +77,19 @@ def merge_daily_loads(
             in_load, number = F.col("load_date").isin(dates), entered.last_load + 1
             earlier = entered.read(days_of=due.where(in_load))
             changes = checkpoint(ledger.difference(due.where(in_load), earlier.where(in_load)))
-            entered.merge(number, changes.withColumn("merge", F.lit(number)))
-            figures.merge(number, ledger.figure_changes(earlier, changes))
+            rows = changes.withColumn("merge", F.lit(number)), ledger.figure_changes(earlier, changes)
+            _merge_in_order(number, dict(zip((entered, figures), rows)))
         log.add(arrivals)
     return ledger.campaign_days(figures.read())
 
 
+def _merge_in_order(load: int, rows: Mapping[MergedTable, DataFrame]) -> None:
+    """Write a load to several tables side by side, and commit it to one after the other."""
+    tables = list(rows)
+    for table, slots in zip(tables, concurrently(tables[0].spark, lambda table: table.prepare(rows[table]), tables)):
+        table.commit(load, slots)
+
+
 def _upsert(
     warehouse: Warehouse,
     name: str,

@@ -22,6 +22,9 @@ from spendtrail.sources.warehouse import Warehouse, partitioned_writer
 # A stored delta is folded into a new one unless it has more than this many times its rows.
 _GROWTH = 2
 
+# For each day, the slots in use and the number of rows that went into each.
+Slots = dict[str, dict[str, int]]
+
 
 def read_if_present(folder: Folder, schema: str) -> DataFrame:
     """The rows in a Parquet folder; none if there is no such folder yet."""
@@ -70,8 +73,7 @@ class MergedTable:
         self._combine = combine
         self._commits = Folder(self.spark, warehouse.path(f"{name}_commits"))
         self.last_load, committed = Revisions(self._commits).newest()
-        # For each day, the slots in use and the number of rows that went into each.
-        self._slots: dict[str, dict[str, int]] = json.loads(committed or "{}")
+        self._slots: Slots = json.loads(committed or "{}")
 
     def read(self, days_of: DataFrame | None = None) -> DataFrame:
         """The rows stored now, or just those of the days that occur in ``days_of``. No other folder is listed."""
@@ -86,15 +88,20 @@ class MergedTable:
 
     def merge(self, load: int, rows: DataFrame) -> None:
         """Merge a load's rows, unless that load or a later one has been merged before."""
-        if load <= self.last_load:
-            return
+        if load > self.last_load:
+            self.commit(load, self.prepare(rows))
+
+    def prepare(self, rows: DataFrame) -> Slots:
+        """Write a load's rows where no reader sees them yet, and return the slots to ``commit``."""
         if self._slots:
-            slots = self._add_deltas(checkpoint(self._folded(rows)))
-        else:
-            # There is nothing to fold in, so the rows can be counted after they are written.
-            self._write(self._folded(rows), {})
-            written = self._read((name.removeprefix("day="), "0") for name in self.folder.names() if "day=" in name)
-            slots = {day: {"0": count} for day, count in self._rows_per_day(written).items()}
+            return self._add_deltas(checkpoint(self._folded(rows)))
+        # There is nothing to fold in, so the rows can be counted after they are written.
+        self._write(self._folded(rows), {})
+        written = self._read((name.removeprefix("day="), "0") for name in self.folder.names() if "day=" in name)
+        return {day: {"0": count} for day, count in self._rows_per_day(written).items()}
+
+    def commit(self, load: int, slots: Slots) -> None:
+        """Make the rows last prepared part of the table."""
         self._commits.write_text(str(load), json.dumps(slots))
         self._slots, self.last_load = slots, load
 
@@ -107,7 +114,7 @@ class MergedTable:
             rows = rows.alias("new").join(seen.alias("seen"), is_repeat, "left_anti")
         self.merge(load, rows)
 
-    def _add_deltas(self, changes: DataFrame) -> dict[str, dict[str, int]]:
+    def _add_deltas(self, changes: DataFrame) -> Slots:
         """Write one delta for each day of ``changes``, and return the slots that are in use with them."""
         slots, targets, absorbed = dict(self._slots), {}, []
         for day, size in self._rows_per_day(changes).items():
