@@ -91,25 +91,37 @@ def remove_repeats(docs: DataFrame, window: int = 13, copies_per_route: int = 25
 
 
 def _repeated_intervals(texts: DataFrame, window: int, copies_per_route: int) -> DataFrame:
-    """The word intervals, possibly overlapping, that match an earlier document over at least ``window`` words.
-
-    The copies of a common passage are split over several shards. There, the windows that found no earlier copy but
-    may have one elsewhere go on to a further pass, routed by their own words, until all first copies have met.
-    """
+    """The word intervals, possibly overlapping, that match an earlier document over at least ``window`` words."""
     # In a fixed order, a retried task cuts the slices of its first attempt, and so sends every row to the same place.
     anchored = texts.sortWithinPartitions(*_KEY).mapInArrow(partial(_anchor_windows, window=window), _ANCHORED)
     routes = materialize(_route(anchored, copies_per_route), "routes")
     passages = texts.dropDuplicates(_KEY).join(routes, _KEY).mapInArrow(partial(_passages, window=window), _PASSAGES)
-    passes = [_search(passages, window)]
-    unmatched = passes[0].dropna().withColumn("hash", F.xxhash64("passage"))
-    contested = materialize(unmatched.groupBy("hash").count().where(F.col("count") > 1), "contested_windows")
-    unmatched, copies = unmatched.join(contested, "hash", "left_semi"), contested.agg(F.max("count")).first()[0]
+    found = _search(passages, window)
+    windows_per_route = copies_per_route * math.ceil(_ROUTE_WORDS / window)
+    return stack(found.where(F.isnull("passage")), *_match_across_shards(found.dropna(), window, windows_per_route))
+
+
+def _match_across_shards(unmatched: DataFrame, window: int, windows_per_route: int) -> Iterator[DataFrame]:
+    """The matches of windows whose copies were split over shards, and which found no earlier copy in their own.
+
+    They are searched again, once per document and routed by their own words, until all first copies have met.
+    """
+    hashed = unmatched.withColumn("hash", F.xxhash64("passage"))
+    shared = hashed.groupBy("hash").agg((F.min("doc_id") < F.max("doc_id")).alias("is_shared")).where("is_shared")
+    contested = materialize(
+        hashed.join(shared, "hash", "left_semi")
+        .groupBy(*_KEY, "hash", "passage")
+        .agg(F.min("start").alias("start"), F.collect_list(F.struct("start", "stop")).alias("places")),
+        "contested_windows",
+    )
+    waiting, copies = contested.drop("places"), contested.groupBy("hash").count().agg(F.max("count")).first()[0]
     while copies:
-        salts = math.ceil(copies / (copies_per_route * math.ceil(_ROUTE_WORDS / window)))
+        salts = math.ceil(copies / windows_per_route)
         route = F.xxhash64("passage", F.pmod(F.xxhash64("doc_id"), F.lit(salts)))
-        passes.append(_search(unmatched.withColumns({"route": route, "is_split": F.lit(salts > 1)}), window))
-        unmatched, copies = passes[-1].dropna(), salts if salts > 1 else 0
-    return stack(*passes).where(F.isnull("passage"))
+        found = _search(waiting.withColumns({"route": route, "is_split": F.lit(salts > 1)}), window)
+        matched = contested.join(found.where(F.isnull("passage")), [*_KEY, "start"], "left_semi")
+        yield matched.select(*_KEY, F.inline("places"))
+        waiting, copies = found.dropna(), salts if salts > 1 else 0
 
 
 def _anchor_windows(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
