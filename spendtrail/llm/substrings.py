@@ -110,11 +110,12 @@ def _match_across_shards(unmatched: DataFrame, window: int, windows_per_route: i
     shared = hashed.groupBy("hash").agg((F.min("doc_id") < F.max("doc_id")).alias("is_shared")).where("is_shared")
     contested = materialize(
         hashed.join(shared, "hash", "left_semi")
-        .groupBy(*_KEY, "hash", "passage")
+        .groupBy(*_KEY, "passage")
         .agg(F.min("start").alias("start"), F.collect_list(F.struct("start", "stop")).alias("places")),
         "contested_windows",
     )
-    waiting, copies = contested.drop("places"), contested.groupBy("hash").count().agg(F.max("count")).first()[0]
+    waiting = contested.drop("places")
+    copies = waiting.groupBy(F.xxhash64("passage")).count().agg(F.max("count")).first()[0]
     while copies:
         salts = math.ceil(copies / windows_per_route)
         route = F.xxhash64("passage", F.pmod(F.xxhash64("doc_id"), F.lit(salts)))
