@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from spendtrail.functions.columns import evaluated_once
 from spendtrail.llm.batches import (
@@ -42,7 +43,9 @@ from spendtrail.operators.combine import stack
 _KEY = ["doc_id", "digest"]
 _ANCHORED = "doc_id long, digest long, start int, windows int, anchor long, part long"
 _PASSAGES = "doc_id long, digest long, start long, passage string, route long, is_split boolean"
-_FINDINGS = "doc_id long, digest long, start long, stop long, passage string"
+_FINDINGS = pa.schema(
+    dict.fromkeys([*_KEY, "start", "stop"], pa.int64()) | {"passage": pa.string(), "places": pa.list_(pa.int64())}
+)
 _CLEANED = "text string, n_words long, n_removed long, spans array<struct<start: long, stop: long>>"
 
 # A route carries the copies of about this many consecutive words of their first document.
@@ -98,7 +101,8 @@ def _repeated_intervals(texts: DataFrame, window: int, copies_per_route: int) ->
     passages = texts.dropDuplicates(_KEY).join(routes, _KEY).mapInArrow(partial(_passages, window=window), _PASSAGES)
     found = _search(passages, window)
     windows_per_route = copies_per_route * math.ceil(_ROUTE_WORDS / window)
-    return stack(found.where(F.isnull("passage")), *_match_across_shards(found.dropna(), window, windows_per_route))
+    matched = found.where(F.isnull("passage")).select(*_KEY, "start", "stop")
+    return stack(matched, *_match_across_shards(found.where(F.isnotnull("passage")), window, windows_per_route))
 
 
 def _match_across_shards(unmatched: DataFrame, window: int, windows_per_route: int) -> Iterator[DataFrame]:
@@ -111,7 +115,7 @@ def _match_across_shards(unmatched: DataFrame, window: int, windows_per_route: i
     contested = materialize(
         hashed.join(shared, "hash", "left_semi")
         .groupBy(*_KEY, "passage")
-        .agg(F.min("start").alias("start"), F.collect_list(F.struct("start", "stop")).alias("places")),
+        .agg(F.min("start").alias("start"), F.flatten(F.collect_list("places")).alias("places")),
         "contested_windows",
     )
     waiting = contested.drop("places")
@@ -121,8 +125,8 @@ def _match_across_shards(unmatched: DataFrame, window: int, windows_per_route: i
         route = F.xxhash64("passage", F.pmod(F.xxhash64("doc_id"), F.lit(salts)))
         found = _search(waiting.withColumns({"route": route, "is_split": F.lit(salts > 1)}), window)
         matched = contested.join(found.where(F.isnull("passage")), [*_KEY, "start"], "left_semi")
-        yield matched.select(*_KEY, F.inline("places"))
-        waiting, copies = found.dropna(), salts if salts > 1 else 0
+        yield matched.select(*_KEY, F.explode("places").alias("start")).withColumn("stop", F.col("start") + window)
+        waiting, copies = found.where(F.isnotnull("passage")).select(*waiting.columns), salts if salts > 1 else 0
 
 
 def _anchor_windows(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -223,14 +227,18 @@ def _join_words(words: pa.Array, starts: np.ndarray, sizes: np.ndarray) -> pa.Ar
 
 
 def _search(passages: DataFrame, window: int) -> DataFrame:
-    """Matched intervals, whose ``passage`` is null, and the windows of split routes that are still unmatched."""
+    """Matched intervals, whose ``passage`` is null, and the windows of split routes that are still unmatched.
+
+    A shard reports an unmatched window once per document, with all its ``places`` there, so a text that repeats itself
+    thousands of times makes no hot key.
+    """
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _shards(batches):
             yield from _search_shard(shard, window)
 
     routed = passages.repartition("route").sortWithinPartitions("route")
-    return materialize(routed.mapInArrow(search, _FINDINGS), "matches")
+    return materialize(routed.mapInArrow(search, from_arrow_schema(_FINDINGS)), "matches")
 
 
 def _shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -255,17 +263,25 @@ def _search_shard(shard: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch
     matched = _match_earlier(shard, sizes, words.dictionary_encode().indices.to_numpy() + 1)
     rows, place = owners(sizes), ranges(0, sizes)
 
-    def findings(at: np.ndarray, lengths: np.ndarray, passages: pa.Array) -> pa.RecordBatch:
-        start = shard["start"].to_numpy()[rows[at]] + place[at]
+    def located(at: np.ndarray) -> dict[str, pa.Array | np.ndarray]:
         keys = {name: shard[name].take(rows[at]) for name in _KEY}
-        return pa.record_batch({**keys, "start": start, "stop": start + lengths, "passage": passages})
+        return {**keys, "start": shard["start"].to_numpy()[rows[at]] + place[at]}
 
     maximal = np.flatnonzero((matched >= window) & (np.roll(matched, 1) <= matched))
-    yield findings(maximal, matched[maximal], pa.nulls(len(maximal), pa.string()))
+    intervals = located(maximal)
+    yield from _as_findings(pa.table({**intervals, "stop": intervals["start"] + matched[maximal]}))
+
     is_window = place + window <= sizes[rows]
     unmatched = np.flatnonzero(is_window & (matched < window) & np.asarray(shard["is_split"])[rows])
-    lengths = np.full(len(unmatched), window)
-    yield findings(unmatched, lengths, _join_words(words, unmatched, lengths))
+    passages = _join_words(words, unmatched, np.full(len(unmatched), window))
+    windows = pa.table({**located(unmatched), "passage": passages})
+    once = windows.group_by([*_KEY, "passage"], use_threads=False).aggregate([("start", "min"), ("start", "list")])
+    yield from _as_findings(once.rename_columns({"start_min": "start", "start_list": "places"}))
+
+
+def _as_findings(rows: pa.Table) -> list[pa.RecordBatch]:
+    """``rows`` with all columns of a finding, null where they have none."""
+    return pa.concat_tables([_FINDINGS.empty_table(), rows], promote_options="default").combine_chunks().to_batches()
 
 
 def _match_earlier(shard: pa.RecordBatch, sizes: np.ndarray, symbols: np.ndarray) -> np.ndarray:

@@ -88,6 +88,12 @@ def test_no_match_is_lost_when_common_passages_are_split(spark, monkeypatch, win
     assert_brute_force(remove_repeats(frame(spark, docs).repartition(6), window, copies_per_route=2), docs, window)
 
 
+def test_a_window_that_fills_whole_texts_is_cut_everywhere_but_in_the_first(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "_ROUTE_WORDS", 8)
+    docs = [doc(number, "tick tock " * repeats) for number, repeats in enumerate([900, 7, 2_000, 6, 300])]
+    assert_brute_force(remove_repeats(frame(spark, docs).repartition(5), copies_per_route=4), docs, 13)
+
+
 def test_only_the_repeat_is_cut_and_other_columns_stay(spark):
     docs = with_clashing_columns(frame(spark, [doc(1, "a b c"), doc(2, " x\n\na  b c\ty\n a b c")]))
     first, second = remove_repeats(docs, window=3).orderBy("document.doc_id").collect()
