@@ -139,7 +139,8 @@ def nearest_neighbours(
         enough = min(len(ids), math.ceil((k + 1) * len(ids) / count))
         for query in zip(*coder.unpack(cell.filter(is_query), are_queries=True), strict=True):
             widening = (index.within(query[-1], reach) for reach in itertools.count(radius))
-            found.append(_rerank(query, shard, next(near for near in widening if len(near) >= enough), k))
+            candidates = next(near for near in widening if len(near) >= enough)
+            found.append(_rerank(query, shard, candidates, k, coder.longest))
         return _as_table(found)
 
     cells = stack(
@@ -173,8 +174,8 @@ def _calibrate(rows: DataFrame, queries: pa.Table, coder: Coder, k: int, recall:
     sample = coder.unpack(queries, are_queries=True)
 
     def scan(members: pa.Table) -> pa.Table:
-        shard = coder.unpack(members)
-        return _as_table([_rerank(query, shard, np.arange(len(members)), k) for query in zip(*sample, strict=True)])
+        shard, everyone = coder.unpack(members), np.arange(len(members))
+        return _as_table([_rerank(query, shard, everyone, k, coder.longest) for query in zip(*sample, strict=True)])
 
     truth = _best(rows.groupBy("shard").applyInArrow(scan, _FOUND_COLUMNS), k)
     distances = np.sort(truth.select("distance").toArrow()["distance"].to_numpy())
@@ -185,14 +186,20 @@ def _calibrate(rows: DataFrame, queries: pa.Table, coder: Coder, k: int, recall:
     return radius
 
 
-def _rerank(query: tuple, shard: tuple, candidates: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-    """The columns of the best ``k`` candidates of one query, by their original vectors."""
+def _rerank(query: tuple, shard: tuple, candidates: np.ndarray, k: int, longest: float) -> tuple[np.ndarray, ...]:
+    """The columns of the best ``k`` candidates of one query, by their original vectors.
+
+    A matrix product is fast, but may round equal vectors differently. So it only rules out the candidates that trail by
+    more than rounding can explain, and the rest are summed in one fixed order, in which equal vectors tie exactly.
+    """
     (query_id, vector, code), (ids, vectors, codes) = query, shard
     candidates = candidates[ids[candidates] != query_id]
-    # Unlike a matrix product, this sums every row in the same order, so equal vectors tie exactly.
+    if len(candidates) > k:
+        rough = vectors.take(candidates, axis=0) @ vector
+        rounding = 4 * len(vector) * np.finfo(float).eps * longest * np.abs(vector).sum()
+        candidates = candidates[~(rough < np.partition(rough, -k)[-k] - rounding)]
     scores = (vectors[candidates] * vector).sum(axis=1)
-    contenders = np.flatnonzero(scores >= np.partition(scores, -k)[-k]) if len(scores) > k else np.arange(len(scores))
-    best = contenders[np.argsort(-scores[contenders], kind="stable")[:k]]
+    best = np.argsort(-scores, kind="stable")[:k]
     chosen = candidates[best]
     return np.full(len(best), query_id), ids[chosen], scores[best], np.bitwise_count(codes[chosen] ^ code)
 

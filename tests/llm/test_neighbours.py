@@ -66,6 +66,14 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert_rows(found, [(0, 1, 2, 2), (0, 2, 3, 2), (0, 3, 4, -1)])
 
 
+def test_rounding_does_not_choose_among_many_copies(spark):
+    query, copied = np.random.default_rng(0).normal(size=(2, 67)).tolist()
+    rows = literal_table(spark, [(0, query), *((number, copied) for number in range(1, 204))], SCHEMA)
+    found = nearest_neighbours(rows, rows.where("vec_id = 0"), k=3).orderBy("rank").collect()
+    assert [row.vec_id for row in found] == [1, 2, 3]
+    assert len({row.score for row in found}) == 1
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_nothing_to_find(spark, rows):
     table = literal_table(spark, rows, SCHEMA)
