@@ -5,7 +5,7 @@ from __future__ import annotations
 import itertools
 import math
 from collections import deque
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,21 +16,30 @@ from spendtrail.llm.frames import in_small_batches, materialize, row_key, take_c
 from spendtrail.operators.combine import lookup, repeat_rows, stack
 from spendtrail.operators.running import running_totals
 
+# A weight for each source by name, or weights that the sources take in turn.
+Weights = Mapping[str | None, float] | Sequence[float]
+
 # Words and documents are balanced, so a flight leaves at most this many documents undecided.
 _CONSTRAINTS = 2
 _ROUNDING = 1e-9
 
 
 def plan_mix(
-    docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeats: int = 3, seed: int = 0, block_rows: int = 4096
+    docs: DataFrame,
+    weights: Weights = (5, 2, 1),
+    max_repeats: int = 3,
+    seed: int = 0,
+    block_rows: int = 4096,
+    total_words: int | None = None,
 ) -> DataFrame:
-    """Decide how often a mix of the same total size takes each row.
+    """Decide how often a mix of ``total_words``, by default as many as there are, takes each row.
 
-    The sources, in code point order with null last, take the ``weights`` in turn and share all words by them. No target
-    exceeds ``max_repeats`` times its source; the excess goes to the others by weight. Every document of a source is
-    taken as often as any other, give or take one, such that the source's words and documents both meet their targets to
-    within about one document. Where a giant text rules that out, the words come first. The choice depends on ``seed``
-    and ``block_rows`` but not on the partitioning.
+    The sources share the words by their ``weights``. Given by name, a source without a weight is left out. Given as a
+    list, the sources take them in turn, in code point order with null last. No target exceeds ``max_repeats`` times its
+    source; the excess goes to the others by weight, and the mix stays smaller if all are full. Every document of a
+    source is taken as often as any other, give or take one, such that the source's words and documents both meet their
+    targets to within about one document. Where a giant text rules that out, the words come first. The choice depends on
+    ``seed`` and ``block_rows`` but not on the partitioning.
 
     There is one row per input row: ``doc_id``, ``source``, ``size`` (its words), ``source_size``, ``target``,
     ``copies`` and ``taken`` (size times copies). A null or blank text has size 0, and a source without words is not
@@ -40,7 +49,7 @@ def plan_mix(
     copies, rows = F.col("copies"), F.col("rows")
     fewer, with_more = F.floor(copies / rows), copies % rows
     shares = [(fewer + 1, with_more), (fewer, rows - with_more)]
-    dealt = _sample(docs, weights, max_repeats, seed, block_rows).select(
+    dealt = _sample(docs, weights, max_repeats, seed, block_rows, total_words).select(
         "key.doc_id",
         *("source", "size", "source_size", "target"),
         F.inline(F.array(*(F.struct(each.alias("copies"), count.alias("rows")) for each, count in shares))),
@@ -49,31 +58,49 @@ def plan_mix(
 
 
 def mix_sources(
-    docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeats: int = 3, seed: int = 0, block_rows: int = 4096
+    docs: DataFrame,
+    weights: Weights = (5, 2, 1),
+    max_repeats: int = 3,
+    seed: int = 0,
+    block_rows: int = 4096,
+    total_words: int | None = None,
 ) -> DataFrame:
     """The mix itself: each row with all its columns, its id unchanged, as often as ``plan_mix`` takes it."""
-    return take_copies(docs, row_key("text", "source"), _sample(docs, weights, max_repeats, seed, block_rows))
+    wanted = _sample(docs, weights, max_repeats, seed, block_rows, total_words)
+    return take_copies(docs, row_key("text", "source"), wanted)
 
 
-def source_targets(sources: DataFrame, weights: Sequence[float], max_repeats: int) -> DataFrame:
+def source_targets(sources: DataFrame, weights: Weights, max_repeats: int, total_words: int | None = None) -> DataFrame:
     """Add ``target`` to one row per ``source`` with its ``source_size``. The sources may be too many to collect."""
-    if not weights or min(weights) <= 0 or max_repeats < 1:
-        raise ValueError("weights must be positive, and max_repeats at least 1.")
-    ranked = running_totals(sources, [F.asc_nulls_last("source")], {"rank": F.lit(1)})
-    weight = F.lit([float(each) for each in weights])[((F.col("rank") - 1) % len(weights)).cast("int")]
-    weighted = materialize(ranked.withColumn("weight", weight), "source_weights")
+    if max_repeats < 1 or (total_words or 0) < 0:
+        raise ValueError("max_repeats must be at least 1, and total_words not negative.")
+    weighted = materialize(_with_weights(sources, weights), "source_weights")
+    total = F.sum("source_size") if total_words is None else F.lit(total_words)
     ceiling, words_per_weight = F.col("source_size") * max_repeats, 0.0
     while True:
         is_full = ceiling <= F.col("weight") * words_per_weight
-        left = F.sum(F.col("source_size") - F.when(is_full, ceiling).otherwise(0))
-        raised = weighted.agg(left / F.sum(F.when(~is_full, F.col("weight")))).first()[0]
+        left = total - F.sum(F.when(is_full, ceiling).otherwise(0))
+        raised = weighted.agg(F.try_divide(left, F.sum(F.when(~is_full, F.col("weight"))))).first()[0]
         if raised is None or raised <= words_per_weight:
             target = F.least(ceiling.cast("double"), F.col("weight") * words_per_weight)
             return weighted.select(*sources.columns, target.alias("target"))
         words_per_weight = raised
 
 
-def _sample(docs: DataFrame, weights: Sequence[float], max_repeats: int, seed: int, block_rows: int) -> DataFrame:
+def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
+    values = [float(each) for each in (weights.values() if isinstance(weights, Mapping) else weights)]
+    if not values or not all(0 < each < math.inf for each in values):
+        raise ValueError("weights must be positive and finite.")
+    if isinstance(weights, Mapping):
+        named = (F.when(F.col("source").eqNullSafe(name), value) for name, value in zip(weights, values, strict=True))
+        return sources.withColumn("weight", F.coalesce(*named, F.lit(0.0)))
+    ranked = running_totals(sources, [F.asc_nulls_last("source")], {"rank": F.lit(1)})
+    return ranked.withColumn("weight", F.lit(values)[((F.col("rank") - 1) % len(values)).cast("int")])
+
+
+def _sample(
+    docs: DataFrame, weights: Weights, max_repeats: int, seed: int, block_rows: int, total_words: int | None
+) -> DataFrame:
     """One row per distinct document, with the number of input ``rows`` that it has and their ``copies`` in all.
 
     Each source is cut into blocks that fly on their own. What they leave undecided is cut into blocks again, until a
@@ -86,7 +113,7 @@ def _sample(docs: DataFrame, weights: Sequence[float], max_repeats: int, seed: i
     sources = units.groupBy("source").agg(
         F.sum(F.col("size") * F.col("rows")).alias("source_size"), F.count("*").alias("undecided")
     )
-    sources = source_targets(sources, weights, max_repeats)
+    sources = source_targets(sources, weights, max_repeats, total_words)
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     pending = lookup(units, sources, "source", nulls_match=True).withColumn("copies", F.col("rows") * rate)
 

@@ -90,3 +90,18 @@ def test_awkward_rows_are_mixed_as_planned(spark):
 
 def test_an_empty_table(spark):
     assert plan_mix(frame(spark, [])).collect() == []
+
+
+@pytest.mark.parametrize(
+    ("total_words", "expected"),
+    [
+        (800, {"web": 200, "books": 400, None: 200}),
+        (2_000, {"web": 700, "books": 600, None: 700}),
+        (10**12, {"web": 6_000, "books": 600, None: 1_500}),
+    ],
+)
+def test_weights_by_name_share_a_budget_and_leave_out_other_sources(spark, total_words, expected):
+    rng, sources = random.Random(2), Counter({"web": 200, "books": 20, None: 50, "forum": 30}).elements()
+    docs = frame(spark, [doc(number, prose(rng, 10), source=source) for number, source in enumerate(sources)])
+    mixed = mix_sources(docs, {"web": 1, "books": 2, None: 1, "absent": 9}, total_words=total_words)
+    assert {source: 10 * count for source, count in mixed.groupBy("source").count().collect()} == expected
