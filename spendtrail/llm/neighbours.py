@@ -10,19 +10,21 @@ import itertools
 import logging
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendtrail.llm.batches import list_sizes, owners, ranges, starts_of
+from spendtrail.llm.batches import list_sizes
 from spendtrail.llm.frames import materialize
 from spendtrail.operators.combine import shuffle_partitions, stack
 
 log = logging.getLogger(__name__)
 
 CODE_BITS = 64
+_TABLES, _KEYS = CODE_BITS // 8, np.arange(256, dtype=np.uint8)
 _ROTATION_STEPS = 20
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64(), "distance": pa.int32()})
 _FOUND_COLUMNS = "query_id long, vec_id long, score double, distance int"
@@ -53,48 +55,43 @@ class Coder:
             rotation = _nearest_orthogonal(points.T @ np.sign(points @ rotation))
         return cls(longest, centre, axes @ rotation)
 
-    def unpack(self, rows: pa.Table, are_queries: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The ids, vectors and codes of ``rows``, in the order of the ids."""
+    def unpack(self, rows: pa.Table, are_queries: bool = False) -> tuple[np.ndarray, ...]:
+        """The ids of ``rows`` in order, their vectors, those in the unit ball in single precision, and their codes."""
         rows = rows.sort_by("vec_id")
         vectors = _matrix(rows, len(self.centre) - 1)
-        scale = np.linalg.norm(vectors, axis=1, keepdims=True) if are_queries else self.longest
-        signs = (_lift(vectors / scale) - self.centre) @ self.rotation > 0
-        return rows["vec_id"].to_numpy(), vectors, np.packbits(signs).view(np.uint64)
+        scaled = vectors / (np.hypot.reduce(vectors, axis=1, keepdims=True, initial=0) if are_queries else self.longest)
+        signs = (_lift(scaled) - self.centre) @ self.rotation > 0
+        return rows["vec_id"].to_numpy(), vectors, scaled.astype(np.float32), np.packbits(signs).view(np.uint64)
 
 
 class MultiIndex:
-    """One hash table per substring of the codes, each with about as many buckets as there are codes."""
+    """One hash table per byte of the codes. A bucket is a bitmap of the codes that have its key as that byte.
+
+    All queries with the same byte probe the same buckets, so the buckets around each key are united once, for every
+    number of flipped bits. A query then costs one look-up per table, however wide its radius is.
+    """
 
     def __init__(self, codes: np.ndarray):
         self.codes = codes
-        tables = math.ceil(CODE_BITS / max(8, len(codes).bit_length()))
-        edges = np.arange(tables + 1) * CODE_BITS // tables
-        self.shifts, self.buckets = edges[:-1].astype(np.uint64), 1 << np.diff(edges)
-        keys = self._keys(codes[:, None]) + starts_of(self.buckets)
-        self.members = np.argsort(keys.ravel()) // tables
-        self.sizes = np.bincount(keys.ravel(), minlength=self.buckets.sum())
-        self.starts = starts_of(self.sizes)
-        self.probes: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        substrings = np.ascontiguousarray(codes[:, None].view(np.uint8).T)
+        self._united = [np.packbits(substrings[:, None] == _KEYS[:, None], axis=2)]
 
     def within(self, code: np.uint64, radius: int) -> np.ndarray:
-        """The places, ascending, of all codes that differ from ``code`` in at most ``radius`` bits."""
-        table, flips = self._probes(radius)
-        probed = (self._keys(code)[table] ^ flips) + starts_of(self.buckets)[table]
-        is_candidate = np.zeros(len(self.codes), bool)
-        is_candidate[self.members[ranges(self.starts[probed], self.sizes[probed])]] = True
-        candidates = np.flatnonzero(is_candidate)
-        return candidates[np.bitwise_count(self.codes[candidates] ^ code) <= radius]
-
-    def _keys(self, codes: np.ndarray | np.uint64) -> np.ndarray:
-        return (codes >> self.shifts).view(np.int64) & (self.buckets - 1)
-
-    def _probes(self, radius: int) -> tuple[np.ndarray, np.ndarray]:
-        """Share ``radius + 1`` bits among the tables. A code within the radius stays below the share in one of them."""
-        if radius not in self.probes:
-            table, flips = owners(self.buckets), ranges(0, self.buckets)
-            wanted = np.bitwise_count(flips) <= (radius - table) // len(self.buckets)
-            self.probes[radius] = table[wanted], flips[wanted]
-        return self.probes[radius]
+        """The places, ascending, of all codes that differ from ``code`` in at most ``radius`` bits.
+
+        The tables share ``radius + 1`` bits. A code within the radius stays below the share in one of them.
+        """
+        keys = enumerate(code.tobytes()[: radius + 1])
+        probed = [self._around((radius - table) // _TABLES)[table, key] for table, key in keys]
+        candidates = np.flatnonzero(np.unpackbits(np.bitwise_or.reduce(probed)).view(bool))
+        return candidates.compress(np.bitwise_count(self.codes.take(candidates) ^ code) <= radius)
+
+    def _around(self, flips: int) -> np.ndarray:
+        """Per table and key, the union of the buckets whose keys differ from it in at most ``flips`` bits."""
+        while len(self._united) <= flips:
+            nearer = self._united[-1]
+            self._united.append(reduce(np.bitwise_or, (nearer[:, _KEYS ^ (1 << bit)] for bit in range(8)), nearer))
+        return self._united[flips]
 
 
 def nearest_neighbours(
@@ -133,14 +130,14 @@ def nearest_neighbours(
 
     def search(cell: pa.Table) -> pa.Table:
         is_query = np.asarray(cell["is_query"])
-        shard = ids, _, codes = coder.unpack(cell.filter(~is_query))
+        shard = ids, *_, codes = coder.unpack(cell.filter(~is_query))
         index, found = MultiIndex(codes), []
         # Between them, the shards find k rows and one more, which may be the query itself.
         enough = min(len(ids), math.ceil((k + 1) * len(ids) / count))
         for query in zip(*coder.unpack(cell.filter(is_query), are_queries=True), strict=True):
             widening = (index.within(query[-1], reach) for reach in itertools.count(radius))
             candidates = next(near for near in widening if len(near) >= enough)
-            found.append(_rerank(query, shard, candidates, k, coder.longest))
+            found.append(_rerank(query, shard, candidates, k))
         return _as_table(found)
 
     cells = stack(
@@ -175,7 +172,7 @@ def _calibrate(rows: DataFrame, queries: pa.Table, coder: Coder, k: int, recall:
 
     def scan(members: pa.Table) -> pa.Table:
         shard, everyone = coder.unpack(members), np.arange(len(members))
-        return _as_table([_rerank(query, shard, everyone, k, coder.longest) for query in zip(*sample, strict=True)])
+        return _as_table([_rerank(query, shard, everyone, k) for query in zip(*sample, strict=True)])
 
     truth = _best(rows.groupBy("shard").applyInArrow(scan, _FOUND_COLUMNS), k)
     distances = np.sort(truth.select("distance").toArrow()["distance"].to_numpy())
@@ -186,17 +183,17 @@ def _calibrate(rows: DataFrame, queries: pa.Table, coder: Coder, k: int, recall:
     return radius
 
 
-def _rerank(query: tuple, shard: tuple, candidates: np.ndarray, k: int, longest: float) -> tuple[np.ndarray, ...]:
+def _rerank(query: tuple, shard: tuple, candidates: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
     """The columns of the best ``k`` candidates of one query, by their original vectors.
 
-    A matrix product is fast, but may round equal vectors differently. So it only rules out the candidates that trail by
-    more than rounding can explain, and the rest are summed in one fixed order, in which equal vectors tie exactly.
+    A matrix product in single precision is fast but rough. So it only rules out the candidates that trail by more than
+    rounding can explain, and the rest are summed in one fixed order, in which equal vectors tie exactly.
     """
-    (query_id, vector, code), (ids, vectors, codes) = query, shard
+    (query_id, vector, direction, code), (ids, vectors, scaled, codes) = query, shard
     candidates = candidates[ids[candidates] != query_id]
     if len(candidates) > k:
-        rough = vectors.take(candidates, axis=0) @ vector
-        rounding = 4 * len(vector) * np.finfo(float).eps * longest * np.abs(vector).sum()
+        rough = scaled.take(candidates, axis=0) @ direction
+        rounding = 4 * (len(vector) + 1) * np.finfo(np.float32).eps
         candidates = candidates[~(rough < np.partition(rough, -k)[-k] - rounding)]
     scores = (vectors[candidates] * vector).sum(axis=1)
     best = np.argsort(-scores, kind="stable")[:k]

@@ -74,6 +74,14 @@ def test_rounding_does_not_choose_among_many_copies(spark):
     assert len({row.score for row in found}) == 1
 
 
+def test_scores_too_close_for_single_precision_are_told_apart(spark):
+    rng = np.random.default_rng(1)
+    vectors = rng.normal(size=32) + 1e-8 * rng.normal(size=(200, 32))
+    rows = literal_table(spark, list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    found = nearest_neighbours(rows, rows.where("vec_id = 0"), k=5, recall=1).orderBy("rank").collect()
+    assert [row.vec_id for row in found] == (1 + np.argsort(-vectors[1:] @ vectors[0])[:5]).tolist()
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_nothing_to_find(spark, rows):
     table = literal_table(spark, rows, SCHEMA)
