@@ -89,12 +89,15 @@ def judge_urls(
     blocked_words: Sequence[str] = (),
     max_distrust: float = 0.01,
     damping: float = 0.85,
+    listed_hosts: DataFrame | None = None,
 ) -> DataFrame:
     """Allow or block each page by the longest of ``rules`` that fits its ``url``, or else by its host's standing.
 
     A host is a blocked seed if rules block most of its pages or its name has one of ``blocked_words``, and otherwise a
-    trusted seed if rules allow most of them. A page without a rule is blocked if its host's distrust exceeds its trust
-    by more than ``max_distrust``. Among rules of one length, the longer host wins, and then blocking.
+    trusted seed if rules allow most of them. Crawls avoid blocked hosts, so one that is only linked to is judged by its
+    path ``/``. ``listed_hosts`` (``host``, ``is_trusted``) is a table of seeds of any size that overrides all this; a
+    host listed both ways is blocked. A page without a rule is blocked if its host's distrust exceeds its trust by more
+    than ``max_distrust``. Among rules of one length, the longer host wins, and then blocking.
 
     There is one row per input row: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``trust`` and ``distrust``.
     A null or hostless URL has an empty host, takes no part in the graph and is allowed. A null ``html`` has no links,
@@ -105,16 +108,15 @@ def judge_urls(
         raise ValueError(f"A rule's verdict must be {ALLOW!r} or {BLOCK!r}.")
     located = pages.select("page_id", url_host("url").alias("host"), url_path("url").alias("path"))
     ruled = located.withColumn("fit", _longest_fit(rules))
-    words = F.lit(list(blocked_words)).cast("array<string>")
-
-    def mostly(verdict: str) -> Column:
-        return 2 * F.count_if(F.col("fit.verdict") == verdict) > F.count("*")
-
-    is_blocked = mostly(BLOCK) | F.arrays_overlap(F.split("host", "[^a-z]+"), words)
-    is_trusted = F.when(is_blocked, False).when(mostly(ALLOW), True)
-    seeds = ruled.where(F.col("host") != "").groupBy("host").agg(is_trusted.alias("is_trusted"))
+    links = materialize(host_links(pages), "links")
+    linked = links.select(F.col("target").alias("host"), F.lit("/").alias("path"))
+    seeds = _seeds(ruled.where(F.col("host") != ""), linked.withColumn("fit", _longest_fit(rules)), blocked_words)
+    if listed_hosts is not None:
+        listed = listed_hosts.select(lower_ascii("host").alias("host"), F.col("is_trusted").alias("as_listed"))
+        is_trusted = F.coalesce(F.bool_and("as_listed"), F.bool_and("is_trusted"))
+        seeds = stack(seeds, listed).groupBy("host").agg(is_trusted.alias("is_trusted"))
     by_links = F.when(F.col("distrust") - F.col("trust") > max_distrust, BLOCK).otherwise(ALLOW)
-    return lookup(ruled, propagate_trust(host_links(pages), seeds, damping), "host").select(
+    return lookup(ruled, propagate_trust(links, seeds, damping), "host").select(
         *located.columns,
         "fit.rule",
         F.coalesce("fit.verdict", by_links).alias("verdict"),
@@ -122,6 +124,20 @@ def judge_urls(
     )
 
 
+def _seeds(crawled: DataFrame, linked: DataFrame, blocked_words: Sequence[str]) -> DataFrame:
+    """Whether each ``host`` ``is_trusted``, by its name and the ``fit`` of its URLs; null if it is no seed."""
+
+    def mostly(verdict: str) -> Column:
+        agrees = F.col("fit.verdict").eqNullSafe(verdict).cast("int")
+        return F.coalesce(F.avg(F.when(F.col("is_crawled"), agrees)), F.avg(agrees)) > 0.5
+
+    words = F.lit(list(blocked_words)).cast("array<string>")
+    is_blocked = mostly(BLOCK) | F.arrays_overlap(F.split("host", "[^a-z]+"), words)
+    is_trusted = F.when(is_blocked, False).when(mostly(ALLOW), True)
+    urls = stack(crawled.withColumn("is_crawled", F.lit(True)), linked)
+    return urls.groupBy("host").agg(is_trusted.alias("is_trusted"))
+
+
 def _longest_fit(rules: Sequence[Rule]) -> Column:
     dotted = F.concat(F.lit("."), "host")
     ranked = sorted(rules, key=lambda rule: (len(rule.host + rule.path), len(rule.host), rule.verdict), reverse=True)

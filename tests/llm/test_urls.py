@@ -83,6 +83,23 @@ def test_distrust_runs_against_links_and_trust_along_them(spark):
     assert_rows(judged.select("host", "verdict"), [(host, verdict) for host, (_, verdict) in sites.items()])
 
 
+def test_hosts_that_were_never_crawled_and_listed_hosts_are_seeds(spark):
+    sites = {
+        "by-name.org": (["big-casino.org"], BLOCK),
+        "by-rule.org": (["www.bad.org"], BLOCK),
+        "by-list.org": (["listed.org"], BLOCK),
+        "by-nothing.org": (["unknown.org", "mixed.org"], ALLOW),
+        "casino-history.org": ([], ALLOW),
+        "disputed.org": ([], BLOCK),
+    }
+    pages = literal_table(spark, [(0, f"http://{host}/", linking_to(*to)) for host, (to, _) in sites.items()], PAGES)
+    listed = [("Listed.org", False), ("casino-history.org", True), ("disputed.org", True), ("disputed.org", False)]
+    listed = literal_table(spark, [*listed, (None, False), ("big-casino.org", None)], "host string, is_trusted boolean")
+    rules = [Rule(BLOCK, "bad.org"), Rule(BLOCK, "mixed.org", "/ads/")]
+    judged = judge_urls(pages, rules, blocked_words=["casino"], listed_hosts=listed)
+    assert_rows(judged.select("host", "verdict"), [(host, verdict) for host, (_, verdict) in sites.items()])
+
+
 def test_sample_pages_all_get_a_verdict(spark, sample_feeds):
     rows = url_verdicts(spark, sample_feeds).collect()
     assert len({row.page_id for row in rows}) == len(rows) == read_table(spark, sample_feeds, "pages").count()
