@@ -9,6 +9,7 @@ from __future__ import annotations
 import itertools
 import logging
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -102,7 +103,7 @@ def nearest_neighbours(
     training_rows: int = 4096,
     calibration_queries: int = 128,
     shard_rows: int = 8000,
-    block_queries: int = 1024,
+    block_queries: int = 8000,
 ) -> DataFrame:
     """Find for each of ``queries`` the ``k`` rows of ``embeddings`` with the largest inner product, other than itself.
 
@@ -110,7 +111,8 @@ def nearest_neighbours(
     ``score``, the exact inner product in double precision; ties go to the smaller id. Every row is indexed. The
     rotation is fitted on ``training_rows`` of them, and the Hamming radius is the smallest at which
     ``calibration_queries`` queries, searched by brute force, reach ``recall``. It widens for a query that finds too
-    few, so each gets ``k`` rows if there are that many.
+    few, so each gets ``k`` rows if there are that many. A row is shuffled once per block and a query once per shard,
+    which costs least where ``block_queries`` equals ``shard_rows``; the blocks change no result.
 
     Rows take no part if the id is null, or the vector is null, zero, or has a null or non-finite component. A repeated
     id counts once, with its smallest vector. Short vectors are padded with zeros, further columns are ignored, and an
@@ -125,7 +127,6 @@ def nearest_neighbours(
     if not (shards and blocks):
         return _best(rows.sparkSession.createDataFrame(_FOUND.empty_table()), k).drop("distance")
     coder = Coder.fit(_matrix(_sample(rows, training_rows), width), longest)
-    rows = rows.withColumn("shard", _dealt(shards))
     radius = _calibrate(rows, _sample(queries, calibration_queries), coder, k, recall)
 
     def search(cell: pa.Table) -> pa.Table:
@@ -141,7 +142,7 @@ def nearest_neighbours(
         return _as_table(found)
 
     cells = stack(
-        rows.withColumns({"block": _each(blocks), "is_query": F.lit(False)}),
+        rows.withColumns({"shard": _dealt(shards), "block": _each(blocks), "is_query": F.lit(False)}),
         queries.withColumns({"shard": _each(shards), "block": _dealt(blocks), "is_query": F.lit(True)}),
     ).repartition(shuffle_partitions(rows), "shard", "block")
     return _best(cells.groupBy("shard", "block").applyInArrow(search, _FOUND_COLUMNS), k).drop("distance")
@@ -170,11 +171,13 @@ def _calibrate(rows: DataFrame, queries: pa.Table, coder: Coder, k: int, recall:
     """The smallest Hamming radius that holds the share ``recall`` of the true neighbours of a few queries."""
     sample = coder.unpack(queries, are_queries=True)
 
-    def scan(members: pa.Table) -> pa.Table:
-        shard, everyone = coder.unpack(members), np.arange(len(members))
-        return _as_table([_rerank(query, shard, everyone, k) for query in zip(*sample, strict=True)])
+    def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            members, everyone = coder.unpack(pa.table(batch)), np.arange(len(batch))
+            found = [_rerank(query, members, everyone, k) for query in zip(*sample, strict=True)]
+            yield from _as_table(found).to_batches()
 
-    truth = _best(rows.groupBy("shard").applyInArrow(scan, _FOUND_COLUMNS), k)
+    truth = _best(rows.mapInArrow(scan, _FOUND_COLUMNS), k)
     distances = np.sort(truth.select("distance").toArrow()["distance"].to_numpy())
     if not len(distances):
         return 0
