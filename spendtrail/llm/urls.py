@@ -6,7 +6,6 @@ from blocked hosts against the links, since it is linking to a bad host that tel
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -55,7 +54,8 @@ def propagate_trust(links: DataFrame, seeds: DataFrame, damping: float = 0.85, t
 
     Each seed starts with one unit. A host keeps ``1 - damping`` of what reaches it and shares the rest among the hosts
     it links to, or for distrust those that link to it. A dead end loses that rest, which differs from restarting at the
-    seeds only by a common factor. The walk ends when less than ``tolerance`` of the start is still under way.
+    seeds only by a common factor. The walk ends when at most ``tolerance`` units are still under way in all, so no
+    score falls short by more than that, however many seeds there are.
     """
     if not (0 < damping < 1 and 0 < tolerance < 1):
         raise ValueError("damping and tolerance must lie between 0 and 1.")
@@ -65,13 +65,11 @@ def propagate_trust(links: DataFrame, seeds: DataFrame, damping: float = 0.85, t
     edges = materialize(links.select(F.inline(F.array(*both_ways))).toDF(*node, "target"), "host_links")
     degrees = materialize(edges.groupBy(*node).agg(F.count("*").alias("degree")), "host_degrees")
     arrivals = [materialize(seeds.select(*node).dropna().distinct().withColumn("mass", F.lit(1.0)), "seeds")]
-    negligible = tolerance * (arrivals[0].groupBy("is_trusted").count().agg(F.min("count")).first()[0] or 0)
-    for _ in range(math.ceil(math.log(tolerance, damping))):
+    # A step passes on at most ``damping`` of the mass, so this ends within log(tolerance / seeds, damping) steps.
+    while (arrivals[-1].agg(F.sum("mass")).first()[0] or 0) > tolerance:
         shares = arrivals[-1].join(degrees, node).withColumn("mass", damping * F.col("mass") / F.col("degree"))
         passed = lookup(edges, shares, *node, how="inner").groupBy("is_trusted", F.col("target").alias("host"))
         arrivals.append(materialize(passed.agg(F.sum("mass").alias("mass")), "arrivals"))
-        if (arrivals[-1].agg(F.sum("mass")).first()[0] or 0) <= negligible:
-            break
     kept, is_trusted = (1 - damping) * F.col("mass"), F.col("is_trusted")
     return (
         stack(*arrivals)
@@ -97,7 +95,8 @@ def judge_urls(
     trusted seed if rules allow most of them. Crawls avoid blocked hosts, so one that is only linked to is judged by its
     path ``/``. ``listed_hosts`` (``host``, ``is_trusted``) is a table of seeds of any size that overrides all this; a
     host listed both ways is blocked. A page without a rule is blocked if its host's distrust exceeds its trust by more
-    than ``max_distrust``. Among rules of one length, the longer host wins, and then blocking.
+    than ``max_distrust``. Among rules of one length, the longer host wins, and then blocking. Scores are right to a
+    thousandth of ``max_distrust``, which for this purpose is held between 1e-9 and 1.
 
     There is one row per input row: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``trust`` and ``distrust``.
     A null or hostless URL has an empty host, takes no part in the graph and is allowed. A null ``html`` has no links,
@@ -116,7 +115,9 @@ def judge_urls(
         is_trusted = F.coalesce(F.bool_and("as_listed"), F.bool_and("is_trusted"))
         seeds = stack(seeds, listed).groupBy("host").agg(is_trusted.alias("is_trusted"))
     by_links = F.when(F.col("distrust") - F.col("trust") > max_distrust, BLOCK).otherwise(ALLOW)
-    return lookup(ruled, propagate_trust(links, seeds, damping), "host").select(
+    # Mass never dies out on a cycle of links, so even a threshold of zero needs a tolerance above zero.
+    tolerance = 1e-3 * min(max(abs(max_distrust), 1e-9), 1)
+    return lookup(ruled, propagate_trust(links, seeds, damping, tolerance), "host").select(
         *located.columns,
         "fit.rule",
         F.coalesce("fit.verdict", by_links).alias("verdict"),

@@ -83,6 +83,23 @@ def test_distrust_runs_against_links_and_trust_along_them(spark):
     assert_rows(judged.select("host", "verdict"), [(host, verdict) for host, (_, verdict) in sites.items()])
 
 
+@pytest.mark.parametrize("unlinked, max_distrust", [(0, 0.01), (3_000, 0.01), (3_000, 0.0)])
+def test_unlinked_seeds_change_nothing_on_a_chain(spark, unlinked, max_distrust):
+    chain = ["casino.org", "farm.org", "feeder.org", "fan.org"]
+    rows = [(0, f"http://{host}/", linking_to(target)) for target, host in zip(chain, chain[1:])]
+    rows += [(1, f"http://{number}.{name}/", None) for number in range(unlinked) for name in ("shop.com", "casino.net")]
+    judged = judge_urls(spark.createDataFrame(rows, PAGES), [Rule(ALLOW, "com")], ["casino"], max_distrust)
+    expected = [(host, BLOCK, 0.15 * 0.85**links) for links, host in enumerate(chain[1:], 1)]
+    assert_rows(judged.where("page_id = 0").select("host", "verdict", "distrust"), expected)
+
+
+def test_a_lower_threshold_is_followed_further_around_a_ring(spark):
+    rows = [(number, f"http://{number}.org/", linking_to(f"{(number - 1) % 8}.org")) for number in range(8)]
+    judged = judge_urls(literal_table(spark, rows, PAGES), [Rule(BLOCK, "0.org")], max_distrust=1e-6, damping=0.1)
+    expected = [(number, BLOCK if 0.9 * 0.1**number > 1e-6 else ALLOW) for number in range(8)]
+    assert_rows(judged.select("page_id", "verdict"), expected)
+
+
 def test_hosts_that_were_never_crawled_and_listed_hosts_are_seeds(spark):
     sites = {
         "by-name.org": (["big-casino.org"], BLOCK),
