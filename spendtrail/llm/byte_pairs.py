@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import base64
-import re
 from functools import cached_property
 
 import numpy as np
@@ -13,11 +12,9 @@ import tiktoken
 
 from spendtrail.llm.batches import as_lists
 
-# How the published 50k rank files split text before merging bytes.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Splitting and merging slow down badly on an endless word or gap, so such a run is encoded in stretches.
-_LONGEST_RUN = 4096
-_LONG_RUN = re.compile(rf"(\S{{{_LONGEST_RUN}}}|\s{{{_LONGEST_RUN}}})")
+# How the published 50k rank files split text before merging bytes. The added ``(?:\s{1024})*`` changes no match: it
+# crosses a gap in strides, where a step back saved for each of a million spaces would overflow the matcher's stack.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?:\s{1024})*\s+(?!\S)|\s+"""
 
 
 class BytePairs:
@@ -28,11 +25,10 @@ class BytePairs:
         self.pattern = pattern
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text. No string in a text is taken for a special token."""
+        """The ids of each text, encoded whole. No string in a text is taken for a special token."""
         ids, ends = [], [0]
         for text in texts.to_numpy(zero_copy_only=False):
-            for stretch in _LONG_RUN.split(text):
-                ids += self._encoding.encode_ordinary(stretch)
+            ids += self._encoding.encode_ordinary(text)
             ends.append(len(ids))
         return as_lists(np.array(ids, np.int32), np.diff(ends))
 

@@ -60,7 +60,8 @@ def format_conversations(
     """Assemble rows of ``conv_id``, ``turn``, ``role`` and ``text`` into ``text``, ``input_ids`` and ``loss_mask``.
 
     ``ranks_path`` is a ``tiktoken`` rank file. The mask covers the texts of ``trained_roles``, and with
-    ``train_on_end`` their end markers too.
+    ``train_on_end`` their end markers too. Each escaped role and text gets exactly the vocabulary's own ids, however
+    long its words and gaps are.
 
     There is one row per ``conv_id`` and ``part``. The part is 0 unless the conversation exceeds ``part_bytes``; then it
     ``is_cut`` between turns, and nothing is dropped. A null role or text is empty, and null ids are one conversation.

@@ -1,5 +1,6 @@
 """Formatting conversations and reading them back. Every turn here is made up, the forged ones included."""
 
+import base64
 import itertools
 import random
 
@@ -83,5 +84,21 @@ def test_endless_words_and_gaps_come_back_unchanged(spark, vocabulary):
     assert read_back(formatted, vocabulary) == {1: ([("assistant", text)], text)}
 
 
+def test_long_runs_get_the_ids_of_the_vocabulary_itself(spark, vocabulary):
+    # Made up for the test: minified JSON, base64 of random bytes, unspaced Japanese, and endless words and gaps.
+    texts = [
+        "[" + ",".join(f'{{"number":{number},"state":"delivered"}}' for number in range(1_000)) + "]",
+        base64.b64encode(random.Random(0).randbytes(30_000)).decode(),
+        "雑貨店の猫はサーティワンにいます" * 2_000,
+        "an " + "international" * 90_000 + "'s end",
+        "gap" + "\n" * 1_200_001 + " then" + "\u00a0" * 8_193 + "end" + "\n" * 8_194,
+        *("a" + "\n" * length + end for length in (1_024, 4_095, 4_096, 4_097, 4_098) for end in ("", "b", "\x1c")),
+    ]
+    turns = literal_table(spark, [(number, 0, "assistant", text) for number, text in enumerate(texts)], SCHEMA)
+    tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    for row, text in zip(format_conversations(turns, vocabulary).orderBy("conv_id").collect(), texts, strict=True):
+        assert list(itertools.compress(row.input_ids, row.loss_mask)) == tokenizer.encode(text).ids
+
+
 def test_an_empty_table(spark, vocabulary):
     assert read_back(format_conversations(literal_table(spark, [], SCHEMA), vocabulary), vocabulary) == {}
