@@ -117,20 +117,21 @@ def _training_sample(labelled: DataFrame, training_bytes: int) -> DataFrame:
         F.octet_length("text").alias("bytes"),
         F.pmod(F.xxhash64("text"), F.lit(_DRAWS)).alias("draw"),
     )
-    totals = rows.groupBy("lang").agg(F.sum("bytes").alias("bytes"), F.min("draw").alias("first_draw"))
-    totals = materialize(totals, "language_sizes")
-    share = training_bytes / max(totals.count(), 1)
-    # Only about twice the share of each language is shuffled to be put in order.
-    last_draw = F.greatest("first_draw", F.lit(2.0 * share * _DRAWS) / F.col("bytes"))
-    before = Window.partitionBy("lang").orderBy("draw", "text").rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        lookup(rows, totals.select("lang", last_draw.alias("last_draw")), "lang", how="inner")
-        .where(F.col("draw") <= F.col("last_draw"))
-        .distinct()
-        .withColumn("taken", F.sum("bytes").over(before))
-        .where(F.isnull("taken") | (F.col("taken") < share))
-        .select("lang", "text")
-    )
+    # The distinct texts are sized in bands of draws, each twice as wide as the last. Only the bands that it takes to
+    # fill a share are shuffled to be put in order, which is up to about twice the share.
+    band = F.floor(F.log2(F.col("draw") + 1)).alias("band")
+    bands = rows.drop("text").distinct().groupBy("lang", band)
+    bands = materialize(bands.agg(F.sum("bytes").alias("bytes"), F.max("draw").alias("draw")), "language_sizes")
+    share = training_bytes / max(bands.select("lang").distinct().count(), 1)
+
+    def until_full(sized: DataFrame, *order: str) -> DataFrame:
+        before = Window.partitionBy("lang").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        summed = sized.withColumn("taken", F.sum("bytes").over(before))
+        return summed.where(F.isnull("taken") | (F.col("taken") < share))
+
+    last_draws = until_full(bands, "band").groupBy("lang").agg(F.max("draw").alias("last_draw"))
+    drawn = lookup(rows, last_draws, "lang", how="inner").where(F.col("draw") <= F.col("last_draw"))
+    return until_full(drawn.distinct(), "draw", "text").select("lang", "text")
 
 
 def _context_tree(longest: np.ndarray, times: np.ndarray, order: int) -> list[Level]:

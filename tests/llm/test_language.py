@@ -8,7 +8,7 @@ import pytest
 
 from spendtrail.llm import batches
 from spendtrail.llm.jobs import document_languages
-from spendtrail.llm.language import identify_languages, keep_identified, train_languages
+from spendtrail.llm.language import _DRAWS, _training_sample, identify_languages, keep_identified, train_languages
 from tests.compare import assert_rows, tuples
 from tests.llm.corpora import awkward_documents, doc, frame, with_clashing_columns
 
@@ -102,6 +102,17 @@ def test_the_sample_is_bounded_but_leaves_no_language_out(spark):
     assert len(small.trees.value[1][-1][0]) < 130
 
 
+@pytest.mark.parametrize("heavy", [20_000 * ["text 0000"], ["long " * 40_000]], ids=["copies", "giant"])
+def test_a_share_is_filled_in_hashed_order_however_the_bytes_are_skewed(spark, heavy):
+    docs = frame(spark, [doc(0, text) for text in [f"text {number:04}" for number in range(200)] + heavy])
+    hashes, expected = dict(docs.selectExpr("text", "xxhash64(text)").distinct().collect()), []
+    for text in sorted(hashes, key=lambda text: hashes[text] % _DRAWS):
+        if sum(map(len, expected)) < 450:
+            expected.append(text)
+    assert len(expected) == 50
+    assert_rows(_training_sample(docs, 450), [("en", text) for text in expected])
+
+
 def test_nothing_to_learn_from(spark, model):
     docs = frame(spark, [doc(1, "text", None), doc(2, "!", None)])
     blank = train_languages(docs)
