@@ -32,6 +32,15 @@ def lookback_dates(order_days: DataFrame, days: int) -> DataFrame:
     return identified.withColumn("event_date", each_date(F.date_sub("date", days), "date"))
 
 
+def join_lookback(touches: DataFrame, order_days: DataFrame, days: int, how: str = "inner") -> DataFrame:
+    """Join each touch to its user's order days from the touch's ``event_date`` through ``days`` later.
+
+    Spark sizes the repeated order days by the compressed columns that they come from, about a hundredth of what they
+    take in a hash table, and would build that table in one place. A merge join keeps both sides spread and can spill.
+    """
+    return touches.join(lookback_dates(order_days, days).hint("merge"), ["user_id", "event_date"], how)
+
+
 def _last_touch(order_days: DataFrame, events: DataFrame, days: int) -> DataFrame:
     """Add the ``campaign_id`` of the user's latest event within ``days`` of each order day, or null."""
     # Inverting the id's bits reverses its order, so the greatest struct is the latest event with the smallest id.
@@ -114,8 +123,7 @@ def _shared_credits(order_days: DataFrame, clicks: DataFrame, days: int, half_li
     )
     decay = F.pow(0.5, F.datediff("date", "event_date") / half_life_days)
     assists = (
-        lookback_dates(order_days, days)
-        .join(touches, ["user_id", "event_date"])
+        join_lookback(touches, order_days, days)
         .groupBy(*USER_DAY, "campaign_id")
         .agg(
             F.first("order_count").alias("order_count"),

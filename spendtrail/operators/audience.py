@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spendtrail.functions.columns import present, summed, zero_filled
 from spendtrail.functions.dates import HOUR_SECONDS, each_number, time_slot, utc_date, weekday_parts
 from spendtrail.functions.numeric import guarded_ratio
-from spendtrail.operators.attribution import LOOKBACK_DAYS, lookback_dates
+from spendtrail.operators.attribution import LOOKBACK_DAYS, join_lookback
 from spendtrail.operators.cleaning import where_dated
 from spendtrail.operators.combine import lookup, stack
 from spendtrail.operators.kpis import USER_DAY, attach_channel, both_logs, count_events, user_day_orders
@@ -66,7 +66,7 @@ def campaign_funnel(
         .groupBy("user_id", "campaign_id", "event_date")
         .agg(F.max("event_ts").alias("clicked_at"))
     )
-    before_order = click_days.join(lookback_dates(user_day_orders(orders), days), ["user_id", "event_date"], "semi")
+    before_order = join_lookback(click_days, user_day_orders(orders), days, "semi")
     views = impressions.where(identified).select("user_id", "campaign_id", F.col("event_ts").alias("seen_at"))
     return (
         stack(views, click_days, before_order.withColumnRenamed("clicked_at", "won_at"))
