@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from spendtrail.functions.columns import present, summed
 from spendtrail.functions.dates import HOUR_SECONDS, time_slot
 from spendtrail.functions.numeric import clamp, guarded_ratio
-from spendtrail.operators.attribution import LOOKBACK_DAYS, lookback_dates
+from spendtrail.operators.attribution import LOOKBACK_DAYS, join_lookback
 from spendtrail.operators.chains import conversion_chances
 from spendtrail.operators.combine import lookup, narrow_to
 from spendtrail.operators.kpis import USER_DAY, user_day_orders
@@ -54,8 +54,7 @@ def conversion_paths(
     order_days = user_day_orders(orders)
     in_date_order = F.sort_array(F.collect_list(F.struct("event_date", "channels")))
     paths = (
-        lookback_dates(order_days, days)
-        .join(day_paths, ["user_id", "event_date"])
+        join_lookback(day_paths, order_days, days)
         .groupBy(*USER_DAY)
         .agg(F.flatten(in_date_order["channels"]).alias("channels"))
         .select(*USER_DAY, F.array_join(_merge_neighbours("channels"), PATH_SEPARATOR).alias("path"))

@@ -142,7 +142,9 @@ def test_plans_have_no_python_and_no_nested_loops(spark, awkward_feeds, capsys,
     assert not re.search("EvalPython|InPandas|Cartesian|NestedLoop", plan_of(job(spark, awkward_feeds), capsys))
 
 
-@pytest.mark.parametrize("job", [audience.campaign_funnel, attribution.multi_touch_attribution])
+@pytest.mark.parametrize(
+    "job", [audience.campaign_funnel, attribution.multi_touch_attribution, attribution.conversion_paths]
+)
 def test_the_days_before_orders_are_not_broadcast_however_small_they_look(spark, sample_feeds, capsys, job):
     plan = plan_of(job(spark, sample_feeds), capsys)
     assert re.findall(r"(\w+Join).*\nLeft keys \[2\]: \[user_id#\w+, event_date#", plan) == ["SortMergeJoin"]
