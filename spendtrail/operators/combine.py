@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +21,7 @@ _FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampType)
 HOT_KEY_SHARE = 0.001
 _COUNTING_BUCKETS = 1 << 14
 ROWS_PER_CHUNK = 100_000
+ROWS_PER_TASK = 1_000_000
 
 
 def stack(*frames: DataFrame) -> DataFrame:
@@ -121,6 +124,19 @@ def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     )
 
 
+def spread_groups(rows: DataFrame, keys: Sequence[str], condense: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Partition rows by ``keys`` over enough tasks that each gets about ``ROWS_PER_TASK`` at most.
+
+    The rows are first counted in a fixed number of hash buckets. Those of a bucket that would overfill a task go
+    through ``condense``, an aggregation that shrinks a hot key map-side. The others need no map-side hash table.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(_COUNTING_BUCKETS))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    if crowded := [number for number, size in sizes.items() if size > ROWS_PER_TASK]:
+        rows = stack(rows.where(~bucket.isin(crowded)), condense(rows.where(bucket.isin(crowded))))
+    return rows.repartition(max(shuffle_partitions(rows), math.ceil(sum(sizes.values()) / ROWS_PER_TASK)), *keys)
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks that the session gives a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendtrail.functions.columns import present, summed
-from spendtrail.functions.dates import time_slot, utc_date
+from spendtrail.functions.dates import DAY_SECONDS, time_slot, utc_date
 from spendtrail.operators.cleaning import where_dated
+from spendtrail.operators.combine import spread_groups, stack
 from spendtrail.operators.kpis import USER_DAY, both_logs
 from spendtrail.sources.incremental import MergedTable
 from spendtrail.sources.warehouse import Warehouse
@@ -23,19 +24,22 @@ _SCHEMA = "user_id bigint, session_start timestamp, session_end timestamp, impre
 def merge_sessions(pieces: DataFrame, by: Sequence[str] = ("user_id",), gap_seconds: int = GAP_SECONDS) -> DataFrame:
     """Join a user's sessions, or single events given as such, wherever at most ``gap_seconds`` lie between them.
 
-    Pieces that start in the same gap-long slot belong together and are joined map-side, so even the busiest user
-    brings only one row per slot to the window.
+    Pieces that start in the same gap-long slot belong together and are joined first, so even the busiest user brings
+    only one row per slot to the window. More pieces make more tasks, not larger ones.
     """
     joined = [
         F.min("session_start").alias("session_start"),
         F.max("session_end").alias("session_end"),
         *summed("impressions", "clicks"),
     ]
+
+    def join_slots(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*by, time_slot("session_start", gap_seconds).alias("slot")).agg(*joined).drop("slot")
+
     by_start = Window.partitionBy(*by).orderBy("session_start")
     latest_end = F.max(F.unix_seconds("session_end")).over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        pieces.groupBy(*by, time_slot("session_start", gap_seconds))
-        .agg(*joined)
+        join_slots(spread_groups(pieces, by, join_slots))
         .withColumn("follows_gap", F.unix_seconds("session_start") - latest_end > gap_seconds)
         .withColumn("session", F.count_if("follows_gap").over(by_start))
         .groupBy(*by, "session")
@@ -48,6 +52,13 @@ def _sessions_within_days(pieces: DataFrame) -> DataFrame:
     return merge_sessions(pieces.withColumn("date", utc_date("session_start")), USER_DAY)
 
 
+def _sessions_across_days(pieces: DataFrame) -> DataFrame:
+    """Join sessions that are whole within their days. Only those within a gap of midnight need a shuffle."""
+    start, end = (F.pmod(F.unix_seconds(name), F.lit(DAY_SECONDS)) for name in ("session_start", "session_end"))
+    near_midnight = (start < GAP_SECONDS) | (end >= DAY_SECONDS - GAP_SECONDS)
+    return stack(pieces.where(~near_midnight).drop("date"), merge_sessions(pieces.where(near_midnight)))
+
+
 def stream_user_sessions(
     spark: SparkSession, source: str, namespace: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
@@ -65,4 +76,4 @@ def stream_user_sessions(
         .select("user_id", "session_start", "session_end", "impressions", "clicks")
     )
     run_batches(events, table.merge, table, pace)
-    return merge_sessions(table.read())
+    return _sessions_across_days(table.read())

@@ -7,15 +7,18 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from spendtrail.definitions import defined_jobs
 from spendtrail.jobs import all_jobs
+from spendtrail.operators import combine
 from spendtrail.plans import propensity
+from spendtrail.scratch import checkpoint
 from spendtrail.sources.feeds import CAMPAIGNS, CLICKS, FEEDS, IMPRESSIONS
 from spendtrail.sources.folders import Folder
 from spendtrail.sources.warehouse import Warehouse
 from spendtrail.streaming.runner import Pace
-from spendtrail.streaming.sessions import stream_user_sessions
+from spendtrail.streaming.sessions import merge_sessions, stream_user_sessions
 from spendtrail.streaming.users import stream_propensity_scores
 from tests.compare import assert_matches_definition, assert_rows, tuples
 from tests.feeds import deliver, event, raw_table
@@ -94,6 +97,38 @@ def test_a_late_event_joins_sessions_across_midnight(spark, tmp_path):
     assert sessions_after(CLICKS, "03T12:00:00") == [("01 23:29:00", "04 23:45:00", 147, 2)]
 
 
+def test_exactly_half_an_hour_across_midnight_keeps_a_session(spark, tmp_path):
+    pairs = [("23:30:00", "00:00:00"), ("23:29:59", "00:00:00"), ("23:59:59", "00:29:59"), ("23:59:59", "00:30:00")]
+    for side, feed in enumerate((IMPRESSIONS, CLICKS)):
+        events = [event(user, 1, f"2026-01-0{side + 1}T{times[side]}") for user, times in enumerate(pairs)]
+        deliver(tmp_path, feed, raw_table(feed, events))
+    sessions = stream_user_sessions(spark, str(tmp_path))
+    assert_rows(sessions.groupBy("user_id").count(), [(0, 1), (1, 2), (2, 1), (3, 2)])
+
+
+def one_impression_a_second(spark, seconds, user):
+    times = (f"timestamp_seconds(id) AS {name}" for name in ("session_start", "session_end"))
+    return spark.range(seconds).selectExpr(f"{user} AS user_id", *times, "1L AS impressions", "0L AS clicks")
+
+
+@pytest.mark.parametrize("users", [10_000, 40_000])
+def test_more_sessions_make_more_tasks_not_larger_ones(spark, monkeypatch, users):
+    monkeypatch.setattr(combine, "ROWS_PER_TASK", 1_000)
+    sessions = checkpoint(merge_sessions(one_impression_a_second(spark, users, "id")))
+    sizes = [size for _, size in sessions.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == users
+    assert max(sizes) < 1_200
+
+
+def test_a_user_too_busy_for_one_task_is_condensed_and_counted_in_full(spark, monkeypatch):
+    monkeypatch.setattr(combine, "ROWS_PER_TASK", 1_000)
+    events = one_impression_a_second(spark, 10_000, "if(id % 10 = 0, id, -1)")
+    spread = combine.spread_groups(events.select("user_id"), ["user_id"], lambda rows: rows.distinct())
+    assert spread.count() == 1_001
+    expected = [(-1, 9_000), *((user, 1) for user in range(0, 10_000, 10))]
+    assert_rows(merge_sessions(events).select("user_id", "impressions"), expected)
+
+
 def test_live_scores_equal_batch_scores_despite_stops(spark, monkeypatch, awkward_feeds, tmp_path):
     warehouse = Warehouse(spark)
     expected = tuples(propensity.score_propensity(spark, awkward_feeds, warehouse.namespace).where("clicks > 0"))
