multi_touch_attribution: shuffle clicks once, by user

Symptom: The query wrote and read 81 MB of shuffle for 9 MB of clicks and orders.
Evidence: Each order day was copied for all eight dates of its lookback, so the join read 3.16 million rows (46 MB), and the sums and the window after it each shuffled again.
Fix: Clicks are partitioned by user and meet the order days on a date range, with all later steps in that task. Users too busy for one task are split off and keep the plan by day. attribution_lift_check shares the step.
Effect: at 1 GB of input CPU 363 -> 427 s, shuffle 0.96 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.21 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 294 -> 176 MB; at 6 GB of input CPU 1004 -> 670 s, shuffle 5.85 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 1.25 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 302 -> 587 MB; with hot keys, at 1 GB of input CPU 371 -> 344 s, shuffle 0.97 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.20 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 336 -> 176 MB.

@@ -6,6 +6,7 @@ user-days, and even the busiest user brings just one row per day, or per day and
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from math import comb
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from spendtrail.functions.columns import present, summed
 from spendtrail.functions.dates import each_date
-from spendtrail.operators.combine import lookup, narrow_to, stack
+from spendtrail.operators.combine import lookup, narrow_to, split_crowded, stack
 from spendtrail.operators.kpis import USER_DAY, click_touches, user_day_orders
 from spendtrail.scratch import checkpoint
 from spendtrail.sources.feeds import CHANNELS
@@ -32,12 +33,21 @@ def lookback_dates(order_days: DataFrame, days: int) -> DataFrame:
     return identified.withColumn("event_date", each_date(F.date_sub("date", days), "date"))
 
 
-def join_lookback(touches: DataFrame, order_days: DataFrame, days: int, how: str = "inner") -> DataFrame:
+def join_lookback(
+    touches: DataFrame, order_days: DataFrame, days: int, how: str = "inner", by_user: bool = False
+) -> DataFrame:
     """Join each touch to its user's order days from the touch's ``event_date`` through ``days`` later.
 
+    They meet per user and date, which spreads a busy user over tasks but shuffles a copy of each order day for every
+    date of its lookback. With ``by_user`` nothing is copied, and all of a user's rows meet and stay in one task.
+
     Spark sizes the repeated order days by the compressed columns that they come from, about a hundredth of what they
     take in a hash table, and would build that table in one place. A merge join keeps both sides spread and can spill.
     """
+    if by_user:
+        matches = F.expr("touch.user_id = order_day.user_id") & F.datediff("date", "event_date").between(0, days)
+        joined = touches.alias("touch").join(order_days.hint("merge").alias("order_day"), matches, how)
+        return joined.drop(F.col("order_day.user_id"))
     return touches.join(lookback_dates(order_days, days).hint("merge"), ["user_id", "event_date"], how)
 
 
@@ -115,23 +125,42 @@ def credits_by_rule(impressions: DataFrame, clicks: DataFrame, orders: DataFrame
 
 
 def _shared_credits(order_days: DataFrame, clicks: DataFrame, days: int, half_life_days: float) -> DataFrame:
-    """One row per order day and campaign clicked before it, with its share of the revenue under each sharing rule."""
-    touches = (
-        clicks.where(present("campaign_id"))
-        .groupBy("user_id", "event_date", "campaign_id")
-        .agg(F.min("event_ts").alias("first_ts"))
+    """One row per order day and campaign clicked before it, with its share of the revenue under each sharing rule.
+
+    Every step stays within a user, so one shuffle of the clicks serves them all. Only the clicks of users too busy for
+    one task are summed map-side and shuffled by finer keys for each step.
+    """
+    ordinary, busy = split_crowded([order_days, clicks], "user_id", counted=clicks)
+    return stack(
+        _share_orders(*ordinary, days, half_life_days, by_user=True),
+        _share_orders(*busy, days, half_life_days, by_user=False),
+    )
+
+
+def _share_orders(
+    order_days: DataFrame, clicks: DataFrame, days: int, half_life_days: float, by_user: bool
+) -> DataFrame:
+    """:func:`_shared_credits` for some of the users. With ``by_user``, one task does all the work on a user."""
+    if by_user:
+        clicks = clicks.repartition("user_id")
+    touches = _aggregate(
+        clicks.where(present("campaign_id")),
+        ["user_id", "event_date", "campaign_id"],
+        {"first_ts": F.min("event_ts")},
+        by_sorting=by_user,
     )
     decay = F.pow(0.5, F.datediff("date", "event_date") / half_life_days)
-    assists = (
-        join_lookback(touches, order_days, days)
-        .groupBy(*USER_DAY, "campaign_id")
-        .agg(
-            F.first("order_count").alias("order_count"),
-            F.first("revenue_usd").alias("revenue_usd"),
-            F.min("first_ts").alias("first_ts"),
-            F.count("*").alias("touches"),
-            F.sum(decay).alias("weight"),
-        )
+    assists = _aggregate(
+        join_lookback(touches, order_days, days, by_user=by_user),
+        [*USER_DAY, "campaign_id"],
+        {
+            "order_count": F.first("order_count"),
+            "revenue_usd": F.first("revenue_usd"),
+            "first_ts": F.min("first_ts"),
+            "touches": F.count("*"),
+            "weight": F.sum(decay),
+        },
+        by_sorting=by_user,
     )
     order_day = Window.partitionBy(*USER_DAY)
     opener = F.min_by("campaign_id", F.struct("first_ts", "campaign_id")).over(order_day)
@@ -143,6 +172,20 @@ def _shared_credits(order_days: DataFrame, clicks: DataFrame, days: int, half_li
     return assists.withColumns({name: share * F.col("revenue_usd") for name, share in shares.items()})
 
 
+def _aggregate(rows: DataFrame, keys: Sequence[str], totals: dict[str, Column], by_sorting: bool) -> DataFrame:
+    """One row per value of ``keys``, with the named ``totals``.
+
+    Rows that need no shuffle can be grouped ``by_sorting``. A following merge join or window on the leading keys reuses
+    that sort, so the task builds no hash tables on top of it.
+    """
+    if not by_sorting:
+        return rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
+    group = Window.partitionBy(*keys).orderBy(keys[-1])
+    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    columns = (total.over(whole_group).alias(name) for name, total in totals.items())
+    return rows.select(*keys, *columns, F.row_number().over(group).alias("row")).where("row = 1").drop("row")
+
+
 def revenue_reconciliation(clicks: DataFrame, orders: DataFrame) -> DataFrame:
     """Bridge each day's booked revenue to its same-day attributed revenue.
 

@@ -6,11 +6,13 @@ import math
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
+from spendtrail.functions.columns import present
 from spendtrail.functions.dates import each_number
+from spendtrail.functions.numeric import clamp
 from spendtrail.scratch import checkpoint
 
 BROADCAST_BYTES = 64 << 20
@@ -22,6 +24,8 @@ HOT_KEY_SHARE = 0.001
 _COUNTING_BUCKETS = 1 << 14
 ROWS_PER_CHUNK = 100_000
 ROWS_PER_TASK = 1_000_000
+# Fewer rows than this are no burden to a task, however large a share of a small table they are.
+MIN_CROWD_ROWS = 10_000
 
 
 def stack(*frames: DataFrame) -> DataFrame:
@@ -50,6 +54,26 @@ def heavy_keys(rows: DataFrame, key: str, min_share: float) -> DataFrame:
     )
 
 
+def split_crowded(frames: Sequence[DataFrame], key: str, counted: DataFrame) -> tuple[list[DataFrame], list[DataFrame]]:
+    """Split all frames alike: first the rows of ordinary keys, then those of keys too common to gather in one task.
+
+    The rows of ``counted`` are counted in a fixed number of hash buckets, which bounds the broadcast. A bucket is
+    crowded, with all its keys, if it exceeds the average by ``HOT_KEY_SHARE`` of the rows or by ``ROWS_PER_TASK``, and
+    by ``MIN_CROWD_ROWS`` at least. If none is, adaptive execution skips whatever is built on the second part.
+    """
+    # Equal keys hash alike only if they are of one type.
+    bucket = F.pmod(F.xxhash64(F.col(key).try_cast(counted.schema[key].dataType)), F.lit(_COUNTING_BUCKETS))
+    sizes = counted.where(present(key)).groupBy(bucket.alias("key_bucket")).count()
+    total = F.sum("count").over(Window.partitionBy())
+    limit = total / _COUNTING_BUCKETS + clamp(total * HOT_KEY_SHARE, MIN_CROWD_ROWS, ROWS_PER_TASK)
+    crowded = F.broadcast(sizes.withColumn("crowded", F.col("count") > limit).where("crowded").select("key_bucket"))
+    matches = bucket == F.col("key_bucket")
+    return (
+        [frame.join(crowded, matches, "anti") for frame in frames],
+        [frame.join(crowded, matches, "semi") for frame in frames],
+    )
+
+
 def lookup(
     facts: DataFrame, dimension: DataFrame, *keys: str, how: str = "left", nulls_match: bool = False
 ) -> DataFrame:
