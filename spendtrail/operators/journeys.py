conversion_paths: shuffle clicks once, by user

Symptom: The query wrote and read 55 MB of shuffle for 10 MB of input.
Evidence: Each order day was copied for all eight dates of its lookback, so the join read 3.05 million rows (31 MB), and the clicks were shuffled twice before it.
Fix: Clicks are partitioned by user, then put in order, joined to the order days on a date range and made into paths in that task. Users too busy for one task are split off and keep the plan by day.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 474 -> 362 s, shuffle 0.66 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.28 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 252 -> 164 MB; at 6 GB of input CPU 1313 -> 1102 s, shuffle 4.01 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 1.68 GB, longest task 18 -> 25 s, peak JVM execution memory of a task 504 -> 504 MB; with hot keys, at 1 GB of input CPU 500 -> 551 s, shuffle 0.67 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.27 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 260 -> 164 MB.

@@ -1,7 +1,7 @@
 """Click journeys: the order in which users move through channels and campaigns on their way to an order.
 
-One user may hold a large share of all clicks, so no step sorts a user's whole history in one place. Clicks are put in
-order within an hour or a day, and those pieces are then linked.
+One user may hold a large share of all clicks, so no step sorts such a user's whole history in one place. Clicks are put
+in order within an hour or a day, and those pieces are then linked.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from spendtrail.functions.dates import HOUR_SECONDS, time_slot
 from spendtrail.functions.numeric import clamp, guarded_ratio
 from spendtrail.operators.attribution import LOOKBACK_DAYS, join_lookback
 from spendtrail.operators.chains import conversion_chances
-from spendtrail.operators.combine import lookup, narrow_to
+from spendtrail.operators.combine import lookup, narrow_to, split_crowded, stack
 from spendtrail.operators.kpis import USER_DAY, user_day_orders
 from spendtrail.scratch import checkpoint
 
@@ -39,31 +39,40 @@ def conversion_paths(
 ) -> DataFrame:
     """Orders and revenue per sequence of channels clicked in the ``days`` before the order, equal neighbours merged.
 
+    A path stays within a user, so one shuffle of the clicks serves all its steps. Only the clicks of users too busy for
+    one task are made distinct map-side and shuffled by day for each step.
+    """
+    channel_clicks = _channel_clicks(narrow_to(clicks, orders.select("user_id")), campaigns).drop("campaign_id")
+    order_days = user_day_orders(orders)
+    ordinary, busy = split_crowded([order_days, channel_clicks], "user_id", counted=clicks)
+    paths = stack(_order_paths(*ordinary, days, by_user=True), _order_paths(*busy, days, by_user=False))
+    return (
+        order_days.join(paths, list(USER_DAY), "left")
+        .groupBy(F.coalesce("path", F.lit(NO_PATH)).alias("path"))
+        .agg(*summed("order_count", "revenue_usd"))
+    )
+
+
+def _order_paths(order_days: DataFrame, clicks: DataFrame, days: int, by_user: bool) -> DataFrame:
+    """The ``path`` of each order day that has one. With ``by_user``, one task does all the work on a user.
+
     Only the clicks that change channel within their user's day are collected, so no array outgrows the path itself.
     """
+    clicks = clicks.repartition("user_id") if by_user else clicks.distinct()
     same_day = Window.partitionBy("user_id", "event_date").orderBy("event_ts", "channel")
     day_paths = (
-        _channel_clicks(narrow_to(clicks, orders.select("user_id")), campaigns)
-        .drop("campaign_id")
-        .distinct()
-        .withColumn("previous", F.lag("channel").over(same_day))
+        clicks.withColumn("previous", F.lag("channel").over(same_day))
         .where(~F.col("channel").eqNullSafe(F.col("previous")))
         .groupBy("user_id", "event_date")
         .agg(F.sort_array(F.collect_list(F.struct("event_ts", "channel")))["channel"].alias("channels"))
     )
-    order_days = user_day_orders(orders)
     in_date_order = F.sort_array(F.collect_list(F.struct("event_date", "channels")))
-    paths = (
-        join_lookback(day_paths, order_days, days)
+    return (
+        join_lookback(day_paths, order_days, days, by_user=by_user)
         .groupBy(*USER_DAY)
         .agg(F.flatten(in_date_order["channels"]).alias("channels"))
         .select(*USER_DAY, F.array_join(_merge_neighbours("channels"), PATH_SEPARATOR).alias("path"))
     )
-    return (
-        order_days.join(paths, list(USER_DAY), "left")
-        .groupBy(F.coalesce("path", F.lit(NO_PATH)).alias("path"))
-        .agg(*summed("order_count", "revenue_usd"))
-    )
 
 
 def journey_transitions(clicks: DataFrame, orders: DataFrame, state: str) -> DataFrame:

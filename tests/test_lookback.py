@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from spendtrail.operators import attribution, combine
+from spendtrail.operators import attribution, combine, journeys
 from spendtrail.operators.kpis import user_day_orders
 from spendtrail.plans import attribution as jobs
 from spendtrail.plans.inputs import open_tables
@@ -28,6 +28,10 @@ def activity(spark, user="id"):
     return clicks, rows.selectExpr("user_id", "date_add(event_date, 2) AS order_date", "1D AS revenue_usd")
 
 
+def channels(spark):
+    return spark.range(7).selectExpr("id AS campaign_id", "if(id % 2 = 0, 'search', 'email') AS channel")
+
+
 def final_plan(rows, capsys):
     """The plan as it ran, without column numbers."""
     rows.collect()
@@ -40,7 +44,7 @@ def shuffle_keys(plan):
 
 
 @pytest.mark.parametrize("busy", BUSY_USERS)
-@pytest.mark.parametrize("job", [jobs.multi_touch_attribution])
+@pytest.mark.parametrize("job", [jobs.multi_touch_attribution, jobs.conversion_paths])
 def test_nulls_repeats_and_ties_count_alike_whoever_is_busy(spark, awkward_feeds, empty_feeds, monkeypatch, job, busy):
     monkeypatch.setattr(combine, "HOT_KEY_SHARE", BUSY_USERS[busy])
     monkeypatch.setattr(combine, "MIN_CROWD_ROWS", 0)
@@ -81,3 +85,19 @@ def test_multi_touch_spreads_a_busy_user_over_tasks(spark, configure):
     by_task = credits.where("user_id = 1007 AND linear_usd IS NOT NULL").groupBy(F.spark_partition_id()).count()
     sizes = [size for _, size in by_task.collect()]
     assert max(sizes) / sum(sizes) < 0.15
+
+
+def test_paths_shuffle_ordinary_clicks_once_and_copy_no_order_day(spark, capsys):
+    plan = final_plan(journeys.conversion_paths(*activity(spark), channels(spark)), capsys)
+    assert shuffle_keys(plan).count("user_id") == 2
+    assert not [keys for keys in shuffle_keys(plan) if "event_" in keys]
+    assert re.findall(r"(\w+Join) \[user_id\]", plan) == ["SortMergeJoin"]
+    assert "Generate" not in plan
+
+
+def test_paths_of_a_busy_user_are_built_by_day_and_come_out_the_same(spark, monkeypatch, capsys):
+    tables = (*activity(spark, "if(id % 3 = 0, 7, id)"), channels(spark))
+    paths = journeys.conversion_paths(*tables)
+    assert "user_id, event_date" in shuffle_keys(final_plan(paths, capsys))
+    monkeypatch.setattr(combine, "HOT_KEY_SHARE", 1.0)
+    assert_rows(paths, tuples(journeys.conversion_paths(*tables)))
